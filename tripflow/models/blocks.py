@@ -1,0 +1,96 @@
+"""Training rows held by the executors as compact NumPy blocks, for hundreds of quick passes.
+
+This is the one place that uses an RDD. A pass is imperative work per partition followed by a tree
+reduction, and planning it as a new query each time would cost more than the pass itself.
+"""
+
+import math
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
+from pyspark import StorageLevel
+
+from tripflow.models.training_set import Binning, TrainingSet
+from tripflow.models.trees import LABEL_SCALE, to_codes
+from tripflow.session import ship_with_tasks
+from tripflow.sources.storage import shared_folder
+
+ship_with_tasks(__name__)
+
+BATCHES_PER_BLOCK = 4
+# A partition is worth a task from the first number of rows on, and never grows past the second.
+MIN_PARTITION_ROWS = 16_384
+MAX_PARTITION_ROWS = 4_000_000
+REDUCTION_FAN_IN = 16
+UPDATES_PER_CHECKPOINT = 8
+
+
+def _pack(cuts: list[np.ndarray], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for some in batched(batches, BATCHES_PER_BLOCK):
+        rows = pa.concat_batches(some)
+        arrays = {
+            "codes": to_codes(rows["vector"], cuts),
+            "target": np.rint(rows["label"].to_numpy() * LABEL_SCALE),
+            "keys": rows["key"].to_numpy(),
+        }
+        yield pa.record_batch({name: [array.tobytes()] for name, array in arrays.items()})
+
+
+def _unpack(row) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    codes, target, keys = map(np.frombuffer, row, (np.uint8, float, np.uint64))
+    return codes.reshape(-1, len(keys)), target, keys
+
+
+class Blocks:
+    """Cached ``(codes, target, keys)`` blocks, to be used as a context manager.
+
+    Blocks of a lost executor are rebuilt from the stored training rows or the last checkpoint.
+    """
+
+    def __init__(self, training: TrainingSet, binning: Binning):
+        spark = training.rows.sparkSession
+        shared_folder(spark)
+        cores = spark.sparkContext.defaultParallelism
+        partitions = max(
+            min(cores, math.ceil(training.size / MIN_PARTITION_ROWS)),
+            math.ceil(training.size / MAX_PARTITION_ROWS),
+        )
+        packed = (
+            training.examples()
+            .repartition(partitions, "key")
+            .mapInArrow(partial(_pack, binning.cuts), "codes binary, target binary, keys binary")
+        )
+        self._current = packed.rdd.map(_unpack).persist(StorageLevel.MEMORY_AND_DISK)
+        self._replaced = []
+        self._updates = 0
+        self._depth = max(1, math.ceil(math.log(partitions, REDUCTION_FAN_IN)))
+
+    def __enter__(self) -> "Blocks":
+        return self
+
+    def __exit__(self, *error) -> None:
+        self._replaced.append(self._current)
+        self._release_replaced()
+
+    def _release_replaced(self) -> None:
+        while self._replaced:
+            self._replaced.pop().unpersist()
+
+    def total(self, measure: Callable[..., np.ndarray]) -> np.ndarray:
+        """One pass: the sum of ``measure(codes, target, keys)`` over all blocks."""
+        total = self._current.map(lambda block: measure(*block)).treeReduce(np.add, self._depth)
+        self._release_replaced()
+        return total
+
+    def subtract(self, predict: Callable[[np.ndarray], np.ndarray]) -> None:
+        """Lower every target by ``predict(codes)``. The next pass carries this out."""
+        self._replaced.append(self._current)
+        self._current = self._current.map(
+            lambda block: (block[0], block[1] - predict(block[0]), block[2])
+        ).persist(StorageLevel.MEMORY_AND_DISK)
+        self._updates += 1
+        if self._updates % UPDATES_PER_CHECKPOINT == 0:
+            self._current.checkpoint()
