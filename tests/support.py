@@ -12,11 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tripflow.config import BoostingSettings, Config, LinearSettings
 from tripflow.operators.lookups import small_frame
 from tripflow.schemas import TABLES
 
 NAN, INF = math.nan, math.inf
 
+# Two small models, for tests that are about how jobs fit together rather than about accuracy.
+QUICK = Config(
+    models={
+        "line": LinearSettings(),
+        "trees": BoostingSettings(trees=24, max_depth=3, learning_rate=0.2, trees_per_pass=3),
+    }
+)
+
 # This trip and this request are made up for the tests, as are all rows built from them.
 GOOD_TRIP = {
     "id": "trip",

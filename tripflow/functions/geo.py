@@ -1,4 +1,8 @@
-"""Distances and headings on the globe. Angles are degrees and distances are miles."""
+"""Distances and headings on the globe. Angles are degrees and distances are miles.
+
+The formulas are written in SQL, which reads like the mathematics and reaches Spark in one call
+instead of one per operator.
+"""
 
 from typing import NamedTuple
 
@@ -6,35 +10,36 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_MILES = 3958.8
-CELLS_PER_DEGREE = 100.0
+CELLS_PER_DEGREE = 100
 
 
 class Point(NamedTuple):
-    latitude: Column
-    longitude: Column
+    """A latitude and a longitude, each a column name or another SQL expression."""
+
+    latitude: str
+    longitude: str
 
 
 def trip_end(end: str) -> Point:
     """The ``pickup`` or ``dropoff`` point of a row."""
-    return Point(F.col(f"{end}_latitude"), F.col(f"{end}_longitude"))
+    return Point(f"{end}_latitude", f"{end}_longitude")
 
 
 def fixed_point(latitude: float, longitude: float) -> Point:
-    return Point(F.lit(latitude), F.lit(longitude))
+    return Point(f"{latitude!r}D", f"{longitude!r}D")
 
 
-def _half_angle(start: Column, end: Column) -> Column:
+def _half_angle(start: str, end: str) -> str:
     """Half the difference in radians. Halving first keeps any two finite inputs finite."""
-    return F.radians(end * 0.5 - start * 0.5)
+    return f"radians(({end}) * 0.5D - ({start}) * 0.5D)"
 
 
 def haversine_miles(start: Point, end: Point) -> Column:
     """Great-circle distance."""
-    north = F.pow(F.sin(_half_angle(start.latitude, end.latitude)), 2)
-    east = F.pow(F.sin(_half_angle(start.longitude, end.longitude)), 2)
-    share = north + F.cos(F.radians(start.latitude)) * F.cos(F.radians(end.latitude)) * east
+    north, east = (f"pow(sin({_half_angle(a, b)}), 2)" for a, b in zip(start, end))
+    share = f"({north} + cos(radians({start.latitude})) * cos(radians({end.latitude})) * {east})"
     # Rounding can push the share just outside 0..1, where a bare square root gives NaN.
-    return F.atan2(F.sqrt(F.abs(share)), F.sqrt(F.abs(1 - share))) * (2 * EARTH_RADIUS_MILES)
+    return F.expr(f"atan2(sqrt(abs({share})), sqrt(abs(1 - {share}))) * {2 * EARTH_RADIUS_MILES}D")
 
 
 def manhattan_miles(start: Point, end: Point) -> Column:
@@ -46,19 +51,28 @@ def manhattan_miles(start: Point, end: Point) -> Column:
 
 def bearing_degrees(start: Point, end: Point) -> Column:
     """Initial great-circle heading, clockwise from north, in [0, 360); 0 for equal points."""
-    from_lat, to_lat = F.radians(start.latitude), F.radians(end.latitude)
-    turn = _half_angle(start.longitude, end.longitude) * 2
-    east = F.sin(turn) * F.cos(to_lat)
-    north = F.cos(from_lat) * F.sin(to_lat) - F.sin(from_lat) * F.cos(to_lat) * F.cos(turn)
-    return F.pmod(F.degrees(F.atan2(east, north)), F.lit(360.0))
+    here, there = f"radians({start.latitude})", f"radians({end.latitude})"
+    turn = f"{_half_angle(start.longitude, end.longitude)} * 2"
+    east = f"sin({turn}) * cos({there})"
+    north = f"cos({here}) * sin({there}) - sin({here}) * cos({there}) * cos({turn})"
+    return F.expr(f"pmod(degrees(atan2({east}, {north})), 360)")
+
+
+def unit_vector(point: Point) -> list[Column]:
+    """The point's three coordinates on a sphere of radius 1."""
+    lat, lon = (f"radians({angle})" for angle in point)
+    axes = f"cos({lat}) * cos({lon})", f"cos({lat}) * sin({lon})", f"sin({lat})"
+    return [F.expr(axis) for axis in axes]
+
+
+def is_on_map(point: Point) -> Column:
+    return F.expr(f"abs({point.latitude}) <= 90 AND abs({point.longitude}) <= 180")
 
 
-def map_cell(point: Point) -> tuple[Column, Column]:
+def map_cell(point: Point) -> list[Column]:
     """The ``cell_lat`` and ``cell_lon`` of the 0.01 degree square that holds the point."""
-    return (
-        F.floor(point.latitude * CELLS_PER_DEGREE).alias("cell_lat"),
-        F.floor(point.longitude * CELLS_PER_DEGREE).alias("cell_lon"),
-    )
+    angles = zip(("cell_lat", "cell_lon"), point)
+    return [F.expr(f"floor(({angle}) * {CELLS_PER_DEGREE}) AS {name}") for name, angle in angles]
 
 
 def speed_mph(miles: Column, seconds: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 def row_hash(columns: Iterable[Column]) -> Column:
     """A 64-bit hash in which nulls keep their place; ``xxhash64`` on its own skips them."""
-    return F.xxhash64(*(part for column in columns for part in (column.isNull(), column)))
+    return F.xxhash64(*(part for column in columns for part in (F.isnull(column), column)))
 
 
 def uniform_draw(*parts: Column) -> Column:

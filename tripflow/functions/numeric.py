@@ -13,15 +13,12 @@ _INTEGER = r"\A[+-]?\d++\z"
 
 def is_finite(value: Column) -> Column:
     """False for null, NaN and the infinities. Spark sorts NaN above infinity."""
-    return value.isNotNull() & (F.abs(value.cast("double")) < math.inf)
+    return F.isnotnull(value) & (F.abs(value.cast("double")) < math.inf)
 
 
 def finite_or_null(value: Column) -> Column:
-    return F.when(is_finite(value), value)
-
-
-def is_infinite(value: Column) -> Column:
-    return F.abs(value).eqNullSafe(math.inf)
+    """A double as it is if it is finite; otherwise null."""
+    return F.when(F.abs(value) < math.inf, value)
 
 
 def in_range(value: Column, bounds: tuple[float, float]) -> Column:
@@ -54,10 +51,10 @@ def is_whole_text(text: Column) -> Column:
     return (last_nonzero == 0) | (last_nonzero <= point)
 
 
-def parse_double(text: Column) -> Column:
-    """Decimal text as a finite double; otherwise null."""
+def parse_double(text: Column, grammar: str = _DECIMAL) -> Column:
+    """Decimal text, or text of a stricter ``grammar``, as a finite double; otherwise null."""
     number = text.try_cast("double")
-    return F.when(is_decimal_text(text) & (F.abs(number) < math.inf), number)
+    return F.when(text.rlike(grammar) & (F.abs(number) < math.inf), number)
 
 
 def parse_integer(text: Column) -> Column:
@@ -65,10 +62,17 @@ def parse_integer(text: Column) -> Column:
     return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
 
 
-def parse_whole(text: Column) -> Column:
-    """Decimal text that is whole and fits a bigint, like ``2.0`` or ``1.2e3``; otherwise null."""
+def _whole_from_decimal(text: Column) -> Column:
     size = F.abs(text.try_cast("double"))
-    exact = text.try_cast("decimal(38,0)").try_cast("bigint")
-    return F.when(text.rlike(_INTEGER), text.try_cast("bigint")).when(
-        is_decimal_text(text) & is_whole_text(text), F.when(size == 0, 0).when(size < 1e19, exact)
-    )
+    exact = F.when(size == 0, 0).when(size < 1e19, text.try_cast("decimal(38,0)").try_cast("bigint"))
+    return F.when(is_decimal_text(text) & is_whole_text(text), exact)
+
+
+def parse_whole(text: Column) -> Column:
+    """Decimal text that is whole and fits a bigint, like ``2.0`` or ``1.2e3``; otherwise null.
+
+    Such rare forms are handled inside a lambda, which Spark interprets. As generated code they
+    would make the method that handles every row too long for the JVM to compile.
+    """
+    rare = F.get(F.transform(F.array(text), _whole_from_decimal), 0)
+    return F.when(text.rlike(_INTEGER), text.try_cast("bigint")).otherwise(rare)

@@ -44,6 +44,25 @@ def _unpack(row) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return codes.reshape(-1, len(keys)), target, keys
 
 
+def _partition_total(measure: Callable[..., np.ndarray], blocks: Iterator) -> Iterator[tuple]:
+    """A partition's sum, compressed: most bins of a deep node are empty."""
+    total = sum(measure(*block) for block in blocks)
+    if isinstance(total, np.ndarray):
+        yield pa.compress(total.view(np.uint8), "lz4", asbytes=True), total.nbytes
+
+
+def _expanded(total: tuple | np.ndarray) -> np.ndarray:
+    if isinstance(total, np.ndarray):
+        return total
+    return np.frombuffer(pa.decompress(*total, "lz4"), complex)
+
+
+def _added(total: tuple | np.ndarray, other: tuple | np.ndarray) -> np.ndarray:
+    total = _expanded(total)
+    total += _expanded(other)
+    return total
+
+
 class Blocks:
     """Cached ``(codes, target, keys)`` blocks, to be used as a context manager.
 
@@ -55,8 +74,8 @@ class Blocks:
         shared_folder(spark)
         cores = spark.sparkContext.defaultParallelism
         partitions = max(
-            min(cores, math.ceil(training.size / MIN_PARTITION_ROWS)),
-            math.ceil(training.size / MAX_PARTITION_ROWS),
+            min(cores, math.ceil(training.labels.rows / MIN_PARTITION_ROWS)),
+            math.ceil(training.labels.rows / MAX_PARTITION_ROWS),
         )
         packed = (
             training.examples()
@@ -80,8 +99,9 @@ class Blocks:
             self._replaced.pop().unpersist()
 
     def total(self, measure: Callable[..., np.ndarray]) -> np.ndarray:
-        """One pass: the sum of ``measure(codes, target, keys)`` over all blocks."""
-        total = self._current.map(lambda block: measure(*block)).treeReduce(np.add, self._depth)
+        """One pass: the sum over all blocks of ``measure(codes, target, keys)``, a complex array."""
+        partitions = self._current.mapPartitions(partial(_partition_total, measure))
+        total = _expanded(partitions.treeReduce(_added, self._depth))
         self._release_replaced()
         return total
 

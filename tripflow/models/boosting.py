@@ -20,7 +20,15 @@ from pyspark.sql import functions as F
 from tripflow.config import BoostingSettings
 from tripflow.models.blocks import Blocks
 from tripflow.models.training_set import Binning, TrainingSet
-from tripflow.models.trees import LABEL_SCALE, Tree, histogram, sum_of_trees, to_codes
+from tripflow.models.trees import (
+    LABEL_SCALE,
+    NODE,
+    Tree,
+    as_entries,
+    histogram,
+    sum_of_trees,
+    to_codes,
+)
 from tripflow.schemas import TARGET
 from tripflow.session import ship_with_tasks
 from tripflow.sources import storage
@@ -46,14 +54,10 @@ def _below(keys: np.ndarray, share: float) -> np.ndarray:
     return keys < np.uint64(min(int(share * 2**64), 2**64 - 1))
 
 
-def _target_total(codes: np.ndarray, target: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    return np.array([target.sum()])
-
-
 def _measure(recent, growing, closing, row_share, holdout_share, codes, target, keys) -> np.ndarray:
     """What one pass needs from a block, end to end in the order ``_Booster.run_pass`` reads it."""
     residual = target - sum_of_trees(recent, codes)
-    held_out = _below(keys, holdout_share)
+    entries, held_out = as_entries(residual), _below(keys, holdout_share)
     parts = [[np.square(residual[held_out]).sum()]]
 
     def drawn(sapling: _Sapling) -> np.ndarray:
@@ -62,7 +66,7 @@ def _measure(recent, growing, closing, row_share, holdout_share, codes, target,
     for sapling in growing:
         tree = sapling.tree
         slot = np.where(drawn(sapling), tree.slots(tree.open).take(tree.route(codes)), -1)
-        parts.append(histogram(codes, residual, slot, len(tree.open), sapling.bins).ravel())
+        parts.append(histogram(codes, entries, slot, len(tree.open), sapling.bins).ravel())
     earlier = []
     for sapling in closing:
         tree, rows = sapling.tree, np.flatnonzero(drawn(sapling))
@@ -79,7 +83,7 @@ class _Booster:
 
     def __init__(self, blocks: Blocks, settings: BoostingSettings, bins: np.ndarray, mean: float):
         self.blocks, self.settings, self.bins = blocks, settings, bins
-        self.closed = [Tree.constant(mean)]
+        self.closed = [Tree.constant(mean * LABEL_SCALE)]
         self.under_way: list[_Sapling] = []
         self.subtracted = 0
 
@@ -138,8 +142,8 @@ class _Booster:
             if error < lowest_error:
                 lowest_error, best_size = error, size
             elif error > 0 and size - best_size >= self.settings.patience:
-                return self.closed[:best_size]
-        return self.closed
+                return self.closed[1:best_size]
+        return self.closed[1:]
 
 
 def _staged_errors(trees, cuts, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,7 +151,7 @@ def _staged_errors(trees, cuts, batches: Iterator[pa.RecordBatch]) -> Iterator[p
     squares, rows = np.zeros((len(trees), 2)), np.zeros(2, np.int64)
     for batch in batches:
         codes, side = to_codes(batch["vector"], cuts), batch["side"].to_numpy()
-        error = -batch["label"].to_numpy()
+        error = batch["error"].to_numpy()
         rows += np.bincount(side, minlength=2)
         for stage, tree in enumerate(trees):
             error = error + tree.predict(codes) / LABEL_SCALE
@@ -160,9 +164,10 @@ def _staged_errors(trees, cuts, batches: Iterator[pa.RecordBatch]) -> Iterator[p
 
 @dataclass(frozen=True)
 class BoostedModel:
-    """The sum of ``trees``. Its size is bounded by the settings, whatever the amount of data."""
+    """The ``mean`` label plus the ``trees``. The settings bound its size, whatever the data."""
 
     binning: Binning
+    mean: float
     trees: list[Tree]
 
     @property
@@ -171,29 +176,29 @@ class BoostedModel:
 
     @classmethod
     def fit(cls, training: TrainingSet, settings: BoostingSettings) -> "BoostedModel":
-        binning = training.binning(settings.max_bins)
+        binning, mean = training.binning(settings.max_bins), training.labels.mean
         with Blocks(training, binning) as blocks:
-            mean = blocks.total(_target_total)[0].real / training.size
-            return cls(binning, _Booster(blocks, settings, binning.bins, mean).grow(training.seed))
+            trees = _Booster(blocks, settings, binning.bins, mean).grow(training.seed)
+        return cls(binning, mean, trees)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         trees, cuts = self.trees, self.binning.cuts
 
         @F.arrow_udf("double")
-        def boosted_log_duration(vectors: pa.Array) -> pa.Array:
+        def boosted_trees(vectors: pa.Array) -> pa.Array:
             return pa.array(sum_of_trees(trees, to_codes(vectors, cuts)) / LABEL_SCALE)
 
-        return rows.withColumn("predicted_log", boosted_log_duration(self.binning.vector()))
+        return rows.withColumn("predicted_log", boosted_trees(self.binning.vector()) + self.mean)
 
     def staged_errors(self, rows: DataFrame, is_validation: Column) -> DataFrame:
-        """In one pass, the log error on training and validation rows after each tree."""
+        """In one pass, the log error on training and validation rows with 0, 1, 2... trees."""
         examples = rows.select(
             self.binning.vector().alias("vector"),
-            F.col(TARGET).alias("label"),
+            (self.mean - F.col(TARGET)).alias("error"),
             is_validation.cast("int").alias("side"),
         )
         partials = examples.mapInArrow(
-            partial(_staged_errors, self.trees, self.binning.cuts),
+            partial(_staged_errors, [Tree.constant(0), *self.trees], self.binning.cuts),
             "trees int, side int, rows bigint, squares double",
         )
 
@@ -209,13 +214,15 @@ class BoostedModel:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         stored = io.BytesIO()
-        sizes = [len(tree.nodes) for tree in self.trees]
-        np.savez(stored, sizes=sizes, nodes=np.concatenate([tree.nodes for tree in self.trees]))
+        nodes = [tree.nodes for tree in self.trees]
+        joined = np.concatenate([np.empty(0, NODE), *nodes])
+        np.savez(stored, mean=self.mean, nodes=joined, bounds=np.cumsum([0, *map(len, nodes)]))
         storage.write_bytes(spark, f"{folder}/trees.npz", stored.getvalue())
         storage.write_json(spark, f"{folder}/binning.json", asdict(self.binning))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "BoostedModel":
         stored = np.load(io.BytesIO(storage.read_bytes(spark, f"{folder}/trees.npz")))
-        trees = [Tree(nodes) for nodes in np.split(stored["nodes"], stored["sizes"].cumsum()[:-1])]
-        return cls(Binning.from_dict(storage.read_json(spark, f"{folder}/binning.json")), trees)
+        trees = [Tree(nodes) for nodes in np.split(stored["nodes"], stored["bounds"])[1:-1]]
+        binning = Binning.from_dict(storage.read_json(spark, f"{folder}/binning.json"))
+        return cls(binning, float(stored["mean"]), trees)

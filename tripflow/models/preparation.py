@@ -45,7 +45,7 @@ def learn_scalings(train: DataFrame, features: Sequence[str]) -> dict[str, Scali
     value = F.col("value")
     observed = aggregate_with_quantiles(
         numeric_values(train, features),
-        ["feature"],
+        ["feature_no"],
         value,
         {"fill_value": 0.5},
         (F.count(value) / F.count("*")).alias("present"),
@@ -59,8 +59,8 @@ def learn_scalings(train: DataFrame, features: Sequence[str]) -> dict[str, Scali
     center = F.col("mean") + (1 - present) * gap
     deviation = F.sqrt(present * (F.col("variance") + (1 - present) * gap * gap))
     spread = F.when((F.col("low") == F.col("high")) | (deviation == 0), 1.0).otherwise(deviation)
-    found = observed.select("feature", "fill_value", center, spread, "low", "high").collect()
-    scalings = {feature: Scaling(*figures) for feature, *figures in found}
+    found = observed.select("feature_no", "fill_value", center, spread, "low", "high").collect()
+    scalings = {features[number]: Scaling(*figures) for number, *figures in found}
     return {feature: scalings.get(feature, Scaling()) for feature in features}
 
 

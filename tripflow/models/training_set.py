@@ -1,6 +1,8 @@
 """The training rows together with what every model needs to know about them."""
 
 from dataclasses import dataclass, replace
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -65,12 +67,27 @@ def _quantile_cuts(train: DataFrame, preparation: Preparation) -> dict[str, np.n
     }
 
 
+class Labels(NamedTuple):
+    rows: int
+    mean: float
+    low: float
+    high: float
+
+
+def _describe_labels(train: DataFrame) -> Labels:
+    labels = Labels(*train.agg(*(of(TARGET) for of in (F.count, F.avg, F.min, F.max))).first())
+    if labels.rows == 0:
+        raise ValueError("There are no training rows")
+    # The last bits of a mean depend on the order of summation, on which no model may depend.
+    return labels._replace(mean=round(labels.mean, 10))
+
+
 @dataclass(frozen=True)
 class TrainingSet:
     """Training rows, which are read many times and should be stored, and their preprocessing."""
 
     rows: DataFrame
-    size: int
+    labels: Labels
     preparation: Preparation
     quantile_cuts: dict[str, np.ndarray]
     seed: int
@@ -78,21 +95,18 @@ class TrainingSet:
     @classmethod
     def learn(cls, train: DataFrame, config: Config) -> "TrainingSet":
         require_columns(train, ("id", TARGET, *config.features), "training columns")
-        numeric, categorical = config.numeric_features, config.categorical_features
-        size, preparation = run_together(
+        features = config.numeric_features, config.categorical_features
+        labels, preparation = run_together(
             train.sparkSession,
-            [train.count, lambda: Preparation.learn(train, numeric, categorical)],
+            [partial(_describe_labels, train), partial(Preparation.learn, train, *features)],
         )
-        if size == 0:
-            raise ValueError("There are no training rows")
         only_linear = all(isinstance(model, LinearSettings) for model in config.models.values())
         cuts = {} if only_linear else _quantile_cuts(train, preparation)
-        return cls(train, size, preparation, cuts, config.seed)
+        return cls(train, labels, preparation, cuts, config.seed)
 
-    def subset(self, condition: Column) -> "TrainingSet":
-        """Some of the rows, with the same preprocessing."""
-        rows = self.rows.where(condition)
-        return replace(self, rows=rows, size=rows.count())
+    def with_rows(self, rows: DataFrame) -> "TrainingSet":
+        """Other rows, such as some folds of these, with the same preprocessing."""
+        return replace(self, rows=rows, labels=_describe_labels(rows))
 
     def binning(self, max_bins: int) -> Binning:
         edges = []

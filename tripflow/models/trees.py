@@ -82,43 +82,49 @@ class Tree:
     def split(self, parents, counted: np.ndarray, bins: np.ndarray, min_leaf: int, l2: float):
         """Split each parent where the squared error falls most, if it falls at all.
 
-        Returns the new leaves and the number of rows in each.
+        Uses up the parents' histogram. Returns the new leaves and the number of rows in each.
         """
-        feature = np.repeat(np.arange(len(bins)), bins)
-        first_bin = (np.cumsum(bins) - bins)[feature]
-        running = counted.cumsum(axis=1)
-        whole = running[:, bins[feature[0]] - 1, None]
-        left = running - whole * (np.cumsum(bins > 0) - 1)[feature]
-        right = whole - left
-
-        def explained(side: np.ndarray) -> np.ndarray:
-            return side.imag**2 / (np.maximum(side.real, 1) + l2)
-
-        gain = explained(left) + explained(right)
-        gain *= np.minimum(left.real, right.real) >= min_leaf
-        best = gain.argmax(axis=1)
-        useful = np.flatnonzero(gain[np.arange(len(best)), best] > explained(whole[:, 0]))
+        feature, first_bin = np.repeat(np.arange(len(bins)), bins), np.cumsum(bins) - bins
+        whole = counted[:, : bins[feature[0]]].sum(axis=1, keepdims=True)
+        # Every feature's bins add up to the whole node, so this restarts the running sum at each.
+        counted[:, first_bin[bins > 0][1:]] -= whole
+        left = np.cumsum(counted, axis=1, out=counted)
+
+        def explained(rows: np.ndarray, total: np.ndarray) -> np.ndarray:
+            too_few = rows < min_leaf
+            np.copyto(rows, np.nan, where=too_few)
+            return np.divide(np.square(total, out=total), np.add(rows, l2, out=rows), out=total)
+
+        gain = explained(left.real.copy(), left.imag.copy())
+        gain += explained(whole.real - left.real, whole.imag - left.imag)
+        best = np.fmax(gain, 0, out=gain).argmax(axis=1)
+        unsplit = explained(whole.real.flatten(), whole.imag.flatten())
+        useful = np.flatnonzero(gain[np.arange(len(best)), best] > unsplit)
         best = best[useful]
-        sides = np.column_stack([left[useful, best], right[useful, best]]).ravel()
-        children = self._branch(
-            parents[useful], feature[best], best - first_bin[best], sides.imag / (sides.real + l2)
-        )
+        sides = np.column_stack([left[useful, best], whole[useful, 0] - left[useful, best]]).ravel()
+        features, values = feature[best], sides.imag / (sides.real + l2)
+        children = self._branch(parents[useful], features, best - first_bin[features], values)
         return children, sides.real
 
 
-def histogram(codes, target: np.ndarray, slot: np.ndarray, slots: int, bins: np.ndarray):
-    """Per slot and bin, the row count as the real part and the target sum as the imaginary part.
+def as_entries(target: np.ndarray) -> np.ndarray:
+    """Each row's count of one as a real part and its target as an imaginary part.
 
-    ``bins`` is each feature's number of bins, 0 for one that is left out. Rows with a negative
-    slot are skipped.
+    One addition of these complex numbers updates both of a bin's totals.
     """
-    rows = np.flatnonzero(slot >= 0)
-    width, start = bins.sum(), np.cumsum(bins) - bins
-    base, entry = slot.take(rows) * width, 1 + 1j * target.take(rows)
-    counted = np.zeros(slots * width, complex)
+    return 1 + 1j * target
+
+
+def histogram(codes, entries: np.ndarray, slot: np.ndarray, slots: int, bins: np.ndarray):
+    """Add up the rows' entries per slot and bin. Rows with slot -1 are skipped.
+
+    ``bins`` is each feature's number of bins, 0 for one that is left out.
+    """
+    width, first_bin = bins.sum(), np.cumsum(bins) - bins
+    counted, base = np.zeros((slots + 1) * width, complex), (slot + 1) * width
     for feature in np.flatnonzero(bins):
-        np.add.at(counted[start[feature] :], base + codes[feature].take(rows), entry)
-    return counted.reshape(slots, width)
+        np.add.at(counted[first_bin[feature] :], base + codes[feature], entries)
+    return counted[width:].reshape(slots, width)
 
 
 def sum_of_trees(trees: Iterable[Tree], codes: np.ndarray) -> np.ndarray:

@@ -6,12 +6,14 @@ Values are counted into bins inside each task, so only histograms are ever shuff
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
-from tripflow.functions.numeric import TOLERANCE, total_of
+from tripflow.functions.numeric import TOLERANCE
 from tripflow.operators.lookups import Lookup, small_frame
 from tripflow.operators.ordering import trailing_sums
 from tripflow.operators.quantiles import aggregate_with_quantiles, sketched_quantiles
@@ -25,6 +27,9 @@ HIGH_PSI = 0.25
 
 DRIFT_COLUMNS = ("reference_values", "current_values", "out_of_range", "psi", "drift")
 
+_FEATURE = ["feature_no"]
+_FEATURE_NAMES = "feature_no int, feature string"
+
 
 def classify_drift(index: Column) -> Column:
     return (
@@ -65,28 +70,37 @@ def shared_numeric_columns(reference: DataFrame, current: DataFrame) -> list[str
     return [name for name in ours if name in theirs]
 
 
-def _edges(quantiles: DataFrame, keys: Sequence[str], bins: int) -> DataFrame:
-    """Drop repeated quantiles; around a constant, lay equal bins over a span of one."""
+@cache
+def _edges(bins: int) -> Column:
+    """The ``quantiles`` without repeats; around a constant, equal bins over a span of one."""
     cuts = F.col("quantiles")
     distinct = F.filter(cuts, lambda cut, i: (i == 0) | (cut - F.get(cuts, i - 1) > TOLERANCE))
     steps = F.sequence(F.lit(0), F.lit(bins))
     around = F.transform(steps, lambda step: F.get(cuts, 0) - 0.5 + step / bins)
     edges = F.when(F.size(distinct) > 1, distinct).when(F.get(cuts, 0).isNotNull(), around)
-    return quantiles.select(*keys, edges.alias("edges"))
+    return edges.alias("edges")
 
 
 def exact_edges(reference: DataFrame, keys: Sequence[str], bins: int = BINS) -> DataFrame:
     """Per key, the ``edges`` at the reference's exact quantiles; null if it has no value."""
     inner = {f"_cut_{step}": step / bins for step in range(1, bins)}
-    ends = F.min("value").alias("_low"), F.max("value").alias("_high")
+    ends = F.min("value").alias("_first"), F.max("value").alias("_last")
     cuts = aggregate_with_quantiles(reference, keys, F.col("value"), inner, *ends)
-    return _edges(cuts.withColumn("quantiles", F.array("_low", *inner, "_high")), keys, bins)
+    cuts = cuts.withColumn("quantiles", F.array("_first", *inner, "_last"))
+    return cuts.select(*keys, _edges(bins))
 
 
 def sketched_edges(reference: DataFrame, keys: Sequence[str], bins: int = BINS) -> DataFrame:
     """Like ``exact_edges`` from a single pass, with estimates for the inner edges."""
     cuts = reference.groupBy(*keys).agg(sketched_quantiles(F.col("value"), bins).alias("quantiles"))
-    return _edges(cuts, keys, bins)
+    return cuts.select(*keys, _edges(bins))
+
+
+def _bin_number(bins: int) -> Column:
+    """The bin, from 1, that ``value`` takes among ``edges``; 0 below them and null above."""
+    passed = " + ".join(f"if(get(edges, {i}) - value <= {TOLERANCE}, 1, 0)" for i in range(bins))
+    not_above = f"value - try_element_at(edges, -1) <= {TOLERANCE}"
+    return F.expr(f"if({not_above}, least({passed}, size(edges) - 1), NULL)")
 
 
 def histograms(
@@ -97,39 +111,32 @@ def histograms(
     A bin includes its lower edge, and the last one its upper edge too. Values beyond the outer
     edges are in no bin. ``counts`` is padded with zeros to ``bins`` entries. Works on streams.
     """
-    value, cuts = F.col("value"), F.col("edges")
-    passed = [F.when(F.get(cuts, i) - value <= TOLERANCE, 1).otherwise(0) for i in range(bins)]
-    not_above = value - F.try_element_at(cuts, F.lit(-1)) <= TOLERANCE
-    bin_no = F.when(not_above, F.least(total_of(passed), F.size(cuts) - 1))
-    counts = F.array(*(F.count_if(F.col("_bin") == number + 1) for number in range(bins)))
+    counts = F.array(*(F.expr(f"count_if(_bin = {number + 1})") for number in range(bins)))
     return (
         edges.attach(values, "left")
-        .withColumn("_bin", bin_no)
+        .withColumn("_bin", _bin_number(bins))
         .groupBy(*by, *edges.keys)
-        .agg(F.count(value).alias("values"), counts.alias("counts"))
+        .agg(F.count("value").alias("values"), counts.alias("counts"))
     )
 
 
-def _side_by_side(reference: DataFrame, current: DataFrame, keys: Sequence[str], how: str):
+def _side_by_side(
+    reference: DataFrame, current: DataFrame, keys: Sequence[str], how: str
+) -> DataFrame:
+    """Join two histograms, with each side's ``total`` of the values that lie in a bin."""
+
     def named(side: DataFrame, prefix: str) -> DataFrame:
-        in_bins = F.aggregate("counts", F.lit(0).cast("bigint"), lambda total, n: total + n)
-        figures = ("values", "counts", "total")
-        return side.withColumn("total", in_bins).withColumnsRenamed(
-            {name: f"{prefix}_{name}" for name in figures}
-        )
+        in_bins = F.expr("aggregate(counts, 0L, (total, n) -> total + n)")
+        names = {name: f"{prefix}_{name}" for name in ("values", "counts", "total")}
+        return side.withColumn("total", in_bins).withColumnsRenamed(names)
 
     both = named(reference, "reference").join(named(current, "current"), list(keys), how)
     sizes = ["reference_values", "reference_total", "current_values", "current_total"]
     return both.fillna(0, sizes)
 
 
-def score_histograms(
-    reference: DataFrame, current: DataFrame, keys: Sequence[str], how: str = "right"
-) -> DataFrame:
-    """Add the ``DRIFT_COLUMNS`` and the unrounded ``index`` to each current histogram.
-
-    With ``how="full"``, keys that only the reference has are reported too.
-    """
+@cache
+def _histogram_index() -> Column:
     per_bin = F.zip_with(
         "reference_counts",
         "current_counts",
@@ -137,11 +144,19 @@ def score_histograms(
             _share(before, F.col("reference_total")), _share(now, F.col("current_total"))
         ),
     )
-    outside = F.col("current_values") - F.col("current_total")
-    both = _side_by_side(reference, current, keys, how).withColumn(
-        "out_of_range", F.when(F.col("reference_values") > 0, outside).otherwise(0)
-    )
-    return _with_verdict(both, F.aggregate(per_bin, F.lit(0.0), lambda total, part: total + part))
+    return F.aggregate(per_bin, F.lit(0.0), lambda total, part: total + part)
+
+
+def score_histograms(
+    reference: DataFrame, current: DataFrame, keys: Sequence[str], how: str = "right"
+) -> DataFrame:
+    """Add the ``DRIFT_COLUMNS`` and the unrounded ``index`` to each current histogram.
+
+    With ``how="full"``, keys that only the reference has are reported too.
+    """
+    outside = F.expr("if(reference_values > 0, current_values - current_total, 0)")
+    both = _side_by_side(reference, current, keys, how).withColumn("out_of_range", outside)
+    return _with_verdict(both, _histogram_index())
 
 
 def compare(
@@ -158,44 +173,58 @@ def compare(
     return score_histograms(before, now, keys, how)
 
 
+@dataclass(frozen=True)
 class Baseline:
     """The bins of a reference table: one ``profile`` row of edges and counts per feature."""
 
-    def __init__(self, edges: Lookup, profile: DataFrame, features: Sequence[str], bins: int):
-        self.edges, self.profile, self.features, self.bins = edges, profile, features, bins
+    edges: Lookup
+    profile: DataFrame
+    features: Sequence[str]
+    bins: int
 
     @classmethod
     def learn(
         cls, reference: DataFrame, features: Sequence[str], bins: int = BINS, exact: bool = True
     ) -> "Baseline":
         values = numeric_values(reference, features)
-        found = (exact_edges if exact else sketched_edges)(values, ["feature"], bins)
-        edges = Lookup(found, ["feature"])
+        edges = Lookup((exact_edges if exact else sketched_edges)(values, _FEATURE, bins), _FEATURE)
         profile = (
-            small_frame(reference.sparkSession, zip(features), "feature string")
+            small_frame(reference.sparkSession, enumerate(features), _FEATURE_NAMES)
             .transform(edges.attach, "left")
-            .join(histograms(values, edges, (), bins), "feature", "left")
+            .join(histograms(values, edges, (), bins), _FEATURE, "left")
         )
         return cls(edges, profile, features, bins)
 
+    def save(self, path: str) -> dict:
+        """Store the profile, and return the record that ``load`` needs."""
+        self.profile.write.parquet(path)
+        return {"path": path, "features": list(self.features), "bins": self.bins}
+
+    @classmethod
+    def load(cls, spark: SparkSession, record: dict) -> "Baseline":
+        schema = f"{_FEATURE_NAMES}, edges array<double>, values bigint, counts array<bigint>"
+        profile = spark.read.schema(schema).parquet(record["path"])
+        edges = Lookup(profile.select(*_FEATURE, "edges"), _FEATURE)
+        return cls(edges, profile, record["features"], record["bins"])
+
     def count(self, current: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """The current table's histograms over these bins."""
         return histograms(numeric_values(current, self.features, by), self.edges, by, self.bins)
 
     def score(self, counted: DataFrame) -> DataFrame:
-        return score_histograms(self.profile, counted, ["feature"])
+        return score_histograms(self.profile, counted, _FEATURE)
 
     def drift(self, current: DataFrame) -> DataFrame:
         """One scored row per feature, even if the current table is empty."""
-        return score_histograms(self.profile, self.count(current), ["feature"], "left")
+        return score_histograms(self.profile, self.count(current), _FEATURE, "left")
 
     def rolling_drift(self, current: DataFrame, day: str, days: int) -> DataFrame:
         """Score the trailing ``days`` of every calendar day, by adding up daily histograms."""
         cells = {f"bin_{number}": F.get("counts", number) for number in range(self.bins)}
         daily = self.count(current, [day]).withColumns(cells).drop("counts")
-        pooled = trailing_sums(daily, "feature", day, days).select(
+        pooled = trailing_sums(daily, "feature_no", day, days).select(
             day,
-            "feature",
+            "feature_no",
             F.col("window_values").alias("values"),
             F.array(*(f"window_{name}" for name in cells)).alias("counts"),
         )
@@ -203,7 +232,7 @@ class Baseline:
 
     def bin_table(self, current: DataFrame) -> DataFrame:
         """One row per feature and bin with both sides' counts and shares."""
-        both = _side_by_side(self.profile, self.count(current), ["feature"], "left")
+        both = _side_by_side(self.profile, self.count(current), _FEATURE, "left")
         lower_edges = F.slice("edges", 1, F.size("edges") - 1)
         sides, position = ("reference", "current"), F.col("position")
         counts = {s: F.coalesce(F.get(f"{s}_counts", position), F.lit(0)) for s in sides}

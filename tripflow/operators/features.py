@@ -1,6 +1,7 @@
 """The derived features. Training and serving both get them from ``add_features``."""
 
 import math
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,22 +18,9 @@ def _readable_pickup_time(text: Column) -> Column:
     return F.coalesce(temporal.parse_iso_time(text), F.raise_error(problem))
 
 
-def add_features(
-    trips: DataFrame,
-    include_target: bool = True,
-    places: dict[str, tuple[float, float]] = AIRPORTS,
-) -> DataFrame:
-    """Append the distance, heading, place and time features in one projection.
-
-    The pickup time may be a timestamp or text; unreadable text fails the job, since validation
-    should have removed it. The log target is added when asked for and the duration is known.
-    """
-    require_columns(trips, ("pickup_datetime", *COORDINATES), "columns to derive features from")
-    if dict(trips.dtypes)["pickup_datetime"] == "string":
-        trips = trips.withColumn("pickup_datetime", _readable_pickup_time(F.col("pickup_datetime")))
-    time = F.col("pickup_datetime")
+def _spatial_features(places: dict[str, tuple[float, float]]) -> dict[str, Column]:
     ends = {end: geo.trip_end(end) for end in ("pickup", "dropoff")}
-    features = {
+    return {
         "haversine_dist": geo.haversine_miles(*ends.values()),
         "manhattan_dist": geo.manhattan_miles(*ends.values()),
         "direction_bearing": geo.bearing_degrees(*ends.values()),
@@ -41,6 +29,13 @@ def add_features(
             for place, location in places.items()
             for end, point in ends.items()
         },
+    }
+
+
+@cache
+def _time_features() -> dict[str, Column]:
+    time = F.col("pickup_datetime")
+    return {
         "pickup_hour": F.hour(time),
         "pickup_dayofweek": F.weekday(time),
         "pickup_month": F.month(time),
@@ -49,6 +44,22 @@ def add_features(
         "hour_sin": temporal.hour_on_circle(time, math.sin),
         "hour_cos": temporal.hour_on_circle(time, math.cos),
     }
+
+
+def add_features(
+    trips: DataFrame,
+    include_target: bool = True,
+    places: dict[str, tuple[float, float]] = AIRPORTS,
+) -> DataFrame:
+    """Append the distance, heading, place and time features in one projection.
+
+    The pickup time may be a timestamp or text; unreadable text fails the job, since validation
+    should have removed it. The log target is added when asked for and the duration is known.
+    """
+    require_columns(trips, ("pickup_datetime", *COORDINATES), "columns to derive features from")
+    if dict(trips.dtypes)["pickup_datetime"] == "string":
+        trips = trips.withColumn("pickup_datetime", _readable_pickup_time(F.col("pickup_datetime")))
+    features = _spatial_features(places) | _time_features()
     if include_target and "trip_duration" in trips.columns:
         features[TARGET] = F.log1p("trip_duration")
     return trips.withColumns(features)

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tripflow.functions.geo import Point, haversine_miles, trip_end
+from tripflow.functions.geo import Point, haversine_miles, trip_end, unit_vector
 from tripflow.functions.numeric import is_finite, total_of
 from tripflow.operators.lookups import Lookup
 from tripflow.session import ship_with_tasks
@@ -51,24 +51,16 @@ def _by_scanning(trips: DataFrame, places: list[Row]) -> DataFrame:
     return trips.withColumns({f"_{end}": nearest_place(*trip_end(end)) for end in _ENDS})
 
 
-def _axes(point: Point) -> list[Column]:
-    lat, lon = F.radians(point.latitude), F.radians(point.longitude)
-    return [F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)]
-
-
 def _by_cubes(trips: DataFrame, places: DataFrame) -> DataFrame:
     """Search many landmarks by joining on ever larger cubes until every trip end is settled.
 
     A point meets the landmarks of its own and the 26 adjoining cubes. If the nearest of them is
     within one cube edge, no landmark elsewhere can be nearer.
     """
-    ends = (
-        F.struct(F.lit(f"_{end}").alias("end"), *(c.alias(n) for c, n in zip(trip_end(end), "yx")))
-        for end in _ENDS
-    )
-    waiting, settled, edge = trips.select("id", F.inline(F.array(*ends))), [], FINEST_CUBE
-    here = _axes(Point(F.col("y"), F.col("x")))
-    there = _axes(Point(F.col("latitude"), F.col("longitude")))
+    ends = (part for end in _ENDS for part in (F.lit(f"_{end}"), *trip_end(end)))
+    waiting = trips.select("id", F.stack(F.lit(len(_ENDS)), *ends).alias("end", "y", "x"))
+    settled, edge = [], FINEST_CUBE
+    here, there = unit_vector(Point("y", "x")), unit_vector(Point("latitude", "longitude"))
     gap = total_of([(a - b) * (a - b) for a, b in zip(here, there)])
     candidate = F.struct(gap.alias("gap"), F.struct(*places.columns).alias("place"))
     shifts = F.lit([list(shift) for shift in itertools.product((-1, 0, 1), repeat=3)])
@@ -109,8 +101,7 @@ def with_nearest_landmarks(trips: DataFrame, landmarks: DataFrame) -> DataFrame:
         found = _by_cubes(trips, places)
     added = {}
     for end in _ENDS:
-        place = F.col(f"_{end}")
-        spot = Point(place["latitude"], place["longitude"])
-        added[f"{end}_landmark"] = place["landmark"]
+        spot = Point(f"_{end}.latitude", f"_{end}.longitude")
+        added[f"{end}_landmark"] = F.col(f"_{end}.landmark")
         added[f"{end}_landmark_dist"] = haversine_miles(trip_end(end), spot)
     return found.withColumns(added).select(*trips.columns, *added)

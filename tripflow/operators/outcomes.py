@@ -20,7 +20,7 @@ DISTANCE_BANDS = {"long": 10, "medium": 2, "short": 0}
 
 
 def is_usable_report() -> Column:
-    return F.coalesce(F.col("trip_duration") > 0, F.lit(False))
+    return F.isnotnull("trip_duration") & (F.col("trip_duration") > 0)
 
 
 def latest_report() -> Column:

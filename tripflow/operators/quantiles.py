@@ -1,8 +1,9 @@
-"""Exact quantiles for groups of any size.
+"""Exact quantiles for groups of any size, and estimated ones where those are asked for.
 
 Spark's ``percentile`` holds all distinct values of a group in one task, so it is used only for
-groups that a count has shown to be small. For a larger group, a sketch first brackets each quantile
-within a few ten-thousandths of the rows, and only the values inside a bracket are sorted.
+groups that a count has shown to be small. In a larger group, each wanted value is closed in on by
+counting: a pass cuts the range that holds it into ``SLICES`` slices and keeps the right one. Values
+are counted inside each task and never shuffled; a trillion of them take three or four passes.
 """
 
 from collections.abc import Sequence
@@ -14,8 +15,11 @@ from pyspark.sql import functions as F
 from tripflow.operators.lookups import Lookup
 
 MAX_SMALL_GROUP = 250_000
+SLICES = 4_096
 SKETCH_ACCURACY = 10_000
 
+_EXTENT = ("_size", "_low", "_high")
+
 
 def sketched_quantiles(value: Column, parts: int) -> Column:
     """An aggregate of the true minimum, estimated cuts into equal ``parts``, and the true maximum.
@@ -35,79 +39,68 @@ def aggregate_with_quantiles(
 ) -> DataFrame:
     """Group by ``keys``, which must not be null, and add named quantiles to the ``aggregates``.
 
-    Quantile q of the n non-null values lies at sorted position q * (n - 1), interpolated linearly.
-    Group sizes are counted at once, and ``rows`` is read more than once.
+    ``value`` is finite or null. Quantile q of n values lies at sorted position q * (n - 1),
+    interpolated linearly. Group sizes are counted at once, and ``rows`` is read more than once.
     """
-    rows = rows.withColumn("_value", value.cast("double"))
-    sizes = rows.groupBy(*keys).agg(F.count("_value").alias("_size"))
-    large = sizes.where(F.col("_size") > MAX_SMALL_GROUP)
-    shares = list(quantiles.values())
+    rows, shares = rows.withColumn("_value", value.cast("double")), list(quantiles.values())
+    extent = F.count("_value"), F.min("_value"), F.max("_value")
+    groups = rows.groupBy(*keys).agg(*aggregates, *(e.alias(n) for e, n in zip(extent, _EXTENT)))
+    groups, is_large = Lookup(groups, keys).figures, F.col("_size") > MAX_SMALL_GROUP
+    values, large = rows.select(*keys, "_value"), groups.where(is_large).select(*keys, *_EXTENT)
+    in_one_task = F.percentile("_value", shares).alias("_all")
     if large.isEmpty():
-        groups = rows.groupBy(*keys).agg(*aggregates, F.percentile("_value", shares).alias("_all"))
+        found = values.groupBy(*keys).agg(in_one_task)
     else:
-        rows = Lookup(large, keys).attach(rows, "left")
-        small_value = F.when(F.col("_size").isNull(), F.col("_value"))
-        large_values = rows.select(*keys, "_value", "_size").dropna()
-        groups = (
-            rows.groupBy(*keys)
-            .agg(*aggregates, F.percentile(small_value, shares).alias("_small"))
-            .join(_bracketed_quantiles(large_values, keys, shares), list(keys), "left")
-            .withColumn("_all", F.coalesce("_small", "_large"))
-        )
+        found = _by_counting(values, large, keys, shares)
+        if not groups.where(~is_large).isEmpty():
+            others = Lookup(large, keys).attach(values, "left_anti")
+            found = found.union(others.groupBy(*keys).agg(in_one_task))
     named = {name: F.get("_all", index) for index, name in enumerate(quantiles)}
-    return groups.withColumns(named).drop("_all", "_small", "_large")
+    return groups.join(found, list(keys)).withColumns(named).drop("_all", *_EXTENT)
 
 
-def _brackets(values: DataFrame, keys: Sequence[str], shares: Sequence[float]) -> DataFrame:
-    """Per group and quantile: its exact sorted position, and two values that enclose it."""
-    margin = 2 / SKETCH_ACCURACY + 2 / MAX_SMALL_GROUP
-    probes = [min(max(share + side, 0.0), 1.0) for share in shares for side in (-margin, margin)]
-    sketched = values.groupBy(*keys, "_size").agg(
-        F.percentile_approx("_value", probes, SKETCH_ACCURACY).alias("_bounds")
-    )
-    brackets = []
+def _wanted_positions(groups: DataFrame, shares: Sequence[float]) -> DataFrame:
+    """For each quantile, the one or two sorted positions that it lies between, with their weights."""
+    wanted = []
     for index, share in enumerate(shares):
-        ratio = Fraction(share).limit_denominator(100_000)
-        scaled = (F.col("_size") - 1) * ratio.numerator
-        rest = scaled % ratio.denominator
-        brackets.append(
-            F.struct(
-                F.lit(index).alias("_index"),
-                ((scaled - rest) / ratio.denominator).cast("bigint").alias("_position"),
-                (rest / ratio.denominator).alias("_fraction"),
-                F.get("_bounds", 2 * index).alias("_low"),
-                F.get("_bounds", 2 * index + 1).alias("_high"),
-            )
-        )
-    return sketched.select(*keys, F.inline(F.array(*brackets)))
-
-
-def _bracketed_quantiles(
-    values: DataFrame, keys: Sequence[str], shares: Sequence[float]
-) -> DataFrame:
-    """Per group, the array ``_large`` of exact quantiles.
-
-    Clamping values to a bracket keeps the sorted position of everything inside it, and collapses
-    everything outside to two counts before the shuffle.
-    """
-    quantile = [*keys, "_index", "_position", "_fraction"]
-    clamped = F.least(F.greatest("_value", "_low"), "_high").alias("_value")
-    counts = (
-        Lookup(_brackets(values, keys, shares), keys)
-        .attach(values)
-        .groupBy(*quantile, clamped)
-        .agg(F.count("*").alias("_copies"))
-        .withColumn("_seen", F.sum("_copies").over(Window.partitionBy(*quantile).orderBy("_value")))
+        over, under = Fraction(share).limit_denominator(100_000).as_integer_ratio()
+        below, rest = (f"((_size - 1) * {over} {operator} {under})" for operator in ("div", "%"))
+        wanted += [f"{index}, {below}, 1 - {rest} / {under}", f"{index}, {below} + 1, {rest} / {under}"]
+    stacked = f"stack({len(wanted)}, {', '.join(wanted)}) AS (_index, _position, _weight)"
+    return groups.selectExpr("*", stacked).where(F.col("_weight") > 0)
+
+
+def _narrow(values: DataFrame, searches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Move each search from the ``_size`` values in ``_low.._high`` on to one slice of them."""
+    distinct = searches.select(*keys, *_EXTENT).distinct()
+    ranges = Lookup(distinct.withColumn("_range", F.monotonically_increasing_id()), keys)
+    # Halving keeps the differences finite. In a range of few values, each is a slice of its own.
+    on_grid = f"floor(try_divide(_value / 2 - _low / 2, _high / 2 - _low / 2) * {SLICES})"
+    slice_of = F.expr(f"coalesce(if(_size > {MAX_SMALL_GROUP}, {on_grid}, NULL), _value)")
+    slices = (
+        ranges.attach(values)
+        .where("_value >= _low AND _value <= _high")
+        .groupBy("_range", slice_of)
+        .agg(F.count("*").alias("_n"), F.min("_value").alias("_min"), F.max("_value").alias("_max"))
+        .withColumn("_end", F.sum("_n").over(Window.partitionBy("_range").orderBy("_min")))
     )
-    below, above = (
-        F.min(F.when(F.col("_seen") > F.col("_position") + step, F.col("_value")))
-        for step in (0, 1)
-    )
-    interpolated = below + (F.coalesce(above, below) - below) * F.col("_fraction")
-    in_order = (F.max(F.when(F.col("_index") == i, F.col("_value"))) for i in range(len(shares)))
+    moved = {"_position": "_position - (_end - _n)", "_size": "_n", "_low": "_min", "_high": "_max"}
     return (
-        counts.groupBy(*quantile)
-        .agg(interpolated.alias("_value"))
-        .groupBy(*keys)
-        .agg(F.array(*in_order).alias("_large"))
+        searches.join(ranges.figures, [*keys, *_EXTENT])
+        .join(slices, "_range")
+        .where("_position >= _end - _n AND _position < _end")
+        .withColumns({name: F.expr(value) for name, value in moved.items()})
+        .select(*searches.columns)
     )
+
+
+def _by_counting(
+    values: DataFrame, groups: DataFrame, keys: Sequence[str], shares: Sequence[float]
+) -> DataFrame:
+    """The quantiles of large groups. A search has ended when its range holds a single value."""
+    searches, is_open = _wanted_positions(groups, shares), F.col("_low") < F.col("_high")
+    while not searches.where(is_open).isEmpty():
+        narrowed = _narrow(values, searches.where(is_open), keys)
+        searches = Lookup(searches.where(~is_open).union(narrowed), keys).figures
+    in_order = (F.expr(f"sum(_low * _weight) FILTER (WHERE _index = {i})") for i in range(len(shares)))
+    return searches.groupBy(*keys).agg(F.array(*in_order).alias("_all"))

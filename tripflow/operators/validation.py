@@ -5,7 +5,7 @@ its values lie in their ``ranges``, and its ``distance`` and ``speed`` are physi
 """
 
 import operator
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -54,14 +54,17 @@ def _all(rules: dict[str, Column]) -> Column:
     return reduce(operator.and_, rules.values())
 
 
+@cache
 def parsed_times() -> dict[str, Column]:
     return {name: parse_meter_time(F.col(name)) for name in TIME_COLUMNS}
 
 
+@cache
 def _time_rules() -> dict[str, Column]:
     return {name: time.isNotNull() for name, time in parsed_times().items()}
 
 
+@cache
 def _area_rules() -> dict[str, Column]:
     return {
         name: in_range(F.col(name), LATITUDES if name.endswith("latitude") else LONGITUDES)
@@ -69,6 +72,7 @@ def _area_rules() -> dict[str, Column]:
     }
 
 
+@cache
 def _range_rules() -> dict[str, Column]:
     return {
         "vendor_id": F.coalesce(F.col("vendor_id").isin(*VENDORS), F.lit(False)),
@@ -78,6 +82,7 @@ def _range_rules() -> dict[str, Column]:
     }
 
 
+@cache
 def _physics_rules() -> dict[str, Column]:
     miles = haversine_miles(trip_end("pickup"), trip_end("dropoff"))
     return {
@@ -91,6 +96,7 @@ def in_service_area() -> Column:
     return _all(_area_rules())
 
 
+@cache
 def row_verdict() -> Column:
     """The first stage that a raw trip fails when judged on its own, or ``valid``.
 

@@ -76,7 +76,7 @@ def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     located = is_finite(longitude) & is_finite(latitude)
     counted = {
         "distinct_ids": F.when(F.isnotnull("id"), F.xxhash64("id")),
-        "distinct_rows": row_hash(comparable_cells(trips).values()),
+        "distinct_rows": row_hash(comparable_cells(trips)),
         "distinct_pickup_points": F.when(located, F.xxhash64(longitude, latitude)),
     }
     month = F.coalesce(month_label(parse_meter_time(F.col("pickup_datetime"))), F.lit("invalid"))

@@ -11,7 +11,7 @@ from tripflow.operators.landmarks import with_nearest_landmarks
 from tripflow.operators.lookups import Lookup, small_frame
 from tripflow.operators.moments import group_moments
 from tripflow.operators.quantiles import sketched_quantiles
-from tripflow.operators.reshape import numeric_values
+from tripflow.operators.reshape import feature_name, numeric_values
 from tripflow.plans.inputs import history_features
 from tripflow.schemas import COORDINATES, NUMERIC_FEATURES, TARGET
 from tripflow.sources.tables import read_table
@@ -108,8 +108,8 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     deciles = sketched_quantiles(F.col("value"), 10)
     return (
         numeric_values(history_features(spark, data_dir), PROFILED_COLUMNS)
-        .groupBy("feature")
+        .groupBy("feature_no")
         .agg(F.count("*").alias("value_count"), deciles.alias("deciles"))
         .select("*", F.posexplode("deciles").alias("decile", "estimate"))
-        .select("feature", "decile", "value_count", "estimate")
+        .select(feature_name(PROFILED_COLUMNS), "decile", "value_count", "estimate")
     )

@@ -6,23 +6,26 @@ ids it ``withdrew``. Nothing stored is ever rewritten. A load takes effect, with
 when its record is published, so one that is repeated after a stop counts once.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.functions.temporal import month_start
+from tripflow.operators.csv_records import parse_trips, record_lines
 from tripflow.operators.features import add_features
-from tripflow.operators.lookups import Lookup
-from tripflow.operators.ordering import number_rows
+from tripflow.operators.lookups import small_frame
 from tripflow.operators.validation import tally_ids
-from tripflow.plans.inputs import delivered_trips
 from tripflow.schemas import DATASET_TYPES, TRIP_COLUMNS, as_ddl
 from tripflow.session import run_together
-from tripflow.sources.storage import materialize, workspace
+from tripflow.sources.storage import workspace
 from tripflow.sources.tables import read_table
 from tripflow.sources.versions import Versions
 
 BACKLOG_LOADS = 2
+MAX_FILES_PER_LOAD = 50_000
 
+_FILES = "file_name string"
 _CHANGES = as_ddl(DATASET_TYPES | {"origin": "string", "change": "string"})
 
 
@@ -63,25 +66,27 @@ class GrowingDataset:
         if not self.versions.latest():
             self._load(history, "history", after=0)
 
-    def merge(self, delivered: DataFrame) -> bool:
-        """Merge, as one load, the raw trips of files not merged before. False if there are none."""
+    def merge(self, lines: DataFrame, max_files: int = MAX_FILES_PER_LOAD) -> list[str]:
+        """Merge, as one load, the record lines of the first files that were not merged before.
+
+        Returns the names of those files; none once every file is in.
+        """
         version = self._latest()
-        merged = self._read("files", "file_name string", version)
-        offered = delivered.select("file_name").distinct()
-        new_files = Lookup(offered.join(merged, "file_name", "left_anti"), ["file_name"])
-        if new_files.figures.isEmpty():
-            return False
-        self._load(new_files.attach(delivered), "delivery", version, new_files.figures)
-        return True
-
-    def catch_up(self, delivered: DataFrame, loads: int) -> None:
-        """Merge a backlog in order of file name as several loads, so a stop loses only one."""
-        delivered = materialize(delivered, "backlog")
-        files = number_rows(delivered.select("file_name").distinct(), [F.col("file_name")], "place")
-        count = files.count()
-        last_places = [-(-count * load // loads) for load in range(1, loads + 1)]
-        for last in sorted(files.where(F.col("place").isin(last_places)).collect()):
-            self.merge(delivered.where(F.col("file_name") <= last.file_name))
+        merged = self._read("files", _FILES, version)
+        pending = lines.select("file_name").distinct().join(merged, "file_name", "left_anti")
+        files = pending.orderBy("file_name").take(min(max_files, MAX_FILES_PER_LOAD))
+        if files:
+            chosen = small_frame(self.spark, files, _FILES)
+            trips = parse_trips(lines.join(F.broadcast(chosen), "file_name"))
+            self._load(trips, "delivery", version, chosen)
+        return [file.file_name for file in files]
+
+    def catch_up(self, lines: DataFrame, loads: int = 1) -> None:
+        """Merge a whole backlog, spread over several loads if wanted, so a stop loses only one."""
+        unseen = lines.select("file_name").distinct().count()
+        per_load = math.ceil(unseen / loads)
+        while unseen and (merged := self.merge(lines, per_load)):
+            unseen -= len(merged)
 
     def trips(self, version: int | None = None) -> DataFrame:
         """The valid trips with their features and ``origin``, now or at an earlier version."""
@@ -118,7 +123,7 @@ def version_diff(old: DataFrame, new: DataFrame) -> DataFrame:
 def _refreshed(spark: SparkSession, data_dir: str) -> GrowingDataset:
     dataset = GrowingDataset(spark, workspace(spark, "refresh"))
     dataset.start(read_table(spark, data_dir, "raw_trips"))
-    dataset.catch_up(delivered_trips(spark, data_dir), BACKLOG_LOADS)
+    dataset.catch_up(record_lines(read_table(spark, data_dir, "trip_csv_lines")), BACKLOG_LOADS)
     return dataset
 
 

@@ -10,7 +10,8 @@ from tripflow.sources.tables import read_table
 
 def export_job(spark: SparkSession, store: str, output: str) -> DataFrame:
     """Summarize every run of the tracker's folder tree, as ``runs.csv`` under ``output``."""
-    summaries = storage.materialize(runs.run_summaries(read_run_files(spark, store)), "runs")
+    files = read_run_files(spark, store, runs.SUMMARY_FILES)
+    summaries = storage.materialize(runs.run_summaries(files), "runs")
     if summaries.isEmpty():
         raise FileNotFoundError(f"No runs found in {store}")
     reports.write_run_table(summaries, output)

@@ -6,6 +6,7 @@ and the fitted model under ``artifacts``.
 
 import time
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,21 +17,29 @@ from tripflow.sources import storage
 STATUS_LABELS = {"1": "RUNNING", "2": "SCHEDULED", "3": "FINISHED", "4": "FAILED", "5": "KILLED"}
 NAME_TAG = "mlflow.runName"
 COMMIT_TAG = "mlflow.source.git.commit"
+META_FILE = "meta.yaml"
 
+TASKS_PER_CORE = 2
 
-def read_run_files(spark: SparkSession, store: str) -> DataFrame:
-    """One row per text file of the store: its relative ``file_path`` and its ``file_text``.
+
+def read_run_files(spark: SparkSession, store: str, names: Sequence[str] = ("*",)) -> DataFrame:
+    """The relative ``file_path`` and the ``file_text`` of the store's files, or of some ``names``.
 
     Artifacts are passed over without being read. So are empty files, as by every Spark source.
     """
     if not storage.exists(spark, store):
         raise FileNotFoundError(f"Run store not found: {store}")
-    files = spark.read.option("recursiveFileLookup", True).text(store, wholetext=True)
+    wanted = {"recursiveFileLookup": True, "pathGlobFilter": "{" + ",".join(names) + "}"}
     root = rf"\A(?:[^/]++/++){{{storage.depth(spark, store)}}}"
     relative = F.regexp_replace("_metadata.file_path", root, "")
-    return files.where(~relative.rlike(r"\A[^/]+/[^/]+/artifacts/")).select(
-        storage.decode_path(relative).alias("file_path"), F.col("value").alias("file_text")
+    files = (
+        spark.read.load(store, format="binaryFile", **wanted)
+        .where(~relative.rlike(r"\A[^/]+/[^/]+/artifacts/"))
+        .select(storage.decode_path(relative), F.make_valid_utf8(F.col("content").cast("string")))
+        .toDF("file_path", "file_text")
     )
+    # The files hold a few bytes each, yet Spark would plan a task for every 32 of them.
+    return files.coalesce(TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
 
 
 def _now() -> int:
@@ -70,4 +79,4 @@ class TrackedRun:
         code = next(code for code, known in STATUS_LABELS.items() if known == label)
         self.meta |= times | {"status": int(code)}
         text = "".join(f"{key}: {value!r}\n" for key, value in sorted(self.meta.items()))
-        storage.write_text(self.spark, f"{self.folder}/meta.yaml", text)
+        storage.write_text(self.spark, f"{self.folder}/{META_FILE}", text)

@@ -21,6 +21,7 @@ _PAIR = {
     "error_seconds": "double",
 }
 _LABEL = {
+    "ride_id": "bigint",
     "reported_at": "timestamp_ntz",
     "trip_duration": "bigint",
     "first_reported_at": "timestamp_ntz",
@@ -28,8 +29,19 @@ _LABEL = {
 }
 
 
-def _usable_reports(reports: DataFrame) -> DataFrame:
-    return runtime.first_arrivals(reports.where(outcomes.is_usable_report()), reports.columns)
+def _matches(served: DataFrame, reports: DataFrame) -> DataFrame:
+    """Join the predictions among some arrivals with the reports among others."""
+    predictions = served.where(F.isnotnull("model_name")).selectExpr(
+        "ride_id", "model_name", "time AS served_at", "eta_minutes"
+    )
+    durations = reports.where(F.isnull("model_name")).selectExpr(
+        "ride_id", "time AS reported_at", "trip_duration"
+    )
+    return (
+        predictions.join(durations, "ride_id")
+        .where("reported_at BETWEEN served_at AND served_at + INTERVAL 24 HOURS")
+        .withColumn("error_seconds", outcomes.error_seconds())
+    )
 
 
 def start_matching(
@@ -37,17 +49,23 @@ def start_matching(
 ) -> StreamingQuery:
     """Append to ``pairs`` each finite prediction with each report of the 24 hours after it.
 
-    Either side may arrive first, and waits in the join's state for the other.
+    Either side may arrive first, at any time. A stream-to-stream join would keep every row in its
+    state for good, and all rows of a ride in one task. Instead, new rows are appended to the table
+    ``arrivals`` and joined with those of the neighbouring days, where Spark can split a hot ride.
     """
-    finite = served.where(is_finite(F.col("eta_minutes")))
-    deadline = F.col("served_at") + F.expr("INTERVAL 24 HOURS")
-    pairs = (
-        runtime.first_arrivals(finite, ["ride_id", "model_name"])
-        .join(_usable_reports(reports), "ride_id")
-        .where(F.col("reported_at").between(F.col("served_at"), deadline))
-        .withColumn("error_seconds", outcomes.error_seconds())
-    )
-    return runtime.append_to(pairs.select(*_PAIR), output, "pairs", every)
+    finite = served.where(is_finite(F.col("eta_minutes"))).withColumnRenamed("served_at", "time")
+    usable = reports.where(outcomes.is_usable_report()).withColumnRenamed("reported_at", "time")
+    both = finite.unionByName(usable, allowMissingColumns=True)
+    firsts = runtime.first_arrivals(both, ["ride_id", "model_name", "time", "trip_duration"])
+
+    def match(arrived: DataFrame, batch: int) -> None:
+        dated = arrived.withColumn("day", F.to_date("time"))
+        nearby = runtime.log_by_day(dated, "day", f"{output}/arrivals", batch, margin_days=1)
+        new, old = nearby.where(F.col("batch") == batch), nearby.where(F.col("batch") < batch)
+        pairs = _matches(new, nearby).union(_matches(old, new))
+        storage.write_batch(pairs, f"{output}/pairs", batch)
+
+    return runtime.for_each_batch(firsts, match, output, "pairs", every)
 
 
 def read_pairs(spark: SparkSession, output: str) -> DataFrame:
@@ -57,13 +75,9 @@ def read_pairs(spark: SparkSession, output: str) -> DataFrame:
 def start_labelling(
     reports: DataFrame, output: str, every: str | None = None
 ) -> tuple[StreamingQuery, StreamingQuery]:
-    """Upsert each ride's true duration into ``labels``, and keep ``unusable_reports`` apart.
-
-    A batch writes the new row of just the rides it changes, and ``read_labels`` takes each ride's
-    newest row. An upsert thus costs the size of the batch, not that of the table.
-    """
+    """Upsert each ride's true duration into ``labels``, and keep ``unusable_reports`` apart."""
     labels = (
-        _usable_reports(reports)
+        runtime.first_arrivals(reports.where(outcomes.is_usable_report()), reports.columns)
         .groupBy("ride_id")
         .agg(
             outcomes.latest_report().alias("latest"),
@@ -84,11 +98,7 @@ def start_labelling(
 
 
 def read_labels(spark: SparkSession, output: str) -> DataFrame:
-    """The current row of every ride."""
-    schema = as_ddl({"ride_id": "bigint", **_LABEL, "batch": "bigint"})
-    versions = storage.read_batches(spark, f"{output}/labels", schema)
-    newest = (F.max_by(name, "batch").alias(name) for name in _LABEL)
-    return versions.groupBy("ride_id").agg(*newest)
+    return storage.read_upserts(spark, f"{output}/labels", _LABEL, ["ride_id"])
 
 
 def stream_match_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

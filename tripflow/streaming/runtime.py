@@ -10,9 +10,14 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
+
+from tripflow.sources import storage
 
 UNTIL_CAUGHT_UP = {"availableNow": True}
+POLL_SECONDS = 5
 
 _STATE = "spark.sql.streaming.stateStore"
 STATE_ON_DISK = {
@@ -54,18 +59,22 @@ def append_to(rows: DataFrame, output: str, table: str, every: str | None) -> St
 
 
 def for_each_batch(
-    rows: DataFrame, store: Store, output: str, table: str, every: str | None
+    rows: DataFrame, store: Store, output: str, table: str, every: str | None, mode: str = "update"
 ) -> StreamingQuery:
-    """Hand each batch's new or changed rows to ``store``, which must bear being called again."""
-    writer = rows.writeStream.outputMode("update").foreachBatch(store)
+    """Hand each batch's new or changed rows to ``store``, which must bear being called again.
+
+    In ``complete`` mode it gets all rows of an aggregate instead.
+    """
+    writer = rows.writeStream.outputMode(mode).foreachBatch(store)
     return _start(rows, writer, f"{output}/checkpoints/{table}", every)
 
 
 def finish(*queries: StreamingQuery) -> None:
-    """Wait until the queries have caught up. If one fails, the others are stopped."""
+    """Wait until all queries have ended. If any of them fails, the others are stopped."""
     try:
-        for query in queries:
-            query.awaitTermination()
+        running = queries
+        while running:
+            running = [query for query in running if not query.awaitTermination(POLL_SECONDS)]
     finally:
         for query in queries:
             query.stop()
@@ -86,3 +95,19 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     keys = list(keys)
     return stream.mapInArrow(thin, stream.schema).dropDuplicates(keys)
+
+
+def log_by_day(
+    arrived: DataFrame, day: str, table: str, batch: int, margin_days: int = 0
+) -> DataFrame:
+    """Append a batch to a table, and return all stored rows of the days it touches, with a margin.
+
+    The rows come with the number of their ``batch``. Files are sorted by day, so that the reader
+    skips the row groups of all other days.
+    """
+    spark, schema = arrived.sparkSession, StructType([*arrived.schema]).add("batch", "long")
+    storage.write_batch(arrived.sortWithinPartitions(day), table, batch)
+    stored = storage.read_batches(spark, table, schema)
+    nearby = F.explode(F.sequence(F.date_sub(day, margin_days), F.date_add(day, margin_days)))
+    touched = stored.where(F.col("batch") == batch).select(day).distinct().select(nearby)
+    return stored.where(F.col(day).isin(list({date for (date,) in touched.collect()})))
