@@ -75,7 +75,8 @@ def test_only_columns_numeric_on_both_sides_are_scored(spark):
     reference = small_frame(spark, rows, "`gps.error` double, flag boolean, code int, old int")
     current = reference.withColumn("code", F.lit("R1")).withColumnRenamed("old", "new")
     found = keyed(drift.table_drift(reference, current, bins=4), "feature")
-    assert {name: row["current_values"] for name, row in found.items()} == {"gps.error": 2, "flag": 5}
+    finite_values = {name: row["current_values"] for name, row in found.items()}
+    assert finite_values == {"gps.error": 2, "flag": 5}
     assert drift.table_drift(reference.select("code"), current).isEmpty()
 
 
@@ -94,7 +95,8 @@ def test_drift_by_cell_needs_neither_broadcast_nor_small_groups(spark, medium_di
 
 
 def test_only_the_edges_of_approximate_drift_are_estimates(spark, medium_dir):
-    tables = [pd.read_parquet(f"{medium_dir}/{side}_traffic.parquet") for side in ("baseline", "live")]
+    names = ("baseline_traffic", "live_traffic")
+    tables = [pd.read_parquet(f"{medium_dir}/{name}.parquet") for name in names]
     for row in records(approx_feature_drift(spark, medium_dir)):
         sides = (table[row["feature"]].astype(float).to_numpy() for table in tables)
         reference, current = (side[np.isfinite(side)] for side in sides)
@@ -105,4 +107,5 @@ def test_only_the_edges_of_approximate_drift_are_estimates(spark, medium_dir):
                 low, high = np.quantile(reference, [share - 0.002, share + 0.002])
                 assert any(low <= edge <= high for edge in row["edges"])
         if len(current):
-            assert row["psi"] == pytest.approx(numpy_index(reference, current, row["edges"]), abs=1e-6)
+            expected = numpy_index(reference, current, row["edges"])
+            assert row["psi"] == pytest.approx(expected, abs=1e-6)

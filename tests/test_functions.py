@@ -105,7 +105,7 @@ def test_fast_rounding_leaves_huge_values_alone(spark):
 
 
 def test_strip_knows_unicode_white_space(spark):
-    check(spark, text.strip, {" \t a \n b \r\n": "a \n b", " ": "", "": "", None: None})
+    check(spark, text.strip, {"\u00a0\t a \n b\u2003\r\n": "a \n b", " ": "", "": "", None: None})
 
 
 def test_row_hash_tells_null_from_empty_and_knows_its_column(spark):

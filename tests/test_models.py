@@ -52,8 +52,10 @@ def test_preparation_fills_scales_and_ignores_unseen_levels(spark):
 
 
 def test_a_level_seen_only_in_validation_has_no_slot(spark):
-    rows = [("train", "c"), ("train", "b"), ("train", None), ("validation", None), ("validation", "a")]
-    levels = keyed(level_report(small_frame(spark, rows, "split string, f string"), ["f"]), "category")
+    rows = [("train", level) for level in ("c", "b", None)]
+    rows += [("validation", level) for level in (None, "a")]
+    trips = small_frame(spark, rows, "split string, flag string")
+    levels = keyed(level_report(trips, ["flag"]), "category")
     found = {name: list(row.values())[2:] for name, row in levels.items()}
     assert found == {"a": [None, False, 0, 1], "b": [0, True, 2, 1], "c": [1, False, 1, 0]}
 

@@ -74,7 +74,8 @@ def test_the_plausible_range_includes_its_ends(served):
 def test_a_label_is_the_latest_positive_report(served, reports):
     rides = keyed(outcomes.align(served, reports, "champion"), "ride_id")
     assert [rides[n]["actual_minutes"] for n in range(1, 6)] == [10, 20, 30, None, 1]
-    assert [rides[n]["match_status"] for n in (3, 4, 5)] == ["matched", "no_outcome", "no_prediction"]
+    statuses = [rides[n]["match_status"] for n in (3, 4, 5)]
+    assert statuses == ["matched", "no_outcome", "no_prediction"]
     assert rides[3]["label_delay_seconds"] == -0.25
 
 

@@ -73,5 +73,6 @@ def test_copies_of_one_row_are_spread_over_the_join(spark, small_dir, hot_id):
     cells = (F.lit(row[n] and str(row[n])).cast(kind).alias(n) for n, kind in raw.dtypes)
     copies = session.range(0, 6400, 1, 64).select(*cells)
     judged = validation.diagnose(raw.union(copies))
-    largest = judged.groupBy(F.spark_partition_id()).agg(F.count("stage").alias("n")).agg(F.max("n"))
+    per_task = judged.groupBy(F.spark_partition_id()).agg(F.count("stage").alias("rows"))
+    largest = per_task.agg(F.max("rows"))
     assert largest.first()[0] < 6400 / 3

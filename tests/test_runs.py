@@ -37,7 +37,7 @@ STORE = {
     "1/a/metrics/fold/rmse_sec": "1 0 0\n",
     "1/a/metrics/loss": "1 3 0\r\n2  1\t1\r\n3 nan 2\n4 1 1\n5 2 x\n6",
     "2/o d+d/meta.yaml": "run_id: x\r\n\trun_id : 'odd'\r\nstatus: 9\r\nexperiment_id: \r\n",
-    "2/o d+d/tags/mlflow.runName": ' a|b, "c"\nd\n',
+    "2/o d+d/tags/mlflow.runName": '\u00a0a|b, "c"\nd\n',
     "2/o d+d/tags/note": "",
     "2/o d+d/metrics/rmse_sec": "1 n/a 0\n",
     "2/o d+d/metrics/r2": "1 0.5 0\n2",
@@ -80,7 +80,8 @@ def test_the_export_fails_without_runs(spark, tmp_path):
 def test_ranking_puts_missing_and_unreadable_errors_last(summaries, tmp_path):
     ranked = runs.ranking_job(summaries, str(tmp_path)).orderBy("run_rank").collect()
     assert [row.run_path for row in ranked[:4]] == ["1/best", "1/a", "1/b", "1-copy/a"]
-    assert [row.rmse_sec for row in ranked[3:]] == ["2.0000", "7.0001", "—", "+Infinity", "nan", "n/a"]
+    errors = [row.rmse_sec for row in ranked[3:]]
+    assert errors == ["2.0000", "7.0001", "—", "+Infinity", "nan", "n/a"]
     text = "".join(part.read_text() for part in sorted(tmp_path.glob("runs.md/part-*")))
     assert "9 runs" in text
     assert [line.split()[1] for line in text.splitlines()[-9:]] == list("123456789")

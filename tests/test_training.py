@@ -71,7 +71,8 @@ def test_the_learning_curve_ends_ten_trees_after_its_best(spark, small_dir, trip
     curve = experiments.boosting_learning_curve(spark, small_dir).collect()
     (best,) = (point for point in curve if point.is_best)
     assert [point.round_no for point in curve] == list(range(min(best.round_no + 10, 200) + 1))
-    assert curve[0].train_rmsle == pytest.approx(np.std(trips[trips.split == "train"][TARGET]), 1e-9)
+    spread = np.std(trips[trips.split == "train"][TARGET])
+    assert curve[0].train_rmsle == pytest.approx(spread, 1e-9)
     mean = trips[trips.split == "train"][TARGET].mean()
     assert curve[0].validation_rmsle == pytest.approx(
         rms(trips[trips.split == "validation"][TARGET] - mean), 1e-9

@@ -35,7 +35,8 @@ REJECTED = [
     (trip("copy"), "schema", ["id"]),
     (trip("reused"), "schema", ["id"]),
     (trip("reused", vendor_id=3), "schema", ["id", "vendor_id"]),
-    (trip("a", passenger_count=0, trip_duration=10), "schema", ["passenger_count", "trip_duration"]),
+    (trip("a", passenger_count=0), "schema", ["passenger_count"]),
+    (trip("too short", trip_duration=10), "schema", ["trip_duration"]),
     (trip("b", passenger_count=9, trip_duration=0), "schema", ["passenger_count", "trip_duration"]),
     (trip("c", trip_duration=7201, vendor_id=None), "schema", ["trip_duration", "vendor_id"]),
     (trip("d", pickup_latitude=NAN), "schema", ["pickup_latitude"]),
@@ -67,7 +68,7 @@ def test_diagnosis_names_every_broken_rule_of_the_first_failed_stage(raw, monkey
 
 def test_funnel_charges_each_row_once(raw):
     stages = validation.funnel(raw).collect()
-    assert [stage.rows_removed for stage in stages] == [2, 5, 5, 1, 1]
+    assert [stage.rows_removed for stage in stages] == [2, 5, 6, 1, 1]
     assert (stages[0].rows_in, stages[-1].rows_out) == (len(RAW), len(VALID))
 
 

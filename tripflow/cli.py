@@ -43,6 +43,7 @@ from tripflow.streaming.runtime import finish
 
 SHOWN_ROWS = 50
 
+_REPORT_SIGNATURE = {"spark": SparkSession, "data_dir": str, "return": DataFrame}
 _PLANS = (
     *(ingestion, validation, dataset, refresh, profiles, preparation, training, experiments),
     *(serving, monitoring, drift, performance, runs, lifecycle),
@@ -57,7 +58,7 @@ def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")
-        and function.__annotations__ == {"spark": SparkSession, "data_dir": str, "return": DataFrame}
+        and function.__annotations__ == _REPORT_SIGNATURE
     }
 
 
@@ -126,17 +127,20 @@ class Commands:
         serving.scoring_job(self._table(requests), Registry(self.spark, registry).load(), output)
 
     def backfill(self, dataset_root: str, terms: str, output: str, model_name: str = ""):
-        """Score the dataset with all servable models of a table of terms, or rescore it with one."""
+        """Score the dataset with all servable models of a table of terms, or again with one."""
         trips = datasets.read_dataset(self.spark, dataset_root)
-        serving.backfill_job(trips, self._table(terms), output, [model_name] if model_name else None)
+        only = [model_name] if model_name else None
+        serving.backfill_job(trips, self._table(terms), output, only)
 
-    def monitor(self, reference: str, current: str, output: str, etas: str = "", outcomes: str = ""):
+    def monitor(
+        self, reference: str, current: str, output: str, etas: str = "", outcomes: str = ""
+    ):
         """Write the report on data quality, predictions, drift and errors."""
         tables = map(self._table, (reference, current, etas, outcomes))
         return monitoring.monitoring_job(*tables, output, self.config.monitoring)
 
     def retrain(self, data_dir: str, raw_dir: str, registry: str, output: str):
-        """If the monitored tables call for it, retrain on fresh CSV files and promote a better model."""
+        """If monitoring calls for it, retrain on fresh CSV files and promote a better model."""
         triggered = lifecycle.fires_now(self.spark, data_dir, self.config)
         fresh, models = self._fresh_trips(raw_dir), Registry(self.spark, registry)
         return lifecycle.retraining_job(triggered, fresh, models, output, self.config)
@@ -151,7 +155,7 @@ class Commands:
         return lifecycle.lifecycle_job(*tables, output, self.config)
 
     def report(self, name: str, data_dir: str, output: str = ""):
-        """Run a named report on a folder of standard tables, and show it or write it to a new table."""
+        """Run a named report on a folder of standard tables; show it, or write a new table."""
         if name not in reports():
             raise SystemExit(f"Unknown report. Choose one of: {', '.join(sorted(reports()))}")
         rows = reports()[name](self.spark, data_dir)
@@ -182,7 +186,8 @@ class Commands:
 
     def stream_outcomes(self, etas: str, outcomes: str, output: str, every: str = ""):
         """Keep daily ETA statistics, true durations and the error feed current."""
-        served, reported = self._stream(etas, "served_etas"), self._stream(outcomes, "trip_outcomes")
+        served = self._stream(etas, "served_etas")
+        reported = self._stream(outcomes, "trip_outcomes")
         finish(
             live_monitoring.start_prediction_windows(served, output, every, self.config.monitoring),
             live_outcomes.start_matching(served, reported, output, every),
@@ -192,7 +197,7 @@ class Commands:
     def stream_retraining(
         self, reference: str, rides: str, raw_dir: str, registry: str, output: str, every: str = ""
     ):
-        """Retrain on the CSV files whenever a new spell of drift begins, and promote a better model."""
+        """Retrain on the CSV files when a spell of drift begins, and promote a better model."""
         watched = self._table(reference), self._stream(rides, "live_traffic")
         fresh, models = lambda: self._fresh_trips(raw_dir), Registry(self.spark, registry)
         finish(live_serving.start_retraining(*watched, fresh, models, output, every, self.config))

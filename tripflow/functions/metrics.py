@@ -1,4 +1,4 @@
-"""Aggregates that judge predictions. They work in any ``agg``, grouped or not."""
+"""Aggregates that measure predictions. They work in any ``agg``, grouped or not."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

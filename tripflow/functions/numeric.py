@@ -64,7 +64,8 @@ def parse_integer(text: Column) -> Column:
 
 def _whole_from_decimal(text: Column) -> Column:
     size = F.abs(text.try_cast("double"))
-    exact = F.when(size == 0, 0).when(size < 1e19, text.try_cast("decimal(38,0)").try_cast("bigint"))
+    digits = text.try_cast("decimal(38,0)")
+    exact = F.when(size == 0, 0).when(size < 1e19, digits.try_cast("bigint"))
     return F.when(is_decimal_text(text) & is_whole_text(text), exact)
 
 

@@ -4,6 +4,7 @@ This is the one place that uses an RDD. A pass is imperative work per partition
 reduction, and planning it as a new query each time would cost more than the pass itself.
 """
 
+import gc
 import math
 from collections.abc import Callable, Iterator
 from functools import partial
@@ -26,6 +27,7 @@ MIN_PARTITION_ROWS = 16_384
 MAX_PARTITION_ROWS = 4_000_000
 REDUCTION_FAN_IN = 16
 UPDATES_PER_CHECKPOINT = 8
+LIBRARY_OBJECTS = 10_000
 
 
 def _pack(cuts: list[np.ndarray], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,6 +48,10 @@ def _unpack(row) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _partition_total(measure: Callable[..., np.ndarray], blocks: Iterator) -> Iterator[tuple]:
     """A partition's sum, compressed: most bins of a deep node are empty."""
+    # A worker collects garbage after every task. Unless the objects of its imported libraries are
+    # exempted, going through them takes longer than a short pass does.
+    if gc.get_freeze_count() < LIBRARY_OBJECTS:
+        gc.freeze()
     total = sum(measure(*block) for block in blocks)
     if isinstance(total, np.ndarray):
         yield pa.compress(total.view(np.uint8), "lz4", asbytes=True), total.nbytes
@@ -99,7 +105,7 @@ class Blocks:
             self._replaced.pop().unpersist()
 
     def total(self, measure: Callable[..., np.ndarray]) -> np.ndarray:
-        """One pass: the sum over all blocks of ``measure(codes, target, keys)``, a complex array."""
+        """One pass: the sum of the complex arrays ``measure(codes, target, keys)``."""
         partitions = self._current.mapPartitions(partial(_partition_total, measure))
         total = _expanded(partitions.treeReduce(_added, self._depth))
         self._release_replaced()

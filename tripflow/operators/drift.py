@@ -262,7 +262,7 @@ def level_drift(reference: DataFrame, current: DataFrame, features: Sequence[str
         before.unionByName(now)
         .where(F.isnotnull("category"))
         .groupBy("feature", "category")
-        .agg(F.count_if(~F.col("is_current")).alias("before"), F.count_if("is_current").alias("now"))
+        .agg(F.expr("count_if(NOT is_current) AS before"), F.count_if("is_current").alias("now"))
     )
     totals = levels.groupBy("feature").agg(
         F.sum("before").alias("reference_values"), F.sum("now").alias("current_values")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions.metrics import duration_metrics, mean_absolute, root_mean_square
-from tripflow.functions.numeric import is_finite
+from tripflow.functions.numeric import finite_or_null, is_finite
 from tripflow.functions.temporal import is_rush_hour, week_start
 from tripflow.operators.lookups import Lookup
 from tripflow.operators.ordering import trailing_sums
@@ -52,7 +52,8 @@ def error_seconds() -> Column:
 
 
 def _error_sizes(error: Column) -> list[Column]:
-    return [mean_absolute(error).alias("mae_minutes"), root_mean_square(error).alias("rmse_minutes")]
+    sizes = {"mae_minutes": mean_absolute, "rmse_minutes": root_mean_square}
+    return [size(error).alias(name) for name, size in sizes.items()]
 
 
 def align(served: DataFrame, outcomes: DataFrame, model_name: str) -> DataFrame:
@@ -78,7 +79,9 @@ def align(served: DataFrame, outcomes: DataFrame, model_name: str) -> DataFrame:
     )
 
 
-def model_errors(served: DataFrame, outcomes: DataFrame, model_name: str | None = None) -> DataFrame:
+def model_errors(
+    served: DataFrame, outcomes: DataFrame, model_name: str | None = None
+) -> DataFrame:
     """Per model: what became of its predictions, and its errors in minutes over its pairs."""
     labelled = F.isnotnull("trip_duration")
     return (
@@ -112,7 +115,7 @@ def weekly_leaderboard(paired: DataFrame) -> DataFrame:
 def gate(served: DataFrame, outcomes: DataFrame, champion: str) -> DataFrame:
     """Compare every other model with the champion on their shared rides, and pick at most one."""
     standard = pairs(served, outcomes, champion).select(
-        "ride_id", "trip_duration", error_seconds().alias("champion_error")
+        "ride_id", "trip_duration", error_seconds().alias("to_beat")
     )
     ratio = F.try_divide("candidate_rmse_sec", "champion_rmse_sec")
     candidates = (
@@ -122,7 +125,7 @@ def gate(served: DataFrame, outcomes: DataFrame, champion: str) -> DataFrame:
         .agg(
             F.count_if(_is_pair()).alias("shared_rides"),
             root_mean_square(F.when(_is_pair(), error_seconds())).alias("candidate_rmse_sec"),
-            root_mean_square(F.when(_is_pair(), F.col("champion_error"))).alias("champion_rmse_sec"),
+            root_mean_square(F.when(_is_pair(), F.col("to_beat"))).alias("champion_rmse_sec"),
         )
         .withColumns({"rmse_ratio": ratio, "passed": F.coalesce(ratio < 1, F.lit(False))})
     )
@@ -154,7 +157,7 @@ def segment_errors(paired: DataFrame, traffic: DataFrame) -> DataFrame:
     """Errors by vendor, time of day and trip length, with every subtotal."""
     rides = traffic.select("ride_id", "vendor_id", "trip_distance").dropDuplicates(["ride_id"])
     miles, error = F.col("trip_distance"), error_minutes()
-    bands = (F.when(is_finite(miles) & (miles >= low), band) for band, low in DISTANCE_BANDS.items())
+    bands = (F.when(finite_or_null(miles) >= low, band) for band, low in DISTANCE_BANDS.items())
     segments = {
         "vendor": F.coalesce(F.col("vendor_id").cast("string"), F.lit("unknown")),
         "period": F.when(is_rush_hour(F.col("served_at")), "rush").otherwise("off_peak"),
@@ -181,7 +184,7 @@ def segment_errors(paired: DataFrame, traffic: DataFrame) -> DataFrame:
 
 
 def largest_misses(paired: DataFrame, top: int = 10) -> DataFrame:
-    """Each model's largest misses per day. Spark keeps only the top of each task for the shuffle."""
+    """Each model's largest misses per day. Spark shuffles only the top of each task."""
     by_miss = Window.partitionBy("model_name", "served_date").orderBy(
         F.desc("miss_seconds"), "ride_id"
     )

@@ -73,7 +73,7 @@ def summarize(predictions: DataFrame) -> DataFrame:
 
 
 def daily_sketches(predictions: DataFrame) -> DataFrame:
-    """A small summary of each model's finite ETAs per day. Summaries merge without loss of bounds."""
+    """A small summary of each model's finite ETAs per day. Merged, summaries stay as accurate."""
     return (
         predictions.where(is_finite(F.col("eta_minutes")))
         .groupBy("model_name", F.to_date("served_at").alias("served_date"))

@@ -60,12 +60,13 @@ def aggregate_with_quantiles(
 
 
 def _wanted_positions(groups: DataFrame, shares: Sequence[float]) -> DataFrame:
-    """For each quantile, the one or two sorted positions that it lies between, with their weights."""
+    """For each quantile, the one or two sorted positions it lies between, with their weights."""
     wanted = []
     for index, share in enumerate(shares):
         over, under = Fraction(share).limit_denominator(100_000).as_integer_ratio()
         below, rest = (f"((_size - 1) * {over} {operator} {under})" for operator in ("div", "%"))
-        wanted += [f"{index}, {below}, 1 - {rest} / {under}", f"{index}, {below} + 1, {rest} / {under}"]
+        wanted.append(f"{index}, {below}, 1 - {rest} / {under}")
+        wanted.append(f"{index}, {below} + 1, {rest} / {under}")
     stacked = f"stack({len(wanted)}, {', '.join(wanted)}) AS (_index, _position, _weight)"
     return groups.selectExpr("*", stacked).where(F.col("_weight") > 0)
 
@@ -102,5 +103,5 @@ def _by_counting(
     while not searches.where(is_open).isEmpty():
         narrowed = _narrow(values, searches.where(is_open), keys)
         searches = Lookup(searches.where(~is_open).union(narrowed), keys).figures
-    in_order = (F.expr(f"sum(_low * _weight) FILTER (WHERE _index = {i})") for i in range(len(shares)))
+    in_order = (F.expr(f"sum(if(_index = {i}, _low * _weight, 0))") for i in range(len(shares)))
     return searches.groupBy(*keys).agg(F.array(*in_order).alias("_all"))

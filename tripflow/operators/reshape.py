@@ -36,7 +36,9 @@ def numeric_values(rows: DataFrame, features: Sequence[str], keep: Sequence[str]
     return values.withColumn("value", finite_or_null(F.col("value")))
 
 
-def category_values(rows: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+def category_values(
+    rows: DataFrame, features: Sequence[str], keep: Sequence[str] = ()
+) -> DataFrame:
     """One ``feature, category`` row per cell, the category as text."""
     cells = _unpivot(rows, features, keep, "STRING", "category")
     return cells.select(*keep, feature_name(features), "category")

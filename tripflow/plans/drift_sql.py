@@ -25,11 +25,12 @@ _VERDICT = """round(stability, 6) AS psi,
 
 def cells(rows: str, features: tuple[str, ...], value: str = "{}::DOUBLE") -> str:
     values = ", ".join(value.format(name) for name in features)
-    return f"SELECT *, unnest({list(features)}) AS feature, unnest([{values}]) AS value FROM ({rows})"
+    return f"""
+    SELECT *, unnest({list(features)}) AS feature, unnest([{values}]) AS value FROM ({rows})"""
 
 
 def _binned(reference: str, current: str, keys: str, groups: str) -> str:
-    """Both sides' counts and shares per bin. ``groups`` are the ``keys`` and any further columns."""
+    """Both sides' counts and shares per bin. ``groups`` are the ``keys`` and maybe more."""
     inside = """value >= lower_edge - 1e-9
         AND if(is_last, value <= upper_edge + 1e-9, value < upper_edge - 1e-9)"""
     return f"""
@@ -103,7 +104,8 @@ FEATURE_DRIFT = reported(scored(_BASELINE, _LIVE, "feature", join="FULL"))
 
 _TRAILING_WEEKS = f"""
 WITH days AS (
-    SELECT unnest(generate_series(min(observed_at)::DATE, max(observed_at)::DATE, INTERVAL 1 DAY))::DATE
+    SELECT unnest(
+        generate_series(min(observed_at)::DATE, max(observed_at)::DATE, INTERVAL 1 DAY))::DATE
         AS window_end
     FROM live_traffic
 )

@@ -8,7 +8,8 @@ WITH trips AS MATERIALIZED ({SPLIT_HISTORY}), line AS (
         regr_intercept(log_trip_duration, haversine_dist) AS intercept, count(*) AS train_rows
     FROM trips WHERE split = 'train'
 ), errors AS (
-    SELECT *, intercept + slope * haversine_dist AS p, greatest(exp(p) - 1, 0) - trip_duration AS miss
+    SELECT *, intercept + slope * haversine_dist AS p,
+        greatest(exp(p) - 1, 0) - trip_duration AS miss
     FROM trips, line WHERE split = 'validation'
 )
 SELECT slope, intercept, train_rows, count(*) AS validation_rows,

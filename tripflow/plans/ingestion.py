@@ -44,7 +44,8 @@ def ingestion_job(spark: SparkSession, raw_dir: str, output: str) -> DataFrame:
             lambda: store(lines.where(~csv_records.is_well_formed()), "malformed_lines"),
         ],
     )
-    report = delivered | {"rows": loaded, "columns": len(TRIP_COLUMNS), "malformed_lines": malformed}
+    shape = {"rows": loaded, "columns": len(TRIP_COLUMNS)}
+    report = delivered | shape | {"malformed_lines": malformed}
     storage.write_json(spark, f"{output}/load_report.json", report)
     log.info("Loaded %s: %s", raw_dir, report)
     return trips

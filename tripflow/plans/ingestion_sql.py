@@ -18,12 +18,14 @@ FROM ({SPLIT_LINES}) GROUP BY file_name"""
 
 CSV_COERCION_FAILURES = f"""
 WITH fields AS (
-    SELECT file_name, line_no, unnest({list(TRIP_COLUMNS)}) AS column_name, unnest(cells) AS cell_text
+    SELECT file_name, line_no,
+        unnest({list(TRIP_COLUMNS)}) AS column_name, unnest(cells) AS cell_text
     FROM ({SPLIT_LINES}) WHERE fate = 'loaded'
 ), numbers AS (
     SELECT *, trim(cell_text, ' ') AS text, column_name NOT LIKE '%itude' AS whole
     FROM fields
-    WHERE column_name LIKE '%itude' OR column_name IN ('vendor_id', 'passenger_count', 'trip_duration')
+    WHERE column_name LIKE '%itude'
+        OR column_name IN ('vendor_id', 'passenger_count', 'trip_duration')
 )
 SELECT file_name, line_no, column_name, cell_text,
     CASE WHEN NOT regexp_full_match(text, '{DECIMAL}') THEN 'not_a_number'

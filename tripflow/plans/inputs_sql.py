@@ -29,7 +29,8 @@ def as_whole(text: str, grammar: str = DECIMAL) -> str:
 def miles(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
     return f"""(2 * 3958.8e0 * asin(sqrt(least(1, abs(
         sin(radians({lat2} - {lat1}) / 2) ^ 2
-        + cos(radians({lat1})) * cos(radians({lat2})) * sin(radians({lon2} - {lon1}) / 2) ^ 2)))))"""
+        + cos(radians({lat1})) * cos(radians({lat2})) * sin(radians({lon2} - {lon1}) / 2) ^ 2
+    )))))"""
 
 
 PICKUP = ("pickup_latitude", "pickup_longitude")
@@ -66,7 +67,8 @@ def judged(raw: str, unique_ids: bool = True) -> str:
             if(trip_miles / (trip_duration / 3600) BETWEEN 0.5 AND 80, NULL, 'speed')
         ], lambda rule: rule IS NOT NULL) AS bad_physics,
         CASE WHEN bad_times <> [] THEN 'times' WHEN bad_id THEN 'id'
-            WHEN bad_ranges <> [] THEN 'ranges' ELSE coalesce(bad_physics[1], 'valid') END AS verdict
+            WHEN bad_ranges <> [] THEN 'ranges' ELSE coalesce(bad_physics[1], 'valid')
+        END AS verdict
     FROM measured"""
 
 
@@ -171,17 +173,20 @@ def checked(log: str) -> str:
     ), typed AS (
         SELECT request_id,
             {_given("pickup_datetime")} ->> '$' AS time_text,
-            if(time_text[11] IN ('T', ' ') AND regexp_full_match(time_text[20:], '{_AFTER_SECONDS}'),
-                {meter_time("(time_text[:10] || ' ' || time_text[12:19])")}, NULL) AS pickup_datetime,
+            if(regexp_full_match(time_text, '.{{10}}[T ].{{8}}{_AFTER_SECONDS}'),
+                {meter_time("(time_text[:10] || ' ' || time_text[12:19])")}, NULL
+            ) AS pickup_datetime,
             {coordinates},
-            {as_whole(f"({_given('passenger_count', '1')} ->> '$')", _JSON_NUMBER)} AS passenger_count,
+            {as_whole(f"({_given('passenger_count', '1')} ->> '$')", _JSON_NUMBER)}
+                AS passenger_count,
             {as_whole(f"({_given('vendor_id', '1')} ->> '$')", _JSON_NUMBER)} AS vendor_id,
             {_given("store_and_fwd_flag", '"N"')} AS flag,
             upper({stripped("(flag ->> '$')")}) AS store_and_fwd_flag
         FROM keyed
     ), classed AS (
         SELECT * EXCLUDE (time_text, flag), CASE
-            WHEN (pickup_datetime IS NOT NULL AND {" IS NOT NULL AND ".join(COORDINATES)} IS NOT NULL
+            WHEN ({" AND ".join(f"{name} IS NOT NULL" for name in COORDINATES)}
+                AND pickup_datetime IS NOT NULL
                 AND passenger_count BETWEEN 1 AND 6 AND vendor_id IS NOT NULL
                 AND json_type(flag) = 'VARCHAR') IS NOT TRUE THEN 'schema'
             WHEN store_and_fwd_flag IN ('Y', 'N') THEN 'accepted' ELSE 'domain' END AS status

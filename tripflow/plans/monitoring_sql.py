@@ -77,6 +77,7 @@ _CHAMPION = "model_name = 'champion'"
 _QUALITY = "row_count column_count missing_values duplicate_rows infinite_values"
 _STATISTICS = "prediction_count mean_eta median_eta std_eta min_eta max_eta p95_eta"
 _RANGE = "invalid_count invalid_rate minimum_allowed maximum_allowed"
+_ERRORS = "mae_minutes rmse_minutes"
 
 MONITORING_REPORT = " UNION ALL ".join(
     [
@@ -84,7 +85,7 @@ MONITORING_REPORT = " UNION ALL ".join(
         _section(3, PREDICTION_SUMMARY, _CHAMPION, _STATISTICS),
         _section(4, PREDICTION_RANGE_CHECK, _CHAMPION, _RANGE, judged=True),
         f"SELECT 5, feature, psi, drift FROM ({FEATURE_DRIFT})",
-        _section(6, PRODUCTION_ERROR, f"{_CHAMPION} AND pair_count > 0", "mae_minutes rmse_minutes"),
+        _section(6, PRODUCTION_ERROR, f"{_CHAMPION} AND pair_count > 0", _ERRORS),
     ]
 )
 

@@ -11,7 +11,7 @@ CHAMPION = DEFAULT.monitoring.champion
 
 
 def align_predictions_with_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The champion's predictions beside the true durations, and what is unmatched on either side."""
+    """The champion's predictions beside the true durations, and what either side leaves over."""
     return outcomes.align(*served_and_outcomes(spark, data_dir), CHAMPION)
 
 

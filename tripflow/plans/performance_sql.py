@@ -4,7 +4,8 @@ from tripflow.plans.inputs_sql import PREDICTIONS
 
 LABELS = """
 FROM trip_outcomes WHERE trip_duration > 0
-QUALIFY row_number() OVER (PARTITION BY ride_id ORDER BY reported_at DESC, trip_duration DESC) = 1"""
+QUALIFY row_number() OVER (PARTITION BY ride_id ORDER BY reported_at DESC, trip_duration DESC) = 1
+"""
 
 PAIRS = f"""
 SELECT *, eta_minutes - trip_duration / 60 AS minutes_off,

@@ -12,7 +12,7 @@ from tripflow.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES, TARGET
 
 
 def train_validation_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each clean trip's side of the 80/20 split, with exact sizes and the same members every run."""
+    """Each clean trip's side of the 80/20 split: exact sizes, and the same members every run."""
     return split_history(spark, data_dir, "id")
 
 

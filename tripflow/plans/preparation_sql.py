@@ -65,7 +65,8 @@ def _slots(name: str) -> str:
     known = f"FROM baseline_traffic WHERE {name} IS NOT NULL"
     return f"""(
         SELECT list((level = coalesce(ride.{name}, (
-            SELECT {name} {known} GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)))::INT ORDER BY level)
+            SELECT {name} {known} GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1
+        )))::INT ORDER BY level)
         FROM (SELECT DISTINCT {name} AS level {known}))"""
 
 

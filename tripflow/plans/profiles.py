@@ -46,7 +46,7 @@ def hourly_trip_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def airport_trip_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typical and worst-case durations of trips from and to each airport, in and out of rush hour."""
+    """Typical and worst durations of trips from and to each airport, in and out of rush hour."""
     legs = (
         F.struct(
             F.lit(airport).alias("airport"),
@@ -88,7 +88,8 @@ def pickup_cell_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_landmarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest landmark to either end of every clean trip, and how far away it is."""
     trips = history_features(spark, data_dir).select("id", *COORDINATES)
-    return with_nearest_landmarks(trips, read_table(spark, data_dir, "landmarks")).drop(*COORDINATES)
+    landmarks = read_table(spark, data_dir, "landmarks")
+    return with_nearest_landmarks(trips, landmarks).drop(*COORDINATES)
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,8 @@ SELECT floor(100 * pickup_latitude)::BIGINT AS cell_lat,
     floor(100 * pickup_longitude)::BIGINT AS cell_lon,
     count(*) AS trip_count,
     count(*) / sum(count(*)) OVER () AS trip_share,
-    count(DISTINCT (floor(100 * dropoff_latitude), floor(100 * dropoff_longitude))) AS dropoff_cells,
+    count(DISTINCT (floor(100 * dropoff_latitude), floor(100 * dropoff_longitude)))
+        AS dropoff_cells,
     {_DURATIONS}
 FROM ({HISTORY_FEATURES}) GROUP BY cell_lat, cell_lon"""
 

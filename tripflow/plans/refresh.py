@@ -97,7 +97,7 @@ class GrowingDataset:
 
 
 def version_diff(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Per pickup month: trips and mean duration in two versions, and the ids added and withdrawn."""
+    """Per pickup month: trips and mean duration in two versions, and ids added and withdrawn."""
     before, after = (
         version.select(
             "id",

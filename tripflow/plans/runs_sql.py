@@ -30,7 +30,8 @@ WITH files AS (
     SELECT run_path, map(list(meta_key), list(meta_value)) AS meta
     FROM meta_values GROUP BY run_path HAVING meta['run_id'] <> ''
 ), entries AS (
-    SELECT run_path, parts[3] AS kind, parts[4] AS entry_key, {stripped("file_text")} AS entry_value,
+    SELECT run_path, parts[3] AS kind, parts[4] AS entry_key,
+        {stripped("file_text")} AS entry_value,
         list_filter(
             list_transform(
                 string_split(file_text, chr(10)), lambda l: regexp_extract_all(l, '[^{WHITE}]+')),
@@ -39,12 +40,15 @@ WITH files AS (
 ), runs AS (
     SELECT run_path,
         coalesce(meta['experiment_id'], split_part(run_path, '/', 1)) AS experiment_id,
-        coalesce(meta['run_name'], {_entry("tags", "mlflow.runName", "entry_value")}, '') AS run_name,
-        CASE meta['status'] WHEN '1' THEN 'RUNNING' WHEN '2' THEN 'SCHEDULED' WHEN '3' THEN 'FINISHED'
+        coalesce(meta['run_name'], {_entry("tags", "mlflow.runName", "entry_value")}, '')
+            AS run_name,
+        CASE meta['status']
+            WHEN '1' THEN 'RUNNING' WHEN '2' THEN 'SCHEDULED' WHEN '3' THEN 'FINISHED'
             WHEN '4' THEN 'FAILED' WHEN '5' THEN 'KILLED' ELSE coalesce(meta['status'], '') END
             AS status,
         meta['run_id'] AS run_id,
-        coalesce({_entry("tags", "mlflow.source.git.commit", "entry_value[:12]")}, '') AS git_commit,
+        coalesce({_entry("tags", "mlflow.source.git.commit", "entry_value[:12]")}, '')
+            AS git_commit,
         {_METRIC_TEXTS}
     FROM metas
 ), finished AS (

@@ -22,7 +22,8 @@ VALIDATION_FUNNEL = f"""
 WITH stages (stage_no, stage) AS (
     VALUES (1, 'times'), (2, 'id'), (3, 'ranges'), (4, 'distance'), (5, 'speed')
 ), removed AS (
-    SELECT stage_no, stage, count(verdict) AS rows_removed, (SELECT count(*) FROM raw_trips) AS total
+    SELECT stage_no, stage, count(verdict) AS rows_removed,
+        (SELECT count(*) FROM raw_trips) AS total
     FROM stages LEFT JOIN ({_JUDGED}) ON verdict = stage GROUP BY stage_no, stage
 ), remaining AS (
     SELECT *, (total - sum(rows_removed) OVER (ORDER BY stage_no))::BIGINT AS rows_out FROM removed

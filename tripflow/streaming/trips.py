@@ -34,7 +34,8 @@ def start_validation(raw: DataFrame, output: str, every: str | None = None) -> S
     def route(trips: DataFrame, batch: int) -> None:
         is_valid = F.col("verdict") == "valid"
         with storage.cached(trips):
-            tables = {"valid_trips": trips.where(is_valid), "rejected_trips": trips.where(~is_valid)}
+            valid, rejected = trips.where(is_valid), trips.where(~is_valid)
+            tables = {"valid_trips": valid, "rejected_trips": rejected}
             _write_tables(tables, output, batch)
 
     return runtime.for_each_batch(_judged(raw), route, output, "valid_trips", every)
@@ -49,14 +50,15 @@ def read_verdicts(spark: SparkSession, output: str) -> DataFrame:
 def start_csv_features(
     spark: SparkSession, raw_dir: str, output: str, every: str | None = None
 ) -> StreamingQuery:
-    """Take each CSV file that lands in ``raw_dir`` once, and append its valid trips to ``features``.
+    """Take each CSV file that lands in ``raw_dir`` once; append its valid trips to ``features``.
 
     What is left goes to ``malformed_lines`` and ``rejected_deliveries``.
     """
 
     def load(lines: DataFrame, batch: int) -> None:
         is_valid = F.col("verdict") == "valid"
-        with storage.cached(lines), storage.cached(_judged(csv_records.parse_trips(lines))) as trips:
+        trips = _judged(csv_records.parse_trips(lines))
+        with storage.cached(lines), storage.cached(trips):
             valid = trips.where(is_valid).drop("verdict").withColumns(validation.parsed_times())
             tables = {
                 "features": add_features(valid),
@@ -65,7 +67,8 @@ def start_csv_features(
             }
             _write_tables(tables, output, batch)
 
-    return runtime.for_each_batch(stream_deliveries(spark, raw_dir), load, output, "features", every)
+    arriving = stream_deliveries(spark, raw_dir)
+    return runtime.for_each_batch(arriving, load, output, "features", every)
 
 
 def read_features(spark: SparkSession, output: str) -> DataFrame:
