@@ -2,6 +2,7 @@
 
 import json
 import math
+import random
 from datetime import datetime
 from pathlib import Path
 
@@ -61,6 +62,18 @@ def payload(**changes) -> str:
     return json.dumps(GOOD_REQUEST | changes)
 
 
+def damaged_copies(text: str, fragments: list[str], count: int) -> list[str]:
+    """Copies of a made-up text, each with fragments put in or characters cut at a place or two."""
+    chance, copies = random.Random(1), []
+    for _ in range(count):
+        copy = text
+        for _ in range(chance.randint(1, 2)):
+            place, fragment = chance.randint(0, len(copy)), chance.choice(["", *fragments])
+            copy = copy[:place] + fragment + copy[place + chance.randint(0, 1) :]
+        copies.append(copy)
+    return copies
+
+
 def july(day: int, hour: int = 12, minute: int = 0, second: int = 0, micro: int = 0) -> datetime:
     return datetime(2024, 7, day, hour, minute, second, micro)
 
@@ -83,6 +96,11 @@ def write_tables(folder: Path, **tables) -> str:
     return str(folder)
 
 
+def stop(*arguments, **options):
+    """Stands in for a step at which a job is interrupted."""
+    raise InterruptedError("stopped for the test")
+
+
 def records(rows: DataFrame) -> list[dict]:
     return rows.toArrow().to_pylist()
 

@@ -3,7 +3,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import csv_line, keyed, table, trip
+from tests.support import csv_line, keyed, stop, table, trip
 from tripflow.operators.lookups import small_frame
 from tripflow.plans.dataset import dataset_job, dataset_manifest
 from tripflow.plans.refresh import GrowingDataset
@@ -18,10 +18,6 @@ def fingerprints(manifest: dict) -> dict[str, str]:
     return {row["slice"]: row["fingerprint"] for row in manifest["slices"]}
 
 
-def stop(*arguments):
-    raise InterruptedError("stopped for the test")
-
-
 def test_a_fingerprint_follows_the_content_of_its_month_only(spark, tmp_path):
     root = str(tmp_path)
     first, second = (

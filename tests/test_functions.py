@@ -101,7 +101,7 @@ def test_null_nan_and_infinity_lie_in_no_range(spark):
 
 def test_fast_rounding_leaves_huge_values_alone(spark):
     expected = {1.23456749: 1.234567, -1.23456751: -1.234568, 1e308: 1e308, None: None}
-    check(spark, lambda x: numeric.round_fast(x, 6), expected, "double")
+    check(spark, lambda _: numeric.round_fast("x", 6), expected, "double")
 
 
 def test_strip_knows_unicode_white_space(spark):

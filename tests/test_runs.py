@@ -89,6 +89,14 @@ def test_ranking_puts_missing_and_unreadable_errors_last(summaries, tmp_path):
     assert by_status["1/best"]["run_rank"] == 8
 
 
+def test_metrics_are_rounded_like_printf(spark):
+    errors = ["-0.00001", "0.03125", "0.30455", "1.00005", "276.08775", "1234567.5", "1e20"]
+    files = [file for n, error in enumerate(errors) for file in run(f"1/{n}", error).items()]
+    ranked = run_operators.rank_runs(run_operators.run_summaries(table(spark, "run_files", files)))
+    shown = [row.rmse_sec for row in ranked.orderBy("run_rank").collect()]
+    assert shown == [f"{float(error):.4f}" for error in errors]
+
+
 @pytest.mark.parametrize(
     "report, sql",
     [

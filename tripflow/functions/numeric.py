@@ -32,10 +32,10 @@ def total_of(values: list[Column]) -> Column:
     return total_of(values[:middle]) + total_of(values[middle:]) if middle else values[0]
 
 
-def round_fast(value: Column, decimals: int) -> Column:
-    """Round a double in floating point, many times faster than Spark's decimal ``round``."""
-    scale = 10.0**decimals
-    return F.when(F.abs(value) < 2**52 / scale, F.rint(value * scale) / scale).otherwise(value)
+def round_fast(name: str, decimals: int) -> Column:
+    """Round a column as a double, many times faster than Spark's decimal ``round``."""
+    scaled = f"{name} * 1e{decimals}"
+    return F.expr(f"if(abs({scaled}) < {2**52}, rint({scaled}) / 1e{decimals}, {name})")
 
 
 def is_decimal_text(text: Column) -> Column:

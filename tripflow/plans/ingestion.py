@@ -12,7 +12,6 @@ from tripflow.operators import csv_records
 from tripflow.operators.quality import comparable_cells
 from tripflow.operators.sampling import exact_sample
 from tripflow.schemas import TRIP_COLUMNS
-from tripflow.session import run_together
 from tripflow.sources import storage
 from tripflow.sources.deliveries import measure_deliveries, read_deliveries
 from tripflow.sources.tables import read_table
@@ -27,28 +26,22 @@ DISTINCT_SKETCH_BITS = 14
 def ingestion_job(spark: SparkSession, raw_dir: str, output: str) -> DataFrame:
     """Load a folder of trip CSV files and return the loaded rows, each with its ``file_name``.
 
-    Writes ``loaded_trips``, ``malformed_lines`` and ``load_report.json`` under ``output``.
+    One pass sorts the lines into ``lines/status=loaded`` and the quarantine
+    ``lines/status=malformed`` under ``output``, and counts them for ``load_report.json``.
     """
-    delivered = measure_deliveries(spark, raw_dir)
-    lines = read_deliveries(spark, raw_dir)
-
-    def store(rows: DataFrame, name: str) -> tuple[DataFrame, int]:
-        written = Observation()
-        counted = rows.observe(written, F.count("*").alias("rows"))
-        return storage.write_table(counted, f"{output}/{name}"), written.get["rows"]
-
-    (trips, loaded), (_, malformed) = run_together(
-        spark,
-        [
-            lambda: store(csv_records.parse_trips(lines), "loaded_trips"),
-            lambda: store(lines.where(~csv_records.is_well_formed()), "malformed_lines"),
-        ],
+    delivered, counts = measure_deliveries(spark, raw_dir), Observation()
+    is_loaded = F.isnull("malformed_line")
+    figures = F.count_if(is_loaded).alias("rows"), F.count_if(~is_loaded).alias("malformed_lines")
+    lines = (
+        csv_records.parse_lines(read_deliveries(spark, raw_dir))
+        .withColumn("status", F.when(is_loaded, "loaded").otherwise("malformed"))
+        .observe(counts, *figures)
     )
-    shape = {"rows": loaded, "columns": len(TRIP_COLUMNS)}
-    report = delivered | shape | {"malformed_lines": malformed}
+    stored = storage.write_table(lines, f"{output}/lines", "status")
+    report = delivered | counts.get | {"columns": len(TRIP_COLUMNS)}
     storage.write_json(spark, f"{output}/load_report.json", report)
     log.info("Loaded %s: %s", raw_dir, report)
-    return trips
+    return stored.where(F.col("status") == "loaded").select("file_name", *TRIP_COLUMNS)
 
 
 def sample_raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,8 +17,7 @@ from tripflow.operators.features import add_features
 from tripflow.operators.lookups import small_frame
 from tripflow.operators.validation import tally_ids
 from tripflow.schemas import DATASET_TYPES, TRIP_COLUMNS, as_ddl
-from tripflow.session import run_together
-from tripflow.sources.storage import workspace
+from tripflow.sources.storage import list_names, workspace
 from tripflow.sources.tables import read_table
 from tripflow.sources.versions import Versions
 
@@ -26,7 +25,7 @@ BACKLOG_LOADS = 2
 MAX_FILES_PER_LOAD = 50_000
 
 _FILES = "file_name string"
-_CHANGES = as_ddl(DATASET_TYPES | {"origin": "string", "change": "string"})
+_TRIPS = as_ddl(DATASET_TYPES | {"origin": "string"})
 
 
 class GrowingDataset:
@@ -35,9 +34,13 @@ class GrowingDataset:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.versions = spark, Versions(spark, root)
 
-    def _read(self, part: str, schema: str, version: int) -> DataFrame:
+    def _read(self, version: int, schema: str, *parts: str) -> DataFrame:
+        """What the loads up to a version have stored of the named parts."""
         records = (self.versions.record(number) for number in range(1, version + 1))
-        return self.spark.read.schema(schema).parquet(*(r[part] for r in records if part in r))
+        paths = [record[part] for record in records for part in parts if part in record]
+        if not paths:
+            return small_frame(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def _latest(self) -> int:
         version = self.versions.latest()
@@ -45,26 +48,27 @@ class GrowingDataset:
             raise FileNotFoundError(f"No dataset to refresh at {self.versions.root}")
         return version
 
-    def _load(self, raw: DataFrame, origin: str, after: int, files: DataFrame | None = None):
-        tally = tally_ids(raw.select(*TRIP_COLUMNS)).where(F.isnotnull("id"))
-        change = F.when(F.col("is_clean"), "added").otherwise("rejected")
-        if after:
-            first_seen = self._read("changes", _CHANGES, after).where(F.col("change") != "withdrew")
-            tally = tally.join(first_seen.select("id", F.lit(True).alias("known")), "id", "left")
-            change = F.when(F.col("known"), "withdrew").otherwise(change)
+    def _store_changes(self, raw: DataFrame, origin: str, version: int) -> dict[str, str]:
+        """Write what raw trips change in a version; return the folder of each kind of change."""
+        known = self._read(version, "id string", "added", "rejected")
+        change = F.when(F.col("known"), "withdrew").when(F.col("is_clean"), "added")
         kept = (F.when(change == "added", F.col(name)).alias(name) for name in TRIP_COLUMNS[1:])
-        changes = tally.select("id", *kept, F.lit(origin).alias("origin"), change.alias("change"))
-        # Sorting puts each kind of change in its own row groups, which readers can then skip.
-        parts = {"changes": add_features(changes.sortWithinPartitions("change")), "files": files}
+        changes = (
+            tally_ids(raw.select(*TRIP_COLUMNS))
+            .join(known.withColumn("known", F.lit(True)), "id", "left")
+            .select("id", *kept, change.otherwise("rejected").alias("change"))
+            .transform(add_features)
+            .withColumn("origin", F.lit(origin))
+        )
         folder = self.versions.new_folder()
-        record = {name: f"{folder}/{name}" for name, rows in parts.items() if rows is not None}
-        run_together(self.spark, [lambda n=n: parts[n].write.parquet(record[n]) for n in record])
-        self.versions.publish(record, after)
+        changes.write.partitionBy("change").parquet(folder)
+        written = (name.partition("change=")[2] for name in list_names(self.spark, folder))
+        return {kind: f"{folder}/change={kind}" for kind in written if kind}
 
     def start(self, history: DataFrame) -> None:
         """Store the trips of the raw history as the first load, unless that has been done."""
         if not self.versions.latest():
-            self._load(history, "history", after=0)
+            self.versions.publish(self._store_changes(history, "history", 0), after=0)
 
     def merge(self, lines: DataFrame, max_files: int = MAX_FILES_PER_LOAD) -> list[str]:
         """Merge, as one load, the record lines of the first files that were not merged before.
@@ -72,13 +76,15 @@ class GrowingDataset:
         Returns the names of those files; none once every file is in.
         """
         version = self._latest()
-        merged = self._read("files", _FILES, version)
+        merged = self._read(version, _FILES, "files")
         pending = lines.select("file_name").distinct().join(merged, "file_name", "left_anti")
         files = pending.orderBy("file_name").take(min(max_files, MAX_FILES_PER_LOAD))
         if files:
-            chosen = small_frame(self.spark, files, _FILES)
+            chosen, ledger = small_frame(self.spark, files, _FILES), self.versions.new_folder()
+            chosen.coalesce(1).write.parquet(ledger)
             trips = parse_trips(lines.join(F.broadcast(chosen), "file_name"))
-            self._load(trips, "delivery", version, chosen)
+            changes = self._store_changes(trips, "delivery", version)
+            self.versions.publish(changes | {"files": ledger}, after=version)
         return [file.file_name for file in files]
 
     def catch_up(self, lines: DataFrame, loads: int = 1) -> None:
@@ -90,10 +96,9 @@ class GrowingDataset:
 
     def trips(self, version: int | None = None) -> DataFrame:
         """The valid trips with their features and ``origin``, now or at an earlier version."""
-        changes = self._read("changes", _CHANGES, version or self._latest())
-        withdrawn = changes.where(F.col("change") == "withdrew").select("id")
-        added = changes.where(F.col("change") == "added").drop("change")
-        return added.join(withdrawn, "id", "left_anti")
+        version = version or self._latest()
+        withdrawn = self._read(version, "id string", "withdrew")
+        return self._read(version, _TRIPS, "added").join(withdrawn, "id", "left_anti")
 
 
 def version_diff(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
 }
 CONCURRENT_STEPS = 12
+TASKS_PER_CORE = 4
 
 
 def build_session(master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
@@ -25,6 +26,12 @@ def build_session(master: str | None = None, conf: dict[str, str] | None = None)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def enough_tasks(spark: SparkSession) -> int:
+    """A number of tasks that keeps the cluster busy, even if it has yet to grow to full size."""
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle_partitions, TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+
+
 def run_together(spark: SparkSession, steps: Iterable[Callable]) -> list:
     """Submit independent Spark work side by side, so that one's idle executors serve another."""
     with ThreadPoolExecutor(CONCURRENT_STEPS) as pool:

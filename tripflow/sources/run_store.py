@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.session import enough_tasks
 from tripflow.sources import storage
 
 # The tracker's status codes, and its tags for a run's name and source commit.
@@ -19,8 +20,6 @@ NAME_TAG = "mlflow.runName"
 COMMIT_TAG = "mlflow.source.git.commit"
 META_FILE = "meta.yaml"
 
-TASKS_PER_CORE = 2
-
 
 def read_run_files(spark: SparkSession, store: str, names: Sequence[str] = ("*",)) -> DataFrame:
     """The relative ``file_path`` and the ``file_text`` of the store's files, or of some ``names``.
@@ -30,8 +29,8 @@ def read_run_files(spark: SparkSession, store: str, names: Sequence[str] = ("*",
     if not storage.exists(spark, store):
         raise FileNotFoundError(f"Run store not found: {store}")
     wanted = {"recursiveFileLookup": True, "pathGlobFilter": "{" + ",".join(names) + "}"}
-    root = rf"\A(?:[^/]++/++){{{storage.depth(spark, store)}}}"
-    relative = F.regexp_replace("_metadata.file_path", root, "")
+    depth = sum(1 for part in storage.qualified(spark, store).split("/") if part)
+    relative = F.regexp_replace("_metadata.file_path", rf"\A(?:[^/]++/++){{{depth}}}", "")
     files = (
         spark.read.load(store, format="binaryFile", **wanted)
         .where(~relative.rlike(r"\A[^/]+/[^/]+/artifacts/"))
@@ -39,7 +38,7 @@ def read_run_files(spark: SparkSession, store: str, names: Sequence[str] = ("*",
         .toDF("file_path", "file_text")
     )
     # The files hold a few bytes each, yet Spark would plan a task for every 32 of them.
-    return files.coalesce(TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    return files.coalesce(enough_tasks(spark))
 
 
 def _now() -> int:

@@ -27,10 +27,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
-def depth(spark: SparkSession, path: str) -> int:
-    """The number of parts, scheme and host included, in the full form of a path."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path as a full URI, with its file system's scheme and host."""
     files, location = _locate(spark, path)
-    return sum(1 for part in files.makeQualified(location).toString().split("/") if part)
+    return files.makeQualified(location).toUri().toString()
 
 
 def decode_path(encoded: Column) -> Column:
@@ -108,9 +108,9 @@ def workspace(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/tripflow/{label}-{uuid.uuid4().hex}"
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Store the rows as the Parquet table at ``path`` and return them as stored."""
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

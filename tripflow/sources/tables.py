@@ -5,6 +5,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.schemas import TABLES
+from tripflow.sources import storage
 
 BYTES_PER_BATCH = 256 * 2**30
 
@@ -22,6 +23,8 @@ def stream_parquet(
     spark: SparkSession, path: str, schema: str, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
     """Stream a Parquet folder or file. A backlog is taken in batches of bounded size."""
+    if not storage.exists(spark, path):
+        raise FileNotFoundError(f"Nothing to stream at {path}")
     # The file source refuses a path that names a single file, but accepts a pattern matching it.
     folder, slash, name = re.sub(r"([\\*?\[\]{},])", r"\\\1", path.rstrip("/")).rpartition("/")
     reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch)

@@ -3,8 +3,6 @@
 A stream never takes a row back, so here a repeated id does not reject its rows as it does in batch.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,7 +10,6 @@ from pyspark.sql.streaming import StreamingQuery
 from tripflow.operators import csv_records, validation
 from tripflow.operators.features import add_features
 from tripflow.schemas import CLEAN_TRIP_TYPES, DATASET_TYPES, TRIP_TYPES, as_ddl
-from tripflow.session import run_together
 from tripflow.sources import storage
 from tripflow.sources.deliveries import stream_deliveries
 from tripflow.sources.tables import stream_table
@@ -23,20 +20,14 @@ def _judged(raw: DataFrame) -> DataFrame:
     return validation.coerce_trips(raw).withColumn("verdict", validation.row_verdict())
 
 
-def _write_tables(tables: dict[str, DataFrame], output: str, batch: int) -> None:
-    writes = [partial(storage.write_batch, t, f"{output}/{n}", batch) for n, t in tables.items()]
-    run_together(next(iter(tables.values())).sparkSession, writes)
-
-
 def start_validation(raw: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Route each raw trip, with its ``verdict``, to ``valid_trips`` or ``rejected_trips``."""
 
     def route(trips: DataFrame, batch: int) -> None:
         is_valid = F.col("verdict") == "valid"
         with storage.cached(trips):
-            valid, rejected = trips.where(is_valid), trips.where(~is_valid)
-            tables = {"valid_trips": valid, "rejected_trips": rejected}
-            _write_tables(tables, output, batch)
+            storage.write_batch(trips.where(is_valid), f"{output}/valid_trips", batch)
+            storage.write_batch(trips.where(~is_valid), f"{output}/rejected_trips", batch)
 
     return runtime.for_each_batch(_judged(raw), route, output, "valid_trips", every)
 
@@ -56,18 +47,16 @@ def start_csv_features(
     """
 
     def load(lines: DataFrame, batch: int) -> None:
-        is_valid = F.col("verdict") == "valid"
-        trips = _judged(csv_records.parse_trips(lines))
-        with storage.cached(lines), storage.cached(trips):
-            valid = trips.where(is_valid).drop("verdict").withColumns(validation.parsed_times())
-            tables = {
-                "features": add_features(valid),
-                "rejected_deliveries": trips.where(~is_valid),
-                "malformed_lines": lines.where(~csv_records.is_well_formed()),
-            }
-            _write_tables(tables, output, batch)
-
-    arriving = stream_deliveries(spark, raw_dir)
+        is_valid, is_malformed = F.col("verdict") == "valid", F.isnotnull("malformed_line")
+        trips = lines.where(~is_malformed).drop("malformed_line")
+        valid = trips.where(is_valid).drop("verdict").withColumns(validation.parsed_times())
+        malformed = lines.where(is_malformed).select("file_name", "malformed_line")
+        with storage.cached(lines):
+            storage.write_batch(add_features(valid), f"{output}/features", batch)
+            storage.write_batch(trips.where(~is_valid), f"{output}/rejected_deliveries", batch)
+            storage.write_batch(malformed, f"{output}/malformed_lines", batch)
+
+    arriving = _judged(csv_records.parse_lines(stream_deliveries(spark, raw_dir)))
     return runtime.for_each_batch(arriving, load, output, "features", every)
 
 
