@@ -1,5 +1,3 @@
-from pathlib import Path
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,9 +41,9 @@ def test_a_stopped_build_leaves_the_previous_dataset_in_force(spark, tmp_path, m
 
 
 def test_verification_finds_a_stray_file(spark, tmp_path):
-    manifest = dataset_job(table(spark, "raw_trips", [*MARCH, trip("c", **APRIL)]), str(tmp_path))
+    dataset_job(table(spark, "raw_trips", [*MARCH, trip("c", **APRIL)]), str(tmp_path))
     datasets.verify_dataset(spark, str(tmp_path))
-    stored = next(Path(manifest["path"]).glob("*2024-04/*.parquet"))
+    stored = next(tmp_path.glob("data/*/*2024-04/*.parquet"))
     stored.with_name("stray.parquet").write_bytes(stored.read_bytes())
     with pytest.raises(ValueError, match="in: 2024-04, all"):
         datasets.verify_dataset(spark, str(tmp_path))

@@ -126,14 +126,14 @@ def test_trees_do_not_depend_on_partitioning(training, split_trips, monkeypatch,
 
 def test_boosting_survives_the_loss_of_its_cached_blocks(spark, training, monkeypatch):
     settings = replace(SAMPLED_BOOSTING, max_depth=2, trees_per_pass=8)
-    expected, total = fit_model(training, settings), blocks.Blocks.total
+    expected, totals = fit_model(training, settings), blocks.Blocks.totals
 
-    def total_after_a_loss(self, measure):
+    def totals_after_a_loss(self, measure):
         for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
             cached.unpersist(True)
-        return total(self, measure)
+        return totals(self, measure)
 
-    monkeypatch.setattr(blocks.Blocks, "total", total_after_a_loss)
+    monkeypatch.setattr(blocks.Blocks, "totals", totals_after_a_loss)
     monkeypatch.setattr(blocks, "UPDATES_PER_CHECKPOINT", 2)
     for ours, theirs in zip(fit_model(training, settings).trees, expected.trees, strict=True):
         np.testing.assert_array_equal(ours.nodes, theirs.nodes)

@@ -30,6 +30,11 @@ def format_iso_time(time: Column) -> Column:
     return F.translate(time.cast("string"), " ", "T")
 
 
+def seconds_between(start: Column, end: Column) -> Column:
+    """The difference on the wall clock, with its fraction."""
+    return (end - start).cast("decimal(18,6)").cast("double")
+
+
 def week_start(time: Column) -> Column:
     """The date of the week's Monday."""
     return F.trunc(time.cast("date"), "week")

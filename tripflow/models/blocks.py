@@ -6,8 +6,9 @@ reduction, and planning it as a new query each time would cost more than the pas
 
 import gc
 import math
+import pickle
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import batched
 
 import numpy as np
@@ -29,6 +30,8 @@ REDUCTION_FAN_IN = 16
 UPDATES_PER_CHECKPOINT = 8
 LIBRARY_OBJECTS = 10_000
 
+Totals = list[np.ndarray]
+
 
 def _pack(cuts: list[np.ndarray], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for some in batched(batches, BATCHES_PER_BLOCK):
@@ -46,27 +49,29 @@ def _unpack(row) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return codes.reshape(-1, len(keys)), target, keys
 
 
-def _partition_total(measure: Callable[..., np.ndarray], blocks: Iterator) -> Iterator[tuple]:
-    """A partition's sum, compressed: most bins of a deep node are empty."""
-    # A worker collects garbage after every task. Unless the objects of its imported libraries are
-    # exempted, going through them takes longer than a short pass does.
-    if gc.get_freeze_count() < LIBRARY_OBJECTS:
-        gc.freeze()
-    total = sum(measure(*block) for block in blocks)
-    if isinstance(total, np.ndarray):
-        yield pa.compress(total.view(np.uint8), "lz4", asbytes=True), total.nbytes
+def _added(totals: Totals | tuple, others: Totals | tuple) -> Totals:
+    pairs = zip(_expanded(totals), _expanded(others), strict=True)
+    return [np.add(ours, theirs, out=ours) for ours, theirs in pairs]
+
 
+def _compressed(totals: Totals) -> tuple[bytes, int]:
+    """Histograms shrink severalfold, since most bins of a deep node are empty."""
+    pickled = pickle.dumps(totals, pickle.HIGHEST_PROTOCOL)
+    return pa.compress(pickled, "lz4", asbytes=True), len(pickled)
 
-def _expanded(total: tuple | np.ndarray) -> np.ndarray:
-    if isinstance(total, np.ndarray):
-        return total
-    return np.frombuffer(pa.decompress(*total, "lz4"), complex)
 
+def _expanded(totals: Totals | tuple) -> Totals:
+    return pickle.loads(pa.decompress(*totals, "lz4")) if isinstance(totals, tuple) else totals
 
-def _added(total: tuple | np.ndarray, other: tuple | np.ndarray) -> np.ndarray:
-    total = _expanded(total)
-    total += _expanded(other)
-    return total
+
+def _partition_totals(measure: Callable[..., Totals], blocks: Iterator) -> Iterator[tuple]:
+    # A worker collects garbage after every task. Unless the objects of its imported libraries are
+    # exempted, going through them takes longer than a short pass does.
+    if gc.get_freeze_count() < LIBRARY_OBJECTS:
+        gc.freeze()
+    measured = (measure(*block) for block in blocks)
+    if first := next(measured, None):
+        yield _compressed(reduce(_added, measured, first))
 
 
 class Blocks:
@@ -104,12 +109,12 @@ class Blocks:
         while self._replaced:
             self._replaced.pop().unpersist()
 
-    def total(self, measure: Callable[..., np.ndarray]) -> np.ndarray:
-        """One pass: the sum of the complex arrays ``measure(codes, target, keys)``."""
-        partitions = self._current.mapPartitions(partial(_partition_total, measure))
-        total = _expanded(partitions.treeReduce(_added, self._depth))
+    def totals(self, measure: Callable[..., Totals]) -> Totals:
+        """One pass: add up, over all blocks, the arrays of ``measure(codes, target, keys)``."""
+        partitions = self._current.mapPartitions(partial(_partition_totals, measure))
+        totals = _expanded(partitions.treeReduce(_added, self._depth))
         self._release_replaced()
-        return total
+        return totals
 
     def subtract(self, predict: Callable[[np.ndarray], np.ndarray]) -> None:
         """Lower every target by ``predict(codes)``. The next pass carries this out."""

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.config import BoostingSettings
-from tripflow.models.blocks import Blocks
+from tripflow.models.blocks import Blocks, Totals
 from tripflow.models.training_set import Binning, TrainingSet
 from tripflow.models.trees import (
     LABEL_SCALE,
@@ -39,43 +39,64 @@ ship_with_tasks(__name__)
 TREES_PER_UPDATE = 16
 
 
+def _in_share(keys: np.ndarray, share: float) -> np.ndarray:
+    """Pick a ``share`` of evenly spread 64-bit keys."""
+    return keys < np.uint64(min(int(share * 2**64), 2**64 - 1))
+
+
 @dataclass
 class _Sapling:
-    """A tree under way, with the features (``bins``) and rows (``stride``) drawn for it."""
+    """A tree under way, with the features (``bins``) and rows drawn for it."""
 
     tree: Tree
     bins: np.ndarray
-    stride: np.uint64
+    row_share: float
+    shuffler: np.uint64
     depth: int = 0
 
+    def draws(self, keys: np.ndarray) -> np.ndarray:
+        """Multiplying by a random odd number, with overflow, shuffles the keys anew per tree."""
+        return _in_share(keys * self.shuffler, self.row_share)
 
-def _below(keys: np.ndarray, share: float) -> np.ndarray:
-    """A random ``share`` of evenly spread 64-bit keys."""
-    return keys < np.uint64(min(int(share * 2**64), 2**64 - 1))
-
-
-def _measure(recent, growing, closing, row_share, holdout_share, codes, target, keys) -> np.ndarray:
-    """What one pass needs from a block, end to end in the order ``_Booster.run_pass`` reads it."""
-    residual = target - sum_of_trees(recent, codes)
-    entries, held_out = as_entries(residual), _below(keys, holdout_share)
-    parts = [[np.square(residual[held_out]).sum()]]
 
-    def drawn(sapling: _Sapling) -> np.ndarray:
-        return ~held_out & _below(keys * sapling.stride, row_share)
-
-    for sapling in growing:
-        tree = sapling.tree
-        slot = np.where(drawn(sapling), tree.slots(tree.open).take(tree.route(codes)), -1)
-        parts.append(histogram(codes, entries, slot, len(tree.open), sapling.bins).ravel())
-    earlier = []
-    for sapling in closing:
-        tree, rows = sapling.tree, np.flatnonzero(drawn(sapling))
-        leaves, leaf = len(tree.leaves()), tree.slots(tree.leaves()).take(tree.route(codes))
-        own = leaf.take(rows)
-        parts += [np.bincount(own, None, leaves), np.bincount(own, residual.take(rows), leaves)]
-        parts += [np.bincount(own * n + other.take(rows), None, leaves * n) for n, other in earlier]
-        earlier.append((leaves, leaf))
-    return np.concatenate(parts, dtype=complex)
+@dataclass(frozen=True)
+class _Pass:
+    """One pass. The ``recent`` trees are closed, but not yet subtracted from the cached targets."""
+
+    recent: list[Tree]
+    growing: list[_Sapling]
+    closing: list[_Sapling]
+    holdout_share: float
+
+    def measure(self, codes: np.ndarray, target: np.ndarray, keys: np.ndarray) -> Totals:
+        """A block's held-out squared error, then its histograms, then its leaf tables."""
+        residual = target - sum_of_trees(self.recent, codes)
+        usable = ~_in_share(keys, self.holdout_share)
+        block = codes, residual, keys, usable
+        error = np.square(residual[~usable]).sum(keepdims=True)
+        return [error, *self._histograms(*block), *self._leaf_tables(*block)]
+
+    def _histograms(self, codes, residual, keys, usable) -> Iterator[np.ndarray]:
+        entries = as_entries(residual)
+        for sapling in self.growing:
+            tree = sapling.tree
+            slot = tree.slots(tree.open).take(tree.route(codes))
+            drawn = np.where(usable & sapling.draws(keys), slot, -1)
+            yield histogram(codes, entries, drawn, len(tree.open), sapling.bins)
+
+    def _leaf_tables(self, codes, residual, keys, usable) -> Iterator[np.ndarray]:
+        """Per leaf: its rows, their residual, and its rows in each leaf of the trees before it."""
+        earlier = []
+        for sapling in self.closing:
+            tree, rows = sapling.tree, np.flatnonzero(usable & sapling.draws(keys))
+            count, leaf = len(tree.leaves()), tree.slots(tree.leaves()).take(tree.route(codes))
+            own = leaf.take(rows)
+            columns = [np.bincount(own, None, count), np.bincount(own, residual.take(rows), count)]
+            for width, other in earlier:
+                shared = np.bincount(own * width + other.take(rows), None, count * width)
+                columns.append(shared.reshape(count, width))
+            yield np.column_stack(columns).astype(float, copy=False)
+            earlier.append((count, leaf))
 
 
 class _Booster:
@@ -88,60 +109,55 @@ class _Booster:
         self.subtracted = 0
 
     def _plant(self, random: np.random.Generator) -> None:
-        remaining = self.settings.trees - (len(self.closed) - 1) - len(self.under_way)
-        kept = max(1, round(self.settings.feature_share * len(self.bins)))
-        for _ in range(min(self.settings.trees_per_pass, remaining)):
+        settings = self.settings
+        remaining = settings.trees - (len(self.closed) - 1) - len(self.under_way)
+        kept = max(1, round(settings.feature_share * len(self.bins)))
+        for _ in range(min(settings.trees_per_pass, remaining)):
             bins = np.where(random.permutation(len(self.bins)) < kept, self.bins, 0)
-            stride = random.integers(2**64, dtype=np.uint64) | np.uint64(1)
-            self.under_way.append(_Sapling(Tree(), bins, stride))
+            shuffler = random.integers(2**64, dtype=np.uint64) | np.uint64(1)
+            self.under_way.append(_Sapling(Tree(), bins, settings.row_share, shuffler))
+
+    def _deepen(self, sapling: _Sapling, counted: np.ndarray) -> None:
+        tree, least = sapling.tree, self.settings.min_leaf_rows
+        children, rows = tree.split(tree.open, counted, sapling.bins, least, self.settings.l2)
+        tree.open = children[rows >= 2 * least]
+        sapling.depth += 1
+
+    def _close(self, saplings: list[_Sapling], leaf_tables: Totals) -> None:
+        """Fit each tree's leaves to what the trees before it in this pass leave unexplained."""
+        rate, l2, earlier_values = self.settings.learning_rate, self.settings.l2, np.empty(0)
+        for sapling, table in zip(saplings, leaf_tables, strict=True):
+            rows, residual = table[:, 0], table[:, 1] - (table[:, 2:] * earlier_values).sum(axis=1)
+            values = np.rint(rate * residual / np.maximum(rows + l2, 1))
+            sapling.tree.nodes["value"][sapling.tree.leaves()] = values
+            self.closed.append(sapling.tree)
+            earlier_values = np.append(earlier_values, values)
 
-    def run_pass(self) -> float:
+    def _run_pass(self) -> float:
         """Advance all trees under way; return the held-out squared error from before the pass."""
-        settings = self.settings
-        if len(self.closed) - self.subtracted >= TREES_PER_UPDATE:
-            self.blocks.subtract(partial(sum_of_trees, self.closed[self.subtracted :]))
-            self.subtracted = len(self.closed)
-        closing = [s for s in self.under_way if s.depth == settings.max_depth]
-        self.under_way = self.under_way[len(closing) :]
-        work = (self.closed[self.subtracted :], self.under_way, closing)
-        unread = self.blocks.total(
-            partial(_measure, *work, settings.row_share, settings.holdout_share)
-        )
-
-        def read(*shape: int) -> np.ndarray:
-            nonlocal unread
-            part, unread = np.split(unread, [np.prod(shape)])
-            return part.reshape(shape)
-
-        (held_out_error,) = read(1).real
-        for sapling in self.under_way:
-            tree, least = sapling.tree, settings.min_leaf_rows
-            counted = read(len(tree.open), sapling.bins.sum())
-            children, rows = tree.split(tree.open, counted, sapling.bins, least, settings.l2)
-            tree.open, sapling.depth = children[rows >= 2 * least], sapling.depth + 1
-        earlier = []
-        for sapling in closing:
-            leaves = sapling.tree.leaves()
-            rows, residuals = read(2, len(leaves)).real
-            # Trees closed earlier in this pass have explained part of these residuals. How much
-            # follows from the number of rows that each pair of leaves has in common.
-            for values in earlier:
-                residuals = residuals - (read(len(leaves), len(values)).real * values).sum(axis=1)
-            values = np.rint(settings.learning_rate * residuals / np.maximum(rows + settings.l2, 1))
-            sapling.tree.nodes["value"][leaves] = values
-            earlier.append(values)
-            self.closed.append(sapling.tree)
-        return held_out_error
+        recent = self.closed[self.subtracted :]
+        if len(recent) >= TREES_PER_UPDATE:
+            self.blocks.subtract(partial(sum_of_trees, recent))
+            self.subtracted, recent = len(self.closed), []
+        closing = [each for each in self.under_way if each.depth == self.settings.max_depth]
+        growing = self.under_way = self.under_way[len(closing) :]
+        work = _Pass(recent, growing, closing, self.settings.holdout_share)
+        error, *totals = self.blocks.totals(work.measure)
+        for sapling, counted in zip(growing, totals):
+            self._deepen(sapling, counted)
+        self._close(closing, totals[len(growing) :])
+        return error.item()
 
     def grow(self, seed: int) -> list[Tree]:
         random = np.random.default_rng(seed)
         lowest_error, best_size = np.inf, 1
         while (size := len(self.closed)) <= self.settings.trees:
             self._plant(random)
-            error = self.run_pass()
-            if error < lowest_error:
+            error = self._run_pass()
+            # The error is zero when no rows are held out, and then boosting runs to the end.
+            if error < lowest_error or error == 0:
                 lowest_error, best_size = error, size
-            elif error > 0 and size - best_size >= self.settings.patience:
+            elif size - best_size >= self.settings.patience:
                 return self.closed[1:best_size]
         return self.closed[1:]
 

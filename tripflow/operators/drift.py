@@ -7,7 +7,6 @@ Values are counted into bins inside each task, so only histograms are ever shuff
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +17,7 @@ from tripflow.operators.lookups import Lookup, small_frame
 from tripflow.operators.ordering import trailing_sums
 from tripflow.operators.quantiles import aggregate_with_quantiles, sketched_quantiles
 from tripflow.operators.reshape import category_values, numeric_values
+from tripflow.session import built_once
 
 BINS = 10
 # The least share that a bin counts as, and the indices from which drift is moderate and high.
@@ -70,7 +70,7 @@ def shared_numeric_columns(reference: DataFrame, current: DataFrame) -> list[str
     return [name for name in ours if name in theirs]
 
 
-@cache
+@built_once
 def _edges(bins: int) -> Column:
     """The ``quantiles`` without repeats; around a constant, equal bins over a span of one."""
     cuts = F.col("quantiles")
@@ -135,7 +135,7 @@ def _side_by_side(
     return both.fillna(0, sizes)
 
 
-@cache
+@built_once
 def _histogram_index() -> Column:
     per_bin = F.zip_with(
         "reference_counts",

@@ -1,13 +1,13 @@
 """The derived features. Training and serving both get them from ``add_features``."""
 
 import math
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions import geo, temporal
 from tripflow.schemas import COORDINATES, TARGET, require_columns
+from tripflow.session import built_once
 
 # Latitude and longitude of the two airports.
 AIRPORTS = {"jfk": (40.6413, -73.7781), "lga": (40.7769, -73.8740)}
@@ -32,7 +32,7 @@ def _spatial_features(places: dict[str, tuple[float, float]]) -> dict[str, Colum
     }
 
 
-@cache
+@built_once
 def _time_features() -> dict[str, Column]:
     time = F.col("pickup_datetime")
     return {

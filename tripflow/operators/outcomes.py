@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.metrics import duration_metrics, mean_absolute, root_mean_square
 from tripflow.functions.numeric import finite_or_null, is_finite
-from tripflow.functions.temporal import is_rush_hour, week_start
+from tripflow.functions.temporal import is_rush_hour, seconds_between, week_start
 from tripflow.operators.lookups import Lookup
 from tripflow.operators.ordering import trailing_sums
 from tripflow.operators.predictions import distinct_predictions
+from tripflow.operators.quantiles import aggregate_with_quantiles
+from tripflow.sources.storage import materialize
 
 # The miles from which a trip counts as long, medium and short.
 DISTANCE_BANDS = {"long": 10, "medium": 2, "short": 0}
@@ -63,7 +65,6 @@ def align(served: DataFrame, outcomes: DataFrame, model_name: str) -> DataFrame:
         .when(F.isnull("trip_duration"), "no_outcome")
         .otherwise("matched")
     )
-    delay = (F.col("reported_at") - F.col("served_at")).cast("decimal(18,6)").cast("double")
     return (
         distinct_predictions(served, model_name)
         .join(labels(outcomes), "ride_id", "full")
@@ -74,11 +75,26 @@ def align(served: DataFrame, outcomes: DataFrame, model_name: str) -> DataFrame:
             "eta_minutes",
             "reported_at",
             (F.col("trip_duration") / 60).alias("actual_minutes"),
-            delay.alias("label_delay_seconds"),
+            seconds_between(F.col("served_at"), F.col("reported_at")).alias("label_delay_seconds"),
         )
     )
 
 
+def label_delays(served: DataFrame, outcomes: DataFrame, model_name: str) -> DataFrame:
+    """Per day of serving: the share of a model's rides with a label, and how long labels took."""
+    rides = align(served, outcomes, model_name).where(F.isnotnull("served_at"))
+    waits = rides.select(F.to_date("served_at").alias("served_date"), "label_delay_seconds")
+    hours = F.col("label_delay_seconds") / 3600
+    return aggregate_with_quantiles(
+        materialize(waits, "label-delays"),
+        ["served_date"],
+        hours,
+        {"median_delay_hours": 0.5, "p95_delay_hours": 0.95},
+        F.count("*").alias("prediction_count"),
+        (F.count(hours) / F.count("*")).alias("labelled_share"),
+    )
+
+
 def model_errors(
     served: DataFrame, outcomes: DataFrame, model_name: str | None = None
 ) -> DataFrame:

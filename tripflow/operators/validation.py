@@ -5,7 +5,7 @@ its values lie in their ``ranges``, and its ``distance`` and ``speed`` are physi
 """
 
 import operator
-from functools import cache, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from tripflow.functions.numeric import in_range, parse_double, parse_whole
 from tripflow.functions.temporal import parse_meter_time
 from tripflow.operators.reshape import with_columns_once
 from tripflow.schemas import COORDINATES, TIME_COLUMNS, TRIP_COLUMNS, TRIP_TYPES, require_columns
+from tripflow.session import built_once
 
 # The limits of a valid trip. All bounds are inclusive.
 VENDORS = (1, 2)
@@ -54,17 +55,17 @@ def _all(rules: dict[str, Column]) -> Column:
     return reduce(operator.and_, rules.values())
 
 
-@cache
+@built_once
 def parsed_times() -> dict[str, Column]:
     return {name: parse_meter_time(F.col(name)) for name in TIME_COLUMNS}
 
 
-@cache
+@built_once
 def _time_rules() -> dict[str, Column]:
     return {name: time.isNotNull() for name, time in parsed_times().items()}
 
 
-@cache
+@built_once
 def _area_rules() -> dict[str, Column]:
     return {
         name: in_range(F.col(name), LATITUDES if name.endswith("latitude") else LONGITUDES)
@@ -72,7 +73,7 @@ def _area_rules() -> dict[str, Column]:
     }
 
 
-@cache
+@built_once
 def _range_rules() -> dict[str, Column]:
     return {
         "vendor_id": F.coalesce(F.col("vendor_id").isin(*VENDORS), F.lit(False)),
@@ -82,7 +83,7 @@ def _range_rules() -> dict[str, Column]:
     }
 
 
-@cache
+@built_once
 def _physics_rules() -> dict[str, Column]:
     miles = haversine_miles(trip_end("pickup"), trip_end("dropoff"))
     return {
@@ -96,7 +97,7 @@ def in_service_area() -> Column:
     return _all(_area_rules())
 
 
-@cache
+@built_once
 def row_verdict() -> Column:
     """The first stage that a raw trip fails when judged on its own, or ``valid``.
 

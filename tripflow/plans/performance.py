@@ -15,6 +15,11 @@ def align_predictions_with_outcomes(spark: SparkSession, data_dir: str) -> DataF
     return outcomes.align(*served_and_outcomes(spark, data_dir), CHAMPION)
 
 
+def label_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete and how late each day's true durations are, and so how far its error holds."""
+    return outcomes.label_delays(*served_and_outcomes(spark, data_dir), CHAMPION)
+
+
 def production_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's mean absolute and root mean squared error, in minutes."""
     return outcomes.model_errors(*served_and_outcomes(spark, data_dir))

@@ -20,6 +20,13 @@ SELECT ride_id,
     (epoch_us(reported_at) - epoch_us(served_at)) / 1e6 AS label_delay_seconds
 FROM ({PREDICTIONS} WHERE model_name = 'champion') FULL JOIN ({LABELS}) USING (ride_id)"""
 
+LABEL_DELAY_PROFILE = f"""
+SELECT served_at::DATE AS served_date, count(*) AS prediction_count,
+    avg((match_status = 'matched')::INT) AS labelled_share,
+    median(label_delay_seconds) / 3600 AS median_delay_hours,
+    quantile_cont(label_delay_seconds, 0.95) / 3600 AS p95_delay_hours
+FROM ({ALIGNED_PREDICTIONS}) WHERE match_status <> 'no_prediction' GROUP BY ALL"""
+
 PRODUCTION_ERROR = f"""
 SELECT model_name,
     count(*) AS prediction_count,

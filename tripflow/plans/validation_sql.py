@@ -41,6 +41,14 @@ SELECT id, count(*) AS copies,
     max(pickup_datetime)::TIMESTAMP AS last_pickup
 FROM ({_JUDGED}) WHERE verdict = 'id' AND id IS NOT NULL GROUP BY id"""
 
+DURATION_MISMATCHES = f"""
+SELECT date_trunc('month', pickup_datetime)::DATE AS month_start, vendor_id, count(*) AS trip_count,
+    count(*) FILTER (gap > 1) AS mismatched_trips, max(gap) AS largest_gap_seconds,
+    avg((gap > 1)::INT) AS mismatch_rate
+FROM (SELECT *, abs(epoch(dropoff_datetime) - epoch(pickup_datetime) - trip_duration) AS gap
+    FROM ({CLEAN_TRIPS}))
+GROUP BY ALL"""
+
 DAILY_RULE_FAILURES = f"""
 WITH dated AS (
     SELECT {meter_time("pickup_datetime")}::DATE AS pickup_date, vendor_id, failed_rules

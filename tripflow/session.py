@@ -3,8 +3,9 @@
 import sys
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache, wraps
 
-from pyspark import cloudpickle, inheritable_thread_target
+from pyspark import SparkContext, cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -26,6 +27,12 @@ def build_session(master: str | None = None, conf: dict[str, str] | None = None)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def built_once(build: Callable) -> Callable:
+    """Reuse the Columns that a function returns. Building one costs a JVM call per operator."""
+    remembered = cache(lambda context, *arguments: build(*arguments))
+    return wraps(build)(lambda *arguments: remembered(SparkContext.getOrCreate(), *arguments))
+
+
 def enough_tasks(spark: SparkSession) -> int:
     """A number of tasks that keeps the cluster busy, even if it has yet to grow to full size."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -50,7 +50,7 @@ class TrackedRun:
 
     def __init__(self, spark: SparkSession, store: str, experiment: str, name: str, commit: str):
         self.spark, run_id = spark, uuid.uuid4().hex
-        self.folder = f"{store}/{experiment}/{run_id}"
+        self.folder = storage.qualified(spark, f"{store}/{experiment}/{run_id}")
         self.model_folder = f"{self.folder}/artifacts/model"
         self.tags = {NAME_TAG: name} | ({COMMIT_TAG: commit} if commit else {})
         self.meta = {"experiment_id": experiment, "run_id": run_id, "run_name": name}

@@ -28,9 +28,9 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def qualified(spark: SparkSession, path: str) -> str:
-    """A path as a full URI, with its file system's scheme and host."""
+    """A path in full, with its file system, so that it means the same to every job."""
     files, location = _locate(spark, path)
-    return files.makeQualified(location).toUri().toString()
+    return files.makeQualified(location).toString()
 
 
 def decode_path(encoded: Column) -> Column:

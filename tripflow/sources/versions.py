@@ -20,7 +20,7 @@ class Versions:
     root: str
 
     def new_folder(self) -> str:
-        return f"{self.root}/data/{uuid.uuid4().hex}"
+        return storage.qualified(self.spark, f"{self.root}/data/{uuid.uuid4().hex}")
 
     def latest(self) -> int:
         """The number of the version in force, or 0 if there is none."""
