@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import INF, NAN, keyed, records, table, trip
 from tripflow.operators import validation
 from tripflow.operators.features import add_features
-from tripflow.plans.validation import cleaning_job
+from tripflow.plans.validation import clean_trips, cleaning_job
 from tripflow.schemas import DATASET_TYPES, TARGET
 
 NEARBY = {"dropoff_longitude": -73.98, "dropoff_latitude": 40.752}
@@ -77,6 +77,12 @@ def test_missing_columns_are_named(raw):
         validation.clean(raw.drop("vendor_id", "trip_duration"))
 
 
+def test_a_stored_table_must_have_its_declared_columns(spark, raw, tmp_path):
+    raw.drop("vendor_id").write.parquet(str(tmp_path / "raw_trips.parquet"))
+    with pytest.raises(ValueError, match="columns of raw_trips: vendor_id"):
+        clean_trips(spark, str(tmp_path))
+
+
 def test_other_types_are_coerced_and_other_columns_pass_through(spark):
     raw = table(spark, "raw_trips", [trip("2.0"), trip("1.5"), trip("many")]).withColumns(
         {

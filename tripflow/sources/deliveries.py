@@ -14,11 +14,12 @@ _WHOLE_RECORDS = {"header": True, "sep": "\x1f", "quote": "", "columnNameOfCorru
 _SCHEMA = f"`{HEADER}` string, raw string"
 
 
-def _record_lines(reader, raw_dir: str) -> DataFrame:
+def _record_lines(spark: SparkSession, reader, raw_dir: str) -> DataFrame:
+    """A file's name includes its subfolder, so that equal names in two folders stay apart."""
     records = reader.schema(_SCHEMA).options(**_FILES, **_WHOLE_RECORDS).csv(raw_dir)
-    name = storage.decode_path(F.col("_metadata.file_name"))
     return records.select(
-        name.alias("file_name"), F.coalesce("raw", f"`{HEADER}`", F.lit("")).alias("line_text")
+        storage.path_below(spark, raw_dir).alias("file_name"),
+        F.coalesce("raw", f"`{HEADER}`", F.lit("")).alias("line_text"),
     )
 
 
@@ -34,9 +35,10 @@ def measure_deliveries(spark: SparkSession, raw_dir: str) -> dict[str, int]:
 
 def read_deliveries(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The ``file_name`` and ``line_text`` of every record line in the folder."""
-    return _record_lines(spark.read, raw_dir)
+    return _record_lines(spark, spark.read, raw_dir)
 
 
 def stream_deliveries(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The same lines as a stream that takes each file once, when it lands."""
-    return _record_lines(spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH), raw_dir)
+    reader = spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+    return _record_lines(spark, reader, raw_dir)

@@ -29,13 +29,11 @@ def read_run_files(spark: SparkSession, store: str, names: Sequence[str] = ("*",
     if not storage.exists(spark, store):
         raise FileNotFoundError(f"Run store not found: {store}")
     wanted = {"recursiveFileLookup": True, "pathGlobFilter": "{" + ",".join(names) + "}"}
-    depth = sum(1 for part in storage.qualified(spark, store).split("/") if part)
-    relative = F.regexp_replace("_metadata.file_path", rf"\A(?:[^/]++/++){{{depth}}}", "")
+    text = F.make_valid_utf8(F.col("content").cast("string"))
     files = (
         spark.read.load(store, format="binaryFile", **wanted)
-        .where(~relative.rlike(r"\A[^/]+/[^/]+/artifacts/"))
-        .select(storage.decode_path(relative), F.make_valid_utf8(F.col("content").cast("string")))
-        .toDF("file_path", "file_text")
+        .select(storage.path_below(spark, store).alias("file_path"), text.alias("file_text"))
+        .where(~F.col("file_path").rlike(r"\A[^/]+/[^/]+/artifacts/"))
     )
     # The files hold a few bytes each, yet Spark would plan a task for every 32 of them.
     return files.coalesce(enough_tasks(spark))

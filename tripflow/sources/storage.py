@@ -33,8 +33,10 @@ def qualified(spark: SparkSession, path: str) -> str:
     return files.makeQualified(location).toString()
 
 
-def decode_path(encoded: Column) -> Column:
-    """Undo the percent-encoding of the paths and names in Spark's ``_metadata`` column."""
+def path_below(spark: SparkSession, root: str) -> Column:
+    """For rows read from the folder tree ``root``: the path of their file within it."""
+    depth = sum(1 for part in qualified(spark, root).split("/") if part)
+    encoded = F.regexp_replace("_metadata.file_path", rf"\A(?:[^/]++/++){{{depth}}}", "")
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
 

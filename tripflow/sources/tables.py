@@ -3,8 +3,9 @@
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from tripflow.schemas import TABLES
+from tripflow.schemas import TABLES, require_columns
 from tripflow.sources import storage
 
 BYTES_PER_BATCH = 256 * 2**30
@@ -15,8 +16,14 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a standard table under its declared schema, which saves the job that would infer it."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    """Read a standard table under its declared schema.
+
+    The files are checked for the declared columns first, since Spark would read a missing one as
+    all null.
+    """
+    path, schema = table_path(data_dir, name), StructType.fromDDL(TABLES[name])
+    require_columns(spark.read.parquet(path), schema.names, f"columns of {name}")
+    return spark.read.schema(schema).parquet(path)
 
 
 def stream_parquet(
