@@ -2,12 +2,12 @@ import os
 
 import pytest
 
+from tests import made_up
+from tests.support import write_tables
 from tripflow.operators import lookups, quantiles
 from tripflow.plans.inputs import split_history
 from tripflow.session import build_session
 
-pytest.register_assert_rewrite("tests.support")
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -30,8 +30,18 @@ def medium_dir() -> str:
 
 
 @pytest.fixture(scope="session")
-def split_trips(spark, small_dir):
-    return split_history(spark, small_dir)
+def made_up_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("made-up"), **made_up.tables())
+
+
+@pytest.fixture(params=["made_up_dir", "medium_dir"])
+def any_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def split_trips(spark, made_up_dir):
+    return split_history(spark, made_up_dir)
 
 
 @pytest.fixture

@@ -49,8 +49,8 @@ def test_verification_finds_a_stray_file(spark, tmp_path):
         datasets.verify_dataset(spark, str(tmp_path))
 
 
-def test_the_months_of_a_manifest_add_up(spark, small_dir, split_trips):
-    months = keyed(dataset_manifest(spark, small_dir), "slice")
+def test_the_months_of_a_manifest_add_up(spark, made_up_dir, split_trips):
+    months = keyed(dataset_manifest(spark, made_up_dir), "slice")
     whole = months.pop("all")
     assert whole["row_count"] == split_trips.count()
     for name, combine in (("row_count", sum), ("byte_size", sum), ("last_pickup", max)):

@@ -94,14 +94,16 @@ def test_drift_by_cell_needs_neither_broadcast_nor_small_groups(spark, medium_di
     assert_matches_sql(found, medium_dir, drift_sql.DRIFT_BY_PICKUP_CELL)
 
 
-def test_only_the_edges_of_approximate_drift_are_estimates(spark, medium_dir):
+def test_only_the_edges_of_approximate_drift_are_estimates(spark, any_dir):
     names = ("baseline_traffic", "live_traffic")
-    tables = [pd.read_parquet(f"{medium_dir}/{name}.parquet") for name in names]
-    for row in records(approx_feature_drift(spark, medium_dir)):
+    tables = [pd.read_parquet(f"{any_dir}/{name}.parquet") for name in names]
+    for row in records(approx_feature_drift(spark, any_dir)):
         sides = (table[row["feature"]].astype(float).to_numpy() for table in tables)
         reference, current = (side[np.isfinite(side)] for side in sides)
         assert (row["reference_values"], row["current_values"]) == (len(reference), len(current))
-        if reference.min() < reference.max():
+        if len(np.unique(reference)) <= 1:
+            assert len(row["edges"]) == 11 * len(np.unique(reference))
+        else:
             assert (row["edges"][0], row["edges"][-1]) == (reference.min(), reference.max())
             for share in np.arange(1, 10) / 10:
                 low, high = np.quantile(reference, [share - 0.002, share + 0.002])

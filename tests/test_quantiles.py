@@ -60,9 +60,9 @@ def assert_near_rank(estimate: float, values, share: float, error: float) -> Non
     assert low <= estimate <= high
 
 
-def test_estimated_feature_deciles_are_within_a_thousandth(spark, medium_dir):
-    trips = history_features(spark, medium_dir).toArrow()
-    estimates = records(approx_feature_quantiles(spark, medium_dir))
+def test_estimated_feature_deciles_are_within_a_thousandth(spark, any_dir):
+    trips = history_features(spark, any_dir).toArrow()
+    estimates = records(approx_feature_quantiles(spark, any_dir))
     assert len(estimates) == 220
     for row in estimates:
         values = trips[row["feature"]].to_numpy()
@@ -72,8 +72,8 @@ def test_estimated_feature_deciles_are_within_a_thousandth(spark, medium_dir):
             assert row["estimate"] == (values.max() if row["decile"] else values.min())
 
 
-def test_merged_eta_sketches_keep_their_accuracy(spark, medium_dir):
-    etas = pd.read_parquet(f"{medium_dir}/served_etas.parquet").drop_duplicates()
+def test_merged_eta_sketches_keep_their_accuracy(spark, any_dir):
+    etas = pd.read_parquet(f"{any_dir}/served_etas.parquet").drop_duplicates()
     etas = etas[np.isfinite(etas.eta_minutes)]
     day = etas.served_at.dt.normalize()
     starts = {
@@ -86,7 +86,7 @@ def test_merged_eta_sketches_keep_their_accuracy(spark, medium_dir):
         for grain, period in starts.items()
         for (model, start), values in etas.eta_minutes.groupby([etas.model_name, period])
     }
-    found = {row[:3]: row for row in approx_prediction_quantiles(spark, medium_dir).collect()}
+    found = {row[:3]: row for row in approx_prediction_quantiles(spark, any_dir).collect()}
     assert found.keys() == expected.keys()
     for key, values in expected.items():
         assert found[key].value_count == len(values)

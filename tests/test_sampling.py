@@ -21,9 +21,9 @@ def validation_ids(split) -> set[str]:
     return {row.id for row in split.collect() if row.split == "validation"}
 
 
-def test_a_sample_is_part_of_the_table_whatever_its_layout(spark, medium_dir):
-    raw = read_table(spark, medium_dir, "raw_trips")
-    sample = Counter(map(repr, sample_raw_trips(spark, medium_dir).collect()))
+def test_a_sample_is_part_of_the_table_whatever_its_layout(spark, any_dir):
+    raw = read_table(spark, any_dir, "raw_trips")
+    sample = Counter(map(repr, sample_raw_trips(spark, any_dir).collect()))
     assert sample.total() == 1000
     assert sample <= Counter(map(repr, raw.collect()))
     assert sample == Counter(map(repr, sampling.exact_sample(raw.repartition(7), 1000).collect()))
@@ -57,8 +57,8 @@ def test_stable_split_moves_no_trip_when_the_table_grows(spark):
     assert len(many) == pytest.approx(2000, abs=201)
 
 
-def test_stable_split_of_the_history_is_close_to_a_fifth(spark, medium_dir):
-    sides = Counter(row.split for row in approx_stable_split(spark, medium_dir).collect())
+def test_stable_split_of_the_history_is_close_to_a_fifth(spark, any_dir):
+    sides = Counter(row.split for row in approx_stable_split(spark, any_dir).collect())
     assert abs(sides["validation"] - sides.total() / 5) <= 2 * math.sqrt(sides.total()) + 1
 
 

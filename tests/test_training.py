@@ -33,8 +33,8 @@ def numpy_fit(train: pd.DataFrame, features: list[str]):
     return lambda rows: (rows[features] - center) @ weights + train[TARGET].mean()
 
 
-def test_training_ranks_tracks_and_serves_the_five_models(spark, small_dir, split_trips, tmp_path):
-    ranked = training.training_job(spark, stored_history(spark, small_dir), str(tmp_path))
+def test_training_ranks_tracks_and_serves_five_models(spark, made_up_dir, split_trips, tmp_path):
+    ranked = training.training_job(spark, stored_history(spark, made_up_dir), str(tmp_path))
     winner, last = ranked[0], ranked[-1]
     assert [row["rmse_sec"] for row in ranked] == sorted(row["rmse_sec"] for row in ranked)
     assert [row["selected"] for row in ranked] == [True, False, False, False, False]
@@ -59,16 +59,16 @@ def test_training_fails_without_a_dataset(spark, tmp_path):
         training.training_job(spark, str(tmp_path / "absent"), str(tmp_path))
 
 
-def test_a_single_fit_predicts_every_trip(spark, small_dir, trips):
-    found = training.fit_linear_regression(spark, small_dir).toArrow().to_pandas()
+def test_a_single_fit_predicts_every_trip(spark, made_up_dir, trips):
+    found = training.fit_linear_regression(spark, made_up_dir).toArrow().to_pandas()
     assert sorted(found.id) == sorted(trips.id)
     train = found[found.split == "train"]
     assert (train.predicted_log - train[TARGET]).mean() == pytest.approx(0, abs=1e-9)
     np.testing.assert_allclose(found.predicted_seconds, np.expm1(found.predicted_log))
 
 
-def test_the_learning_curve_ends_ten_trees_after_its_best(spark, small_dir, trips):
-    curve = experiments.boosting_learning_curve(spark, small_dir).collect()
+def test_the_learning_curve_ends_ten_trees_after_its_best(spark, made_up_dir, trips):
+    curve = experiments.boosting_learning_curve(spark, made_up_dir).collect()
     (best,) = (point for point in curve if point.is_best)
     assert [point.round_no for point in curve] == list(range(min(best.round_no + 10, 200) + 1))
     spread = np.std(trips[trips.split == "train"][TARGET])
@@ -81,8 +81,8 @@ def test_the_learning_curve_ends_ten_trees_after_its_best(spark, small_dir, trip
     assert best.validation_rmsle < 0.7 * curve[0].validation_rmsle
 
 
-def test_tuning_predicts_every_training_row_once(spark, small_dir, trips):
-    ranked = experiments.tune_boosting(spark, small_dir).orderBy("setting_rank").collect()
+def test_tuning_predicts_every_training_row_once(spark, made_up_dir, trips):
+    ranked = experiments.tune_boosting(spark, made_up_dir).orderBy("setting_rank").collect()
     labels = trips[trips.split == "train"][TARGET]
     assert {row[:2] for row in ranked} == {(3, 0.05), (3, 0.1), (8, 0.05), (8, 0.1)}
     assert {row.scored_rows for row in ranked} == {len(labels)}
@@ -90,8 +90,8 @@ def test_tuning_predicts_every_training_row_once(spark, small_dir, trips):
     assert ranked[0].rmsle < 0.7 * np.std(labels)
 
 
-def test_ablation_agrees_with_refitting_in_numpy(spark, small_dir, trips):
-    found = keyed(experiments.feature_family_ablation(spark, small_dir), "left_out")
+def test_ablation_agrees_with_refitting_in_numpy(spark, made_up_dir, trips):
+    found = keyed(experiments.feature_family_ablation(spark, made_up_dir), "left_out")
     sides = [trips[trips.split == name] for name in ("train", "validation")]
     for family, left_out in ({"none": ()} | FEATURE_FAMILIES).items():
         kept = [name for name in NUMERIC_FEATURES if name not in left_out]
@@ -100,16 +100,16 @@ def test_ablation_agrees_with_refitting_in_numpy(spark, small_dir, trips):
         assert list(found[family].values())[1:] == pytest.approx([len(kept), *errors], 1e-9)
 
 
-def test_the_backtest_never_trains_on_the_future(spark, small_dir, trips):
+def test_the_backtest_never_trains_on_the_future(spark, made_up_dir, trips):
     months = trips.pickup_datetime.dt.to_period("M")
-    found = records(experiments.monthly_retraining_backtest(spark, small_dir))
+    found = records(experiments.monthly_retraining_backtest(spark, made_up_dir))
     assert len(found) == 2 * months.nunique()
     for row in found:
         month = pd.Period(row["month_start"], "M")
         train = trips[months < month if row["policy"] == "all_history" else months == month - 1]
         test = trips[months == month]
         expected = [len(train), len(test), None, None, None]
-        if len(train) >= 100:
+        if len(train) >= 100 and train.is_weekend.nunique() == 2:
             predicted = numpy_fit(train, list(experiments.BACKTEST_FEATURES))(test)
             misses = np.expm1(predicted) - test.trip_duration
             errors = rms(predicted - test[TARGET]), rms(misses), misses.abs().mean()

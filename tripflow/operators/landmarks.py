@@ -4,12 +4,11 @@ Nearness is judged by the straight line between points on the unit sphere, which
 as the great-circle distance does and needs no trigonometry per landmark.
 """
 
-import itertools
-from functools import reduce
+import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tripflow.functions.geo import Point, haversine_miles, trip_end, unit_vector
@@ -21,10 +20,11 @@ from tripflow.sources.storage import materialize
 ship_with_tasks(__name__)
 
 MAX_SCANNED_LANDMARKS = 512
-# The edge of the smallest search cubes, as a share of the earth's radius: about 100 metres.
-FINEST_CUBE = 2.0**-16
+# The steps in which space is cut into cubes. The last ones have an edge of about 100 metres.
+HALVINGS = (4, 8, 10, 12, 14, 16, 18)
 
 _ENDS = ("pickup", "dropoff")
+_END, _LANDMARK = Point("end_latitude", "end_longitude"), Point("latitude", "longitude")
 _PLACE = "struct<landmark: string, latitude: double, longitude: double>"
 
 
@@ -51,34 +51,51 @@ def _by_scanning(trips: DataFrame, places: list[Row]) -> DataFrame:
     return trips.withColumns({f"_{end}": nearest_place(*trip_end(end)) for end in _ENDS})
 
 
-def _by_cubes(trips: DataFrame, places: DataFrame) -> DataFrame:
-    """Search many landmarks by joining on ever larger cubes until every trip end is settled.
+def _cube(point: Point, halvings: int) -> Column:
+    """Which cube holds a point, once the box around the sphere has been halved so many times."""
+    return F.array(*(F.floor((axis + 2) * 2.0 ** (halvings - 2)) for axis in unit_vector(point)))
+
+
+def _chord(axes: list[Column]) -> Column:
+    """The straight line from a point in space to the row's landmark."""
+    gaps = [ours - theirs for ours, theirs in zip(axes, unit_vector(_LANDMARK))]
+    return F.sqrt(total_of([gap * gap for gap in gaps]))
+
+
+def _candidates(points: DataFrame, places: DataFrame) -> DataFrame:
+    """For each of the smallest cubes with a point, the few landmarks that can be nearest in it.
 
-    A point meets the landmarks of its own and the 26 adjoining cubes. If the nearest of them is
-    within one cube edge, no landmark elsewhere can be nearer.
+    Cubes are split step by step, each passing its candidates on to its parts. A landmark drops out
+    once it is more than the cube's diagonal farther from the center than the nearest one.
     """
-    ends = (part for end in _ENDS for part in (F.lit(f"_{end}"), *trip_end(end)))
-    waiting = trips.select("id", F.stack(F.lit(len(_ENDS)), *ends).alias("end", "y", "x"))
-    settled, edge = [], FINEST_CUBE
-    here, there = unit_vector(Point("y", "x")), unit_vector(Point("latitude", "longitude"))
-    gap = total_of([(a - b) * (a - b) for a, b in zip(here, there)])
-    candidate = F.struct(gap.alias("gap"), F.struct(*places.columns).alias("place"))
-    shifts = F.lit([list(shift) for shift in itertools.product((-1, 0, 1), repeat=3)])
-    around = places.withColumn("shift", F.explode(shifts))
-    while not settled or not waiting.isEmpty():
-        reach = F.array(*(F.floor(a / edge) + F.get("shift", i) for i, a in enumerate(there)))
-        tried = materialize(
-            Lookup(around.withColumn("cube", reach).drop("shift"), ["cube"])
-            .attach(waiting.withColumn("cube", F.array(*(F.floor(a / edge) for a in here))), "left")
-            .groupBy(*waiting.columns)
-            .agg(F.min(F.when(F.isnotnull("landmark"), candidate)).alias("best")),
-            "landmarks",
-        )
-        is_settled = F.coalesce(F.col("best.gap") < edge**2, F.lit(edge > 2))
-        settled.append(tried.where(is_settled))
-        waiting, edge = tried.where(~is_settled).drop("best"), edge * 4
-    nearest = reduce(DataFrame.union, settled).groupBy("id").pivot("end", [f"_{e}" for e in _ENDS])
-    return trips.join(nearest.agg(F.first("best.place")), "id")
+    cubes = materialize(points.selectExpr("cube AS finest").distinct(), "cubes")
+    candidates, parent = places.withColumn("cube", F.lit([0, 0, 0]).cast("array<bigint>")), 0
+
+    def coarser(halvings: int) -> Column:
+        return F.transform("finest", lambda axis: F.shiftright(axis, HALVINGS[-1] - halvings))
+
+    for halvings in HALVINGS:
+        edge = 2.0 ** (2 - halvings)
+        parts = cubes.select(coarser(parent).alias("cube"), coarser(halvings).alias("part"))
+        center = [(F.get("part", axis) + 0.5) * edge - 2 for axis in range(3)]
+        inherited = Lookup(parts.distinct(), ["cube"]).attach(candidates)
+        measured = inherited.withColumn("gap", _chord(center))
+        nearest = Lookup(measured.groupBy("part").agg(F.min("gap").alias("least")), ["part"])
+        kept = nearest.attach(measured).where(F.col("gap") - F.col("least") <= edge * math.sqrt(3))
+        candidates = materialize(kept.selectExpr(*places.columns, "part AS cube"), "landmarks")
+        parent = halvings
+    return candidates
+
+
+def _by_cubes(trips: DataFrame, places: DataFrame) -> DataFrame:
+    """Compare each trip end with just its cube's candidates, however many landmarks there are."""
+    ends = (part for end in _ENDS for part in (F.lit(end), *trip_end(end)))
+    points = trips.select("id", F.stack(F.lit(len(_ENDS)), *ends).alias("end", *_END))
+    points = points.withColumn("cube", _cube(_END, HALVINGS[-1]))
+    ranked = F.struct(_chord(unit_vector(_END)), F.struct(*places.columns).alias("place"))
+    nearest = (F.min(F.when(F.col("end") == e, ranked))["place"].alias(f"_{e}") for e in _ENDS)
+    compared = Lookup(_candidates(points, places), ["cube"]).attach(points)
+    return trips.join(compared.groupBy("id").agg(*nearest), "id")
 
 
 def with_nearest_landmarks(trips: DataFrame, landmarks: DataFrame) -> DataFrame:

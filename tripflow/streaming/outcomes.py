@@ -59,8 +59,8 @@ def start_matching(
     firsts = runtime.first_arrivals(both, ["ride_id", "model_name", "time", "trip_duration"])
 
     def match(arrived: DataFrame, batch: int) -> None:
-        dated = arrived.withColumn("day", F.to_date("time"))
-        nearby = runtime.log_by_day(dated, "day", f"{output}/arrivals", batch, margin_days=1)
+        dated, log = arrived.withColumn("day", F.to_date("time")), f"{output}/arrivals"
+        nearby = runtime.log_by_day(served.sparkSession, dated, "day", log, batch, margin_days=1)
         new, old = nearby.where(F.col("batch") == batch), nearby.where(F.col("batch") < batch)
         pairs = _matches(new, nearby).union(_matches(old, new))
         storage.write_batch(pairs, f"{output}/pairs", batch)

@@ -9,10 +9,9 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
 from tripflow.sources import storage
 
@@ -26,6 +25,7 @@ STATE_ON_DISK = {
     ),
     f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_FIRST_BATCHES = "_first_batch_of_each_day.json"
 _starting = threading.Lock()
 
 Store = Callable[[DataFrame, int], None]
@@ -98,16 +98,26 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def log_by_day(
-    arrived: DataFrame, day: str, table: str, batch: int, margin_days: int = 0
+    spark: SparkSession, arrived: DataFrame, day: str, table: str, batch: int, margin_days: int = 0
 ) -> DataFrame:
     """Append a batch to a table, and return all stored rows of the days it touches, with a margin.
 
-    The rows come with the number of their ``batch``. Files are sorted by day, so that the reader
-    skips the row groups of all other days.
+    The rows come with the number of their ``batch``. Batches from before those days first occurred
+    are not opened, and files are sorted so that the row groups of other days are skipped.
+
+    Pass the job's own session: that of a stateful batch has adaptive execution switched off.
     """
-    spark, schema = arrived.sparkSession, StructType([*arrived.schema]).add("batch", "long")
-    storage.write_batch(arrived.sortWithinPartitions(day), table, batch)
-    stored = storage.read_batches(spark, table, schema)
-    nearby = F.explode(F.sequence(F.date_sub(day, margin_days), F.date_add(day, margin_days)))
-    touched = stored.where(F.col("batch") == batch).select(day).distinct().select(nearby)
-    return stored.where(F.col(day).isin(list({date for (date,) in touched.collect()})))
+    folder = storage.batch_folder(table, batch)
+    stored = storage.write_table(arrived.sortWithinPartitions(day), folder)
+    touched = [number for (number,) in stored.select(F.unix_date(day)).distinct().collect()]
+    first_batches = dict.fromkeys(map(str, touched), batch)
+    if batch:
+        previous = storage.batch_folder(table, batch - 1)
+        first_batches |= storage.read_json(spark, f"{previous}/{_FIRST_BATCHES}")
+    storage.write_json(spark, f"{folder}/{_FIRST_BATCHES}", first_batches)
+
+    wanted = {each + shift for each in touched for shift in range(-margin_days, margin_days + 1)}
+    first = min((first_batches.get(str(each), batch) for each in wanted), default=batch)
+    folders = (storage.batch_folder(table, number) for number in range(first, batch + 1))
+    rows = spark.read.schema(arrived.schema).option("basePath", table).parquet(*folders)
+    return rows.where(F.col(day).isin([F.expr(f"date_from_unix_date({each})") for each in wanted]))
