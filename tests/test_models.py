@@ -33,9 +33,9 @@ def predictions(model, trips) -> dict[str, float]:
     return dict(model.predict(trips).select("id", "predicted_log").collect())
 
 
-def binned(training, model) -> tuple[np.ndarray, np.ndarray]:
+def binned(training, binning) -> tuple[np.ndarray, np.ndarray]:
     examples = training.examples().toArrow()
-    codes = to_codes(examples["vector"].combine_chunks(), model.binning.cuts)
+    codes = to_codes(examples["vector"].combine_chunks(), binning.cuts)
     return codes, np.rint(examples["label"].to_numpy() * LABEL_SCALE)
 
 
@@ -46,7 +46,7 @@ def test_preparation_fills_scales_and_ignores_unseen_levels(spark):
     learned = Preparation.learn(train, ["x", "same", "never"], ["level"])
     filled = np.array([1, 2, 4, 9, 3, 3, 3])
     fresh = small_frame(spark, [(None, 7.0, 1.0, None), (9.0, 5.0, 1.0, "new")], schema)
-    first, second = (row[0] for row in fresh.select(learned.vector(standardize=True)).collect())
+    first, second = (row[0] for row in fresh.select(learned.standardized_vector).collect())
     assert first == [pytest.approx((3 - filled.mean()) / filled.std()), 2, None, 0, 0, 1, 0]
     assert second == [pytest.approx((9 - filled.mean()) / filled.std()), 0, None, 0, 0, 0, 0]
 
@@ -84,8 +84,18 @@ def test_values_are_binned_between_their_edges():
     assert to_codes(vectors, [np.array([1.0, 2.0]), np.empty(0)]).tolist() == [[0, 1, 2], [0, 0, 0]]
 
 
+@pytest.mark.parametrize("max_bins", [8, 255])
+def test_bins_hold_about_equally_many_rows_and_keep_few_values_apart(training, max_bins):
+    binning = training.binning(max_bins)
+    codes = dict(zip(DEFAULT.numeric_features, binned(training, binning)[0]))
+    assert binning.bins.max() == max_bins
+    rows = np.bincount(codes["direction_bearing"])
+    assert np.abs(rows - training.labels.rows / max_bins).max() <= 5
+    assert [len(set(codes[name])) for name in ("passenger_count", "pickup_dayofweek")] == [1, 7]
+
+
 def test_least_squares_agrees_with_numpy_despite_collinear_indicators(training, split_trips):
-    vector = training.preparation.vector(standardize=True).alias("vector")
+    vector = training.preparation.standardized_vector.alias("vector")
     rows = fit_model(training, LinearSettings()).predict(side(split_trips, "train"))
     found = rows.select(vector, TARGET, "predicted_log").toPandas()
     inputs = np.column_stack([np.ones(len(found)), np.stack(found.vector)])
@@ -96,7 +106,7 @@ def test_least_squares_agrees_with_numpy_despite_collinear_indicators(training,
 def test_leaf_values_are_those_of_sequential_boosting(training):
     settings = replace(SAMPLED_BOOSTING, row_share=1.0, min_leaf_rows=5, l2=1.0)
     model = fit_model(training, settings)
-    codes, residual = binned(training, model)
+    codes, residual = binned(training, model.binning)
     assert len(model.trees) == settings.trees
     residual = residual - np.rint(model.mean * LABEL_SCALE)
     for tree in model.trees:

@@ -204,12 +204,13 @@ class BoostedModel:
         def boosted_trees(vectors: pa.Array) -> pa.Array:
             return pa.array(sum_of_trees(trees, to_codes(vectors, cuts)) / LABEL_SCALE)
 
-        return rows.withColumn("predicted_log", boosted_trees(self.binning.vector()) + self.mean)
+        vector = self.binning.preparation.unscaled_vector
+        return rows.withColumn("predicted_log", boosted_trees(vector) + self.mean)
 
     def staged_errors(self, rows: DataFrame, is_validation: Column) -> DataFrame:
         """In one pass, the log error on training and validation rows with 0, 1, 2... trees."""
         examples = rows.select(
-            self.binning.vector().alias("vector"),
+            self.binning.preparation.unscaled_vector.alias("vector"),
             (self.mean - F.col(TARGET)).alias("error"),
             is_validation.cast("int").alias("side"),
         )

@@ -7,7 +7,6 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.config import LinearSettings
 from tripflow.functions.numeric import finite_or_null, total_of
 from tripflow.models.training_set import TrainingSet
 from tripflow.operators.lookups import collect_at_most
@@ -74,7 +73,7 @@ class LinearModel:
         return cls([Term(**term) for term in stored["terms"]], stored["fill_values"])
 
     @classmethod
-    def fit(cls, training: TrainingSet, settings: LinearSettings) -> "LinearModel":
+    def fit(cls, training: TrainingSet) -> "LinearModel":
         """Ordinary least squares from one pass. Collinear and constant inputs are harmless."""
         preparation = training.preparation
         values = [*preparation.inputs(standardize=True), F.col(TARGET)]

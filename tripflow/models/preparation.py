@@ -6,7 +6,7 @@ the sample deviation, and its imputer takes no text.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -121,8 +121,13 @@ class Preparation:
         numbers = map(self.standardized if standardize else self.filled, self.numeric)
         return [*numbers, *(flag for name in self.categorical for flag in self.indicators(name))]
 
-    def vector(self, standardize: bool) -> Column:
-        return F.array(*self.inputs(standardize)).cast("array<double>")
+    @cached_property
+    def standardized_vector(self) -> Column:
+        return F.array(*self.inputs(standardize=True)).cast("array<double>")
+
+    @cached_property
+    def unscaled_vector(self) -> Column:
+        return F.array(*self.inputs(standardize=False)).cast("array<double>")
 
 
 def level_report(trips: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -1,11 +1,12 @@
 """The training rows together with what every model needs to know about them."""
 
+from collections import defaultdict
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.config import Config, LinearSettings
@@ -36,35 +37,33 @@ class Binning:
     def cuts(self) -> list[np.ndarray]:
         return [np.array(cuts, float) for cuts in self.edges]
 
-    def vector(self) -> Column:
-        return self.preparation.vector(standardize=False)
 
-
-def _quantile_cuts(train: DataFrame, preparation: Preparation) -> dict[str, np.ndarray]:
+def _quantile_cuts(train: DataFrame, preparation: Preparation, rows: int) -> dict[str, np.ndarray]:
     """For each numeric feature that varies, cuts that leave about equally many rows between them.
 
     All rows are counted on a fine grid over the feature's range. The counts have a bounded size
     and, unlike a sketch, do not depend on the order in which partitions are merged.
     """
-    grids = {
-        name: (known.low, (known.high - known.low) / GRID_STEPS)
+    grids = [
+        (name, known.low, (known.high - known.low) / GRID_STEPS)
         for name, known in preparation.numeric.items()
         if known.low != known.high
-    }
-    cells = [F.floor((preparation.filled(n) - low) / step) for n, (low, step) in grids.items()]
-    shares = F.expr(f"array({', '.join(f'{k / MAX_BINS!r}D' for k in range(1, MAX_BINS))})")
-    quantiles = dict(
-        train.select(F.posexplode(F.array(*cells).cast("array<int>")).alias("feature", "cell"))
-        .groupBy("feature", "cell")
+    ]
+    cells = [F.floor((preparation.filled(name) - low) / step) for name, low, step in grids]
+    seen = F.sum("count").over(Window.partitionBy("feature_no").orderBy("cell"))
+    full_before, full_after = (F.floor(n * MAX_BINS / rows) for n in (seen - F.col("count"), seen))
+    ends = (
+        train.select(F.posexplode(F.array(*cells).cast("array<int>")).alias("feature_no", "cell"))
+        .groupBy("feature_no", "cell")
         .count()
-        .groupBy("feature")
-        .agg(F.percentile("cell", shares, F.col("count")))
-        .collect()
+        .select("feature_no", "cell", (full_after - full_before).alias("bins"))
+        .where(F.col("bins") > 0)
     )
-    return {
-        name: low + step * (np.floor(quantiles[position]) + 1)
-        for position, (name, (low, step)) in enumerate(grids.items())
-    }
+    cuts = defaultdict(list)
+    for number, cell, bins in sorted(ends.collect()):
+        name, low, step = grids[number]
+        cuts[name] += [low + step * (cell + 1)] * bins
+    return {name: np.array(upper_ends[:-1]) for name, upper_ends in cuts.items()}
 
 
 class Labels(NamedTuple):
@@ -101,7 +100,7 @@ class TrainingSet:
             [partial(_describe_labels, train), partial(Preparation.learn, train, *features)],
         )
         only_linear = all(isinstance(model, LinearSettings) for model in config.models.values())
-        cuts = {} if only_linear else _quantile_cuts(train, preparation)
+        cuts = {} if only_linear else _quantile_cuts(train, preparation, labels.rows)
         return cls(train, labels, preparation, cuts, config.seed)
 
     def with_rows(self, rows: DataFrame) -> "TrainingSet":
@@ -113,7 +112,7 @@ class TrainingSet:
         for name in self.preparation.numeric:
             cuts = self.quantile_cuts.get(name, np.empty(0))
             if len(np.unique(cuts)) >= max_bins:
-                cuts = cuts[np.linspace(0, len(cuts) - 1, max_bins - 1).round().astype(int)]
+                cuts = cuts[[round(k * MAX_BINS / max_bins) - 1 for k in range(1, max_bins)]]
             edges.append(np.unique(cuts).tolist())
         indicators = sum(len(known.levels) for known in self.preparation.categorical.values())
         return Binning(self.preparation, edges + [[0.5]] * indicators)
@@ -122,6 +121,6 @@ class TrainingSet:
         """Each row's unscaled input ``vector``, its ``label`` and a seeded ``key`` for sampling."""
         return self.rows.select(
             F.xxhash64(F.lit(self.seed), F.lit("example"), "id").alias("key"),
-            self.preparation.vector(standardize=False).alias("vector"),
+            self.preparation.unscaled_vector.alias("vector"),
             F.col(TARGET).alias("label"),
         )

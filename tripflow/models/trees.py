@@ -20,6 +20,7 @@ ship_with_tasks(__name__)
 
 LABEL_SCALE = 2.0**16
 MAX_BINS = 255
+TOP_NODES = 15
 
 # Rows whose bin of ``feature`` is above ``cut`` go to node ``left + 1``, the others to ``left``.
 # A leaf has the highest cut and points at itself.
@@ -48,12 +49,20 @@ class Tree:
     def from_bytes(cls, stored: bytes) -> "Tree":
         return cls(np.frombuffer(stored, NODE))
 
+    def _past_top(self, codes: np.ndarray) -> np.ndarray:
+        """Near the root, testing all rows node by node beats looking up each row's test."""
+        node = np.zeros(codes.shape[1], np.uint8)
+        for number, (feature, cut, left, _) in enumerate(self.nodes[:TOP_NODES].tolist()):
+            if left != number:
+                node += (node == number) * (np.uint8(left - number) + (codes[feature] > cut))
+        return node.astype(np.intp)
+
     def route(self, codes: np.ndarray, start: np.ndarray | None = None) -> np.ndarray:
         """The leaf that each row reaches from the root, or from its ``start`` node."""
         count = codes.shape[1]
         offset = self.nodes["feature"].astype(np.intp) * count
         cut, left = self.nodes["cut"].copy(), self.nodes["left"].astype(np.intp)
-        rows, node = np.arange(count), np.zeros(count, np.intp) if start is None else start
+        rows, node = np.arange(count), self._past_top(codes) if start is None else start
         while (limit := cut.take(node)).min(initial=MAX_BINS) < MAX_BINS:
             node = left.take(node) + (codes.take(offset.take(node) + rows) > limit)
         return node

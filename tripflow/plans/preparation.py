@@ -47,7 +47,7 @@ def model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip's filled, standardized and indicator-coded model input, and its label."""
     trips = split_history(spark, data_dir)
     learned = Preparation.learn(side(trips, "train"), NUMERIC_FEATURES, CATEGORICAL_FEATURES)
-    features = learned.vector(standardize=True).alias("features")
+    features = learned.standardized_vector.alias("features")
     return trips.select("id", "split", features, F.col(TARGET).alias("label"))
 
 
