@@ -6,11 +6,12 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import keyed, records
+from tests.support import QUICK, keyed, records
 from tripflow.config import DEFAULT, Config
 from tripflow.functions.metrics import METRICS
-from tripflow.models.packages import Registry
+from tripflow.models.packages import ModelPackage, Registry
 from tripflow.plans import experiments, training
 from tripflow.plans.dataset import stored_history
 from tripflow.plans.inputs import side
@@ -59,14 +60,50 @@ def test_training_fails_without_a_dataset(spark, tmp_path):
         training.training_job(spark, str(tmp_path / "absent"), str(tmp_path))
 
 
-def test_a_single_fit_predicts_every_trip(spark, made_up_dir, trips):
-    found = training.fit_linear_regression(spark, made_up_dir).toArrow().to_pandas()
-    assert sorted(found.id) == sorted(trips.id)
-    train = found[found.split == "train"]
-    assert (train.predicted_log - train[TARGET]).mean() == pytest.approx(0, abs=1e-9)
+@pytest.fixture(scope="module")
+def linear_fit(spark, made_up_dir) -> pd.DataFrame:
+    return training.fit_linear_regression(spark, made_up_dir).toArrow().to_pandas()
+
+
+def log_errors(fit: pd.DataFrame, split: str) -> pd.Series:
+    return (fit.predicted_log - fit[TARGET])[fit.split == split]
+
+
+def test_the_linear_fit_is_unbiased_on_its_training_rows(linear_fit):
+    assert log_errors(linear_fit, "train").mean() == pytest.approx(0, abs=1e-9)
+
+
+@pytest.mark.parametrize(
+    "fit",
+    [
+        training.fit_random_forest,
+        training.fit_gradient_boosting,
+        training.fit_hist_gradient_boosting,
+        training.fit_regularized_boosting,
+    ],
+)
+def test_a_tree_model_beats_the_linear_one_on_held_out_trips(spark, made_up_dir, linear_fit, fit):
+    found = fit(spark, made_up_dir).toArrow().to_pandas()
+    assert sorted(found.id) == sorted(linear_fit.id)
+    assert rms(log_errors(found, "validation")) < 0.85 * rms(log_errors(linear_fit, "validation"))
     np.testing.assert_allclose(found.predicted_seconds, np.expm1(found.predicted_log))
 
 
+def test_validation_rows_influence_no_fit(split_trips, tmp_path):
+    def predictions(trips) -> list[list]:
+        fitted = training.fit_candidates(trips, str(tmp_path), QUICK)
+        folders = (each.folder for each in sorted(fitted, key=lambda each: each.name))
+        scored = (ModelPackage.load(trips.sparkSession, f).predict(split_trips) for f in folders)
+        return [[row.predicted_log for row in rows.orderBy("id").collect()] for rows in scored]
+
+    is_train = F.col("split") == "train"
+    spoiled = {TARGET: 1.0, "haversine_dist": 999.0, "store_and_fwd_flag": "spoiled"}
+    changed = split_trips.withColumns(
+        {name: F.when(is_train, F.col(name)).otherwise(value) for name, value in spoiled.items()}
+    )
+    np.testing.assert_allclose(predictions(changed), predictions(split_trips), rtol=1e-9)
+
+
 def test_the_learning_curve_ends_ten_trees_after_its_best(spark, made_up_dir, trips):
     curve = experiments.boosting_learning_curve(spark, made_up_dir).collect()
     (best,) = (point for point in curve if point.is_best)
