@@ -51,6 +51,13 @@ def test_preparation_fills_scales_and_ignores_unseen_levels(spark):
     assert second == [pytest.approx((9 - filled.mean()) / filled.std()), 0, None, 0, 0, 0, 0]
 
 
+@pytest.mark.parametrize("count", [0, 1, 1500])
+def test_indicators_for_any_number_of_levels(spark, count):
+    learned = Preparation.learn(spark.range(count), [], ["id"])
+    found = spark.range(count + 1).select(learned.indicators("id")).collect()
+    np.testing.assert_array_equal([row[0] for row in found], np.eye(count + 1, count))
+
+
 def test_a_level_seen_only_in_validation_has_no_slot(spark):
     rows = [("train", level) for level in ("c", "b", None)]
     rows += [("validation", level) for level in (None, "a")]

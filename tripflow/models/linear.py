@@ -76,7 +76,7 @@ class LinearModel:
     def fit(cls, training: TrainingSet) -> "LinearModel":
         """Ordinary least squares from one pass. Collinear and constant inputs are harmless."""
         preparation = training.preparation
-        values = [*preparation.inputs(standardize=True), F.col(TARGET)]
+        values = F.concat(preparation.standardized_vector, F.array(TARGET))
         line = group_moments(training.rows, values)[0].least_squares()
         inputs = [(name, None, s.center, s.spread) for name, s in preparation.numeric.items()]
         for name, known in preparation.categorical.items():

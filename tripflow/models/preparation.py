@@ -4,7 +4,7 @@ MLlib's stages differ in ways that matter here: its median is approximate, its s
 the sample deviation, and its imputer takes no text.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -18,7 +18,8 @@ from tripflow.operators.quantiles import aggregate_with_quantiles
 from tripflow.operators.reshape import category_values, numeric_values
 from tripflow.session import run_together
 
-MAX_LEVELS = 1_000
+# Every level adds an entry to every row's input, so a feature with more is a mistake.
+MAX_LEVELS = 10_000
 
 
 @dataclass(frozen=True)
@@ -110,24 +111,27 @@ class Preparation:
         scaling = self.numeric[feature]
         return (self.filled(feature) - F.lit(scaling.center)) / F.lit(scaling.spread)
 
-    def indicators(self, feature: str) -> list[Column]:
-        """One 0/1 column per level. A level that training never saw gives all zeros."""
-        known = self.categorical[feature]
-        value = F.coalesce(feature, F.lit(known.fill_value))
-        return [(value == F.lit(level)).cast("int") for level in known.levels]
+    def indicators(self, feature: str) -> Column:
+        """An array with a 0 or 1 per level. A level that training never saw gives all zeros."""
+        known, count = self.categorical[feature], len(self.categorical[feature].levels)
+        place = F.array_position(F.lit(known.levels), F.coalesce(feature, F.lit(known.fill_value)))
+        # Every possible answer is a stretch of one constant array: zeros, a one, and zeros again.
+        zeros = F.array_repeat(F.lit(0), count)
+        start = (count + 2 - F.coalesce(place, F.lit(0))).cast("int")
+        return F.slice(F.concat(zeros, F.lit([1]), zeros), start, count)
 
-    def inputs(self, standardize: bool) -> list[Column]:
-        """The model's inputs: the numeric features, then every indicator."""
-        numbers = map(self.standardized if standardize else self.filled, self.numeric)
-        return [*numbers, *(flag for name in self.categorical for flag in self.indicators(name))]
+    def _vector(self, numbers: Iterable[Column]) -> Column:
+        """The model's input: the numeric features, then the indicators."""
+        parts = F.array(*numbers), *map(self.indicators, self.categorical)
+        return F.concat(*(part.cast("array<double>") for part in parts))
 
     @cached_property
     def standardized_vector(self) -> Column:
-        return F.array(*self.inputs(standardize=True)).cast("array<double>")
+        return self._vector(map(self.standardized, self.numeric))
 
     @cached_property
     def unscaled_vector(self) -> Column:
-        return F.array(*self.inputs(standardize=False)).cast("array<double>")
+        return self._vector(map(self.filled, self.numeric))
 
 
 def level_report(trips: DataFrame, features: Sequence[str]) -> DataFrame:

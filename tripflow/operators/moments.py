@@ -120,15 +120,16 @@ class Moments:
 
 
 def group_moments(
-    rows: DataFrame, values: Sequence[Column], group: Column | None = None
+    rows: DataFrame, vector: Column, group: Column | None = None
 ) -> dict[int, Moments]:
-    """The ``Moments`` of non-null ``values`` per integer ``group``; by default all are group 0."""
+    """The ``Moments`` of an array without nulls, per integer ``group``, which is 0 by default."""
     vectors = rows.select(
         (F.lit(0) if group is None else group).cast("int").alias("group"),
-        F.array(*values).cast("array<double>").alias("vector"),
+        vector.cast("array<double>").alias("vector"),
     )
-    found, width = {}, len(values)
-    for pair in collect_at_most(_pair_moments(vectors), MAX_MOMENTS, "covariances"):
+    pairs = collect_at_most(_pair_moments(vectors), MAX_MOMENTS, "covariances")
+    found, width = {}, max((pair.b + 1 for pair in pairs), default=0)
+    for pair in pairs:
         if pair.group not in found:
             found[pair.group] = Moments(pair.rows, np.zeros(width), np.zeros((width, width)))
         moments = found[pair.group]

@@ -62,6 +62,6 @@ def impute_live_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return rides.select(
         "ride_id",
         *(learned.standardized(name).alias(alias) for name, alias in scores.items()),
-        *(F.array(*learned.indicators(n)).cast("array<int>").alias(a) for n, a in slots.items()),
+        *(learned.indicators(name).alias(alias) for name, alias in slots.items()),
         total_of([cell.cast("int") for cell in missing]).alias("filled_cells"),
     )

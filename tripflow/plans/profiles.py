@@ -95,7 +95,7 @@ def nearest_landmarks(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlations among the numeric features and the target, all from one pass."""
     names = sorted(PROFILED_COLUMNS)
-    moments = group_moments(history_features(spark, data_dir), [F.col(n) for n in names]).get(0)
+    moments = group_moments(history_features(spark, data_dir), F.array(*names)).get(0)
     pairs = (
         (names[a], names[b], *((moments.correlation(a, b), moments.rows) if moments else (None, 0)))
         for a, b in combinations(range(len(names)), 2)
