@@ -1,6 +1,7 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tripflow.sources import storage
 from tripflow.sources.tables import stream_table
@@ -19,6 +20,13 @@ def test_a_cluster_must_name_its_shared_folder():
         storage.workspace(SimpleNamespace(sparkContext=context, conf={}), "job")
 
 
+def test_a_new_table_never_replaces_what_is_there(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        storage.write_table(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_the_newest_batch_holds_a_keys_current_row(spark, tmp_path):
     table, types = str(tmp_path / "table"), {"id": "bigint", "note": "string"}
     assert storage.read_upserts(spark, table, types, ["id"]).isEmpty()

@@ -111,8 +111,14 @@ def workspace(spark: SparkSession, label: str) -> str:
 
 
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Store the rows as the Parquet table at ``path`` and return them as stored."""
-    rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+    """Store the rows as a new Parquet table and return them as stored. Fails if ``path`` exists."""
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def rewrite_table(rows: DataFrame, path: str) -> DataFrame:
+    """The same for a table that the job itself may have written, before a stop or a batch ago."""
+    rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

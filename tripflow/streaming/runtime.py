@@ -108,7 +108,7 @@ def log_by_day(
     Pass the job's own session: that of a stateful batch has adaptive execution switched off.
     """
     folder = storage.batch_folder(table, batch)
-    stored = storage.write_table(arrived.sortWithinPartitions(day), folder)
+    stored = storage.rewrite_table(arrived.sortWithinPartitions(day), folder)
     touched = [number for (number,) in stored.select(F.unix_date(day)).distinct().collect()]
     first_batches = dict.fromkeys(map(str, touched), batch)
     if batch:
