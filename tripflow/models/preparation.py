@@ -150,6 +150,7 @@ def level_report(trips: DataFrame, features: Sequence[str]) -> DataFrame:
     trained = ~missing & (F.col("train_rows") > 0)
     levels = number_rows(counts, [F.col("feature"), trained, F.col("category")], "position")
     frequency = F.struct((-F.col("train_rows")).alias("rarity"), "category")
+    # One row per named feature, so these are safe to broadcast.
     per_feature = levels.groupBy("feature").agg(
         F.min(F.when(trained, F.col("position"))).alias("first_position"),
         F.min(F.when(trained, frequency))["category"].alias("fill"),

@@ -264,6 +264,7 @@ def level_drift(reference: DataFrame, current: DataFrame, features: Sequence[str
         .groupBy("feature", "category")
         .agg(F.expr("count_if(NOT is_current) AS before"), F.count_if("is_current").alias("now"))
     )
+    # One row per named feature, so these are safe to broadcast.
     totals = levels.groupBy("feature").agg(
         F.sum("before").alias("reference_values"), F.sum("now").alias("current_values")
     )
