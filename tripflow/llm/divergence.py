@@ -47,10 +47,10 @@ class Profile:
 class Limits:
     """The greatest Jensen-Shannon distances, and the lengths below which they are not applied."""
 
-    character_distance: float = 0.22
+    character_distance: float = 0.25
     word_distance: float = 0.3
     min_characters: int = 100
-    min_words: int = 50
+    min_words: int = 40
 
 
 @cache

@@ -19,7 +19,6 @@ from tripflow.llm.decontamination import find_benchmark_passages
 from tripflow.llm.minhash import MinHash
 from tripflow.llm.near_duplicates import near_duplicate_groups
 from tripflow.llm.repeated_units import remove_repeated_units
-from tripflow.llm.string_kernel import KernelMachine
 from tripflow.llm.words import offsets_of
 from tripflow.sources.storage import materialize, workspace
 from tripflow.sources.tables import table_path
@@ -53,11 +52,10 @@ def is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
 
 
-def toxicity_model(spark: SparkSession, data_dir: str) -> KernelMachine:
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
     """The classifier that the labelled documents give, without those held out."""
     labels = read(spark, data_dir, "labels").where(~is_held_out())
-    docs = read(spark, data_dir, "documents")
-    return toxicity.fit_toxicity(toxicity.labelled_sentences(docs, labels))
+    return toxicity.train_toxicity(read(spark, data_dir, "documents"), labels)
 
 
 def pseudo_likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:

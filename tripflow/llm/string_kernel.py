@@ -29,9 +29,9 @@ class SubsequenceKernel:
     The two ends of a word count as letters, and the kernel of a word with itself is 1.
     """
 
-    lengths: tuple[int, ...] = (3, 4, 5)
+    lengths: tuple[int, ...] = (4, 6)
     max_skips: int = 2
-    decay: float = 0.7
+    decay: float = 0.5
 
     def _hashes(self, letters: np.ndarray) -> np.ndarray:
         """Per row of letters, the sorted hashes of its subsequences."""

@@ -1,8 +1,8 @@
 """Score toxicity with a string-kernel support vector machine trained on labelled sentences.
 
-A sentence is as toxic as its worst word, and a document as its worst sentence, so one insult is not
-diluted by the text around it. Training is therefore multiple-instance learning: all words of a
-clean sentence are clean, and a toxic sentence is represented by the word with the highest margin.
+A sentence is as toxic as its worst word, so training is multiple-instance learning: all words of a
+clean sentence are clean, and a toxic sentence is represented by its word of highest margin. Platt
+scaling then turns a document's highest margins into a probability.
 """
 
 from dataclasses import dataclass
@@ -11,91 +11,51 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.llm.batches import add_columns, whole_text
-from tripflow.llm.groups import with_group_figures
+from tripflow.llm.sentence_labels import labelled_sentences
 from tripflow.llm.string_kernel import KernelMachine, SubsequenceKernel, fit_machine
 from tripflow.llm.words import WordMemo, Words
 from tripflow.sources.storage import materialize
 
 THRESHOLD = 0.3
-# How steeply the score rises with the margin. The margins -1 and 1 score 0.05 and 0.95.
-STEEPNESS = 3
 # Longer words are judged in overlapping stretches of this many letters.
 MAX_WORD_LETTERS = 24
 MIN_SPELLED_LETTERS = 4
-# A sentence ends at a line end, at closing punctuation before a space, or after 2,000 characters.
-SENTENCE = r"(?s)\S.{0,1999}?(?:(?<=[.!?])(?=\s)|(?=\n)|\z)|\S.{1999}"
-STEM_LETTERS = 5
+# The evidence on a text: the margins of its three worst different words, clipped to this range,
+# the logarithms of how many words have a positive margin and how many there are, and a constant.
+WORST_WORDS, MARGIN_RANGE = 3, (-0.9, 1.0)
+# Before any calibration, the worst word alone decides.
+UNCALIBRATED = (3.0, 0.0, 0.0, 0.0, 0.0, 0.0)
+CALIBRATION_STEPS = 200
 
 
 @dataclass(frozen=True)
 class Fitting:
-    """The machine is fitted on at most ``max_sentences`` sentences of each label.
+    """Fitting uses at most ``max_documents`` labelled documents and ``max_sentences`` per label.
 
-    Each of the ``rounds`` picks the toxic sentences' worst words anew, adds the ``hard_words``
-    clean words with the highest margins, and refits on at most ``landmarks`` landmarks.
+    Each of the ``refits`` picks the toxic sentences' worst words anew, adds the ``hard_words``
+    clean words of highest margin, and takes the Nyström ``landmarks`` from among both. The
+    ``disguised_words`` most frequent insults are also shown with a letter put in.
     """
 
     kernel: SubsequenceKernel = SubsequenceKernel()
+    max_documents: int = 8000
     max_sentences: int = 100_000
-    landmarks: int = 800
-    hard_words: int = 800
-    rounds: int = 4
-    cost: float = 2.0
+    landmarks: int = 600
+    hard_words: int = 600
+    disguised_words: int = 40
+    refits: int = 3
+    toxic_cost: float = 2.0
+    clean_cost: float = 1.0
 
 
-def _sample(rows: DataFrame, size: int, *keys: str) -> DataFrame:
-    """Up to ``size`` rows of each label, chosen by hash, so that a rerun takes the same."""
-    toxic, clean = (
-        rows.where(F.col("toxic") == label).orderBy(F.xxhash64(*keys), *keys).limit(size)
-        for label in (1, 0)
-    )
-    return toxic.union(clean)
-
-
-def labelled_sentences(docs: DataFrame, labels: DataFrame, max_documents: int = 3000) -> DataFrame:
-    """Turn labels of documents (``doc_id``, ``toxic``) into labels of sentences.
-
-    At most ``max_documents`` of each label are used, which also bounds the broadcast of their ids.
-    Every sentence of a clean document is clean. In a toxic one, the toxic sentences are those with
-    its most telling word stem: the one most surely confined to toxic documents. Its other sentences
-    get no label. Null labels are ignored, and an id labelled both ways is toxic.
-    """
-    labels = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
-    chosen = materialize(_sample(labels, max_documents, "doc_id"), "chosen-labels")
-    found = F.array_distinct(F.regexp_extract_all("text", F.lit(SENTENCE), 0))
-    sentences = materialize(
-        docs.select("doc_id", whole_text().alias("text"))
-        .join(F.broadcast(chosen), "doc_id")
-        .select(F.xxhash64("text").alias("document"), "toxic", F.explode(found).alias("text")),
-        "sentences",
-    )
-
-    stem = rf"(?<!\p{{L}})\p{{L}}{{1,{STEM_LETTERS}}}"
-    stems = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(stem), 0))
-    used = sentences.withColumn("stem", stems)
-    toxic, total = F.sum("toxic"), F.count("*")
-    # The lower end of the Wilson interval, at two standard deviations, for the toxic share.
-    surety = (toxic + 2 - 2 * F.sqrt(toxic * (total - toxic) / total + 1)) / (total + 4)
-    evidence = (
-        used.select("stem", "document", "toxic").distinct().groupBy("stem").agg(surety.alias("surety"))
-    )
-    telling = (
-        with_group_figures(
-            used.where("toxic = 1"),
-            "stem",
-            spread_by=["text"],
-            then=lambda suspects: suspects.join(evidence, "stem"),
-        )
-        .groupBy("document", "text", "toxic")
-        .agg(F.max("surety").alias("surety"))
-        .withColumn("best", F.max("surety").over(Window.partitionBy("document")))
-        .where("surety = best")
-    )
-    return telling.select("text", "toxic").union(sentences.where("toxic = 0").select("text", "toxic"))
+@dataclass(frozen=True)
+class ToxicityModel:
+    machine: KernelMachine
+    calibration: tuple[float, ...] = UNCALIBRATED
 
 
 def _letters(words: pa.Array) -> pa.Array:
@@ -114,28 +74,6 @@ def _stretches(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return stretches, np.array(numbers, np.int64)
 
 
-def _spelled_out(words: Words, letters: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Runs of single letters, such as "f o o l", joined up, and the number of their text."""
-    singles = np.flatnonzero((pc.utf8_length(letters).to_numpy() == 1)[words.codes])
-    owners = np.searchsorted(words.offsets, singles, "right") - 1
-    firsts = np.flatnonzero(np.diff(singles + owners, prepend=-2) > 1)
-    bounds = np.append(firsts, len(singles))
-    runs = pa.ListArray.from_arrays(bounds, letters.take(words.codes[singles]).cast(pa.string()))
-    is_spelled = np.diff(bounds) >= MIN_SPELLED_LETTERS
-    return pc.binary_join(runs.filter(is_spelled), ""), owners[firsts[is_spelled]]
-
-
-def _maxima(values: np.ndarray, owners: np.ndarray, count: int) -> np.ndarray:
-    maxima = np.full(count, -np.inf)
-    np.maximum.at(maxima, owners, values)
-    return maxima
-
-
-def _word_margins(machine: KernelMachine, words: pa.Array) -> np.ndarray:
-    stretches, numbers = _stretches(words)
-    return _maxima(machine.margins(stretches), numbers, len(words))
-
-
 def _instances(sentences: pa.Array) -> tuple[pa.Array, pd.DataFrame]:
     """The different words of the sentences, and which ``sentence`` has which ``word``."""
     words = Words.split(sentences)
@@ -147,24 +85,43 @@ def _instances(sentences: pa.Array) -> tuple[pa.Array, pd.DataFrame]:
 
 
 def _first_guess(kernel: SubsequenceKernel, words: pa.Array, toxic_uses, clean_uses) -> np.ndarray:
-    """Margins before any fit: how much more often a word's subsequences are in toxic sentences."""
+    """Margins before any fit: how far a word's subsequences are confined to toxic sentences."""
     suspects = np.flatnonzero(toxic_uses)
     features = kernel.table(words.take(suspects))
     toxic = pd.Series(toxic_uses[suspects][features.word]).groupby(features.key).sum()
     clean = np.zeros(len(toxic) + 1)
     for numbers, keys, _ in kernel.features(words):
-        np.add.at(clean, toxic.index.get_indexer(keys), clean_uses[numbers])
-    return KernelMachine(kernel, toxic / (toxic + clean[:-1] + 2), 0).margins(words)
+        np.add.at(clean, toxic.index.get_indexer(keys), clean_uses[numbers].astype(float))
+    return KernelMachine(kernel, toxic / (toxic + clean[:-1] + 2), 0.0).margins(words)
+
+
+def _refit(words: pa.Array, worst: pd.Series, hard: pd.Series, fitting: Fitting) -> KernelMachine:
+    """Separate the ``worst`` words from the ``hard`` clean ones; both give uses by word number."""
+    insults = words.take(worst[worst > 2].index[: fitting.disguised_words].to_numpy()).to_pylist()
+    disguises = [f"{word[:n]}*{word[n:]}" for word in insults for n in range(1, len(word))]
+    toxic = pa.concat_arrays([words.take(worst.index.to_numpy()), pa.array(disguises, words.type)])
+    toxic_costs = fitting.toxic_cost * np.sqrt(np.append(worst, np.ones(len(disguises))))
+    landmarks = pd.unique(np.concatenate([worst.index[: fitting.landmarks // 2], hard.index]))
+    return fit_machine(
+        fitting.kernel,
+        pa.concat_arrays([toxic, words.take(hard.index.to_numpy())]),
+        np.repeat([1, -1], [len(toxic), len(hard)]),
+        np.concatenate([toxic_costs, fitting.clean_cost * np.sqrt(hard)]),
+        words.take(landmarks[: fitting.landmarks]),
+    )
 
 
-def fit_toxicity(sentences: DataFrame, fitting: Fitting = Fitting()) -> KernelMachine:
-    """Fit the machine on a bounded sample of ``sentences`` (``text``, ``toxic`` 0 or 1).
+def fit_on_sentences(sentences: DataFrame, fitting: Fitting = Fitting()) -> KernelMachine:
+    """Fit the machine on ``sentences`` (``text``, ``toxic`` 0 or 1), sampled by hash.
 
-    Unless there are words of both labels, the result finds every text clean.
+    Unless there are words of both labels, the result finds every word clean.
     """
-    labelled = sentences.select(whole_text().alias("text"), F.col("toxic").cast("int")).distinct()
-    sample = _sample(labelled, fitting.max_sentences, "text").toArrow()
-    sample = sample.sort_by([("toxic", "ascending"), ("text", "ascending")])
+    labelled = sentences.select(F.col("toxic").cast("int"), whole_text().alias("text")).distinct()
+    clean, toxic = (
+        labelled.where(F.col("toxic") == label).orderBy(F.xxhash64("text")).limit(fitting.max_sentences)
+        for label in (0, 1)
+    )
+    sample = clean.union(toxic).toArrow().sort_by([("toxic", "ascending"), ("text", "ascending")])
     words, uses = _instances(sample["text"].combine_chunks())
     is_toxic = sample["toxic"].to_numpy()[uses.sentence] == 1
     suspects = uses[is_toxic]
@@ -175,44 +132,103 @@ def fit_toxicity(sentences: DataFrame, fitting: Fitting = Fitting()) -> KernelMa
         return machine
 
     margins = _first_guess(fitting.kernel, words, toxic_uses, clean_uses)
-    clean = np.flatnonzero(clean_uses)
-    hard = clean[:: -(-len(clean) // fitting.hard_words)]
-    for _ in range(fitting.rounds):
+    harmless = np.flatnonzero(clean_uses)
+    hard = harmless[:: len(harmless) // fitting.hard_words + 1]
+    for _ in range(fitting.refits):
         ranked = suspects.iloc[np.argsort(-margins[suspects.word], kind="stable")]
         worst = ranked.drop_duplicates("sentence").word.value_counts()
-        hardest = clean[np.argsort(-margins[clean], kind="stable")[: fitting.hard_words]]
+        hardest = harmless[np.argsort(-margins[harmless], kind="stable")[: fitting.hard_words]]
         hard = pd.unique(np.concatenate([hardest, hard]))
-        landmarks = pd.unique(np.concatenate([worst.index[: fitting.landmarks // 2], hard]))
-        machine = fit_machine(
-            fitting.kernel,
-            words.take(np.concatenate([worst.index, hard])),
-            np.repeat([1, -1], [len(worst), len(hard)]),
-            fitting.cost * np.sqrt(np.concatenate([worst, clean_uses[hard]])),
-            words.take(landmarks[: fitting.landmarks]),
-        )
+        machine = _refit(words, worst, pd.Series(clean_uses[hard], hard), fitting)
         margins = machine.margins(words)
     return machine
 
 
-def score_toxicity(docs: DataFrame, machine: KernelMachine, threshold: float = THRESHOLD) -> DataFrame:
-    """Add ``score``, from 0 to 1, and ``predicted``: 1 if it reaches ``threshold``, else 0.
+def _spelled_out(words: Words, letters: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Runs of single letters, such as "f o o l", joined up, and the number of their text."""
+    singles = np.flatnonzero((pc.utf8_length(letters).to_numpy() == 1)[words.codes])
+    owners = np.searchsorted(words.offsets, singles, "right") - 1
+    firsts = np.flatnonzero(np.diff(singles + owners, prepend=-2) > 1)
+    bounds = np.append(firsts, len(singles))
+    runs = pa.ListArray.from_arrays(bounds, letters.take(words.codes[singles]).cast(pa.string()))
+    is_spelled = np.diff(bounds) >= MIN_SPELLED_LETTERS
+    return pc.binary_join(runs.filter(is_spelled), "").cast(letters.type), owners[firsts[is_spelled]]
+
+
+def _with_evidence(docs: DataFrame, machine: KernelMachine) -> DataFrame:
+    def judge_words(words: pa.Array) -> pa.Array:
+        (stretches, numbers), margins = _stretches(words), np.full(len(words), -np.inf)
+        np.maximum.at(margins, numbers, machine.margins(stretches))
+        return pa.array(np.clip(margins, *MARGIN_RANGE))
+
+    margins_of = WordMemo(judge_words)
+
+    def weigh(texts: pa.Array) -> list:
+        words = Words.split(texts)
+        letters = _letters(words.distinct)
+        spelled, spellers = _spelled_out(words, letters)
+        encoded = pa.concat_arrays([letters, spelled]).dictionary_encode()
+        margins, forms = margins_of(encoded.dictionary).to_numpy(), encoded.indices.to_numpy()
+        forms = np.concatenate([forms[words.codes], forms[len(letters) :]])
+        notable = margins[forms] > MARGIN_RANGE[0]
+        forms, owners = forms[notable], np.concatenate([words.owners, spellers])[notable]
+        suspects = pd.DataFrame({"owner": owners, "form": forms, "margin": margins[forms]})
+
+        ranked = suspects.drop_duplicates(["owner", "form"]).sort_values("margin", ascending=False)
+        ranked = ranked.groupby("owner").head(WORST_WORDS)
+        worst = np.full((len(texts), WORST_WORDS), MARGIN_RANGE[0])
+        worst[ranked.owner, ranked.groupby("owner").cumcount()] = ranked.margin
+        insults = np.bincount(owners[suspects.margin > 0], minlength=len(texts))
+        evidence = np.column_stack([worst, *np.log1p([insults, words.counts]), np.ones(len(texts))])
+        return [pa.FixedSizeListArray.from_arrays(evidence.ravel(), len(UNCALIBRATED))]
+
+    return add_columns(docs, whole_text(), weigh, "evidence array<double>")
+
+
+def _calibration(labelled: DataFrame, machine: KernelMachine) -> tuple[float, ...]:
+    """Logistic regression of the label on the evidence, drawn towards ``UNCALIBRATED``."""
+    sample = sorted(_with_evidence(labelled, machine).select("evidence", "toxic").collect())
+    if len({row.toxic for row in sample}) < 2:
+        return UNCALIBRATED
+    evidence, toxic = map(np.array, zip(*sample))
+    weights = np.zeros(len(UNCALIBRATED))
+    for _ in range(CALIBRATION_STEPS):
+        likely = (1 + np.tanh(evidence @ weights / 2)) / 2
+        curvature = np.eye(len(weights)) + (evidence.T * likely * (1 - likely)) @ evidence
+        slope = evidence.T @ (likely - toxic) + weights - UNCALIBRATED
+        weights -= np.linalg.solve(curvature, slope) / 2
+    return tuple(weights.tolist())
+
+
+def train_toxicity(docs: DataFrame, labels: DataFrame, fitting: Fitting = Fitting()) -> ToxicityModel:
+    """Train on the documents that ``labels`` (``doc_id``, ``toxic`` 0 or 1) covers.
+
+    They are sampled by a hash of their id, which also bounds the broadcast. Null labels are
+    ignored, and an id labelled both ways is toxic. Without examples of both labels, the model
+    finds every text clean.
+    """
+    chosen = (
+        labels.dropna(subset=["doc_id", "toxic"])
+        .groupBy("doc_id")
+        .agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
+        .orderBy(F.xxhash64("doc_id"), "doc_id")
+        .limit(fitting.max_documents)
+    )
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    labelled = materialize(texts.select(whole_text().alias("text"), "toxic"), "labelled")
+    machine = fit_on_sentences(labelled_sentences(labelled), fitting)
+    return ToxicityModel(machine, _calibration(labelled, machine))
+
+
+def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+    """Add ``evidence``, ``score`` (0 to 1) and ``predicted``: 1 if it reaches ``threshold``, or 0.
 
     Only the text counts, and all of it. Case and characters that are no letters are ignored, a word
     spelled out with spaces is read as one, and the kernel bears with letters put in or left out.
     A null or wordless text scores 0. Each row is scored on its own.
     """
-    margins_of = WordMemo(lambda words: pa.array(_word_margins(machine, words)))
-
-    def score(texts: pa.Array) -> list:
-        words = Words.split(texts)
-        letters = _letters(words.distinct)
-        forms, (spelled, owners) = letters.dictionary_encode(), _spelled_out(words, letters)
-        margins = margins_of(forms.dictionary).take(forms.indices).to_numpy()
-        worst = np.maximum(
-            _maxima(margins[words.codes], words.owners, len(texts)),
-            _maxima(_word_margins(machine, spelled), owners, len(texts)),
-        )
-        return [(1 + np.tanh(STEEPNESS * worst / 2)) / 2]
-
-    scored = add_columns(docs, whole_text(), score, "score double")
-    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+    logit = sum(F.get("evidence", n) * weight for n, weight in enumerate(model.calibration))
+    has_words = F.get("evidence", WORST_WORDS + 1) > 0
+    score = F.when(has_words, (1 + F.tanh(logit / 2)) / 2).otherwise(0.0)
+    verdict = {"score": score, "predicted": (score >= threshold).cast("int")}
+    return _with_evidence(docs, model.machine).withColumns(verdict)
