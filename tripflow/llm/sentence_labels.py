@@ -9,8 +9,9 @@ from tripflow.sources.storage import materialize
 # A sentence ends at a line end, at closing punctuation before a space, or after 500 characters.
 SENTENCE = r"(?s)\S.{0,499}?(?:(?<=[.!?])(?=\s)|(?=\n)|\z)|\S.{499}"
 STEM_LETTERS = 6
-# A stem gives a sentence away if at least this share of its uses is surely in toxic documents.
-TELLING_SHARE = 0.4
+# A stem is telling if the share of its uses that are in toxic documents surely lies this much of
+# the way from the share of toxic sentences to 1.
+TELLING_EXCESS = 1 / 3
 
 
 def labelled_sentences(labelled: DataFrame) -> DataFrame:
@@ -36,10 +37,11 @@ def labelled_sentences(labelled: DataFrame) -> DataFrame:
         spread_by=["text"],
         then=lambda used: used.join(stems, "stem"),
     )
+    usual = sentences.agg(F.avg("toxic")).first()[0] or 0
     telling = (
         suspects.groupBy("document", "text", "toxic")
         .agg(F.max("share").alias("share"))
         .withColumn("highest", F.max("share").over(Window.partitionBy("document")))
-        .where(F.col("share") >= F.least("highest", F.lit(TELLING_SHARE)))
+        .where(F.col("share") >= F.least("highest", F.lit(usual + TELLING_EXCESS * (1 - usual))))
     )
     return telling.select("text", "toxic").union(sentences.where("toxic = 0").select("text", "toxic"))

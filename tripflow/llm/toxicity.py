@@ -38,7 +38,7 @@ class Fitting:
 
     Each of the ``refits`` picks the toxic sentences' worst words anew, adds the ``hard_words``
     clean words of highest margin, and takes the Nyström ``landmarks`` from among both. The
-    ``disguised_words`` most frequent insults are also shown with a letter put in.
+    ``disguised_words`` most frequent insults are also shown with a letter put in or left out.
     """
 
     kernel: SubsequenceKernel = SubsequenceKernel()
@@ -99,6 +99,7 @@ def _refit(words: pa.Array, worst: pd.Series, hard: pd.Series, fitting: Fitting)
     """Separate the ``worst`` words from the ``hard`` clean ones; both give uses by word number."""
     insults = words.take(worst[worst > 2].index[: fitting.disguised_words].to_numpy()).to_pylist()
     disguises = [f"{word[:n]}*{word[n:]}" for word in insults for n in range(1, len(word))]
+    disguises += [word[:n] + word[n + 1 :] for word in insults for n in range(3, len(word) - 3)]
     toxic = pa.concat_arrays([words.take(worst.index.to_numpy()), pa.array(disguises, words.type)])
     toxic_costs = fitting.toxic_cost * np.sqrt(np.append(worst, np.ones(len(disguises))))
     landmarks = pd.unique(np.concatenate([worst.index[: fitting.landmarks // 2], hard.index]))
