@@ -198,19 +198,24 @@ def append_id(lists: pa.ListArray, token_id: int) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets + np.arange(len(offsets)), ids)
 
 
-def encode_pieces(docs: DataFrame, model: PieceModel, add_end: bool = True) -> DataFrame:
+def encode_pieces(
+    docs: DataFrame, model: PieceModel, add_end: bool = True, decode_again: bool = False
+) -> DataFrame:
     """Add ``ids``: the whole ``text`` as the sentencepiece library encodes it, and the end id.
 
     A null text counts as empty and has only the end id. Each row is encoded on its own.
+    ``decode_again`` also adds the column of ``decode_pieces``, without a second Python worker.
     """
     encode_words = WordMemo(model.encode_words)
 
     def encode(texts: pa.Array) -> list:
         words = _split_before_spaces(texts)
         ids = words.concatenate(encode_words(words.distinct))
-        return [append_id(ids, model.end_id) if add_end else ids]
+        ids = append_id(ids, model.end_id) if add_end else ids
+        return [ids, model.decode(ids)] if decode_again else [ids]
 
-    return add_columns(docs, whole_text(), encode, "ids array<int>")
+    schema = "ids array<int>, decoded string" if decode_again else "ids array<int>"
+    return add_columns(docs, whole_text(), encode, schema)
 
 
 def decode_pieces(rows: DataFrame, model: PieceModel) -> DataFrame:

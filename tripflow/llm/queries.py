@@ -79,8 +79,7 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's SentencePiece ids, and of the text that they decode to."""
     model = pieces.PieceModel(tokenizer_file(PIECE_MODEL))
-    encoded = pieces.encode_pieces(_documents(spark, data_dir), model)
-    return pieces.decode_pieces(encoded, model).select(
+    return pieces.encode_pieces(_documents(spark, data_dir), model, decode_again=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
