@@ -17,7 +17,7 @@ from tripflow.llm.batches import columns_except, named
 from tripflow.llm.decontamination import find_benchmark_passages
 from tripflow.llm.minhash import MinHash
 from tripflow.llm.near_duplicates import drop_near_duplicates
-from tripflow.llm.pieces import PieceModel, decode_pieces, encode_pieces
+from tripflow.llm.pieces import PieceModel, encode_pieces
 from tripflow.llm.toxicity import score_toxicity
 from tripflow.sources.storage import materialize
 
@@ -68,8 +68,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``n_tokens``, the SentencePiece ``ids``, and whether they decode to the text."""
     model = PieceModel(queries.tokenizer_file(queries.PIECE_MODEL))
-    encoded = encode_pieces(queries.for_every_core(docs.select("doc_id", "text")), model)
-    return decode_pieces(encoded, model).select(
+    texts = queries.for_every_core(docs.select("doc_id", "text"))
+    return encode_pieces(texts, model, decode_again=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         "ids",
