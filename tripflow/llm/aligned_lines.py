@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from tripflow.llm.batches import add_columns, map_slices
 from tripflow.llm.groups import with_group_figures
 from tripflow.llm.patience import common_blocks
-from tripflow.llm.spans import TEXT_KEY, TEXT_KEY_SCHEMA, cut_spans, keyed_texts
+from tripflow.llm.spans import TEXT_KEY, TEXT_KEY_SCHEMA, cut_texts, keyed_texts
 from tripflow.llm.words import hash_strings, offsets_of, places_in
 from tripflow.sources.storage import materialize
 
 # Texts are aligned page by page, which bounds both a page's partners and the size of each.
 PAGE_LINES = 1024
+SPAN_FIELDS = "start: int, end: int, source_id: bigint"
 
 
 def _pages(docs: DataFrame, page_lines: int) -> DataFrame:
@@ -98,7 +99,7 @@ def remove_aligned_blocks(
     blocks of at least ``min_block_chars`` are deleted, with any short and blank lines inside them.
     The first document to have a line always keeps it.
 
-    Returns every row with its ``text`` cut and the columns of ``spans.cut_spans``; a full copy
+    Returns every row with its ``text`` cut and the columns of ``spans.cut_texts``; a full copy
     ends up empty. Null texts, empty texts and rows without an id stay as they are. Lines repeated
     only within one text, or among rows with the same id, stay. A very long text is aligned in
     pages of ``PAGE_LINES`` lines, so a block that spans two pages is judged as two.
@@ -117,7 +118,8 @@ def remove_aligned_blocks(
         cases.join(pages, "page"),
         F.struct("page.start", "lines", "widths", "chars", "partners"),
         lambda batch: [[_blocks(case, min_block_chars) for case in batch.to_pylist()]],
-        "spans array<struct<start: int, end: int, source_id: bigint>>",
+        f"spans array<struct<{SPAN_FIELDS}>>",
     )
-    spans = aligned.select("page.doc_id", "page.text_hash", F.inline("spans"))
-    return cut_spans(docs, materialize(spans, "aligned-blocks"))
+    spans = F.sort_array(F.flatten(F.collect_set("spans"))).alias("finding")
+    findings = aligned.groupBy("page.doc_id", "page.text_hash").agg(spans)
+    return cut_texts(docs, findings, lambda texts, found: found.to_pylist(), SPAN_FIELDS)

@@ -1,20 +1,19 @@
 """Remove repeated passages by hashing the units of text that they consist of."""
 
 from collections.abc import Iterator
+from functools import partial
 from typing import Literal, get_args
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.llm.batches import map_slices
-from tripflow.llm.groups import with_group_figures
-from tripflow.llm.spans import TEXT_KEY, TEXT_KEY_SCHEMA, cut_spans, keyed_texts
-from tripflow.llm.words import Words, code_points, hash_strings, places_in, scramble
-from tripflow.sources.storage import materialize
+from tripflow.llm.spans import TEXT_KEY, cut_texts, keyed_texts
+from tripflow.llm.words import Words, code_points, hash_strings, offsets_of, places_in, scramble
 
 Unit = Literal["paragraph", "line", "sentence"]
 MAX_SENTENCE_WORDS = 16
@@ -59,54 +58,37 @@ def split_units(texts: pa.Array, unit: Unit) -> tuple[np.ndarray, ...]:
     return words.owners[first], digests.view(np.int64), starts[first], ends[last], np.diff(bounds)
 
 
-def _units(docs: DataFrame, unit: Unit, priority: Column) -> DataFrame:
+def _first_occurrences(docs: DataFrame, unit: Unit, priority: Column | None) -> DataFrame:
+    """Per text, the starts of its units that rank first in the corpus among those of their digest.
+
+    This is a plain aggregate, so a unit that occurs everywhere leaves each task only once.
+    """
+
     def hash_units(batches: Iterator[pa.RecordBatch]):
         for batch in batches:
-            owners, *columns = split_units(batch["text"], unit)
-            yield [*batch.drop_columns("text").take(owners).columns, *columns]
-
-    schema = f"{TEXT_KEY_SCHEMA}, priority double, digest bigint, start int, end int, words int"
-    texts = keyed_texts(docs, priority.cast("double").alias("priority"))
-    return map_slices(texts, hash_units, schema)
-
-
-def _later_occurrences(units: DataFrame, ranked: bool) -> DataFrame:
-    """All units but the first with each digest, with the document that has the first."""
-    rank = F.struct(F.coalesce("priority", F.lit(float("inf"))), "doc_id")
-    source = F.min(rank)["doc_id"] if ranked else F.min("doc_id")
-    repeated = with_group_figures(
-        units,
-        "digest",
-        source.alias("source_id"),
-        F.count("*").alias("occurrences"),
-        spread_by=("doc_id", "start"),
-        then=lambda digests: digests.where("occurrences > 1"),
-    )
-    within_text = Window.partitionBy(*TEXT_KEY, "digest")
-    return (
-        repeated.select(*TEXT_KEY, "digest", "start", "end", "words", "source_id")
-        .repartition(*TEXT_KEY)
-        .distinct()
-        .withColumn("first_start", F.min("start").over(within_text))
-        .where("doc_id != source_id OR start > first_start")
-    )
-
-
-def _passages(repeats: DataFrame, min_words: int) -> DataFrame:
-    """Adjacent repeated units, joined. The source is that of the longest of them."""
-    in_order = Window.partitionBy(*TEXT_KEY).orderBy("start")
-    opens = ~F.lag("end").over(in_order).eqNullSafe(F.col("start"))
-    return (
-        repeats.withColumn("passage", F.count_if(opens).over(in_order))
-        .groupBy(*TEXT_KEY, "passage")
-        .agg(
-            F.min("start").alias("start"),
-            F.max("end").alias("end"),
-            F.max_by("source_id", F.struct("words", "start")).alias("source_id"),
-            F.sum("words").alias("words"),
-        )
-        .where(F.col("words") >= min_words)
-    )
+            owners, digests, starts, _, _ = split_units(batch["text"], unit)
+            yield [*batch.drop_columns("text").take(owners).columns, starts, digests]
+
+    ranks = [] if priority is None else [F.coalesce(priority.cast("double"), F.lit(np.inf))]
+    texts = keyed_texts(docs, *(rank.alias("priority") for rank in ranks))
+    units = map_slices(texts, hash_units, f"{texts.drop('text').schema.toDDL()}, start int, digest long")
+    place = F.struct(*["priority"] * len(ranks), *TEXT_KEY, "start")
+    firsts = units.groupBy("digest").agg(F.min(place).alias("first")).select("first.*")
+    return firsts.repartition(*TEXT_KEY).groupBy(*TEXT_KEY).agg(F.collect_list("start").alias("finding"))
+
+
+def _repeats(texts: pa.Array, firsts: pa.ListArray, unit: Unit, min_words: int) -> list[list[dict]]:
+    """Per text, the runs of at least ``min_words`` in which no unit is a first occurrence."""
+    owners, _, starts, ends, words = split_units(texts, unit)
+    keepers = np.repeat(np.arange(len(texts)), firsts.value_lengths().fill_null(0))
+    repeats = np.flatnonzero(~np.isin(owners << 32 | starts, keepers << 32 | firsts.flatten().to_numpy()))
+    breaks = np.flatnonzero(np.diff(repeats + owners[repeats], prepend=-2, append=-2) != 1)
+    first, last, counted = repeats[breaks[:-1]], repeats[breaks[1:] - 1], offsets_of(words)
+    is_long = counted[last + 1] - counted[first] >= min_words
+    spans = [[] for _ in range(len(texts))]
+    for opening, closing in zip(first[is_long], last[is_long]):
+        spans[owners[opening]].append({"start": starts[opening], "end": ends[closing]})
+    return spans
 
 
 def remove_repeated_units(
@@ -116,18 +98,16 @@ def remove_repeated_units(
 
     A ``unit`` is a paragraph, a line, or a sentence: a line cut further at sentence ends, and so
     that no part exceeds ``MAX_SENTENCE_WORDS``. Only sentences find a passage that was pasted into
-    the middle of a line; up to a unit of it may stay at either end. Units are compared by a 64-bit
+    the middle of a line; a unit or two of it may stay at either end. Units are compared by a 64-bit
     digest that ignores case, punctuation and the kind of white space. Adjacent repeats are cut if
     they have ``min_words`` together, which spares short phrases that recur by chance.
 
     Occurrences rank by the number ``priority``, if given (lowest first, null last), then by
-    ``doc_id``, then by position, so repeats within one text go too. Returns every row with its
-    ``text`` cut and the columns of ``spans.cut_spans``. Null texts, empty texts and rows without
-    an id stay as they are. Rows with the same id are never cut because of each other.
+    ``doc_id``, a hash of the text and position, so repeats within one text go too. Returns every
+    row with its ``text`` cut and the columns of ``spans.cut_texts``. Null texts, empty texts and
+    rows without an id stay as they are. Rows with the same id and text count as one document.
     """
     if unit not in get_args(Unit):
         raise ValueError(f"The unit must be one of {get_args(Unit)}, not {unit!r}")
-    ranked = priority is not None
-    units = materialize(_units(docs, unit, priority if ranked else F.lit(None)), "units")
-    spans = materialize(_passages(_later_occurrences(units, ranked), min_words), "repeats")
-    return cut_spans(docs, spans)
+    firsts = _first_occurrences(docs, unit, priority)
+    return cut_texts(docs, firsts, partial(_repeats, unit=unit, min_words=min_words))

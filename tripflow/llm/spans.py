@@ -1,6 +1,7 @@
 """Cutting ranges of characters out of documents."""
 
 import uuid
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tripflow.llm.batches import add_columns, whole_text
 
-# Names one text. The hash keeps offsets from being applied to another text of the same doc_id.
+# Names one text. The hash keeps findings from being applied to another text of the same doc_id.
 TEXT_KEY = ("doc_id", "text_hash")
 TEXT_KEY_SCHEMA = "doc_id bigint, text_hash int"
 
@@ -23,38 +24,46 @@ def keyed_texts(docs: DataFrame, *others: Column) -> DataFrame:
     )
 
 
-def _without(text: str, removed: list[dict]) -> str:
+def _without(text: str, spans: list[dict]) -> str:
     kept, place = [], 0
-    for span in removed:
+    for span in spans:
         kept.append(text[place : span["start"]])
-        place = max(place, span["end"])
+        place = span["end"]
     return "".join(kept) + text[place:] if place < len(text) else "".join(kept).rstrip()
 
 
-def _cut(cases: pa.StructArray) -> list:
-    return [[case and _without(**case) for case in cases.to_pylist()]]
+def cut_texts(
+    docs: DataFrame,
+    findings: DataFrame,
+    locate: Callable[[pa.Array, pa.Array], list[list[dict] | None]],
+    span_fields: str = "start: int, end: int",
+) -> DataFrame:
+    """Bring each text together with its row of ``findings``, and cut what ``locate`` finds in it.
 
-
-def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """Remove ``spans`` (``TEXT_KEY``, start, end, source_id) from the texts of ``docs``.
-
-    Offsets count code points of the original text from 0, the end excluded. They are kept in
-    ``removed``, in order, and their total length in ``removed_chars``. Where the end of a text is
-    cut, the white space before the cut goes too. Texts without a span, null ones among them, stay
-    as they are and never leave the JVM.
+    ``findings`` has ``TEXT_KEY`` and ``finding``. ``locate`` gets a slice of texts and their
+    findings, null where there is none, and gives each text's spans in order. Their offsets count
+    code points of the original text from 0, the end excluded. The spans are kept in ``removed``,
+    and their total length in ``removed_chars``. Where the end of a text is cut, the white space
+    before the cut goes too. Null texts and rows without an id stay as they are.
     """
-    span = F.struct("start", "end", "source_id")
-    listed = spans.groupBy(*TEXT_KEY).agg(F.array_sort(F.collect_set(span)).alias("removed"))
     found, rest = (f"{role}_{uuid.uuid4().hex}" for role in ("found", "rest"))
-    doc_id, text_hash, removed = (F.col(found)[name] for name in listed.columns)
+    doc_id, text_hash, finding = (F.col(found)[name] for name in (*TEXT_KEY, "finding"))
     joined = docs.join(
-        listed.select(F.struct("*").alias(found)),
+        findings.select(F.struct("*").alias(found)),
         (doc_id == F.col("doc_id")) & (text_hash == F.hash("text")),
         "left",
     )
-    case = F.struct(whole_text().alias("text"), removed.alias("removed"))
-    cut = add_columns(joined, F.when(removed.isNotNull(), case), _cut, f"{rest} string")
-    removed = F.coalesce(removed, F.array())
-    length = F.aggregate(removed, F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
-    changes = {"text": F.coalesce(rest, "text"), "removed": removed, "removed_chars": length}
-    return cut.withColumns(changes).drop(found, rest)
+
+    def cut(cases: pa.StructArray) -> list:
+        texts, known = cases.flatten()
+        removed = [spans or [] for spans in locate(texts, known)]
+        return [
+            [_without(text.as_py(), spans) if spans else None for text, spans in zip(texts, removed)],
+            removed,
+            [sum(span["end"] - span["start"] for span in spans) for spans in removed],
+        ]
+
+    text = F.when(F.col("doc_id").isNotNull(), whole_text()).otherwise("")
+    schema = f"{rest} string, removed array<struct<{span_fields}>>, removed_chars bigint"
+    result = add_columns(joined, F.struct(text.alias("text"), finding.alias("finding")), cut, schema)
+    return result.withColumn("text", F.coalesce(rest, "text")).drop(found, rest)
