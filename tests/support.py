@@ -23,7 +23,7 @@ NAN, INF = math.nan, math.inf
 QUICK = Config(
     models={
         "line": LinearSettings(),
-        "trees": BoostingSettings(trees=24, max_depth=3, learning_rate=0.2, trees_per_pass=3),
+        "trees": BoostingSettings(trees=24, max_depth=3, learning_rate=0.2),
     }
 )
 

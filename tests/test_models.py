@@ -5,23 +5,29 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import INF, NAN, keyed
+from tests import made_up
+from tests.support import INF, NAN, assert_same_rows, keyed, records, write_tables
 from tripflow.config import DEFAULT, BoostingSettings, ForestSettings, LinearSettings
-from tripflow.models import blocks, forest
+from tripflow.models import forest, growth, linear, penalized, trees
 from tripflow.models.packages import ModelPackage, fit_model
 from tripflow.models.preparation import Preparation, level_report
 from tripflow.models.training_set import TrainingSet
-from tripflow.models.trees import LABEL_SCALE, Tree, as_entries, histogram, to_codes
+from tripflow.models.trees import LABEL_SCALE, MAX_BINS, to_codes
 from tripflow.operators.lookups import small_frame
-from tripflow.plans.inputs import side
-from tripflow.plans.training import evaluate
-from tripflow.schemas import TARGET
+from tripflow.plans.inputs import history_features, side
+from tripflow.plans.preparation import model_matrix
+from tripflow.plans.serving import backfill_job
+from tripflow.plans.training import fit_linear_regression
+from tripflow.schemas import NUMERIC_FEATURES, TARGET
 from tripflow.sources.storage import materialize
+from tripflow.sources.tables import read_table
 
-SAMPLED_BOOSTING = BoostingSettings(
-    trees=40, max_depth=4, learning_rate=0.2, row_share=0.8, feature_share=0.8, trees_per_pass=4
+PLAIN_BOOSTING = BoostingSettings(trees=12, max_depth=3, learning_rate=0.2, row_share=0.8)
+PENALIZED_BOOSTING = replace(
+    PLAIN_BOOSTING, trees=5, max_depth=4, feature_share=0.8, min_leaf_rows=5, l1=0.3, l2=1.0
 )
-CELLED_FOREST = ForestSettings(trees=30, cell_rows=400)
+FOREST = ForestSettings(trees=6)
+TREE_MODELS = [PLAIN_BOOSTING, PENALIZED_BOOSTING, replace(FOREST, cell_rows=400)]
 
 
 @pytest.fixture(scope="module")
@@ -33,10 +39,36 @@ def predictions(model, trips) -> dict[str, float]:
     return dict(model.predict(trips).select("id", "predicted_log").collect())
 
 
-def binned(training, binning) -> tuple[np.ndarray, np.ndarray]:
+def binned(training, binning) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     examples = training.examples().toArrow()
     codes = to_codes(examples["vector"].combine_chunks(), binning.cuts)
-    return codes, np.rint(examples["label"].to_numpy() * LABEL_SCALE)
+    target = np.rint((examples["label"].to_numpy() - training.labels.mean) * LABEL_SCALE)
+    return codes, target, examples["key"].to_numpy().view(np.uint64)
+
+
+def assert_is_best_tree(tree, plan, codes, target, node=0, depth=0) -> None:
+    """Every leaf has its optimal value, and no allowed split beats the one that was chosen."""
+
+    def value(part: np.ndarray) -> float:
+        pull = np.sign(part.sum()) * max(abs(part.sum()) - plan.l1 * LABEL_SCALE, 0)
+        return pull / (len(part) + plan.l2)
+
+    def loss(*parts: np.ndarray) -> float:
+        penalty = (plan.l2 * v * v + 2 * plan.l1 * LABEL_SCALE * abs(v) for v in map(value, parts))
+        return sum(((part - value(part)) ** 2).sum() for part in parts) + sum(penalty)
+
+    options = (row > cut for row in codes[plan.bins > 0] for cut in np.unique(row))
+    allowed = [right for right in options if min(right.sum(), (~right).sum()) >= plan.min_leaf_rows]
+    losses = [loss(target[right], target[~right]) for right in allowed if depth < plan.max_depth]
+    feature, cut, left, stored = tree.nodes[node]
+    if cut == MAX_BINS:
+        assert stored == pytest.approx(plan.rate * value(target), abs=0.501)
+        assert loss(target) <= min(losses, default=np.inf) * (1 + 1e-9)
+        return
+    right = codes[feature] > cut
+    assert loss(target[right], target[~right]) == pytest.approx(min(losses), rel=1e-9)
+    for child, rows in ((left, ~right), (left + 1, right)):
+        assert_is_best_tree(tree, plan, codes[:, rows], target[rows], child, depth + 1)
 
 
 def test_preparation_fills_scales_and_ignores_unseen_levels(spark):
@@ -46,7 +78,7 @@ def test_preparation_fills_scales_and_ignores_unseen_levels(spark):
     learned = Preparation.learn(train, ["x", "same", "never"], ["level"])
     filled = np.array([1, 2, 4, 9, 3, 3, 3])
     fresh = small_frame(spark, [(None, 7.0, 1.0, None), (9.0, 5.0, 1.0, "new")], schema)
-    first, second = (row[0] for row in fresh.select(learned.standardized_vector).collect())
+    first, second = (row.inputs for row in learned.with_vector(fresh, "inputs", True).collect())
     assert first == [pytest.approx((3 - filled.mean()) / filled.std()), 2, None, 0, 0, 1, 0]
     assert second == [pytest.approx((9 - filled.mean()) / filled.std()), 0, None, 0, 0, 0, 0]
 
@@ -54,8 +86,8 @@ def test_preparation_fills_scales_and_ignores_unseen_levels(spark):
 @pytest.mark.parametrize("count", [0, 1, 1500])
 def test_indicators_for_any_number_of_levels(spark, count):
     learned = Preparation.learn(spark.range(count), [], ["id"])
-    found = spark.range(count + 1).select(learned.indicators("id")).collect()
-    np.testing.assert_array_equal([row[0] for row in found], np.eye(count + 1, count))
+    found = sorted(learned.with_vector(spark.range(count + 1), "slots").collect())
+    np.testing.assert_array_equal([row.slots for row in found], np.eye(count + 1, count))
 
 
 def test_a_level_seen_only_in_validation_has_no_slot(spark):
@@ -67,23 +99,47 @@ def test_a_level_seen_only_in_validation_has_no_slot(spark):
     assert found == {"a": [None, False, 0, 1], "b": [0, True, 2, 1], "c": [1, False, 1, 0]}
 
 
-@pytest.mark.parametrize("seed", range(10))
-def test_a_split_is_the_best_of_all_allowed_ones(seed):
-    random = np.random.default_rng(seed)
-    bins, min_leaf, l2 = np.array([0, 5, 1, 0, 9, 2]), 7, 1.0
-    codes = random.integers(np.maximum(bins, 1)[:, None], size=(len(bins), 60), dtype=np.uint8)
-    target = random.integers(-100, 100, 60).astype(float)
+def with_flags(count: int, levels: int) -> list[tuple]:
+    trips = made_up.trips(count)[:count]
+    return [(*row[:9], f"flag {number % levels}", row[10]) for number, row in enumerate(trips)]
+
+
+def test_the_model_matrix_has_a_slot_for_each_of_twelve_thousand_levels(spark, tmp_path):
+    matrix = model_matrix(spark, write_tables(tmp_path, raw_trips=with_flags(16_000, 16_000)))
+    flags = F.slice("features", len(NUMERIC_FEATURES) + 3, 16_000)
+    found = matrix.select("split", F.size(flags), F.array_position(flags, 1.0)).collect()
+    slots = sorted(slot for split, _, slot in found if split == "train")
+    assert len(slots) > 12_000 and slots == list(range(1, len(slots) + 1))
+    assert {(size, slot) for split, size, slot in found if split != "train"} == {(len(slots), 0)}
+
+
+def test_least_squares_with_two_thousand_levels(spark, tmp_path):
+    data_dir = write_tables(tmp_path, raw_trips=with_flags(9000, 2100))
+    fitted = fit_linear_regression(spark, data_dir).drop(TARGET)
+    found = fitted.join(history_features(spark, data_dir), "id").toPandas()
+    train = found[found.split == "train"]
+    errors, inputs = train.predicted_log - train[TARGET], train[[*NUMERIC_FEATURES, "vendor_id"]]
+    assert train.store_and_fwd_flag.nunique() > 2000 and np.isfinite(found.predicted_log).all()
+    # A least-squares fit is one whose errors are orthogonal to every input.
+    np.testing.assert_allclose(errors.groupby(train.store_and_fwd_flag).sum(), 0, atol=1e-7)
+    np.testing.assert_allclose(errors @ (inputs - inputs.mean()) / len(train), 0, atol=1e-7)
+
+
+def test_least_squares_with_two_features_of_many_levels(spark, as_if_large):
+    made = "id", "id % 70 AS a", "pmod(hash(id), 80) AS b", "sin(id) AS x", f"cos(id * id) AS {TARGET}"
+    rows = spark.range(0, 3000, 1, 1).selectExpr(*made)
+    config = replace(DEFAULT, numeric_features=("x",), categorical_features=("a", "b"))
+    found = fit_model(TrainingSet.learn(rows, config), LinearSettings()).predict(rows).toPandas()
+    inputs = np.column_stack([found.x, np.eye(70)[found.a], np.eye(80)[found.b]])
+    expected = inputs @ np.linalg.lstsq(inputs, found[TARGET])[0]
+    np.testing.assert_allclose(found.predicted_log, expected, atol=1e-7)
 
-    def loss(goes_right: np.ndarray) -> float:
-        parts = target[goes_right], target[~goes_right]
-        values = (part.sum() / (len(part) + l2) for part in parts)
-        return sum(((part - v) ** 2).sum() + l2 * v * v for part, v in zip(parts, values))
 
-    options = (row > cut for row, count in zip(codes, bins) for cut in range(count))
-    allowed = [right for right in options if min_leaf <= right.sum() <= len(right) - min_leaf]
-    tree, counted = Tree(), histogram(codes, as_entries(target), np.zeros(60, int), 1, bins)
-    tree.split(tree.open, counted, bins, min_leaf, l2)
-    assert loss(tree.route(codes) == 2) == pytest.approx(min(map(loss, allowed)))
+def test_stored_models_score_alike_when_their_terms_are_summed_up(spark, small_dir, tmp_path, monkeypatch):
+    inputs = history_features(spark, small_dir), read_table(spark, small_dir, "model_terms")
+    expected = records(backfill_job(*inputs, str(tmp_path / "listed")))
+    monkeypatch.setattr(linear, "LISTED_TERMS", 2)
+    assert_same_rows(records(backfill_job(*inputs, str(tmp_path / "summed"))), expected)
 
 
 def test_values_are_binned_between_their_edges():
@@ -101,78 +157,84 @@ def test_bins_hold_about_equally_many_rows_and_keep_few_values_apart(training, m
     assert [len(set(codes[name])) for name in ("passenger_count", "pickup_dayofweek")] == [1, 7]
 
 
-def test_least_squares_agrees_with_numpy_despite_collinear_indicators(training, split_trips):
-    vector = training.preparation.standardized_vector.alias("vector")
-    rows = fit_model(training, LinearSettings()).predict(side(split_trips, "train"))
-    found = rows.select(vector, TARGET, "predicted_log").toPandas()
-    inputs = np.column_stack([np.ones(len(found)), np.stack(found.vector)])
+@pytest.mark.parametrize("categorical, intercept", [(DEFAULT.categorical_features, True), ((), False)])
+def test_least_squares_agrees_with_numpy_despite_collinear_inputs(split_trips, categorical, intercept):
+    train = side(split_trips, "train")
+    training = TrainingSet.learn(train, replace(DEFAULT, categorical_features=categorical))
+    rows = fit_model(training, LinearSettings(intercept)).predict(train)
+    found = training.preparation.with_vector(rows, "vector", standardized=True).toPandas()
+    inputs = np.column_stack([np.full(len(found), intercept), np.stack(found.vector)])
     expected = inputs @ np.linalg.lstsq(inputs, found[TARGET])[0]
     np.testing.assert_allclose(found.predicted_log, expected, atol=1e-7)
 
 
-def test_leaf_values_are_those_of_sequential_boosting(training):
-    settings = replace(SAMPLED_BOOSTING, row_share=1.0, min_leaf_rows=5, l2=1.0)
+def test_each_boosted_tree_is_the_best_one_for_the_residuals_of_all_before_it(training):
+    model = fit_model(training, PENALIZED_BOOSTING)
+    codes, residual, keys = binned(training, model.binning)
+    plans = penalized.tree_plans(PENALIZED_BOOSTING, model.binning.bins, training.seed)
+    for tree, plan in zip(model.trees, plans, strict=True):
+        drawn = plan.entries(keys, residual).real == 1
+        assert drawn.mean() == pytest.approx(0.8, abs=0.05)
+        assert_is_best_tree(tree, plan, codes[:, drawn], residual[drawn])
+        residual -= tree.predict(codes)
+
+
+def test_each_forest_tree_is_the_best_one_for_its_own_bootstrap_sample(training):
+    settings = replace(FOREST, trees=2, cell_rows=300)
     model = fit_model(training, settings)
-    codes, residual = binned(training, model.binning)
-    assert len(model.trees) == settings.trees
-    residual = residual - np.rint(model.mean * LABEL_SCALE)
-    for tree in model.trees:
-        leaf = tree.route(codes)
-        rows = np.bincount(leaf)
-        assert rows[tree.leaves()].min() >= 5 and len(tree.leaves()) <= 2**settings.max_depth
-        step = np.rint(settings.learning_rate * np.bincount(leaf, residual) / (rows + 1))[leaf]
-        np.testing.assert_array_equal(tree.predict(codes), step)
-        residual -= step
+    codes, target, keys = binned(training, model.binning)
+    plans = forest.tree_plans(settings, model.binning.bins, training.seed)
+    samples = [plan.entries(keys, target).real.astype(int) for plan in plans]
+    assert abs(np.corrcoef(samples)[0, 1]) < 0.1
+    for tree, plan, copies in zip(model._whole_trees, plans, samples, strict=True):
+        assert (copies.mean(), (copies == 0).mean()) == pytest.approx((1, 1 / np.e), abs=0.1)
+        assert_is_best_tree(tree, plan, codes.repeat(copies, axis=1), target.repeat(copies))
+
+
+def test_a_plain_booster_steps_by_its_learning_rate(training):
+    settings = BoostingSettings(trees=1, max_depth=1, learning_rate=0.3)
+    first, second = (
+        fit_model(training, replace(settings, trees=count)).predict(training.rows).toPandas()
+        for count in (1, 2)
+    )
+    steps = (second.predicted_log - first.predicted_log).round(9)
+    residuals = (first[TARGET] - first.predicted_log).groupby(steps).mean()
+    np.testing.assert_allclose(residuals.index, 0.3 * residuals, atol=1e-8)
 
 
 def test_boosting_stops_when_held_out_rows_no_longer_gain(training):
-    settings = BoostingSettings(300, 4, 0.5, holdout_share=0.2, patience=4, trees_per_pass=2)
-    assert 1 < len(fit_model(training, settings).trees) < 100
+    assert 1 < fit_model(training, BoostingSettings(300, 2, 0.5, holdout_share=0.2)).tree_count < 100
 
 
-@pytest.mark.parametrize("settings", [SAMPLED_BOOSTING, CELLED_FOREST], ids=["boosting", "forest"])
-def test_trees_do_not_depend_on_partitioning(training, split_trips, monkeypatch, settings):
+@pytest.mark.parametrize("settings", [PENALIZED_BOOSTING, FOREST], ids=["boosting", "forest"])
+def test_trees_are_the_same_for_any_size_of_cell(training, split_trips, monkeypatch, settings):
+    expected = predictions(fit_model(training, settings), split_trips)
+    monkeypatch.setattr(trees, "HISTOGRAM_CELLS", 7000)
+    monkeypatch.setattr(growth, "MAX_PARTITION_ROWS", 120)
+    monkeypatch.setattr(penalized, "TREES_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(forest, "CELLS_PER_BATCH", 70)
+    monkeypatch.setattr(forest, "MAX_SHIPPED_BYTES", 0)
+    for cell_rows in (150, 700):
+        model = fit_model(training, replace(settings, cell_rows=cell_rows))
+        assert predictions(model, split_trips) == expected
+
+
+@pytest.mark.parametrize("settings", TREE_MODELS, ids=repr)
+def test_trees_do_not_depend_on_partitioning(training, split_trips, settings):
     expected = predictions(fit_model(training, settings), split_trips)
-    monkeypatch.setattr(blocks, "MAX_PARTITION_ROWS", 150)
-    monkeypatch.setattr(blocks, "REDUCTION_FAN_IN", 3)
-    monkeypatch.setattr(blocks, "UPDATES_PER_CHECKPOINT", 1)
-    monkeypatch.setattr(forest, "MAX_SHARD_ROWS", 150)
     model = fit_model(training.with_rows(training.rows.repartition(5)), settings)
     assert predictions(model, split_trips.repartition(3)) == expected
 
 
-def test_boosting_survives_the_loss_of_its_cached_blocks(spark, training, monkeypatch):
-    settings = replace(SAMPLED_BOOSTING, max_depth=2, trees_per_pass=8)
-    expected, totals = fit_model(training, settings), blocks.Blocks.totals
-
-    def totals_after_a_loss(self, measure):
-        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
-            cached.unpersist(True)
-        return totals(self, measure)
-
-    monkeypatch.setattr(blocks.Blocks, "totals", totals_after_a_loss)
-    monkeypatch.setattr(blocks, "UPDATES_PER_CHECKPOINT", 2)
-    for ours, theirs in zip(fit_model(training, settings).trees, expected.trees, strict=True):
-        np.testing.assert_array_equal(ours.nodes, theirs.nodes)
-
-
-def test_a_forest_in_cells_is_as_good_as_a_whole_one(training, split_trips):
-    whole, celled = (
-        evaluate(fit_model(training, settings), side(split_trips, "validation"))["rmsle"]
-        for settings in (ForestSettings(trees=30), CELLED_FOREST)
-    )
-    assert celled == pytest.approx(whole, rel=0.05)
-
-
 def test_look_alike_trips_too_many_for_a_cell_get_their_mean(training):
     copies = training.rows.limit(1).withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(600))))
     alike = copies.withColumns({"id": F.col("n").cast("string"), TARGET: 20.0 + F.col("n") % 2})
     rows = materialize(training.rows.offset(1).union(alike.drop("n")), "alike")
-    model = fit_model(training.with_rows(rows), CELLED_FOREST)
+    model = fit_model(training.with_rows(rows), replace(FOREST, cell_rows=400))
     assert predictions(model, rows)["1"] == pytest.approx(20.5, abs=0.1)
 
 
-@pytest.mark.parametrize("settings", [LinearSettings(), SAMPLED_BOOSTING, CELLED_FOREST], ids=repr)
+@pytest.mark.parametrize("settings", [LinearSettings(), *TREE_MODELS], ids=repr)
 def test_a_loaded_model_predicts_as_before(spark, training, split_trips, tmp_path, settings):
     unusual = {"haversine_dist": F.lit(NAN), "passenger_count": F.lit(None), "vendor_id": F.lit(9)}
     trips = split_trips.union(split_trips.limit(1).withColumns(unusual | {"id": F.lit("unusual")}))

@@ -1,5 +1,6 @@
 """The one configuration that all jobs share, with its defaults."""
 
+import sys
 import tomllib
 from dataclasses import dataclass, field
 
@@ -7,6 +8,8 @@ from tripflow.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES, TARGET, TIM
 
 SEED = 42
 VALIDATION_SHARE = 0.2
+# This many levels count as no limit on a tree's depth.
+UNLIMITED_DEPTH = 30
 
 # Columns that identify a trip or give its duration away.
 LEAKING_COLUMNS = ("id", *TIME_COLUMNS, "trip_duration", TARGET)
@@ -18,34 +21,42 @@ def _check_range(settings: object, name: str, low: float, high: float) -> None:
         raise ValueError(f"{name} must lie between {low} and {high}, not {value}")
 
 
+def _check_trees(settings: object) -> None:
+    _check_range(settings, "trees", 1, 10_000)
+    _check_range(settings, "max_depth", 1, UNLIMITED_DEPTH)
+    _check_range(settings, "max_bins", 2, 255)
+    for name in ("min_leaf_rows", "cell_rows"):
+        _check_range(settings, name, 1, 2**31 - 1)
+
+
 @dataclass(frozen=True)
 class LinearSettings:
-    """Ordinary least squares has nothing to tune."""
+    """Ordinary least squares on the standardized features and the indicators."""
+
+    fit_intercept: bool = True
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """``cell_rows`` is the most rows on which one task grows trees."""
+    """``cell_rows`` is the most rows on which one task grows a subtree; it changes no result."""
 
     trees: int = 200
-    max_depth: int = 30
+    max_depth: int = UNLIMITED_DEPTH
     min_leaf_rows: int = 5
-    max_bins: int = 64
+    max_bins: int = 255
     cell_rows: int = 65_536
 
     def __post_init__(self):
-        _check_range(self, "trees", 1, 10_000)
-        _check_range(self, "max_bins", 2, 255)
-        _check_range(self, "min_leaf_rows", 1, self.cell_rows)
+        _check_trees(self)
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
     """Gradient boosting with squared error.
 
-    With a ``holdout_share``, that share of the training rows is kept aside, and boosting stops
-    once ``patience`` trees have not lowered the error on it. ``trees_per_pass`` trades a little
-    accuracy for fewer passes over the data.
+    With a ``holdout_share``, that share of the training rows is kept aside, and boosting stops at
+    the first tree that raises the error on it. ``l1`` and ``l2`` penalise leaf values, and each tree
+    sees ``feature_share`` of the features. ``cell_rows`` is as for the forest.
     """
 
     trees: int
@@ -54,22 +65,26 @@ class BoostingSettings:
     row_share: float = 1.0
     feature_share: float = 1.0
     min_leaf_rows: int = 1
+    l1: float = 0.0
     l2: float = 0.0
     max_bins: int = 255
     holdout_share: float = 0.0
-    patience: int = 10
-    trees_per_pass: int = 1
+    cell_rows: int = 262_144
 
     def __post_init__(self):
-        # These limits also bound the histograms of a pass and the model that is sent to executors.
-        _check_range(self, "trees", 1, 10_000)
-        _check_range(self, "max_depth", 1, 10)
-        _check_range(self, "trees_per_pass", 1, 8)
-        _check_range(self, "max_bins", 2, 255)
-        _check_range(self, "min_leaf_rows", 1, float("inf"))
-        _check_range(self, "l2", 0, float("inf"))
-        for name in ("learning_rate", "row_share", "feature_share", "holdout_share"):
-            _check_range(self, name, 0, 1)
+        _check_trees(self)
+        for name in ("l1", "l2"):
+            _check_range(self, name, 0, sys.float_info.max)
+        for name in ("learning_rate", "row_share", "feature_share"):
+            _check_range(self, name, 1e-6, 1)
+        _check_range(self, "holdout_share", 0, 1)
+        if self.holdout_share and self.is_penalized:
+            raise ValueError("A booster with penalties or a feature_share cannot stop early")
+
+    @property
+    def is_penalized(self) -> bool:
+        """Whether the settings go beyond what MLlib's booster offers."""
+        return bool(self.l1 or self.l2 or self.feature_share < 1)
 
 
 ModelSettings = LinearSettings | ForestSettings | BoostingSettings
@@ -91,8 +106,6 @@ DEFAULT_MODELS: dict[str, ModelSettings] = {
         feature_share=0.8,
         min_leaf_rows=5,
         l2=1.0,
-        max_bins=64,
-        trees_per_pass=4,
     ),
 }
 

@@ -1,245 +1,92 @@
-"""Gradient boosting with squared error, as a series of aggregation passes over all training rows.
-
-MLlib's booster has no penalty on leaf values and needs a Spark job for every level of every tree:
-4,800 jobs for the deep model. Here trees overlap like work on an assembly line. Each pass starts
-``trees_per_pass`` trees, adds a level to all those under way, and closes the oldest. A split is
-chosen on the residuals of its pass, which lack the trees still under way. Leaf values are always
-those of plain sequential boosting, fitted to the residuals of all earlier trees.
-"""
-
-import io
-from collections.abc import Iterator
-from dataclasses import asdict, dataclass
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+"""Gradient boosting with squared error, by MLlib."""
+
+import math
+from dataclasses import dataclass
+
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.config import BoostingSettings
-from tripflow.models.blocks import Blocks, Totals
-from tripflow.models.training_set import Binning, TrainingSet
-from tripflow.models.trees import (
-    LABEL_SCALE,
-    NODE,
-    Tree,
-    as_entries,
-    histogram,
-    sum_of_trees,
-    to_codes,
-)
+from tripflow.functions.hashing import uniform_draw
+from tripflow.models.preparation import Preparation
+from tripflow.models.training_set import TrainingSet
 from tripflow.schemas import TARGET
-from tripflow.session import ship_with_tasks
-from tripflow.sources import storage
-
-ship_with_tasks(__name__)
-
-# Closed trees travel with each pass until this many can be subtracted from the cached targets.
-TREES_PER_UPDATE = 16
-
+from tripflow.sources.storage import checkpointed
 
-def _in_share(keys: np.ndarray, share: float) -> np.ndarray:
-    """Pick a ``share`` of evenly spread 64-bit keys."""
-    return keys < np.uint64(min(int(share * 2**64), 2**64 - 1))
+# A partition is worth a task from the first number of rows on, and never grows past the second.
+MIN_PARTITION_ROWS = 25_000
+MAX_PARTITION_ROWS = 2_000_000
+USUAL_PARTITIONS = 200
 
 
-@dataclass
-class _Sapling:
-    """A tree under way, with the features (``bins``) and rows drawn for it."""
+def _as_vector(rows: DataFrame) -> DataFrame:
+    """MLlib takes no nulls, which a feature has only if it never had a value in training."""
+    return rows.withColumn("vector", array_to_vector(F.transform("vector", F.zeroifnull)))
 
-    tree: Tree
-    bins: np.ndarray
-    row_share: float
-    shuffler: np.uint64
-    depth: int = 0
 
-    def draws(self, keys: np.ndarray) -> np.ndarray:
-        """Multiplying by a random odd number, with overflow, shuffles the keys anew per tree."""
-        return _in_share(keys * self.shuffler, self.row_share)
-
-
-@dataclass(frozen=True)
-class _Pass:
-    """One pass. The ``recent`` trees are closed, but not yet subtracted from the cached targets."""
-
-    recent: list[Tree]
-    growing: list[_Sapling]
-    closing: list[_Sapling]
-    holdout_share: float
-
-    def measure(self, codes: np.ndarray, target: np.ndarray, keys: np.ndarray) -> Totals:
-        """A block's held-out squared error, then its histograms, then its leaf tables."""
-        residual = target - sum_of_trees(self.recent, codes)
-        usable = ~_in_share(keys, self.holdout_share)
-        block = codes, residual, keys, usable
-        error = np.square(residual[~usable]).sum(keepdims=True)
-        return [error, *self._histograms(*block), *self._leaf_tables(*block)]
-
-    def _histograms(self, codes, residual, keys, usable) -> Iterator[np.ndarray]:
-        entries = as_entries(residual)
-        for sapling in self.growing:
-            tree = sapling.tree
-            slot = tree.slots(tree.open).take(tree.route(codes))
-            drawn = np.where(usable & sapling.draws(keys), slot, -1)
-            yield histogram(codes, entries, drawn, len(tree.open), sapling.bins)
-
-    def _leaf_tables(self, codes, residual, keys, usable) -> Iterator[np.ndarray]:
-        """Per leaf: its rows, their residual, and its rows in each leaf of the trees before it."""
-        earlier = []
-        for sapling in self.closing:
-            tree, rows = sapling.tree, np.flatnonzero(usable & sapling.draws(keys))
-            count, leaf = len(tree.leaves()), tree.slots(tree.leaves()).take(tree.route(codes))
-            own = leaf.take(rows)
-            columns = [np.bincount(own, None, count), np.bincount(own, residual.take(rows), count)]
-            for width, other in earlier:
-                shared = np.bincount(own * width + other.take(rows), None, count * width)
-                columns.append(shared.reshape(count, width))
-            yield np.column_stack(columns).astype(float, copy=False)
-            earlier.append((count, leaf))
-
-
-class _Booster:
-    """The trees of one fit. ``closed`` starts with a constant: the mean label."""
-
-    def __init__(self, blocks: Blocks, settings: BoostingSettings, bins: np.ndarray, mean: float):
-        self.blocks, self.settings, self.bins = blocks, settings, bins
-        self.closed = [Tree.constant(mean * LABEL_SCALE)]
-        self.under_way: list[_Sapling] = []
-        self.subtracted = 0
-
-    def _plant(self, random: np.random.Generator) -> None:
-        settings = self.settings
-        remaining = settings.trees - (len(self.closed) - 1) - len(self.under_way)
-        kept = max(1, round(settings.feature_share * len(self.bins)))
-        for _ in range(min(settings.trees_per_pass, remaining)):
-            bins = np.where(random.permutation(len(self.bins)) < kept, self.bins, 0)
-            shuffler = random.integers(2**64, dtype=np.uint64) | np.uint64(1)
-            self.under_way.append(_Sapling(Tree(), bins, settings.row_share, shuffler))
-
-    def _deepen(self, sapling: _Sapling, counted: np.ndarray) -> None:
-        tree, least = sapling.tree, self.settings.min_leaf_rows
-        children, rows = tree.split(tree.open, counted, sapling.bins, least, self.settings.l2)
-        tree.open = children[rows >= 2 * least]
-        sapling.depth += 1
-
-    def _close(self, saplings: list[_Sapling], leaf_tables: Totals) -> None:
-        """Fit each tree's leaves to what the trees before it in this pass leave unexplained."""
-        rate, l2, earlier_values = self.settings.learning_rate, self.settings.l2, np.empty(0)
-        for sapling, table in zip(saplings, leaf_tables, strict=True):
-            rows, residual = table[:, 0], table[:, 1] - (table[:, 2:] * earlier_values).sum(axis=1)
-            values = np.rint(rate * residual / np.maximum(rows + l2, 1))
-            sapling.tree.nodes["value"][sapling.tree.leaves()] = values
-            self.closed.append(sapling.tree)
-            earlier_values = np.append(earlier_values, values)
-
-    def _run_pass(self) -> float:
-        """Advance all trees under way; return the held-out squared error from before the pass."""
-        recent = self.closed[self.subtracted :]
-        if len(recent) >= TREES_PER_UPDATE:
-            self.blocks.subtract(partial(sum_of_trees, recent))
-            self.subtracted, recent = len(self.closed), []
-        closing = [each for each in self.under_way if each.depth == self.settings.max_depth]
-        growing = self.under_way = self.under_way[len(closing) :]
-        work = _Pass(recent, growing, closing, self.settings.holdout_share)
-        error, *totals = self.blocks.totals(work.measure)
-        for sapling, counted in zip(growing, totals):
-            self._deepen(sapling, counted)
-        self._close(closing, totals[len(growing) :])
-        return error.item()
-
-    def grow(self, seed: int) -> list[Tree]:
-        random = np.random.default_rng(seed)
-        lowest_error, best_size = np.inf, 1
-        while (size := len(self.closed)) <= self.settings.trees:
-            self._plant(random)
-            error = self._run_pass()
-            # The error is zero when no rows are held out, and then boosting runs to the end.
-            if error < lowest_error or error == 0:
-                lowest_error, best_size = error, size
-            elif size - best_size >= self.settings.patience:
-                return self.closed[1:best_size]
-        return self.closed[1:]
-
-
-def _staged_errors(trees, cuts, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A partition's squared errors after each tree, for the rows on either side of a flag."""
-    squares, rows = np.zeros((len(trees), 2)), np.zeros(2, np.int64)
-    for batch in batches:
-        codes, side = to_codes(batch["vector"], cuts), batch["side"].to_numpy()
-        error = batch["error"].to_numpy()
-        rows += np.bincount(side, minlength=2)
-        for stage, tree in enumerate(trees):
-            error = error + tree.predict(codes) / LABEL_SCALE
-            squares[stage] += np.bincount(side, error * error, 2)
-    stage, side = np.indices(squares.shape, np.int32).reshape(2, -1)
-    yield pa.record_batch(
-        {"trees": stage, "side": side, "rows": rows[side], "squares": squares.ravel()}
+def _in_fixed_order(training: TrainingSet) -> DataFrame:
+    """MLlib draws rows by their position, so a fit repeats only if partitions and order do."""
+    rows = training.labels.rows
+    partitions = max(
+        min(math.ceil(rows / MIN_PARTITION_ROWS), USUAL_PARTITIONS),
+        math.ceil(rows / MAX_PARTITION_ROWS),
     )
+    ordered = training.examples().repartition(partitions, "key").sortWithinPartitions("key")
+    return checkpointed(_as_vector(ordered))
 
 
 @dataclass(frozen=True)
 class BoostedModel:
-    """The ``mean`` label plus the ``trees``. The settings bound its size, whatever the data."""
-
-    binning: Binning
-    mean: float
-    trees: list[Tree]
+    preparation: Preparation
+    booster: GBTRegressionModel
 
     @property
     def features(self) -> list[str]:
-        return self.binning.preparation.features
+        return self.preparation.features
+
+    @property
+    def tree_count(self) -> int:
+        return self.booster.getNumTrees
 
     @classmethod
     def fit(cls, training: TrainingSet, settings: BoostingSettings) -> "BoostedModel":
-        binning, mean = training.binning(settings.max_bins), training.labels.mean
-        with Blocks(training, binning) as blocks:
-            trees = _Booster(blocks, settings, binning.bins, mean).grow(training.seed)
-        return cls(binning, mean, trees)
-
-    def predict(self, rows: DataFrame) -> DataFrame:
-        trees, cuts = self.trees, self.binning.cuts
-
-        @F.arrow_udf("double")
-        def boosted_trees(vectors: pa.Array) -> pa.Array:
-            return pa.array(sum_of_trees(trees, to_codes(vectors, cuts)) / LABEL_SCALE)
-
-        vector = self.binning.preparation.unscaled_vector
-        return rows.withColumn("predicted_log", boosted_trees(vector) + self.mean)
-
-    def staged_errors(self, rows: DataFrame, is_validation: Column) -> DataFrame:
-        """In one pass, the log error on training and validation rows with 0, 1, 2... trees."""
-        examples = rows.select(
-            self.binning.preparation.unscaled_vector.alias("vector"),
-            (self.mean - F.col(TARGET)).alias("error"),
-            is_validation.cast("int").alias("side"),
-        )
-        partials = examples.mapInArrow(
-            partial(_staged_errors, [Tree.constant(0), *self.trees], self.binning.cuts),
-            "trees int, side int, rows bigint, squares double",
+        regressor = GBTRegressor(
+            featuresCol="vector",
+            predictionCol="predicted_log",
+            maxIter=settings.trees,
+            maxDepth=settings.max_depth,
+            maxBins=settings.max_bins,
+            minInstancesPerNode=settings.min_leaf_rows,
+            subsamplingRate=settings.row_share,
+            # MLlib fits each tree to the gradient of the squared error, which is twice the residual.
+            stepSize=settings.learning_rate / 2,
+            validationTol=0.0,
+            checkpointInterval=20,
+            seed=training.seed,
         )
+        examples = _in_fixed_order(training)
+        held_out = uniform_draw(F.col("key")) <= settings.holdout_share
+        if settings.holdout_share and examples.select(held_out).distinct().count() == 2:
+            examples = examples.withColumn("held_out", held_out)
+            regressor.setValidationIndicatorCol("held_out")
+        return cls(training.preparation, regressor.fit(examples))
 
-        def error(side: int) -> Column:
-            squares, count = (
-                F.sum(F.when(F.col("side") == side, F.col(name))) for name in ("squares", "rows")
-            )
-            return F.sqrt(F.try_divide(squares, count))
+    def predict(self, rows: DataFrame) -> DataFrame:
+        inputs = self.preparation.with_vector(rows.drop("predicted_log"), "vector")
+        return self.booster.transform(_as_vector(inputs)).drop("vector")
 
-        return partials.groupBy("trees").agg(
-            error(0).alias("train_rmsle"), error(1).alias("validation_rmsle")
-        )
+    def staged_errors(self, rows: DataFrame) -> list[float]:
+        """In one pass, the root mean squared log error with the first 1, 2, 3... trees."""
+        inputs = self.preparation.with_vector(rows, "vector").withColumn("label", F.col(TARGET))
+        squares = self.booster.evaluateEachIteration(_as_vector(inputs), "squared")
+        return list(map(math.sqrt, squares))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        stored = io.BytesIO()
-        nodes = [tree.nodes for tree in self.trees]
-        joined = np.concatenate([np.empty(0, NODE), *nodes])
-        np.savez(stored, mean=self.mean, nodes=joined, bounds=np.cumsum([0, *map(len, nodes)]))
-        storage.write_bytes(spark, f"{folder}/trees.npz", stored.getvalue())
-        storage.write_json(spark, f"{folder}/binning.json", asdict(self.binning))
+        self.booster.save(f"{folder}/booster")
+        self.preparation.save(spark, folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "BoostedModel":
-        stored = np.load(io.BytesIO(storage.read_bytes(spark, f"{folder}/trees.npz")))
-        trees = [Tree(nodes) for nodes in np.split(stored["nodes"], stored["bounds"])[1:-1]]
-        binning = Binning.from_dict(storage.read_json(spark, f"{folder}/binning.json"))
-        return cls(binning, float(stored["mean"]), trees)
+        return cls(Preparation.load(spark, folder), GBTRegressionModel.load(f"{folder}/booster"))

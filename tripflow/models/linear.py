@@ -1,21 +1,31 @@
-"""Linear models of the log duration: stored as terms, and scored as one Column expression."""
+"""Linear models of the log duration: stored as terms, and scored as one Column expression.
+
+The weights of a feature with many levels stay in a table, from fitting to scoring, and are joined.
+"""
 
 import math
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
+from functools import cached_property, reduce
 from itertools import groupby
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.functions.numeric import finite_or_null, total_of
+from tripflow.config import LinearSettings
+from tripflow.functions.numeric import finite_or_null, is_finite, total_of
+from tripflow.models.preparation import Levels
 from tripflow.models.training_set import TrainingSet
-from tripflow.operators.lookups import collect_at_most
+from tripflow.operators.lookups import Lookup
 from tripflow.operators.moments import group_moments
 from tripflow.schemas import MODEL_FEATURES, TARGET
 from tripflow.sources import storage
 
 INTERCEPT = "intercept"
-MAX_TERMS = 10_000
+# Up to this many terms of a stored model go into the plan. More are summed up by Spark.
+LISTED_TERMS = 256
+# Standardized values this small are rounding noise.
+NEGLIGIBLE = 1e-9
 # Models kept in a table of terms have no fill values of their own; a missing flag counts as N.
 TERM_TABLE_FILLS = {"store_and_fwd_flag": "N"}
 
@@ -33,57 +43,124 @@ class Term:
 
 @dataclass(frozen=True)
 class LinearModel:
+    """``level_weights`` holds further indicator terms, as ``feature``, ``category`` and ``weight``."""
+
     terms: list[Term]
     fill_values: dict = field(default_factory=dict)
+    level_weights: DataFrame | None = None
+
+    @cached_property
+    def _lookups(self) -> dict[str, Lookup]:
+        if (weights := self.level_weights) is None:
+            return {}
+        joined = F.col("category").alias("_level"), F.col("weight").alias("_weight")
+        return {
+            name: Lookup(weights.where(F.col("feature") == name).select(*joined), ["_level"])
+            for (name,) in sorted(weights.select("feature").distinct().collect())
+        }
 
     @property
     def features(self) -> list[str]:
-        return list(dict.fromkeys(t.feature for t in self.terms if t.feature != INTERCEPT))
+        listed = (term.feature for term in self.terms if term.feature != INTERCEPT)
+        return list(dict.fromkeys([*listed, *self._lookups]))
+
+    @property
+    def tree_count(self) -> int:
+        return 0
 
     @property
     def is_computable(self) -> bool:
         numbers = (number for t in self.terms for number in (t.center, t.spread, t.weight))
         return all(map(math.isfinite, numbers)) and all(term.spread for term in self.terms)
 
+    def _level(self, feature: str) -> Column:
+        return F.coalesce(feature, F.lit(self.fill_values.get(feature))).cast("string")
+
     def _input(self, term: Term) -> Column:
         if term.feature == INTERCEPT:
             return F.lit(1.0)
-        value, fill = F.col(term.feature), self.fill_values.get(term.feature)
         if term.category is not None:
-            level = F.coalesce(value, F.lit(fill)).cast("string")
-            return level.eqNullSafe(term.category).cast("double")
-        value = value.try_cast("double")
+            return self._level(term.feature).eqNullSafe(term.category).cast("double")
+        value, fill = F.col(term.feature).try_cast("double"), self.fill_values.get(term.feature)
         return F.coalesce(finite_or_null(value), F.lit(fill)) if isinstance(fill, float) else value
 
-    def log_duration(self) -> Column:
-        """The prediction; null if a spread is zero."""
+    def predict(self, rows: DataFrame, name: str = "predicted_log") -> DataFrame:
+        """Add the predicted log duration; null if a spread is zero."""
         if not all(term.spread for term in self.terms):
-            return F.lit(None).cast("double")
-        return total_of([(self._input(t) - t.center) * (t.weight / t.spread) for t in self.terms])
-
-    def predict(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("predicted_log", self.log_duration())
+            return rows.withColumn(name, F.lit(None).cast("double"))
+        parts = [(self._input(t) - t.center) * (t.weight / t.spread) for t in self.terms]
+        rows = rows.withColumn(name, total_of(parts))
+        for feature, weights in self._lookups.items():
+            weighted = weights.attach(rows.withColumn("_level", self._level(feature)), "left")
+            rows = weighted.withColumn(name, F.col(name) + F.zeroifnull("_weight")).drop("_level", "_weight")
+        return rows
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        storage.write_json(spark, f"{folder}/terms.json", asdict(self))
+        if self.level_weights is not None:
+            self.level_weights.write.parquet(f"{folder}/level_weights")
+        stored = {"terms": list(map(asdict, self.terms)), "fill_values": self.fill_values}
+        storage.write_json(spark, f"{folder}/terms.json", stored)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "LinearModel":
-        stored = storage.read_json(spark, f"{folder}/terms.json")
-        return cls([Term(**term) for term in stored["terms"]], stored["fill_values"])
+        stored, table = storage.read_json(spark, f"{folder}/terms.json"), f"{folder}/level_weights"
+        weights = spark.read.parquet(table) if storage.exists(spark, table) else None
+        return cls([Term(**term) for term in stored["terms"]], stored["fill_values"], weights)
 
     @classmethod
-    def fit(cls, training: TrainingSet) -> "LinearModel":
-        """Ordinary least squares from one pass. Collinear and constant inputs are harmless."""
-        preparation = training.preparation
-        values = F.concat(preparation.standardized_vector, F.array(TARGET))
-        line = group_moments(training.rows, values)[0].least_squares()
-        inputs = [(name, None, s.center, s.spread) for name, s in preparation.numeric.items()]
-        for name, known in preparation.categorical.items():
-            inputs += [(name, _as_text(level), 0.0, 1.0) for level in known.levels]
-        terms = [Term(*given, weight) for given, weight in zip(inputs, line.weights.tolist())]
-        intercept = Term(INTERCEPT, None, 0.0, 1.0, line.intercept)
-        return cls([intercept, *terms], preparation.fill_values)
+    def fit(cls, training: TrainingSet, settings: LinearSettings) -> "LinearModel":
+        """Ordinary least squares from one pass of moments. Collinear and constant inputs are harmless.
+
+        A feature with many levels gets no indicator columns: its levels' means are taken off all
+        other columns instead, which gives the same fit (the Frisch-Waugh-Lovell theorem).
+        """
+        known = training.preparation.categorical
+        wide = {name: levels for name, levels in known.items() if levels.table is not None}
+        narrow = replace(training.preparation, categorical={n: known[n] for n in known if n not in wide})
+        # A wide feature's indicators add up to a constant, so they stand in for an intercept.
+        offset = training.labels.mean if wide else 0.0
+        values = F.concat(F.transform("_values", F.zeroifnull), F.array(F.col(TARGET) - offset))
+        rows = narrow.with_vector(training.rows, "_values", standardized=True).withColumn("_values", values)
+
+        inputs = [(name, None, s.center, s.spread) for name, s in narrow.numeric.items()]
+        for name, levels in narrow.categorical.items():
+            inputs += [(name, _as_text(level), 0.0, 1.0) for level in levels.listed]
+        rows, means = _without_level_means(rows, wide, len(inputs) + 1)
+        moments = group_moments(rows, F.col("_values"))[0]
+        line = (moments if settings.fit_intercept else moments.about_zero()).least_squares()
+        terms = [Term(INTERCEPT, None, 0.0, 1.0, line.intercept + offset)]
+        terms += [Term(*given, w) for given, w in zip(inputs, line.weights.tolist()) if given[3]]
+        weights = _level_weights(means, line.weights) if wide else None
+        return cls(terms, training.preparation.fill_values, weights)
+
+
+def _without_level_means(
+    rows: DataFrame, wide: dict[str, Levels], width: int
+) -> tuple[DataFrame, list[DataFrame]]:
+    """Take each level's mean off its rows' ``_values``; also return what was taken off.
+
+    One sweep does that for one feature. Several are swept in turn until no mean is left.
+    """
+    taken, largest = [], math.inf if wide else 0
+    while largest > NEGLIGIBLE:
+        for name, levels in wide.items():
+            rows = rows.select("_values", *wide, levels.filled(name).cast("string").alias("category"))
+            mean = F.array(*(F.avg(F.get("_values", place)) for place in range(width))).alias("mean")
+            means = Lookup(rows.groupBy("category").agg(mean), ["category"])
+            rest = F.zip_with("_values", "mean", lambda a, b: F.when(F.abs(a - b) > 1e-12, a - b).otherwise(0.0))
+            rows = storage.materialize(means.attach(rows).select(rest.alias("_values"), *wide), "centered")
+            taken.append(means.figures.withColumn("feature", F.lit(name)))
+        sizes = means.figures.select(F.array_max(F.transform("mean", F.abs)).alias("size"))
+        largest = sizes.agg(F.max("size")).first()[0] if len(wide) > 1 else 0
+    return rows, taken
+
+
+def _level_weights(means: list[DataFrame], weights: np.ndarray) -> DataFrame:
+    """A level's weight is its mean label, less what the other inputs' means explain of that."""
+    factors = enumerate([*(-weights).tolist(), 1.0])
+    rest = F.sum(total_of([F.get("mean", place) * factor for place, factor in factors]))
+    summed = reduce(DataFrame.union, means).groupBy("feature", "category").agg(rest.alias("weight"))
+    return storage.materialize(summed, "level-weights")
 
 
 def _as_text(level: bool | int | str) -> str:
@@ -91,20 +168,38 @@ def _as_text(level: bool | int | str) -> str:
     return str(level).lower() if isinstance(level, bool) else str(level)
 
 
+def _summed_up(terms: DataFrame) -> LinearModel:
+    """One model's terms, however many, as a constant, a slope per feature and a table of levels."""
+    feature, slope = F.col("feature"), F.try_divide("weight", "spread")
+    is_level = F.isnotnull("category") & (feature != INTERCEPT)
+    is_sound = is_finite(F.col("center")) & is_finite(F.col("spread")) & is_finite(slope)
+    per_feature = terms.groupBy("feature").agg(
+        F.sum(F.when(~is_level, slope)).alias("slope"),
+        F.sum(F.when(is_sound, -F.col("center") * slope).otherwise(math.nan)).alias("constant"),
+        F.min("term_no").alias("first"),
+    )
+    found = per_feature.orderBy("first").collect()
+    listed = [Term(row.feature, None, 0.0, 1.0, row.slope) for row in found if row.slope is not None]
+    listed.append(Term(INTERCEPT, None, 0.0, 1.0, sum(row.constant for row in found)))
+    levels = terms.where(is_level).groupBy("feature", "category").agg(F.sum(slope).alias("weight"))
+    return LinearModel(listed, TERM_TABLE_FILLS, storage.materialize(levels, "level-weights"))
+
+
 def models_from_terms(terms: DataFrame, names: list[str]) -> dict[str, LinearModel]:
     """Load the named models from a table of terms, failing if one of them has none."""
-    wanted = terms.where(F.col("model_name").isin(names)).select(
-        "model_name", "term_no", "feature", "category", "center", "spread", "weight"
-    )
-    rows = sorted(collect_at_most(wanted, MAX_TERMS, "model terms"), key=lambda row: row[:2])
+    name_of = F.col("model_name")
+    sizes = dict(terms.where(name_of.isin(names)).groupBy("model_name").count().collect())
+    for name in names:
+        if name not in sizes:
+            raise LookupError(f"Cannot load model {name}: it has no terms")
+    listed = terms.where(name_of.isin([name for name in names if sizes[name] <= LISTED_TERMS]))
+    columns = "model_name", "term_no", "feature", "category", "center", "spread", "weight"
+    rows = sorted(listed.select(*columns).collect(), key=lambda row: row[:2])
     models = {
         name: LinearModel([Term(*row[2:]) for row in own], TERM_TABLE_FILLS)
         for name, own in groupby(rows, key=lambda row: row.model_name)
     }
-    for name in names:
-        if name not in models:
-            raise LookupError(f"Cannot load model {name}: it has no terms")
-    return models
+    return {name: models.get(name) or _summed_up(terms.where(name_of == name)) for name in names}
 
 
 def feature_check(terms: DataFrame) -> DataFrame:

@@ -4,22 +4,23 @@ MLlib's stages differ in ways that matter here: its median is approximate, its s
 the sample deviation, and its imputer takes no text.
 """
 
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.functions.numeric import finite_or_null
-from tripflow.operators.lookups import collect_at_most
+from tripflow.operators.lookups import Lookup
 from tripflow.operators.ordering import number_rows
 from tripflow.operators.quantiles import aggregate_with_quantiles
 from tripflow.operators.reshape import category_values, numeric_values
 from tripflow.session import run_together
+from tripflow.sources import storage
 
-# Every level adds an entry to every row's input, so a feature with more is a mistake.
-MAX_LEVELS = 10_000
+# Up to this many levels are listed in the plan. More stay in a table, which is joined.
+LISTED_LEVELS = 64
 
 
 @dataclass(frozen=True)
@@ -35,10 +36,34 @@ class Scaling:
 
 @dataclass(frozen=True)
 class Levels:
-    """A categorical feature's most frequent level, and all its levels in ascending order."""
+    """A categorical feature's most frequent level, and its ``count`` levels in ascending order.
+
+    Those are either ``listed``, or in a ``table`` of ``_level`` and its ``_slot`` from 1.
+    """
 
     fill_value: int | str | None
-    levels: list
+    count: int
+    listed: list | None = None
+    table: DataFrame | None = None
+
+    @cached_property
+    def _lookup(self) -> Lookup:
+        return Lookup(self.table, ["_level"])
+
+    def filled(self, feature: str) -> Column:
+        return F.coalesce(feature, F.lit(self.fill_value))
+
+    def with_indicators(self, rows: DataFrame, feature: str, name: str) -> DataFrame:
+        """Add an array with a 0 or 1 per level. A level that training never saw gives all zeros."""
+        if self.table is None:
+            slotted = rows.withColumn("_slot", F.array_position(F.lit(self.listed), self.filled(feature)))
+        else:
+            slotted = self._lookup.attach(rows.withColumn("_level", self.filled(feature)), "left")
+        # Every possible answer is a stretch of one constant array: zeros, a one, and zeros again.
+        zeros = F.array_repeat(F.lit(0), self.count)
+        start = (self.count + 2 - F.zeroifnull("_slot")).cast("int")
+        indicators = F.slice(F.concat(zeros, F.lit([1]), zeros), start, self.count)
+        return slotted.withColumn(name, indicators).drop("_level", "_slot")
 
 
 def learn_scalings(train: DataFrame, features: Sequence[str]) -> dict[str, Scaling]:
@@ -68,8 +93,11 @@ def learn_scalings(train: DataFrame, features: Sequence[str]) -> dict[str, Scali
 def learn_levels(train: DataFrame, feature: str) -> Levels:
     """Of equally frequent levels, the smallest becomes the fill value."""
     counts = train.where(F.isnotnull(feature)).groupBy(feature).count()
-    rows = dict(sorted(collect_at_most(counts, MAX_LEVELS, f"levels of {feature}")))
-    return Levels(max(rows, key=rows.get, default=None), list(rows))
+    if len(few := dict(sorted(counts.take(LISTED_LEVELS + 1)))) <= LISTED_LEVELS:
+        return Levels(max(few, key=few.get, default=None), len(few), list(few))
+    table = number_rows(counts.toDF("_level", "rows"), [F.col("_level")], "_slot")
+    most_frequent = table.orderBy(F.desc("rows"), "_level").first()["_level"]
+    return Levels(most_frequent, table.count(), table=table.drop("rows"))
 
 
 @dataclass(frozen=True)
@@ -87,12 +115,22 @@ class Preparation:
         )
         return cls(scalings, dict(zip(categorical, levels)))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        described = {}
+        for number, (name, known) in enumerate(self.categorical.items()):
+            described[name] = {"fill_value": known.fill_value, "count": known.count, "listed": known.listed}
+            if known.table is not None:
+                known.table.write.parquet(f"{folder}/levels/{number}")
+        scalings = {name: asdict(known) for name, known in self.numeric.items()}
+        storage.write_json(spark, f"{folder}/preparation.json", {"numeric": scalings, "categorical": described})
+
     @classmethod
-    def from_dict(cls, stored: dict) -> "Preparation":
-        return cls(
-            {name: Scaling(**figures) for name, figures in stored["numeric"].items()},
-            {name: Levels(**figures) for name, figures in stored["categorical"].items()},
-        )
+    def load(cls, spark: SparkSession, folder: str) -> "Preparation":
+        stored, levels = storage.read_json(spark, f"{folder}/preparation.json"), {}
+        for number, (name, known) in enumerate(stored["categorical"].items()):
+            table = spark.read.parquet(f"{folder}/levels/{number}") if known["listed"] is None else None
+            levels[name] = Levels(**known, table=table)
+        return cls({name: Scaling(**known) for name, known in stored["numeric"].items()}, levels)
 
     @property
     def features(self) -> list[str]:
@@ -111,35 +149,18 @@ class Preparation:
         scaling = self.numeric[feature]
         return (self.filled(feature) - F.lit(scaling.center)) / F.lit(scaling.spread)
 
-    def indicators(self, feature: str) -> Column:
-        """An array with a 0 or 1 per level. A level that training never saw gives all zeros."""
-        known, count = self.categorical[feature], len(self.categorical[feature].levels)
-        place = F.array_position(F.lit(known.levels), F.coalesce(feature, F.lit(known.fill_value)))
-        # Every possible answer is a stretch of one constant array: zeros, a one, and zeros again.
-        zeros = F.array_repeat(F.lit(0), count)
-        start = (count + 2 - F.coalesce(place, F.lit(0))).cast("int")
-        return F.slice(F.concat(zeros, F.lit([1]), zeros), start, count)
-
-    def _vector(self, numbers: Iterable[Column]) -> Column:
-        """The model's input: the numeric features, then the indicators."""
-        parts = F.array(*numbers), *map(self.indicators, self.categorical)
-        return F.concat(*(part.cast("array<double>") for part in parts))
-
-    @cached_property
-    def standardized_vector(self) -> Column:
-        return self._vector(map(self.standardized, self.numeric))
-
-    @cached_property
-    def unscaled_vector(self) -> Column:
-        return self._vector(map(self.filled, self.numeric))
+    def with_vector(self, rows: DataFrame, name: str, standardized: bool = False) -> DataFrame:
+        """Add the model's input as an array: the numeric features, then the indicators."""
+        numbers = F.array(*map(self.standardized if standardized else self.filled, self.numeric))
+        parts = [f"_indicators_{number}" for number in range(len(self.categorical))]
+        for part, (feature, known) in zip(parts, self.categorical.items()):
+            rows = known.with_indicators(rows, feature, part)
+        arrays = (array.cast("array<double>") for array in (numbers, *map(F.col, parts)))
+        return rows.withColumn(name, F.concat(*arrays)).drop(*parts)
 
 
 def level_report(trips: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Every level's indicator slot and its rows on each side of the ``split``, nulls filled.
-
-    Unlike a model, this report has no limit on the number of levels, so it is the place to look
-    when a feature has too many.
-    """
+    """Every level's indicator slot and its rows on each side of the ``split``, nulls filled."""
     sides = {f"{side}_rows": F.col("split") == side for side in ("train", "validation")}
     counts = (
         category_values(trips, features, ["split"])

@@ -6,7 +6,7 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripflow.config import Config, LinearSettings
@@ -14,6 +14,7 @@ from tripflow.models.preparation import Preparation
 from tripflow.models.trees import MAX_BINS
 from tripflow.schemas import TARGET, require_columns
 from tripflow.session import run_together
+from tripflow.sources import storage
 
 GRID_STEPS = 2**14
 
@@ -25,9 +26,13 @@ class Binning:
     preparation: Preparation
     edges: list[list[float]]
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        self.preparation.save(spark, folder)
+        storage.write_json(spark, f"{folder}/edges.json", self.edges)
+
     @classmethod
-    def from_dict(cls, stored: dict) -> "Binning":
-        return cls(Preparation.from_dict(stored["preparation"]), stored["edges"])
+    def load(cls, spark: SparkSession, folder: str) -> "Binning":
+        return cls(Preparation.load(spark, folder), storage.read_json(spark, f"{folder}/edges.json"))
 
     @property
     def bins(self) -> np.ndarray:
@@ -114,13 +119,13 @@ class TrainingSet:
             if len(np.unique(cuts)) >= max_bins:
                 cuts = cuts[[round(k * MAX_BINS / max_bins) - 1 for k in range(1, max_bins)]]
             edges.append(np.unique(cuts).tolist())
-        indicators = sum(len(known.levels) for known in self.preparation.categorical.values())
+        indicators = sum(known.count for known in self.preparation.categorical.values())
         return Binning(self.preparation, edges + [[0.5]] * indicators)
 
     def examples(self) -> DataFrame:
         """Each row's unscaled input ``vector``, its ``label`` and a seeded ``key`` for sampling."""
-        return self.rows.select(
+        return self.preparation.with_vector(self.rows, "vector").select(
             F.xxhash64(F.lit(self.seed), F.lit("example"), "id").alias("key"),
-            self.preparation.unscaled_vector.alias("vector"),
+            "vector",
             F.col(TARGET).alias("label"),
         )

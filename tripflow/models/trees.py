@@ -1,15 +1,14 @@
-"""Regression trees over binned features, grown one level at a time from histograms.
+"""Regression trees over binned features: what a task needs to count, split and route its rows.
 
-A histogram holds, for each open node and feature bin, the number of rows and the sum of their
-targets. Histograms of different partitions simply add up, which is what lets Spark grow one tree
-on any number of rows. Targets are whole multiples of ``1 / LABEL_SCALE``, so those sums are exact
-and a tree does not depend on how the rows were partitioned.
+A histogram holds, for each node and feature bin, the number of rows and the sum of their targets.
+Targets are whole multiples of ``1 / LABEL_SCALE``, so those sums are exact and a tree does not
+depend on how its rows were divided among tasks.
 
 ``codes`` is always a features-by-rows matrix of bin numbers.
 """
 
-from collections.abc import Iterable
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +19,11 @@ ship_with_tasks(__name__)
 
 LABEL_SCALE = 2.0**16
 MAX_BINS = 255
-TOP_NODES = 15
+HISTOGRAM_CELLS = 2**19
 
 # Rows whose bin of ``feature`` is above ``cut`` go to node ``left + 1``, the others to ``left``.
 # A leaf has the highest cut and points at itself.
-NODE = np.dtype([("feature", "<i2"), ("cut", "u1"), ("left", "<i4"), ("value", "<i4")])
+NODE = np.dtype([("feature", "<i4"), ("cut", "u1"), ("left", "<i4"), ("value", "<i4")])
 
 
 def _leaves(first: int, values: np.ndarray) -> np.ndarray:
@@ -36,10 +35,7 @@ def _leaves(first: int, values: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Tree:
-    """The nodes in the order they were made, and the ``open`` leaves that may still be split."""
-
-    nodes: np.ndarray = field(default_factory=lambda: _leaves(0, np.zeros(1)))
-    open: np.ndarray = field(default_factory=lambda: np.zeros(1, np.intp))
+    nodes: np.ndarray
 
     @classmethod
     def constant(cls, value: float) -> "Tree":
@@ -49,20 +45,12 @@ class Tree:
     def from_bytes(cls, stored: bytes) -> "Tree":
         return cls(np.frombuffer(stored, NODE))
 
-    def _past_top(self, codes: np.ndarray) -> np.ndarray:
-        """Near the root, testing all rows node by node beats looking up each row's test."""
-        node = np.zeros(codes.shape[1], np.uint8)
-        for number, (feature, cut, left, _) in enumerate(self.nodes[:TOP_NODES].tolist()):
-            if left != number:
-                node += (node == number) * (np.uint8(left - number) + (codes[feature] > cut))
-        return node.astype(np.intp)
-
     def route(self, codes: np.ndarray, start: np.ndarray | None = None) -> np.ndarray:
         """The leaf that each row reaches from the root, or from its ``start`` node."""
         count = codes.shape[1]
         offset = self.nodes["feature"].astype(np.intp) * count
         cut, left = self.nodes["cut"].copy(), self.nodes["left"].astype(np.intp)
-        rows, node = np.arange(count), self._past_top(codes) if start is None else start
+        rows, node = np.arange(count), np.zeros(count, np.intp) if start is None else start
         while (limit := cut.take(node)).min(initial=MAX_BINS) < MAX_BINS:
             node = left.take(node) + (codes.take(offset.take(node) + rows) > limit)
         return node
@@ -70,16 +58,10 @@ class Tree:
     def predict(self, codes: np.ndarray) -> np.ndarray:
         return self.nodes["value"].astype(float).take(self.route(codes))
 
-    def slots(self, nodes: np.ndarray) -> np.ndarray:
-        """For every node of the tree, its position in ``nodes``, or -1."""
-        slot = np.full(len(self.nodes), -1)
-        slot[nodes] = np.arange(len(nodes))
-        return slot
-
     def leaves(self) -> np.ndarray:
         return np.flatnonzero(self.nodes["cut"] == MAX_BINS)
 
-    def _branch(self, parents, features, cuts, child_values: np.ndarray) -> np.ndarray:
+    def branch(self, parents, features, cuts, child_values: np.ndarray) -> np.ndarray:
         """Give each parent two new leaves and return their numbers, left and right in turn."""
         first = len(self.nodes)
         self.nodes = np.concatenate([self.nodes, _leaves(first, child_values)])
@@ -88,52 +70,105 @@ class Tree:
         self.nodes["left"][parents] = children[::2]
         return children
 
-    def split(self, parents, counted: np.ndarray, bins: np.ndarray, min_leaf: int, l2: float):
-        """Split each parent where the squared error falls most, if it falls at all.
+    def grafted(self, subtrees: dict[int, "Tree"]) -> "Tree":
+        """This tree with some of its leaves replaced by subtrees."""
+        parts, size = [self.nodes.copy()], len(self.nodes)
+        for leaf, subtree in sorted(subtrees.items()):
+            moved = subtree.nodes.copy()
+            moved["left"] += size - 1 if len(moved) > 1 else leaf
+            parts[0][leaf] = moved[0]
+            parts.append(moved[1:])
+            size += len(moved) - 1
+        return Tree(np.concatenate(parts))
+
+
+@dataclass(frozen=True)
+class TreePlan:
+    """How one tree is grown, and on which features and rows.
+
+    ``bins`` is each feature's number of bins, 0 for one that is left out. A row counts 0, 1, 2...
+    times with the cumulative chances ``draw_chances``, as decided by its key and the odd number
+    ``shuffler``. Leaf values are penalised by ``l1`` and ``l2``, and multiplied by ``rate``.
+    """
+
+    bins: np.ndarray
+    draw_chances: np.ndarray
+    shuffler: np.uint64
+    max_depth: int
+    min_leaf_rows: int
+    l1: float = 0.0
+    l2: float = 0.0
+    rate: float = 1.0
 
-        Uses up the parents' histogram. Returns the new leaves and the number of rows in each.
+    def entries(self, keys: np.ndarray, target: np.ndarray) -> np.ndarray:
+        """Each row's count as a real part and its counted target as an imaginary part.
+
+        One addition of these complex numbers updates both of a bin's totals.
+        """
+        return self.draw_chances.searchsorted(keys * self.shuffler / 2.0**64, "right") * (1 + 1j * target)
+
+    def _shrunk(self, sums: np.ndarray) -> np.ndarray:
+        return sums - np.clip(sums, -self.l1 * LABEL_SCALE, self.l1 * LABEL_SCALE) if self.l1 else sums
+
+    def values(self, totals: np.ndarray) -> np.ndarray:
+        return self.rate * self._shrunk(totals.imag) / np.maximum(totals.real + self.l2, 1)
+
+    def _explained(self, rows: np.ndarray, sums: np.ndarray) -> np.ndarray:
+        """How much a leaf lowers the penalised squared error; NaN if it has too few rows."""
+        return np.square(self._shrunk(sums)) / np.where(rows < self.min_leaf_rows, np.nan, rows + self.l2)
+
+    def histograms(self, codes, entries, node, parents) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For a few of the ascending ``parents`` at a time: the histogram of the rows at each."""
+        width, first_bin = self.bins.sum(), np.cumsum(self.bins) - self.bins
+        slot = np.zeros(max(node.max(initial=0), parents.max(initial=0)) + 1, np.intp)
+        at_once = max(HISTOGRAM_CELLS // width, 1)
+        for first in range(0, len(parents), at_once):
+            some = parents[first : first + at_once]
+            # Rows at any other node are counted in an extra histogram, which is thrown away.
+            slot[:] = len(some) * width
+            slot[some] = np.arange(len(some)) * width
+            base, own_codes, own_entries = slot.take(node), codes, entries
+            if 2 * len(rows := np.flatnonzero(base < len(some) * width)) < len(node):
+                base, own_codes, own_entries = (each.take(rows, -1) for each in (base, codes, entries))
+            counted = np.zeros((len(some) + 1) * width, complex)
+            for feature in np.flatnonzero(self.bins):
+                np.add.at(counted[first_bin[feature] :], base + own_codes[feature], own_entries)
+            yield some, counted[:-width].reshape(len(some), width)
+
+    def best_splits(self, counted: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Which histograms have a split that lowers the error, its feature and cut, and its sides.
+
+        The sides are totals, left and right in turn. Uses up ``counted``.
         """
+        bins = self.bins
         feature, first_bin = np.repeat(np.arange(len(bins)), bins), np.cumsum(bins) - bins
         whole = counted[:, : bins[feature[0]]].sum(axis=1, keepdims=True)
         # Every feature's bins add up to the whole node, so this restarts the running sum at each.
         counted[:, first_bin[bins > 0][1:]] -= whole
         left = np.cumsum(counted, axis=1, out=counted)
-
-        def explained(rows: np.ndarray, total: np.ndarray) -> np.ndarray:
-            too_few = rows < min_leaf
-            np.copyto(rows, np.nan, where=too_few)
-            return np.divide(np.square(total, out=total), np.add(rows, l2, out=rows), out=total)
-
-        gain = explained(left.real.copy(), left.imag.copy())
-        gain += explained(whole.real - left.real, whole.imag - left.imag)
+        gain = self._explained(left.real, left.imag)
+        gain += self._explained(whole.real - left.real, whole.imag - left.imag)
         best = np.fmax(gain, 0, out=gain).argmax(axis=1)
-        unsplit = explained(whole.real.flatten(), whole.imag.flatten())
+        unsplit = self._explained(whole.real, whole.imag).ravel()
         useful = np.flatnonzero(gain[np.arange(len(best)), best] > unsplit)
         best = best[useful]
         sides = np.column_stack([left[useful, best], whole[useful, 0] - left[useful, best]]).ravel()
-        features, values = feature[best], sides.imag / (sides.real + l2)
-        children = self._branch(parents[useful], features, best - first_bin[features], values)
-        return children, sides.real
-
-
-def as_entries(target: np.ndarray) -> np.ndarray:
-    """Each row's count of one as a real part and its target as an imaginary part.
-
-    One addition of these complex numbers updates both of a bin's totals.
-    """
-    return 1 + 1j * target
-
-
-def histogram(codes, entries: np.ndarray, slot: np.ndarray, slots: int, bins: np.ndarray):
-    """Add up the rows' entries per slot and bin. Rows with slot -1 are skipped.
-
-    ``bins`` is each feature's number of bins, 0 for one that is left out.
-    """
-    width, first_bin = bins.sum(), np.cumsum(bins) - bins
-    counted, base = np.zeros((slots + 1) * width, complex), (slot + 1) * width
-    for feature in np.flatnonzero(bins):
-        np.add.at(counted[first_bin[feature] :], base + codes[feature], entries)
-    return counted[width:].reshape(slots, width)
+        return useful, feature[best], best - first_bin[feature[best]], sides
+
+    def grow(self, codes: np.ndarray, entries: np.ndarray, depth: int = 0) -> Tree:
+        """The subtree of a node at ``depth`` whose rows are all at hand."""
+        drawn = np.flatnonzero(entries.real)
+        codes, entries, node = codes.take(drawn, 1), entries.take(drawn), np.zeros(len(drawn), np.intp)
+        tree, parents = Tree.constant(self.values(entries.sum())), np.zeros(1, np.intp)
+        for _ in range(depth, self.max_depth):
+            node, opened = tree.route(codes, node), []
+            for some, counted in self.histograms(codes, entries, node, parents):
+                useful, features, cuts, sides = self.best_splits(counted)
+                children = tree.branch(some[useful], features, cuts, self.values(sides))
+                opened.append(children[sides.real >= 2 * self.min_leaf_rows])
+            if not len(parents := np.concatenate(opened)):
+                break
+        return tree
 
 
 def sum_of_trees(trees: Iterable[Tree], codes: np.ndarray) -> np.ndarray:

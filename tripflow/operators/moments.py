@@ -1,73 +1,23 @@
 """Means and covariances of many columns in one pass, and least squares from them."""
 
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.operators.lookups import collect_at_most
 from tripflow.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-MAX_MOMENTS = 1_000_000
 # Directions of a correlation matrix this much weaker than the strongest are rounding noise.
 RANK_TOLERANCE = 1e-11
+# The partitions of a group are pooled by up to this many tasks.
+POOLS = 16
 
-_PARTIAL = "group int, a long, b long, rows long, mean_a double, mean_b double, scatter double"
-
-
-def _partition_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reduce a partition to one row per group and pair of columns.
-
-    Values are taken relative to the group's first row. That keeps the precision of columns like
-    latitude, whose spread is tiny next to their mean, and makes a constant column exactly zero.
-    """
-    origins, products = {}, defaultdict(float)
-    for batch in batches:
-        groups = batch["group"].to_numpy()
-        vectors = batch["vector"].flatten().to_numpy().reshape(len(groups), -1)
-        for group in np.unique(groups):
-            members = vectors[groups == group]
-            shifted = members - origins.setdefault(group, members[0].copy())
-            shifted = np.column_stack([np.ones(len(members)), shifted])
-            products[group] += np.einsum("ra,rb->ab", shifted, shifted)
-    for group, product in products.items():
-        rows, sums = product[0, 0], product[0, 1:]
-        mean, scatter = origins[group] + sums / rows, product[1:, 1:] - np.outer(sums, sums) / rows
-        a, b = np.triu_indices(len(mean))
-        yield pa.record_batch(
-            {
-                "group": np.full(len(a), group, np.int32),
-                "a": a,
-                "b": b,
-                "rows": np.full(len(a), int(rows)),
-                "mean_a": mean[a],
-                "mean_b": mean[b],
-                "scatter": scatter[a, b],
-            }
-        )
-
-
-def _pair_moments(vectors: DataFrame) -> DataFrame:
-    """Pool the partitions. ``scatter`` is the sum of products of deviations from the means."""
-    pair = ["group", "a", "b"]
-    partials = vectors.mapInArrow(_partition_moments, _PARTIAL).withColumns(
-        {f"origin_{s}": F.min(f"mean_{s}").over(Window.partitionBy(*pair)) for s in "ab"}
-    )
-    size, total = F.col("rows"), F.sum("rows")
-    offset = {s: F.col(f"mean_{s}") - F.col(f"origin_{s}") for s in "ab"}
-    drift = {s: F.sum(size * offset[s]) / total for s in "ab"}
-    about_origin = F.sum(F.col("scatter") + size * offset["a"] * offset["b"])
-    return partials.groupBy(*pair).agg(
-        *((F.first(f"origin_{s}") + drift[s]).alias(f"mean_{s}") for s in "ab"),
-        (about_origin - total * drift["a"] * drift["b"]).alias("scatter"),
-        total.alias("rows"),
-    )
+_PACKED = "group int, rows bigint, mean array<double>, scatter array<double>"
 
 
 @dataclass(frozen=True)
@@ -81,18 +31,33 @@ class LeastSquares:
 
 @dataclass(frozen=True)
 class Moments:
-    """All that least squares needs to know of a set of rows. The last column is the target."""
+    """All that least squares needs to know of a set of rows. The last column is the target.
+
+    ``scatter`` is the sum of products of deviations from the means.
+    """
 
     rows: int
     mean: np.ndarray
     scatter: np.ndarray
 
+    @classmethod
+    def of(cls, vectors: np.ndarray) -> "Moments":
+        """Values are taken relative to the first row, which makes a constant column exactly zero."""
+        shifted = vectors - vectors[0]
+        deviations = shifted - shifted.mean(axis=0)
+        return cls(len(vectors), vectors[0] + shifted.mean(axis=0), deviations.T @ deviations)
+
     def __add__(self, other: "Moments") -> "Moments":
         rows, gap = self.rows + other.rows, other.mean - self.mean
         between = np.outer(gap, gap) * (self.rows * other.rows / rows)
         mean = self.mean + gap * (other.rows / rows)
         return Moments(rows, mean, self.scatter + other.scatter + between)
 
+    def about_zero(self) -> "Moments":
+        """The moments on which ``least_squares`` fits a line without an intercept."""
+        scatter = self.scatter + self.rows * np.outer(self.mean, self.mean)
+        return Moments(self.rows, np.zeros_like(self.mean), scatter)
+
     def correlation(self, a: int, b: int) -> float | None:
         """Pearson's correlation of two columns; None if either is constant."""
         spread = self.scatter[a, a] * self.scatter[b, b]
@@ -119,20 +84,52 @@ class Moments:
         return float(np.sqrt(variance + (line.intercept + error @ self.mean) ** 2))
 
 
+def _packed(group: int, moments: Moments) -> pa.RecordBatch:
+    figures = {"rows": [moments.rows], "mean": [moments.mean], "scatter": [moments.scatter.ravel()]}
+    return pa.record_batch({"group": pa.array([group], pa.int32())} | figures)
+
+
+def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Moments]]:
+    for batch in batches:
+        for group, rows, mean, scatter in (row.values() for row in batch.to_pylist()):
+            yield group, Moments(rows, np.array(mean), np.reshape(scatter, (len(mean), -1)))
+
+
+def _pooled(parts: Iterable[tuple[int, Moments]]) -> dict[int, Moments]:
+    pooled = {}
+    for group, part in parts:
+        pooled[group] = pooled[group] + part if group in pooled else part
+    return pooled
+
+
+def _batch_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Moments]]:
+    for batch in batches:
+        groups = batch["group"].to_numpy()
+        vectors = batch["vector"].flatten().to_numpy().reshape(len(groups), -1)
+        yield from ((int(group), Moments.of(vectors[groups == group])) for group in np.unique(groups))
+
+
+def _partition_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (_packed(*pooled) for pooled in _pooled(_batch_moments(batches)).items())
+
+
+def _pool_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (_packed(*pooled) for pooled in _pooled(_unpacked(batches)).items())
+
+
 def group_moments(
     rows: DataFrame, vector: Column, group: Column | None = None
 ) -> dict[int, Moments]:
-    """The ``Moments`` of an array without nulls, per integer ``group``, which is 0 by default."""
+    """The ``Moments`` of an array without nulls, per integer ``group``, which is 0 by default.
+
+    Each task reduces its rows to one per group, so the groups should be few, such as months.
+    """
     vectors = rows.select(
         (F.lit(0) if group is None else group).cast("int").alias("group"),
         vector.cast("array<double>").alias("vector"),
     )
-    pairs = collect_at_most(_pair_moments(vectors), MAX_MOMENTS, "covariances")
-    found, width = {}, max((pair.b + 1 for pair in pairs), default=0)
-    for pair in pairs:
-        if pair.group not in found:
-            found[pair.group] = Moments(pair.rows, np.zeros(width), np.zeros((width, width)))
-        moments = found[pair.group]
-        moments.mean[pair.a] = pair.mean_a
-        moments.scatter[pair.a, pair.b] = moments.scatter[pair.b, pair.a] = pair.scatter
-    return found
+    partitions = vectors.mapInArrow(_partition_moments, _PACKED)
+    pools = partitions.groupBy("group", F.pmod(F.xxhash64("mean"), F.lit(POOLS)))
+    pooled = pools.applyInArrow(_pool_moments, _PACKED).toArrow()
+    parts = sorted(_unpacked(pooled.to_batches()), key=lambda part: part[1].mean.tolist())
+    return _pooled(parts)

@@ -47,8 +47,8 @@ def model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip's filled, standardized and indicator-coded model input, and its label."""
     trips = split_history(spark, data_dir)
     learned = Preparation.learn(side(trips, "train"), NUMERIC_FEATURES, CATEGORICAL_FEATURES)
-    features = learned.standardized_vector.alias("features")
-    return trips.select("id", "split", features, F.col(TARGET).alias("label"))
+    matrix = learned.with_vector(trips, "features", standardized=True)
+    return matrix.select("id", "split", "features", F.col(TARGET).alias("label"))
 
 
 def impute_live_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,9 +59,11 @@ def impute_live_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     learned = Preparation.learn(reference, list(scores), list(slots))
     missing = [~is_finite(F.col(name)) for name in scores] + [F.isnull(name) for name in slots]
     rides = current.select("ride_id", *scores, *slots).distinct()
+    for name, alias in slots.items():
+        rides = learned.categorical[name].with_indicators(rides, name, alias)
     return rides.select(
         "ride_id",
         *(learned.standardized(name).alias(alias) for name, alias in scores.items()),
-        *(learned.indicators(name).alias(alias) for name, alias in slots.items()),
+        *slots.values(),
         total_of([cell.cast("int") for cell in missing]).alias("filled_cells"),
     )

@@ -164,6 +164,12 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return write_table(rows, workspace(rows.sparkSession, label))
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """The same, keeping the rows in their partitions and order."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows at hand while several outputs are written from them."""
