@@ -15,6 +15,7 @@ from typing import Literal
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,9 @@ from tripflow.llm.pieces import append_id
 from tripflow.llm.words import WordMemo, Words, offsets_of
 from tripflow.operators.lookups import small_frame
 
-STRINGS_AT_ONCE = 2048
+STRINGS_AT_ONCE = 256
+# Single words go to the library this many to a string, each followed by a rare word of one token.
+WORDS_PER_STRING, DIVIDER = 128, "`"
 
 
 @dataclass(frozen=True)
@@ -78,6 +81,23 @@ def _encode(tokenizer: Tokenizer, strings: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets_of(lengths), np.concatenate(parts))
 
 
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
+    """The same for single words, without the library's overhead for each of them."""
+    divider = tokenizer.encode(DIVIDER, add_special_tokens=False).ids
+    bounds = np.append(np.arange(0, len(words), WORDS_PER_STRING), len(words))
+    groups = pa.ListArray.from_arrays(bounds, words.cast(pa.string()))
+    lists = [_encode(tokenizer, words[:0])]
+    for group, joined in zip(groups, _encode(tokenizer, pc.binary_join(groups, f" {DIVIDER} "))):
+        ids = joined.values.to_numpy()
+        ends = np.append(np.flatnonzero(ids == divider[0]), len(ids))
+        if len(divider) == 1 and len(ends) == len(group):
+            offsets = np.append(0, ends - np.arange(len(ends)))
+            lists.append(pa.ListArray.from_arrays(offsets, ids[ids != divider[0]]))
+        else:
+            lists.append(_encode(tokenizer, group.values))
+    return pa.concat_arrays(lists)
+
+
 def _require_separate_words(tokenizer: Tokenizer) -> None:
     probe = "One  two,\tthree\n\n4 5 (six) "
     whole, apart = (_encode(tokenizer, pa.array(texts)) for texts in ([probe], probe.split()))
@@ -95,7 +115,7 @@ def _token_rows(ordered: DataFrame, encoder: Encoder) -> DataFrame:
         tokenizer, part, written = Tokenizer.from_str(definition), TaskContext.get().partitionId(), 0
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        encode_words = WordMemo(lambda words: _encode(tokenizer, words))
+        encode_words = WordMemo(lambda words: _encode_words(tokenizer, words))
         for batch in batches:
             if encoder.by_word:
                 words = Words.split(batch["text"])

@@ -110,20 +110,29 @@ class Words:
 
 
 class WordMemo:
-    """Remembers a costly function of words within a task, and starts afresh when it is full."""
+    """Remembers a costly function of words within a task, and starts afresh when it is full.
+
+    Words are found through their sorted hashes, and then compared in full.
+    """
 
     def __init__(self, compute: Callable[[pa.Array], pa.Array]):
-        self.compute, self.words, self.values = compute, None, None
+        self.compute, self.words, self.values = compute, pa.nulls(0), pa.nulls(0)
+        self.hashes, self.places = np.zeros(0, np.uint64), np.zeros(0, np.int32)
 
     def __call__(self, words: pa.Array) -> pa.Array:
-        if self.words is None or self.words.nbytes + self.values.nbytes > MEMO_BYTES:
+        hashes = hash_strings(words)
+        order = np.argsort(hashes).astype(np.int32)
+        if not len(self.words) or self.words.nbytes + self.values.nbytes > MEMO_BYTES:
             self.words, self.values = words, self.compute(words)
+            self.hashes, self.places = hashes[order], order
             return self.values
-        places = np.array(pc.index_in(words, self.words).fill_null(-1))
-        is_new = places < 0
-        if is_new.any():
-            new = words.filter(is_new)
-            places[is_new] = len(self.words) + np.arange(len(new))
-            self.words = pa.concat_arrays([self.words, new])
-            self.values = pa.concat_arrays([self.values, self.compute(new)])
+        slots, places = np.searchsorted(self.hashes, hashes[order]), np.empty(len(words), np.int32)
+        places[order] = self.places.take(slots, mode="clip")
+        is_new = np.array(pc.not_equal(self.words.take(places), words), bool)[order]
+        if len(new := order[is_new]):
+            places[new] = len(self.words) + np.arange(len(new))
+            self.hashes = np.insert(self.hashes, slots[is_new], hashes[new])
+            self.places = np.insert(self.places, slots[is_new], places[new])
+            self.words = pa.concat_arrays([self.words, words.take(new)])
+            self.values = pa.concat_arrays([self.values, self.compute(words.take(new))])
         return self.values.take(places)
