@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import keyed, records
 from tripflow.operators import quantiles
+from tripflow.operators.drift import table_drift
 from tripflow.operators.lookups import small_frame
 from tripflow.plans.inputs import history_features
 from tripflow.plans.monitoring import approx_prediction_quantiles
@@ -53,6 +54,21 @@ def test_quantiles_of_too_many_large_groups_to_broadcast(spark, as_if_large):
     assert_exact_quantiles(spark)
 
 
+@pytest.mark.parametrize("values", ["1720000001", "1720000001 + id % 3", "1720000001 + id / 7"])
+def test_large_and_small_groups_give_the_very_same_drift(spark, monkeypatch, values):
+    reference = spark.range(1008).selectExpr(f"double({values}) AS seconds")
+    current = reference.limit(100).selectExpr("seconds + 0.25 AS seconds")
+
+    def figures() -> list[dict]:
+        grouped = reference.withColumn("name", F.lit(1))
+        cuts = quantiles.aggregate_with_quantiles(grouped, ["name"], F.col("seconds"), SHARES)
+        return records(cuts) + records(table_drift(reference, current))
+
+    expected = figures()
+    monkeypatch.setattr(quantiles, "MAX_SMALL_GROUP", 1000)
+    assert figures() == expected
+
+
 def assert_near_rank(estimate: float, values, share: float, error: float) -> None:
     ordered, count = np.sort(values), len(values)
     places = math.floor((share - error) * count), math.ceil((share + error) * count) + 1

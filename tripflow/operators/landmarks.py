@@ -4,21 +4,17 @@ Nearness is judged by the straight line between points on the unit sphere, which
 as the great-circle distance does and needs no trigonometry per landmark.
 """
 
+import json
 import math
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tripflow.functions.geo import Point, haversine_miles, trip_end, unit_vector
 from tripflow.functions.numeric import is_finite, total_of
 from tripflow.operators.lookups import Lookup
-from tripflow.session import ship_with_tasks
 from tripflow.sources.storage import materialize
 
-ship_with_tasks(__name__)
-
 MAX_SCANNED_LANDMARKS = 512
 # The steps in which space is cut into cubes. The last ones have an edge of about 100 metres.
 HALVINGS = (4, 8, 10, 12, 14, 16, 18)
@@ -28,27 +24,24 @@ _END, _LANDMARK = Point("end_latitude", "end_longitude"), Point("latitude", "lon
 _PLACE = "struct<landmark: string, latitude: double, longitude: double>"
 
 
-def _on_sphere(latitude: np.ndarray, longitude: np.ndarray) -> np.ndarray:
-    lat, lon = np.radians(latitude), np.radians(longitude)
-    return np.array([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
+def _squared_gap(end: str, place: Row) -> str:
+    lat, lon = math.radians(place.latitude), math.radians(place.longitude)
+    axes = math.cos(lat) * math.cos(lon), math.cos(lat) * math.sin(lon), math.sin(lat)
+    gaps = (f"(_{end}_{number} - {axis!r}D)" for number, axis in enumerate(axes))
+    return " + ".join(f"{gap} * {gap}" for gap in gaps)
 
 
 def _by_scanning(trips: DataFrame, places: list[Row]) -> DataFrame:
     """Try every one of a few landmarks inside each task, without a shuffle."""
-    choices = pa.array([place.asDict() for place in sorted(places)])
-    spots = _on_sphere(choices.field("latitude").to_numpy(), choices.field("longitude").to_numpy())
-
-    @F.arrow_udf(_PLACE)
-    def nearest_place(latitude: pa.Array, longitude: pa.Array) -> pa.Array:
-        x, y, z = _on_sphere(np.asarray(latitude), np.asarray(longitude))
-        best, least = np.zeros(len(x), np.intp), np.full(len(x), np.inf)
-        for number, (a, b, c) in enumerate(spots.T):
-            gap = (x - a) ** 2 + (y - b) ** 2 + (z - c) ** 2
-            best[gap < least] = number
-            np.minimum(least, gap, out=least)
-        return choices.take(best)
-
-    return trips.withColumns({f"_{end}": nearest_place(*trip_end(end)) for end in _ENDS})
+    places = sorted(places)
+    choices = F.from_json(F.lit(json.dumps([place.asDict() for place in places])), f"array<{_PLACE}>")
+    for end in _ENDS:
+        axes = {f"_{end}_{number}": axis for number, axis in enumerate(unit_vector(trip_end(end)))}
+        gaps = F.expr(f"array({', '.join(_squared_gap(end, place) for place in places)})")
+        nearest = F.array_position(f"_{end}", F.array_min(f"_{end}")).cast("int")
+        measured = trips.withColumns(axes).withColumn(f"_{end}", gaps)
+        trips = measured.withColumn(f"_{end}", F.element_at(choices, nearest))
+    return trips
 
 
 def _cube(point: Point, halvings: int) -> Column:

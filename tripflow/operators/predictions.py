@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tripflow.functions.numeric import finite_or_null, in_range, is_finite
 from tripflow.functions.temporal import week_start
 from tripflow.operators.quantiles import aggregate_with_quantiles
+from tripflow.sources.storage import materialize
 
 STATISTICS = ("mean_eta", "median_eta", "std_eta", "min_eta", "max_eta", "p95_eta")
 ETA_QUANTILES = {"median_eta": 0.5, "p95_eta": 0.95}
@@ -23,6 +24,11 @@ def distinct_predictions(served: DataFrame, model_name: str | None = None) -> Da
     return own.dropDuplicates(["ride_id"]).withColumn("model_name", F.lit(model_name))
 
 
+def stored_etas(served: DataFrame, model_name: str | None = None) -> DataFrame:
+    """The model and ETA of each prediction, deduplicated once for statistics that take several passes."""
+    return materialize(distinct_predictions(served, model_name).select("model_name", "eta_minutes"), "etas")
+
+
 def range_counts(bounds: tuple[float, float]) -> list[Column]:
     """Aggregates of the ETAs that are missing, not finite or outside the inclusive bounds."""
     invalid = F.count_if(~in_range(F.col("eta_minutes"), bounds))

@@ -7,7 +7,6 @@ are counted inside each task and never shuffled; a trillion of them take three o
 """
 
 from collections.abc import Sequence
-from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -60,13 +59,16 @@ def aggregate_with_quantiles(
 
 
 def _wanted_positions(groups: DataFrame, shares: Sequence[float]) -> DataFrame:
-    """For each quantile, the one or two sorted positions it lies between, with their weights."""
+    """For each quantile, the one or two sorted positions it lies between, with their weights.
+
+    The arithmetic is that of Spark's ``percentile``, so a group's size changes no bit of a result.
+    """
     wanted = []
     for index, share in enumerate(shares):
-        over, under = Fraction(share).limit_denominator(100_000).as_integer_ratio()
-        below, rest = (f"((_size - 1) * {over} {operator} {under})" for operator in ("div", "%"))
-        wanted.append(f"{index}, {below}, 1 - {rest} / {under}")
-        wanted.append(f"{index}, {below} + 1, {rest} / {under}")
+        position = f"(_size - 1) * {float(share)!r}D"
+        below = f"floor({position})"
+        wanted.append(f"{index}, {below}, {below} + 1 - {position}")
+        wanted.append(f"{index}, {below} + 1, {position} - {below}")
     stacked = f"stack({len(wanted)}, {', '.join(wanted)}) AS (_index, _position, _weight)"
     return groups.selectExpr("*", stacked).where(F.col("_weight") > 0)
 
@@ -103,5 +105,10 @@ def _by_counting(
     while not searches.where(is_open).isEmpty():
         narrowed = _narrow(values, searches.where(is_open), keys)
         searches = Lookup(searches.where(~is_open).union(narrowed), keys).figures
-    in_order = (F.expr(f"sum(if(_index = {i}, _low * _weight, 0))") for i in range(len(shares)))
-    return searches.groupBy(*keys).agg(F.array(*in_order).alias("_all"))
+
+    def interpolated(index: int) -> Column:
+        value = F.when(F.col("_index") == index, F.col("_low"))
+        between = F.sum(value * F.col("_weight"))
+        return F.when(F.min(value) == F.max(value), F.min(value)).otherwise(between)
+
+    return searches.groupBy(*keys).agg(F.array(*map(interpolated, range(len(shares)))).alias("_all"))
