@@ -1,10 +1,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import csv_line, keyed, stop, table, trip
+from tests.support import assert_matches_sql, csv_line, keyed, stop, table, trip
 from tripflow.operators.lookups import small_frame
 from tripflow.plans.dataset import dataset_job, dataset_manifest
-from tripflow.plans.refresh import GrowingDataset
+from tripflow.plans.refresh import GrowingDataset, restore_dataset_version
+from tripflow.plans.refresh_sql import TAGGED_VERSIONS
 from tripflow.sources import datasets
 from tripflow.sources.versions import Versions
 
@@ -57,6 +58,36 @@ def test_the_months_of_a_manifest_add_up(spark, made_up_dir, split_trips):
         assert combine(month[name] for month in months.values()) == whole[name]
 
 
+def test_a_month_is_written_as_few_files(spark, split_trips, tmp_path):
+    manifest = datasets.publish_dataset(split_trips.repartition(8), str(tmp_path))
+    assert len(list(tmp_path.rglob("*.parquet"))) == len(manifest["slices"]) - 1
+
+
+def test_restored_tags_hold_what_they_were_published_with(spark, small_dir):
+    assert_matches_sql(restore_dataset_version(spark, small_dir), small_dir, TAGGED_VERSIONS)
+
+
+def test_only_a_whole_and_sound_version_is_restored(spark, split_trips, tmp_path, monkeypatch):
+    store, root = str(tmp_path / "store"), str(tmp_path / "restored")
+    tagged = datasets.tag_dataset(split_trips, store, "release/1")
+    stored = sorted(tmp_path.glob("store/data/*/*/*.parquet"))
+    with pytest.raises(FileExistsError, match="already has the tag"):
+        datasets.tag_dataset(split_trips, store, "release/1")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(datasets.storage, "commit_json", stop)
+        datasets.tag_dataset(split_trips.limit(1), store, "v2")
+    with pytest.raises(LookupError, match="no tag v2"):
+        datasets.restore_dataset(spark, store, "v2", root)
+    assert fingerprints(datasets.restore_dataset(spark, store, "release/1", root)) == fingerprints(tagged)
+
+    stray = stored[-1].with_name("stray.parquet")
+    for content, error in ((stored[-1].read_bytes(), ValueError), (b"damaged for the test", OSError)):
+        stray.write_bytes(content)
+        with pytest.raises(error, match="differs from its manifest|may be damaged"):
+            datasets.restore_dataset(spark, store, "release/1", root)
+    assert datasets.verify_dataset(spark, root)["version"] == 1
+
+
 def test_a_version_cannot_be_published_twice(spark, tmp_path):
     versions = Versions(spark, str(tmp_path))
     versions.publish({"by": "first"}, after=0)

@@ -5,11 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tripflow.operators import validation
+from tripflow.operators import lookups, validation
 from tripflow.plans import drift, monitoring, performance, profiles, runs, serving
 from tripflow.plans.inputs import history_features
 from tripflow.plans.validation import daily_rule_failures, validation_funnel
-from tripflow.sources.tables import read_table
+from tripflow.sources.tables import read_table, stream_table
+from tripflow.streaming.runtime import first_arrivals
 
 
 @pytest.fixture
@@ -25,13 +26,34 @@ def operators(plan: str, name: str) -> int:
     return len(re.findall(rf"^\(\d+\) {name}", plan, re.MULTILINE))
 
 
-@pytest.mark.parametrize("report", [history_features, serving.request_features])
-def test_features_take_one_scan_one_shuffle_and_no_python(spark, small_dir, plan_of, report):
-    plan = plan_of(report(spark, small_dir))
+def test_request_features_take_one_scan_one_shuffle_and_no_python(spark, small_dir, plan_of):
+    plan = plan_of(serving.request_features(spark, small_dir))
     assert (operators(plan, "Scan"), operators(plan, "Exchange")) == (1, 1)
     assert "Python" not in plan
 
 
+@pytest.mark.parametrize("report", [history_features, profiles.nearest_landmarks])
+def test_once_ids_are_counted_trips_are_only_scanned_and_filtered(spark, small_dir, plan_of, report):
+    plan = plan_of(report(spark, small_dir))
+    assert (operators(plan, "Scan"), operators(plan, "Exchange")) == (1, 0)
+    assert "GreaterThanOrEqual(pickup_latitude,40.5)" in plan
+    assert not re.search("Python|Aggregate|Sort", plan)
+
+
+def test_diagnosis_counts_ids_once(spark, small_dir, plan_of):
+    plan = plan_of(validation.diagnose(read_table(spark, small_dir, "raw_trips")))
+    assert operators(plan, "Scan") == 1 and "Aggregate" not in plan
+
+
+def test_predictions_are_deduplicated_before_their_quantile_passes(spark, small_dir, plan_of):
+    assert "ride_id" not in plan_of(monitoring.prediction_summary(spark, small_dir))
+
+
+def test_streams_are_deduplicated_without_python(spark, small_dir, plan_of):
+    plan = plan_of(first_arrivals(stream_table(spark, small_dir, "eta_requests"), ["request_id"]))
+    assert "Deduplicate" in plan and not re.search("Python|Arrow", plan)
+
+
 def test_unused_columns_are_not_read(spark, small_dir, plan_of):
     assert "store_and_fwd_flag" not in plan_of(profiles.hourly_trip_profile(spark, small_dir))
     assert "surge_factor" not in plan_of(performance.error_by_segment(spark, small_dir))
@@ -64,7 +86,8 @@ def test_no_join_pairs_all_rows(spark, small_dir, plan_of, report):
 
 
 @pytest.mark.parametrize("hot_id", ["placeholder", None])
-def test_copies_of_one_row_are_spread_over_the_join(spark, small_dir, hot_id):
+def test_copies_of_one_row_are_spread_over_the_join(spark, small_dir, monkeypatch, hot_id):
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_ROWS", 0)
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.enabled", "false")

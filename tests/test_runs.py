@@ -5,7 +5,7 @@ import pytest
 from tests.support import assert_matches_sql, keyed, table, write_tables
 from tripflow.operators import runs as run_operators
 from tripflow.plans import runs, runs_sql
-from tripflow.sources.run_store import TrackedRun
+from tripflow.sources.run_store import TrackedRun, read_run_files
 
 
 def run(path: str, rmse: str | None, status: int = 3, **params: str) -> dict[str, str]:
@@ -70,6 +70,17 @@ def test_a_folder_tree_exports_like_its_table(spark, summaries, tmp_path):
     assert sorted(row["run_name"] for row in written) == [""] * 8 + ['a|b, "c"\nd']
 
 
+def test_artifacts_are_never_listed(spark, tmp_path):
+    for name, text in run("1/a", "2", depth="3").items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(text)
+    # Whatever entered this folder would find the store again, and again.
+    (tmp_path / "1/a/artifacts").symlink_to(tmp_path)
+    found = read_run_files(spark, str(tmp_path), ["meta.yaml", "metrics/r2", "params/"])
+    assert sorted(keyed(found, "file_path")) == ["1/a/meta.yaml", "1/a/params/depth"]
+    assert found.inputFiles() == []
+
+
 def test_the_export_fails_without_runs(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="not found"):
         runs.export_job(spark, str(tmp_path / "absent"), str(tmp_path))

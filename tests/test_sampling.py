@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripflow.operators import sampling
-from tripflow.operators.lookups import collect_at_most
+from tripflow.operators.lookups import Lookup, collect_at_most
 from tripflow.operators.ordering import number_rows
 from tripflow.plans.ingestion import sample_raw_trips
 from tripflow.plans.preparation import approx_stable_split
@@ -37,6 +37,20 @@ def test_each_copy_of_a_row_is_drawn_on_its_own(spark):
     assert sample[None] == pytest.approx(1000, abs=100)
 
 
+def test_a_sample_too_large_for_one_task_has_the_same_rows(spark, monkeypatch):
+    rows = spark.range(3000).select(F.expr("if(id % 3 = 0, -1, id) AS id"))
+    expected = sorted(sampling.exact_sample(rows, 500).collect())
+    monkeypatch.setattr(sampling, "MAX_SORTED_ROWS", 10)
+    assert sorted(sampling.exact_sample(rows, 500).collect()) == expected
+
+
+def test_long_keys_are_neither_fetched_nor_broadcast(spark):
+    keys = spark.range(3).selectExpr("repeat('x', int(id) * 5000) AS key")
+    lookup = Lookup(keys.withColumn("size", F.length("key")), ["key"])
+    assert not lookup.is_small
+    assert sorted(row.size for row in lookup.attach(keys).collect()) == [0, 5000, 10_000]
+
+
 def test_a_small_table_is_returned_whole(spark):
     rows = spark.range(9).select((F.col("id") % 2).alias("id"))
     assert sorted(sampling.exact_sample(rows, 10).collect()) == sorted(rows.collect())

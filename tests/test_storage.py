@@ -1,10 +1,11 @@
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 
-from tripflow.sources import storage
+from tripflow.sources import live_tables, storage
 from tripflow.sources.tables import stream_table
+from tripflow.sources.versions import Versions
 
 
 def test_scratch_tables_go_to_the_sessions_shared_folder(spark):
@@ -27,13 +28,28 @@ def test_a_new_table_never_replaces_what_is_there(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
-def test_the_newest_batch_holds_a_keys_current_row(spark, tmp_path):
-    table, types = str(tmp_path / "table"), {"id": "bigint", "note": "string"}
-    assert storage.read_upserts(spark, table, types, ["id"]).isEmpty()
-    for batch, (rows, note) in {9: (2, "'old'"), 10: (1, "string(NULL)")}.items():
-        storage.write_batch(spark.range(rows).selectExpr("id", f"{note} AS note"), table, batch)
-    current = storage.read_upserts(spark, table, types, ["id"])
-    assert sorted(current.collect()) == [(0, None), (1, "old")]
+def test_the_newest_upsert_holds_a_keys_row_and_reads_stay_short(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(live_tables, "UPSERTS_PER_SNAPSHOT", 2)
+    table = live_tables.LiveTable(spark, str(tmp_path), "id bigint, note string", ["id"])
+    assert table.read().isEmpty()
+    for rows, note in ((4, "'old'"), (3, "string(NULL)"), (2, "'newer'"), (1, "'newest'")):
+        table.upsert(spark.range(rows).selectExpr("id", f"{note} AS note"))
+        assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) <= 2
+    assert sorted(table.read().collect()) == [(0, "newest"), (1, "newer"), (2, None), (3, "old")]
+
+
+@pytest.mark.parametrize("update", [live_tables.LiveTable.replace, live_tables.LiveTable.upsert])
+def test_a_failed_update_leaves_the_previous_rows_readable(spark, tmp_path, update):
+    table = live_tables.LiveTable(spark, str(tmp_path), "id bigint", ["id"])
+    table.replace(spark.range(3))
+    with pytest.raises(PySparkException):
+        update(table, spark.range(9).selectExpr("if(id = 8, raise_error('stopped'), id) AS id"))
+    assert table.read().count() == 3
+
+
+def test_the_latest_version_is_found_among_many(spark, tmp_path):
+    versions = Versions(spark, str(tmp_path))
+    assert [versions.publish({})["version"] for _ in range(18)] == list(range(1, 19))
 
 
 def test_a_stream_needs_its_source_to_exist(spark, tmp_path):

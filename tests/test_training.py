@@ -12,7 +12,7 @@ from tests.support import QUICK, keyed, records
 from tripflow.config import DEFAULT, Config
 from tripflow.functions.metrics import METRICS
 from tripflow.models.packages import ModelPackage, Registry
-from tripflow.plans import experiments, training
+from tripflow.plans import experiments, serving, training
 from tripflow.plans.dataset import stored_history
 from tripflow.plans.inputs import side
 from tripflow.plans.runs import export_job
@@ -89,6 +89,14 @@ def test_a_tree_model_beats_the_linear_one_on_held_out_trips(spark, made_up_dir,
     np.testing.assert_allclose(found.predicted_seconds, np.expm1(found.predicted_log))
 
 
+def test_the_served_booster_gives_longer_trips_longer_durations(spark, small_dir):
+    answers = serving.score_with_trained_model(spark, small_dir)
+    accepted = serving.request_features(spark, small_dir).join(answers, "request_id").toPandas()
+    assert np.mean(accepted.status == "success") >= 0.99
+    nearby = accepted[accepted.haversine_dist < 50]
+    assert nearby.haversine_dist.rank().corr(nearby.trip_duration_seconds.rank()) >= 0.75
+
+
 def test_validation_rows_influence_no_fit(split_trips, tmp_path):
     def predictions(trips) -> list[list]:
         fitted = training.fit_candidates(trips, str(tmp_path), QUICK)

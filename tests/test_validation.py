@@ -6,7 +6,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import INF, NAN, keyed, records, table, trip
-from tripflow.operators import validation
+from tripflow.operators import lookups, validation
 from tripflow.operators.features import add_features
 from tripflow.plans.validation import clean_trips, cleaning_job
 from tripflow.schemas import DATASET_TYPES, TARGET
@@ -58,9 +58,11 @@ def test_cleaning_keeps_the_valid_trips_and_reports_counts(raw, tmp_path):
     assert list(report.values()) == [len(RAW), len(VALID), len(REJECTED)]
 
 
-@pytest.mark.parametrize("hot_ids", [1, 100])
-def test_diagnosis_names_every_broken_rule_of_the_first_failed_stage(raw, monkeypatch, hot_ids):
-    monkeypatch.setattr(validation, "HOT_IDS", hot_ids)
+@pytest.mark.parametrize("broadcast_rows, hot_ids", [(100, 100), (0, 100), (0, 1)])
+def test_diagnosis_names_every_broken_rule_of_the_first_failed_stage(raw, monkeypatch, broadcast_rows, hot_ids):
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(lookups, "HOT_KEYS", hot_ids)
+    assert set(keyed(validation.clean(raw), "id")) == {row[0] for row in VALID}
     found = [(r["id"], r["stage"], r["failed_rules"]) for r in records(validation.diagnose(raw))]
     expected = [(row[0], None, None) for row in VALID] + [(r[0], s, f) for r, s, f in REJECTED]
     assert sorted(found, key=repr) == sorted(expected, key=repr)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripflow.config import DEFAULT, Config
 from tripflow.models.packages import ModelPackage, Registry
 from tripflow.operators.csv_records import parse_trips
+from tripflow.operators.runs import SUMMARY_FILES
 from tripflow.operators.sampling import exact_sample
 from tripflow.plans import (
     dataset,
@@ -20,11 +21,13 @@ from tripflow.plans import (
     experiments,
     ingestion,
     lifecycle,
+    mixed_ingestion,
     monitoring,
     performance,
     preparation,
     profiles,
     refresh,
+    reruns,
     runs,
     serving,
     training,
@@ -34,6 +37,8 @@ from tripflow.schemas import TABLES
 from tripflow.session import build_session
 from tripflow.sources import datasets
 from tripflow.sources.deliveries import read_deliveries
+from tripflow.sources.run_store import read_run_files
+from tripflow.sources.storage import materialize
 from tripflow.sources.tables import stream_parquet
 from tripflow.streaming import monitoring as live_monitoring
 from tripflow.streaming import outcomes as live_outcomes
@@ -46,7 +51,7 @@ SHOWN_ROWS = 50
 _REPORT_SIGNATURE = {"spark": SparkSession, "data_dir": str, "return": DataFrame}
 _PLANS = (
     *(ingestion, validation, dataset, refresh, profiles, preparation, training, experiments),
-    *(serving, monitoring, drift, performance, runs, lifecycle),
+    *(serving, monitoring, drift, performance, runs, reruns, lifecycle),
 )
 
 
@@ -78,9 +83,10 @@ class Commands:
     def _fresh_trips(self, raw_dir: str) -> DataFrame:
         return parse_trips(read_deliveries(self.spark, raw_dir))
 
-    def ingest(self, raw_dir: str, output: str):
-        """Load a folder of trip CSV files, setting malformed lines aside."""
-        ingestion.ingestion_job(self.spark, raw_dir, output)
+    def ingest(self, raw_dir: str, output: str, mixed: bool = False):
+        """Load a folder of trip CSV files; with --mixed also ZIP archives, and columns by header."""
+        load = mixed_ingestion.mixed_ingestion_job if mixed else ingestion.ingestion_job
+        load(self.spark, raw_dir, output)
 
     def sample(self, table: str, size: int, output: str):
         """Write a seeded sample of exactly this many rows to a new table."""
@@ -91,11 +97,23 @@ class Commands:
         validation.cleaning_job(self._table(raw_trips), output)
         validation.quarantine_job(self._table(raw_trips), output)
 
-    def build_dataset(self, source: str, output: str, csv: bool = False):
-        """Build a version of the feature dataset from raw trips or, with --csv, from CSV files."""
-        if csv:
-            return dataset.csv_dataset_job(self.spark, source, output)
-        return dataset.dataset_job(self._table(source), output)
+    def build_dataset(
+        self, source: str, output: str, csv: bool = False, mixed: bool = False, sample_size: int = 0
+    ):
+        """Build a version of the feature dataset from raw trips, or from files with --csv or --mixed."""
+        seed = self.config.seed
+        if csv or mixed:
+            return dataset.csv_dataset_job(self.spark, source, output, sample_size, seed, mixed)
+        raw = self._table(source)
+        return dataset.dataset_job(exact_sample(raw, sample_size, seed) if sample_size else raw, output)
+
+    def tag_dataset(self, root: str, store: str, tag: str):
+        """Keep the current dataset in a version store under a tag."""
+        return datasets.tag_dataset(datasets.read_dataset(self.spark, root), store, tag)
+
+    def restore_dataset(self, store: str, tag: str, root: str):
+        """Bring back a tagged version as the dataset at a location, and verify it."""
+        return datasets.restore_dataset(self.spark, store, tag, root)
 
     def verify_dataset(self, root: str):
         """Check the stored dataset against its manifest."""
@@ -112,6 +130,11 @@ class Commands:
         """Fit, track and rank the configured models, and put the best into service."""
         return training.training_job(self.spark, dataset_root, output, self.config)
 
+    def rerun(self, store: str, dataset_root: str, output: str):
+        """Refit each model with the parameters of its best tracked run."""
+        files = read_run_files(self.spark, store, (*SUMMARY_FILES, "params/"))
+        return reruns.rerun_job(materialize(files, "run-files"), dataset_root, output, self.config)
+
     def adopt_model(self, terms: str, model_name: str, registry: str):
         """Start a registry with a linear model from a table of terms."""
         package = ModelPackage.from_terms(self._table(terms), model_name)
@@ -221,7 +244,7 @@ def _parser() -> argparse.ArgumentParser:
             elif parameter.annotation is bool:
                 command.add_argument(option, action="store_true")
             else:
-                command.add_argument(option, default=parameter.default)
+                command.add_argument(option, type=parameter.annotation, default=parameter.default)
     return parser
 
 

@@ -14,8 +14,9 @@ from pyspark.sql.types import StructType
 from tripflow.sources.storage import materialize
 
 MAX_BROADCAST_ROWS = 100_000
-MAX_BROADCAST_BYTES = 64 * 2**20
+MAX_BROADCAST_ROW_BYTES = 1024
 SALTS = 64
+HOT_KEYS = 10_000
 
 
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
@@ -38,21 +39,30 @@ class Lookup:
 
     Figures that prove small are broadcast. Others are stored, and joined with every key spread
     over ``SALTS`` tasks. The salt is the input partition, so that even identical copies of one row
-    are spread, and a task that runs again sends its rows to the same place.
+    are spread, and a task that runs again sends its rows to the same place. If the figure
+    ``frequency`` tells how many rows a key has, only the ``HOT_KEYS`` most frequent are spread.
     """
 
-    def __init__(self, figures: DataFrame, keys: Sequence[str]):
-        head = figures.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-        self.keys = list(keys)
-        self.is_small = head.num_rows <= MAX_BROADCAST_ROWS and head.nbytes <= MAX_BROADCAST_BYTES
+    def __init__(self, figures: DataFrame, keys: Sequence[str], frequency: str | None = None):
+        self.keys, self.is_spread = list(keys), F.lit(True)
+        # An oversized row is fetched as null, so that the bytes are bounded before they travel.
+        row = F.struct("*").cast(figures.schema.toNullable())
+        if_short = F.when(F.octet_length(row.cast("string")) <= MAX_BROADCAST_ROW_BYTES, row)
+        head = figures.limit(MAX_BROADCAST_ROWS + 1).select(if_short.alias("row")).toArrow()["row"]
+        self.is_small = len(head) <= MAX_BROADCAST_ROWS and not head.null_count
         if self.is_small:
-            self.figures = figures.sparkSession.createDataFrame(head, figures.schema)
-        else:
-            self.figures = materialize(figures, "lookup")
+            fetched = pa.table(head.flatten(), figures.columns)
+            self.figures = figures.sparkSession.createDataFrame(fetched, figures.schema)
+            return
+        self.figures = materialize(figures, "lookup")
+        if frequency:
+            hottest = self.figures.orderBy(F.desc(frequency)).select(F.xxhash64(*keys)).take(HOT_KEYS)
+            self.is_spread = F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(f'{key}L' for (key,) in hottest)})")
 
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         if self.is_small:
             return rows.join(F.broadcast(self.figures), self.keys, how)
-        salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), F.lit(SALTS)))
-        copies = self.figures.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        salts = F.when(self.is_spread | F.isnull(self.keys[0]), SALTS).otherwise(1)
+        salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
+        copies = self.figures.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return salted.join(copies, [*self.keys, "_salt"], how).drop("_salt")

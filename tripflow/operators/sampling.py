@@ -8,11 +8,19 @@ from pyspark.sql import functions as F
 
 from tripflow.config import SEED, VALIDATION_SHARE
 from tripflow.functions.hashing import row_hash, seeded_digest, uniform_draw
+from tripflow.operators.ordering import number_rows
 
 PREFIX_DIGITS = 3
 MAX_SORTED_ROWS = 100_000
 
 
+def _earliest(rows: DataFrame, size: int) -> DataFrame:
+    """The rows of lowest ``_time``. Only a few of them are gathered in one task."""
+    if size <= MAX_SORTED_ROWS:
+        return rows.orderBy("_time").limit(size)
+    return number_rows(rows, [F.col("_time")], "_rank").where(F.col("_rank") <= size).drop("_rank")
+
+
 def exact_sample(rows: DataFrame, size: int, seed: int = SEED) -> DataFrame:
     """Exactly ``size`` rows, or all if there are fewer, drawn uniformly without replacement.
 
@@ -28,18 +36,13 @@ def exact_sample(rows: DataFrame, size: int, seed: int = SEED) -> DataFrame:
         return -F.log(uniform_draw(F.lit(seed), content, copy_no)) / (F.col("_copies") - copy_no)
 
     first_copy = F.lit(0).cast("bigint")
-    contenders = (
-        rows.groupBy(*names).agg(F.count("*").alias("_copies")).orderBy(gap(first_copy)).limit(size)
-    )
+    distinct = rows.groupBy(*names).agg(F.count("*").alias("_copies"))
+    contenders = _earliest(distinct.withColumn("_time", gap(first_copy)), size)
     copy_numbers = F.sequence(first_copy, F.least("_copies", F.lit(size)) - 1)
     earlier_copies = Window.partitionBy(*names).orderBy("_copy_no")
-    return (
-        contenders.withColumn("_copy_no", F.explode(copy_numbers))
-        .withColumn("_time", F.sum(gap(F.col("_copy_no"))).over(earlier_copies))
-        .orderBy("_time")
-        .limit(size)
-        .select(*names)
-    )
+    copies = contenders.withColumn("_copy_no", F.explode(copy_numbers))
+    timed = copies.withColumn("_time", F.sum(gap(F.col("_copy_no"))).over(earlier_copies))
+    return _earliest(timed, size).select(*names)
 
 
 def _last_validation_trip(ordered: DataFrame, share: Fraction) -> Row | None:

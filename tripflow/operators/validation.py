@@ -7,15 +7,17 @@ its values lie in their ``ranges``, and its ``distance`` and ``speed`` are physi
 import operator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.geo import haversine_miles, speed_mph, trip_end
 from tripflow.functions.numeric import in_range, parse_double, parse_whole
 from tripflow.functions.temporal import parse_meter_time
-from tripflow.operators.reshape import with_columns_once
+from tripflow.operators.lookups import Lookup
+from tripflow.operators.reshape import quoted, with_columns_once
 from tripflow.schemas import COORDINATES, TIME_COLUMNS, TRIP_COLUMNS, TRIP_TYPES, require_columns
 from tripflow.session import built_once
+from tripflow.sources.storage import materialize
 
 # The limits of a valid trip. All bounds are inclusive.
 VENDORS = (1, 2)
@@ -29,7 +31,6 @@ SPEED_MPH = (0.5, 80.0)
 STAGES = ("times", "id", "ranges", "distance", "speed")
 RULES = (*(name for name in TRIP_COLUMNS if name != "store_and_fwd_flag"), "distance", "speed")
 ROW_COUNTS = ("initial_rows", "retained_rows", "removed_rows")
-HOT_IDS = 10_000
 
 
 def coerce_trips(raw: DataFrame) -> DataFrame:
@@ -119,65 +120,46 @@ def identified_trips(raw: DataFrame) -> DataFrame:
     return coerce_trips(raw).withColumns(parsed_times()).dropna(subset=["id", *TIME_COLUMNS])
 
 
-def tally_ids(raw: DataFrame) -> DataFrame:
-    """One row per id with its number of ``copies`` and whether it ``is_clean``.
+def _repeated_ids(trips: DataFrame) -> Lookup:
+    """The ids that several rows claim, with their ``copies``, counted once and from ids alone.
 
-    Rows without an id or readable times share the null id. A clean id has one copy, so its row is
-    the trip. Every task reduces its share of a repeated id to one row before the shuffle, which is
-    why a placeholder id on a third of the table costs nothing.
+    Every task reduces its share of an id to one row before the shuffle, which is why a placeholder
+    id on a third of the table costs nothing.
     """
-    trips = coerce_trips(raw)
-    judged = trips.withColumns(parsed_times()).withColumns(
-        {
-            "id": F.when(_all({name: F.isnotnull(name) for name in TIME_COLUMNS}), F.col("id")),
-            "is_clean": _all(_range_rules() | _physics_rules()),
-        }
-    )
-    unique = F.col("id").isNotNull() & (F.count("*") == 1)
-    return judged.groupBy("id").agg(
-        *(F.first(name).alias(name) for name in trips.columns if name != "id"),
-        F.count("*").alias("copies"),
-        (unique & F.bool_and("is_clean")).alias("is_clean"),
-    )
+    counted = identified_trips(trips).groupBy("id").agg(F.count("*").alias("copies"))
+    return Lookup(materialize(counted.where("copies > 1"), "repeated-ids"), ["id"], "copies")
 
 
-def clean(raw: DataFrame, counts: Observation | None = None) -> DataFrame:
+@built_once
+def _scan_filter() -> Column:
+    """The range rules as plain comparisons, which Spark can hand to the file reader."""
+    bounds = {name: LATITUDES if name.endswith("latitude") else LONGITUDES for name in COORDINATES}
+    bounds |= {"passenger_count": PASSENGERS, "trip_duration": DURATION_SECONDS}
+    in_bounds = {name: F.col(name).between(*ends) for name, ends in bounds.items()}
+    return F.col("vendor_id").isin(*VENDORS) & _all(in_bounds)
+
+
+def clean(raw: DataFrame) -> DataFrame:
     """The trips that pass every stage. All copies of a repeated id are dropped.
 
-    ``counts`` receives the initial, retained and removed rows from the first action on the result.
+    The ids are counted at once. The trips are then only filtered, and not shuffled unless the
+    repeated ids are too many to broadcast.
     """
-    tally = tally_ids(raw)
-    if counts is not None:
-        initial, retained = F.coalesce(F.sum("copies"), F.lit(0)), F.count_if("is_clean")
-        figures = zip(ROW_COUNTS, (initial, retained, initial - retained))
-        tally = tally.observe(counts, *(figure.alias(name) for name, figure in figures))
-    return tally.where("is_clean").drop("copies", "is_clean")
+    plausible = identified_trips(raw).where(_scan_filter() & _all(_physics_rules()))
+    return _repeated_ids(raw).attach(plausible, "left_anti").select(*map(quoted, raw.columns))
 
 
 def _flag_repeated_ids(trips: DataFrame) -> DataFrame:
-    """Add ``id_repeats`` to every row without sending the copies of a hot id to one task.
+    """Add ``id_repeats`` to every row."""
+    counted = _repeated_ids(trips).attach(trips.select("id", F.struct("*").alias("trip")), "left")
+    return counted.select("trip.*", F.isnotnull("copies").alias("id_repeats"))
 
-    The ``HOT_IDS`` most frequent ids are settled by a broadcast. Their rows, like those without an
-    id, then cross the shuffle join under a stand-in key that spreads them.
-    """
-    repeated = (
-        trips.where(F.col("id").isNotNull())
-        .groupBy("id")
-        .agg(F.count_if(_all(_time_rules())).alias("copies"))
-        .where(F.col("copies") > 1)
-    )
-    hot = repeated.orderBy(F.desc("copies"), "id").limit(HOT_IDS)
-    marked = trips.join(F.broadcast(hot.select("id", F.lit(True).alias("_hot"))), "id", "left")
-    undecided = F.col("_hot").isNull() & F.col("id").isNotNull() & _all(_time_rules())
-    key = F.when(undecided, F.concat(F.lit("="), "id")).otherwise(
-        F.spark_partition_id().cast("string")
-    )
-    rest = repeated.select(F.concat(F.lit("="), "id").alias("_key"), F.lit(True).alias("_cold"))
-    return (
-        marked.withColumn("_key", key)
-        .join(rest, "_key", "left")
-        .select(*trips.columns, F.coalesce("_hot", "_cold", F.lit(False)).alias("id_repeats"))
-    )
+
+def with_verdicts(raw: DataFrame) -> DataFrame:
+    """Every raw row with its ``verdict``: the first stage that it fails, or ``valid``."""
+    judged = _flag_repeated_ids(coerce_trips(raw)).withColumn("verdict", row_verdict())
+    repeats = F.col("id_repeats") & (F.col("verdict") != "times")
+    return judged.withColumn("verdict", F.when(repeats, "id").otherwise(F.col("verdict"))).drop("id_repeats")
 
 
 def _broken(rules: dict[str, Column]) -> Column:

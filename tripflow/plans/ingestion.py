@@ -12,8 +12,7 @@ from tripflow.operators import csv_records
 from tripflow.operators.quality import comparable_cells
 from tripflow.operators.sampling import exact_sample
 from tripflow.schemas import TRIP_COLUMNS
-from tripflow.sources import storage
-from tripflow.sources.deliveries import measure_deliveries, read_deliveries
+from tripflow.sources import deliveries, storage
 from tripflow.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -23,25 +22,44 @@ SAMPLE_ROWS = 1_000
 DISTINCT_SKETCH_BITS = 14
 
 
+def store_lines(parsed: DataFrame, output: str) -> tuple[DataFrame, dict[str, int]]:
+    """Sort parsed lines into ``lines/status=loaded`` and the quarantine ``lines/status=malformed``.
+
+    Returns the loaded rows, and the counts that the same pass took.
+    """
+    counts, is_loaded = Observation(), F.isnull("malformed_line")
+    figures = F.count_if(is_loaded).alias("rows"), F.count_if(~is_loaded).alias("malformed_lines")
+    lines = parsed.withColumn("status", F.when(is_loaded, "loaded").otherwise("malformed"))
+    stored = storage.write_table(lines.observe(counts, *figures), f"{output}/lines", "status")
+    return stored.where(F.col("status") == "loaded"), counts.get | {"columns": len(TRIP_COLUMNS)}
+
+
 def ingestion_job(spark: SparkSession, raw_dir: str, output: str) -> DataFrame:
     """Load a folder of trip CSV files and return the loaded rows, each with its ``file_name``.
 
-    One pass sorts the lines into ``lines/status=loaded`` and the quarantine
-    ``lines/status=malformed`` under ``output``, and counts them for ``load_report.json``.
+    Columns are taken in the declared order. One pass writes ``lines`` under ``output``, and counts
+    them for ``load_report.json``. The report also counts the files with another header, and those
+    that are not CSV files by their name, which ``passed_over`` lists.
     """
-    delivered, counts = measure_deliveries(spark, raw_dir), Observation()
-    is_loaded = F.isnull("malformed_line")
-    figures = F.count_if(is_loaded).alias("rows"), F.count_if(~is_loaded).alias("malformed_lines")
-    lines = (
-        csv_records.parse_lines(read_deliveries(spark, raw_dir))
-        .withColumn("status", F.when(is_loaded, "loaded").otherwise("malformed"))
-        .observe(counts, *figures)
-    )
-    stored = storage.write_table(lines, f"{output}/lines", "status")
-    report = delivered | counts.get | {"columns": len(TRIP_COLUMNS)}
+    files, is_csv = deliveries.list_deliveries(spark, raw_dir), deliveries.is_csv_file(F.col("file_name"))
+    listed = files.agg(
+        F.count_if(is_csv).alias("files"),
+        F.sum(F.when(is_csv, F.col("bytes"))).alias("bytes"),
+        F.count_if(~is_csv).alias("passed_over_files"),
+    ).first()
+    if not listed.files:
+        raise FileNotFoundError(f"No trip CSV file found in {raw_dir}")
+    if listed.passed_over_files:
+        storage.write_table(files.where(~is_csv), f"{output}/passed_over")
+
+    headers, differs = Observation(), F.col("is_header") & (F.col("line_text") != csv_records.HEADER)
+    lines = deliveries.read_all_lines(spark, raw_dir)
+    lines = lines.observe(headers, F.count_if(differs).alias("files_with_other_header"))
+    loaded, counts = store_lines(csv_records.parse_lines(lines.where(deliveries.is_record())), output)
+    report = listed.asDict() | headers.get | counts
     storage.write_json(spark, f"{output}/load_report.json", report)
     log.info("Loaded %s: %s", raw_dir, report)
-    return stored.where(F.col("status") == "loaded").select("file_name", *TRIP_COLUMNS)
+    return loaded.select("file_name", *TRIP_COLUMNS)
 
 
 def sample_raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:

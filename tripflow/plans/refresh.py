@@ -15,9 +15,10 @@ from tripflow.functions.temporal import month_start
 from tripflow.operators.csv_records import parse_trips, record_lines
 from tripflow.operators.features import add_features
 from tripflow.operators.lookups import small_frame
-from tripflow.operators.validation import tally_ids
+from tripflow.operators.validation import clean, identified_trips
 from tripflow.schemas import DATASET_TYPES, TRIP_COLUMNS, as_ddl
-from tripflow.sources.storage import list_names, workspace
+from tripflow.sources import datasets
+from tripflow.sources.storage import list_names, materialize, workspace
 from tripflow.sources.tables import read_table
 from tripflow.sources.versions import Versions
 
@@ -36,8 +37,8 @@ class GrowingDataset:
 
     def _read(self, version: int, schema: str, *parts: str) -> DataFrame:
         """What the loads up to a version have stored of the named parts."""
-        records = (self.versions.record(number) for number in range(1, version + 1))
-        paths = [record[part] for record in records for part in parts if part in record]
+        record = self.versions.record(version) if version else {}
+        paths = [path for part in parts for path in record.get(part, ())]
         if not paths:
             return small_frame(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*paths)
@@ -51,24 +52,37 @@ class GrowingDataset:
     def _store_changes(self, raw: DataFrame, origin: str, version: int) -> dict[str, str]:
         """Write what raw trips change in a version; return the folder of each kind of change."""
         known = self._read(version, "id string", "added", "rejected")
-        change = F.when(F.col("known"), "withdrew").when(F.col("is_clean"), "added")
-        kept = (F.when(change == "added", F.col(name)).alias(name) for name in TRIP_COLUMNS[1:])
-        changes = (
-            tally_ids(raw.select(*TRIP_COLUMNS))
+        raw = materialize(raw.select(*TRIP_COLUMNS), "load") if version else raw.select(*TRIP_COLUMNS)
+        valid = clean(raw)
+        change = F.when(F.col("known"), "withdrew").when(F.isnull("is_clean"), "rejected")
+        refused = (
+            identified_trips(raw)
+            .select("id")
+            .distinct()
             .join(known.withColumn("known", F.lit(True)), "id", "left")
-            .select("id", *kept, change.otherwise("rejected").alias("change"))
-            .transform(add_features)
-            .withColumn("origin", F.lit(origin))
+            .join(valid.select("id", F.lit(True).alias("is_clean")), "id", "left")
+            .select("id", change.alias("change"))
+            .dropna()
         )
+        added = add_features(valid.join(known, "id", "left_anti")).withColumns(
+            {"origin": F.lit(origin), "change": F.lit("added")}
+        )
+        changes = added.unionByName(refused, allowMissingColumns=True)
         folder = self.versions.new_folder()
         changes.write.partitionBy("change").parquet(folder)
         written = (name.partition("change=")[2] for name in list_names(self.spark, folder))
         return {kind: f"{folder}/change={kind}" for kind in written if kind}
 
+    def _publish(self, folders: dict[str, str], version: int) -> None:
+        """A record lists the folders of all loads so far, so that one record describes a version."""
+        record = self.versions.record(version) if version else {}
+        record |= {part: [*record.get(part, ()), folder] for part, folder in folders.items()}
+        self.versions.publish(record, after=version)
+
     def start(self, history: DataFrame) -> None:
         """Store the trips of the raw history as the first load, unless that has been done."""
         if not self.versions.latest():
-            self.versions.publish(self._store_changes(history, "history", 0), after=0)
+            self._publish(self._store_changes(history, "history", 0), 0)
 
     def merge(self, lines: DataFrame, max_files: int = MAX_FILES_PER_LOAD) -> list[str]:
         """Merge, as one load, the record lines of the first files that were not merged before.
@@ -84,7 +98,7 @@ class GrowingDataset:
             chosen.coalesce(1).write.parquet(ledger)
             trips = parse_trips(lines.join(F.broadcast(chosen), "file_name"))
             changes = self._store_changes(trips, "delivery", version)
-            self.versions.publish(changes | {"files": ledger}, after=version)
+            self._publish(changes | {"files": ledger}, version)
         return [file.file_name for file in files]
 
     def catch_up(self, lines: DataFrame, loads: int = 1) -> None:
@@ -137,6 +151,22 @@ def refresh_feature_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return _refreshed(spark, data_dir).trips()
 
 
+def restore_dataset_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dataset before (v1) and after (v2) the deliveries, as restored from their tags alone."""
+    folder = workspace(spark, "tagged")
+    dataset, store = GrowingDataset(spark, f"{folder}/working"), f"{folder}/store"
+    dataset.start(read_table(spark, data_dir, "raw_trips"))
+    datasets.tag_dataset(dataset.trips().drop("origin"), store, "v1")
+    dataset.catch_up(record_lines(read_table(spark, data_dir, "trip_csv_lines")))
+    datasets.tag_dataset(dataset.trips().drop("origin"), store, "v2")
+
+    def restored(tag: str) -> DataFrame:
+        datasets.restore_dataset(spark, store, tag, f"{folder}/{tag}")
+        return datasets.read_dataset(spark, f"{folder}/{tag}").select(F.lit(tag).alias("version_tag"), "*")
+
+    return restored("v1").union(restored("v2"))
+
+
 def dataset_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What merging the deliveries changes in each month, to be read before retraining."""
     dataset = _refreshed(spark, data_dir)

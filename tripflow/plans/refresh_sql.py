@@ -8,6 +8,10 @@ UNION ALL SELECT * EXCLUDE (file_name), 'delivery' FROM ({DELIVERED_TRIPS})"""
 
 REFRESHED_DATASET = f"SELECT * EXCLUDE (origin), origin FROM ({dataset(_ALL_RAW)})"
 
+TAGGED_VERSIONS = f"""
+SELECT 'v1' AS version_tag, * FROM ({HISTORY_FEATURES})
+UNION ALL SELECT 'v2', * EXCLUDE (origin) FROM ({REFRESHED_DATASET})"""
+
 DATASET_VERSION_DIFF = f"""
 SELECT date_trunc('month', coalesce(a.pickup_datetime, b.pickup_datetime))::DATE AS month_start,
     count(a.id) AS old_rows,

@@ -1,44 +1,75 @@
-"""A folder of delivered trip CSV files, read at once or watched as a stream."""
+"""A folder of delivered trip CSV files, read at once or watched as a stream.
 
-from pyspark.sql import DataFrame, SparkSession
+Files are read as lines that end in LF or CRLF. Spark's CSV source would also end a line at a lone
+CR, drop lines of tabs, and take the first line that is not blank for the header.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.operators.csv_records import HEADER
+from tripflow.session import ship_with_tasks
 from tripflow.sources import storage
 from tripflow.sources.tables import BYTES_PER_BATCH
 
-_FILES = {"pathGlobFilter": "*.{csv,csv.gz,csv.bz2}", "recursiveFileLookup": True}
-# Spark's CSV source splits large files, drops blank lines, and skips and checks the header. With a
-# separator that text does not use, it hands over each record whole for ``csv_records`` to parse.
-_WHOLE_RECORDS = {"header": True, "sep": "\x1f", "quote": "", "columnNameOfCorruptRecord": "raw"}
-_SCHEMA = f"`{HEADER}` string, raw string"
+ship_with_tasks(__name__)
+
+_FILES = {"pathGlobFilter": "*.[cC][sS][vV]{,.gz,.bz2}", "recursiveFileLookup": True}
+
+
+def is_csv_file(name: Column) -> Column:
+    return name.rlike(r"\.(?i:csv)(?:\.gz|\.bz2)?\z")
+
 
+def _mark_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task reads its splits line by line, so a header is where the first split of a file begins."""
+    previous = pa.nulls(1, pa.string())
+    for batch in batches:
+        opened = pa.concat_arrays([previous, batch["opened_file"].cast(pa.string())])
+        is_same = np.array(pc.equal(opened[1:], opened[:-1]).fill_null(False))
+        is_header, previous = np.array(opened[1:].is_valid()) & ~is_same, opened[-1:]
+        yield batch.drop_columns("opened_file").append_column("is_header", pa.array(is_header))
 
-def _record_lines(spark: SparkSession, reader, raw_dir: str) -> DataFrame:
+
+def _all_lines(spark: SparkSession, reader, raw_dir: str) -> DataFrame:
     """A file's name includes its subfolder, so that equal names in two folders stay apart."""
-    records = reader.schema(_SCHEMA).options(**_FILES, **_WHOLE_RECORDS).csv(raw_dir)
-    return records.select(
-        storage.path_below(spark, raw_dir).alias("file_name"),
-        F.coalesce("raw", f"`{HEADER}`", F.lit("")).alias("line_text"),
+    name = storage.path_below(spark, raw_dir)
+    lines = reader.options(**_FILES, lineSep="\n").text(raw_dir).select(
+        name.alias("file_name"),
+        F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text"),
+        F.when(F.col("_metadata.file_block_start") == 0, name).alias("opened_file"),
     )
+    return lines.mapInArrow(_mark_headers, "file_name string, line_text string, is_header boolean")
+
+
+def is_record() -> Column:
+    """False for a file's first line, and for lines that are empty or only spaces."""
+    return ~F.col("is_header") & (F.trim("line_text") != "")
+
+
+def list_deliveries(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The ``file_name`` and ``bytes`` of every file in the folder that is not empty or hidden."""
+    if not storage.exists(spark, raw_dir):
+        raise FileNotFoundError(f"No trip CSV file found in {raw_dir}")
+    listing = spark.read.load(raw_dir, format="binaryFile", recursiveFileLookup=True)
+    return listing.select(storage.path_below(spark, raw_dir), "length").toDF("file_name", "bytes")
 
 
-def measure_deliveries(spark: SparkSession, raw_dir: str) -> dict[str, int]:
-    """The number of ``files`` and their ``bytes``, from the listing. Fails if there is no file."""
-    if storage.exists(spark, raw_dir):
-        listing = spark.read.format("binaryFile").options(**_FILES).load(raw_dir)
-        found = listing.agg(F.count("*").alias("files"), F.sum("length").alias("bytes")).first()
-        if found.files:
-            return found.asDict()
-    raise FileNotFoundError(f"No trip CSV file found in {raw_dir}")
+def read_all_lines(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """``file_name``, ``line_text`` and ``is_header`` for every line of the folder's CSV files."""
+    return _all_lines(spark, spark.read, raw_dir)
 
 
 def read_deliveries(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The ``file_name`` and ``line_text`` of every record line in the folder."""
-    return _record_lines(spark, spark.read, raw_dir)
+    return read_all_lines(spark, raw_dir).where(is_record()).drop("is_header")
 
 
 def stream_deliveries(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The same lines as a stream that takes each file once, when it lands."""
     reader = spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
-    return _record_lines(spark, reader, raw_dir)
+    return _all_lines(spark, reader, raw_dir).where(is_record()).drop("is_header")

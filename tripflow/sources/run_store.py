@@ -6,37 +6,72 @@ and the fitted model under ``artifacts``.
 
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import batched
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tripflow.session import enough_tasks
+from tripflow.operators.lookups import small_frame
+from tripflow.schemas import TABLES
+from tripflow.session import enough_tasks, ship_with_tasks
 from tripflow.sources import storage
+from tripflow.sources.task_files import open_folder
+
+ship_with_tasks(__name__)
 
 # The tracker's status codes, and its tags for a run's name and source commit.
 STATUS_LABELS = {"1": "RUNNING", "2": "SCHEDULED", "3": "FINISHED", "4": "FAILED", "5": "KILLED"}
 NAME_TAG = "mlflow.runName"
 COMMIT_TAG = "mlflow.source.git.commit"
 META_FILE = "meta.yaml"
+FILES_PER_BATCH = 1_000
+
+
+def _listed(store: fs.FileSystem, folder: str, kind: fs.FileType) -> list[str]:
+    found = store.get_file_info(fs.FileSelector(folder, allow_not_found=True))
+    return [f"{folder}/{entry.base_name}" for entry in found if entry.type == kind]
+
+
+def _wanted_files(store: fs.FileSystem, run: str, wanted: Sequence[str]) -> Iterator[dict]:
+    for entry in store.get_file_info([f"{run}/{name.rstrip('/')}" for name in wanted]):
+        is_wanted_folder = entry.type == fs.FileType.Directory and f"{entry.base_name}/" in wanted
+        inside = _listed(store, entry.path, fs.FileType.File) if is_wanted_folder else []
+        for path in [entry.path] if entry.is_file else inside:
+            with store.open_input_file(path) as stream:
+                yield {"file_path": path, "file_text": stream.read().decode(errors="replace")}
 
 
-def read_run_files(spark: SparkSession, store: str, names: Sequence[str] = ("*",)) -> DataFrame:
-    """The relative ``file_path`` and the ``file_text`` of the store's files, or of some ``names``.
+def read_run_files(spark: SparkSession, store: str, wanted: Sequence[str]) -> DataFrame:
+    """The relative ``file_path`` and the ``file_text`` of the ``wanted`` files of every run.
 
-    Artifacts are passed over without being read. So are empty files, as by every Spark source.
+    Those are paths within a run; one that ends in a slash stands for all files of that folder.
+    Tasks list the runs and open just these files, so artifacts are never listed, let alone read.
     """
     if not storage.exists(spark, store):
         raise FileNotFoundError(f"Run store not found: {store}")
-    wanted = {"recursiveFileLookup": True, "pathGlobFilter": "{" + ",".join(names) + "}"}
-    text = F.make_valid_utf8(F.col("content").cast("string"))
-    files = (
-        spark.read.load(store, format="binaryFile", **wanted)
-        .select(storage.path_below(spark, store).alias("file_path"), text.alias("file_text"))
-        .where(~F.col("file_path").rlike(r"\A[^/]+/[^/]+/artifacts/"))
+    location = storage.qualified(spark, store)
+
+    def list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files = open_folder(location)
+        for entry in files.get_file_info([name for batch in batches for name in batch[0].to_pylist()]):
+            if entry.type == fs.FileType.Directory:
+                runs = _listed(files, entry.path, fs.FileType.Directory)
+                yield pa.record_batch({"run": pa.array(runs, pa.string())})
+
+    def read_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, runs = open_folder(location), (run for batch in batches for run in batch[0].to_pylist())
+        found = (file for run in runs for file in _wanted_files(files, run, wanted))
+        return (pa.RecordBatch.from_pylist(list(some)) for some in batched(found, FILES_PER_BATCH))
+
+    names = ([name] for name in storage.list_names(spark, store) if not name.startswith("."))
+    return (
+        small_frame(spark, names, "experiment string")
+        .mapInArrow(list_runs, "run string")
+        .repartition(enough_tasks(spark), "run")
+        .mapInArrow(read_runs, TABLES["run_files"])
     )
-    # The files hold a few bytes each, yet Spark would plan a task for every 32 of them.
-    return files.coalesce(enough_tasks(spark))
 
 
 def _now() -> int:

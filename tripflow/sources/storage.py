@@ -6,7 +6,7 @@ All access goes through Hadoop's file system layer, so a location may be anythin
 import json
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
 
@@ -14,8 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripflow.schemas import as_ddl
-
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -117,7 +115,7 @@ def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
 
 
 def rewrite_table(rows: DataFrame, path: str) -> DataFrame:
-    """The same for a table that the job itself may have written, before a stop or a batch ago."""
+    """The same for a table that the job itself may have begun to write before a stop."""
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -141,22 +139,10 @@ def read_batches(
     return spark.read.schema(schema).format(file_format).load(table).select(*schema.names)
 
 
-def read_upserts(
-    spark: SparkSession, table: str, types: dict[str, str], keys: Sequence[str]
-) -> DataFrame:
-    """The current row of each key, in a table to which every batch adds the rows it changes.
-
-    An upsert into such a table costs the size of the batch, not that of the table.
-    """
-    versions = read_batches(spark, table, as_ddl(types | {"batch": "bigint"}))
-    newest = (F.max_by(name, "batch").alias(name) for name in types if name not in keys)
-    return versions.groupBy(*keys).agg(*newest)
-
-
-def replace_partitions(rows: DataFrame, table: str, column: str) -> None:
-    """Replace the table's rows for each value of ``column`` in ``rows``, and leave the others."""
+def replace_partitions(rows: DataFrame, table: str, *columns: str) -> None:
+    """Replace the table's rows for each value of ``columns`` in ``rows``, and leave the others."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(column).parquet(table)
+    writer.partitionBy(*columns).parquet(table)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

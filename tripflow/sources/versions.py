@@ -1,7 +1,9 @@
 """Replace stored data in one step, by publishing a record that points at the new copy."""
 
 import uuid
+from bisect import bisect_left
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import SparkSession
 
@@ -23,9 +25,13 @@ class Versions:
         return storage.qualified(self.spark, f"{self.root}/data/{uuid.uuid4().hex}")
 
     def latest(self) -> int:
-        """The number of the version in force, or 0 if there is none."""
-        names = storage.list_names(self.spark, f"{self.root}/versions")
-        return max((int(n.removesuffix(".json")) for n in names if n.endswith(".json")), default=0)
+        """The number of the version in force, or 0 if there is none, found by halving."""
+
+        def is_unused(version: int) -> bool:
+            return not storage.exists(self.spark, self._record_path(version))
+
+        beyond = next(2**power for power in count() if is_unused(2**power))
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unused) - 1
 
     def record(self, version: int) -> dict:
         return storage.read_json(self.spark, self._record_path(version))

@@ -8,6 +8,7 @@ from tripflow.functions.numeric import is_finite
 from tripflow.operators import outcomes
 from tripflow.schemas import as_ddl
 from tripflow.sources import storage
+from tripflow.sources.live_tables import LiveTable
 from tripflow.sources.tables import stream_table
 from tripflow.streaming import runtime
 
@@ -72,6 +73,10 @@ def read_pairs(spark: SparkSession, output: str) -> DataFrame:
     return storage.read_batches(spark, f"{output}/pairs", as_ddl(_PAIR))
 
 
+def _labels(spark: SparkSession, output: str) -> LiveTable:
+    return LiveTable(spark, f"{output}/labels", as_ddl(_LABEL), ["ride_id"])
+
+
 def start_labelling(
     reports: DataFrame, output: str, every: str | None = None
 ) -> tuple[StreamingQuery, StreamingQuery]:
@@ -88,7 +93,7 @@ def start_labelling(
     )
 
     def upsert(changed: DataFrame, batch: int) -> None:
-        storage.write_batch(changed, f"{output}/labels", batch)
+        _labels(reports.sparkSession, output).upsert(changed)
 
     unusable = reports.where(~outcomes.is_usable_report())
     return (
@@ -98,7 +103,7 @@ def start_labelling(
 
 
 def read_labels(spark: SparkSession, output: str) -> DataFrame:
-    return storage.read_upserts(spark, f"{output}/labels", _LABEL, ["ride_id"])
+    return _labels(spark, output).read()
 
 
 def stream_match_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

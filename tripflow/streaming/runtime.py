@@ -5,14 +5,13 @@ number of keys is therefore kept on disk, in RocksDB, and holds nothing but keys
 """
 
 import threading
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tripflow.operators.lookups import SALTS, small_frame
 from tripflow.sources import storage
 
 UNTIL_CAUGHT_UP = {"availableNow": True}
@@ -25,7 +24,6 @@ STATE_ON_DISK = {
     ),
     f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_FIRST_BATCHES = "_first_batch_of_each_day.json"
 _starting = threading.Lock()
 
 Store = Callable[[DataFrame, int], None]
@@ -83,18 +81,11 @@ def finish(*queries: StreamingQuery) -> None:
 def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Pass on the first row of each key, however often and however late it comes again.
 
-    Spark's streaming deduplication sends every copy of a key to one task. Each task therefore first
-    drops the copies within its own Arrow batches, which thins a hot key some thousandfold.
+    Spark's streaming deduplication sends every copy of a key to one task. The copies are therefore
+    first deduplicated per input partition, in ``SALTS`` shares, and only that many meet in the end.
     """
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(keys)).append_column("_row", [np.arange(len(batch))])
-            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
-            yield batch.take(firsts["_row_min"].to_numpy())
-
-    keys = list(keys)
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates(keys)
+    salted = stream.withColumn("_salt", F.pmod(F.spark_partition_id(), F.lit(SALTS)))
+    return salted.dropDuplicates([*keys, "_salt"]).drop("_salt").dropDuplicates(list(keys))
 
 
 def log_by_day(
@@ -102,22 +93,19 @@ def log_by_day(
 ) -> DataFrame:
     """Append a batch to a table, and return all stored rows of the days it touches, with a margin.
 
-    The rows come with the number of their ``batch``. Batches from before those days first occurred
-    are not opened, and files are sorted so that the row groups of other days are skipped.
+    The rows come with the number of their ``batch``. The table has a folder per day and batch, so a
+    late row opens only its own days, and a batch that is replayed replaces only itself. One number
+    is fetched per calendar day in the batch.
 
     Pass the job's own session: that of a stateful batch has adaptive execution switched off.
     """
-    folder = storage.batch_folder(table, batch)
-    stored = storage.rewrite_table(arrived.sortWithinPartitions(day), folder)
-    touched = [number for (number,) in stored.select(F.unix_date(day)).distinct().collect()]
-    first_batches = dict.fromkeys(map(str, touched), batch)
-    if batch:
-        previous = storage.batch_folder(table, batch - 1)
-        first_batches |= storage.read_json(spark, f"{previous}/{_FIRST_BATCHES}")
-    storage.write_json(spark, f"{folder}/{_FIRST_BATCHES}", first_batches)
-
-    wanted = {each + shift for each in touched for shift in range(-margin_days, margin_days + 1)}
-    first = min((first_batches.get(str(each), batch) for each in wanted), default=batch)
-    folders = (storage.batch_folder(table, number) for number in range(first, batch + 1))
-    rows = spark.read.schema(arrived.schema).option("basePath", table).parquet(*folders)
-    return rows.where(F.col(day).isin([F.expr(f"date_from_unix_date({each})") for each in wanted]))
+    numbered = arrived.withColumns({"day_number": F.unix_date(day), "batch": F.lit(batch).cast("bigint")})
+    with storage.cached(numbered):
+        storage.replace_partitions(numbered, table, "day_number", "batch")
+        touched = [number for (number,) in numbered.select("day_number").distinct().collect()]
+    shifts = range(-margin_days, margin_days + 1)
+    wanted = {f"day_number={number + shift}" for number in touched for shift in shifts}
+    folders = [f"{table}/{name}" for name in storage.list_names(spark, table) if name in wanted]
+    schema = numbered.schema.toNullable().toDDL()
+    reader = spark.read.schema(schema).option("basePath", table)
+    return (reader.parquet(*folders) if folders else small_frame(spark, [], schema)).drop("day_number")
