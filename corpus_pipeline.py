@@ -23,7 +23,7 @@ from tripflow.sources.storage import materialize
 
 
 def _same_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply a step with the other columns tucked away, where the ones it adds cannot replace them."""
+    """Apply a step with the other columns tucked away, so that it cannot replace them."""
     others = F.struct(*columns_except(docs, ["text"])).alias("others")
     done = step(queries.for_every_core(docs).select("doc_id", "text", others))
     return done.select("text", "others.*").select(*map(named, docs.columns))
@@ -62,7 +62,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that quote ten consecutive words of a benchmark item."""
     benchmark = queries.read(spark, sf_dir, "benchmark")
-    return _same_columns(docs, lambda rows: find_benchmark_passages(rows, benchmark).where("n_hit = 0"))
+
+    def keep_clean(rows: DataFrame) -> DataFrame:
+        return find_benchmark_passages(rows, benchmark).where("n_hit = 0")
+
+    return _same_columns(docs, keep_clean)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -78,10 +78,11 @@ def test_only_a_whole_and_sound_version_is_restored(spark, split_trips, tmp_path
         datasets.tag_dataset(split_trips.limit(1), store, "v2")
     with pytest.raises(LookupError, match="no tag v2"):
         datasets.restore_dataset(spark, store, "v2", root)
-    assert fingerprints(datasets.restore_dataset(spark, store, "release/1", root)) == fingerprints(tagged)
+    restored = datasets.restore_dataset(spark, store, "release/1", root)
+    assert fingerprints(restored) == fingerprints(tagged)
 
     stray = stored[-1].with_name("stray.parquet")
-    for content, error in ((stored[-1].read_bytes(), ValueError), (b"damaged for the test", OSError)):
+    for content, error in ((stored[-1].read_bytes(), ValueError), (b"made-up damage", OSError)):
         stray.write_bytes(content)
         with pytest.raises(error, match="differs from its manifest|may be damaged"):
             datasets.restore_dataset(spark, store, "release/1", root)

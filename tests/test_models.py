@@ -18,7 +18,7 @@ from tripflow.plans.inputs import history_features, side
 from tripflow.plans.preparation import model_matrix
 from tripflow.plans.serving import backfill_job
 from tripflow.plans.training import fit_linear_regression
-from tripflow.schemas import NUMERIC_FEATURES, TARGET
+from tripflow.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES, TARGET
 from tripflow.sources.storage import materialize
 from tripflow.sources.tables import read_table
 
@@ -126,7 +126,8 @@ def test_least_squares_with_two_thousand_levels(spark, tmp_path):
 
 
 def test_least_squares_with_two_features_of_many_levels(spark, as_if_large):
-    made = "id", "id % 70 AS a", "pmod(hash(id), 80) AS b", "sin(id) AS x", f"cos(id * id) AS {TARGET}"
+    levels = "id % 70 AS a", "pmod(hash(id), 80) AS b"
+    made = "id", *levels, "sin(id) AS x", f"cos(id * id) AS {TARGET}"
     rows = spark.range(0, 3000, 1, 1).selectExpr(*made)
     config = replace(DEFAULT, numeric_features=("x",), categorical_features=("a", "b"))
     found = fit_model(TrainingSet.learn(rows, config), LinearSettings()).predict(rows).toPandas()
@@ -135,7 +136,7 @@ def test_least_squares_with_two_features_of_many_levels(spark, as_if_large):
     np.testing.assert_allclose(found.predicted_log, expected, atol=1e-7)
 
 
-def test_stored_models_score_alike_when_their_terms_are_summed_up(spark, small_dir, tmp_path, monkeypatch):
+def test_stored_models_score_alike_when_summed_up(spark, small_dir, tmp_path, monkeypatch):
     inputs = history_features(spark, small_dir), read_table(spark, small_dir, "model_terms")
     expected = records(backfill_job(*inputs, str(tmp_path / "listed")))
     monkeypatch.setattr(linear, "LISTED_TERMS", 2)
@@ -157,8 +158,8 @@ def test_bins_hold_about_equally_many_rows_and_keep_few_values_apart(training, m
     assert [len(set(codes[name])) for name in ("passenger_count", "pickup_dayofweek")] == [1, 7]
 
 
-@pytest.mark.parametrize("categorical, intercept", [(DEFAULT.categorical_features, True), ((), False)])
-def test_least_squares_agrees_with_numpy_despite_collinear_inputs(split_trips, categorical, intercept):
+@pytest.mark.parametrize("categorical, intercept", [(CATEGORICAL_FEATURES, True), ((), False)])
+def test_least_squares_agrees_with_numpy_on_collinear_inputs(split_trips, categorical, intercept):
     train = side(split_trips, "train")
     training = TrainingSet.learn(train, replace(DEFAULT, categorical_features=categorical))
     rows = fit_model(training, LinearSettings(intercept)).predict(train)
@@ -203,7 +204,8 @@ def test_a_plain_booster_steps_by_its_learning_rate(training):
 
 
 def test_boosting_stops_when_held_out_rows_no_longer_gain(training):
-    assert 1 < fit_model(training, BoostingSettings(300, 2, 0.5, holdout_share=0.2)).tree_count < 100
+    settings = BoostingSettings(300, 2, 0.5, holdout_share=0.2)
+    assert 1 < fit_model(training, settings).tree_count < 100
 
 
 @pytest.mark.parametrize("settings", [PENALIZED_BOOSTING, FOREST], ids=["boosting", "forest"])

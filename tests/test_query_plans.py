@@ -33,7 +33,7 @@ def test_request_features_take_one_scan_one_shuffle_and_no_python(spark, small_d
 
 
 @pytest.mark.parametrize("report", [history_features, profiles.nearest_landmarks])
-def test_once_ids_are_counted_trips_are_only_scanned_and_filtered(spark, small_dir, plan_of, report):
+def test_once_ids_are_counted_trips_are_only_filtered(spark, small_dir, plan_of, report):
     plan = plan_of(report(spark, small_dir))
     assert (operators(plan, "Scan"), operators(plan, "Exchange")) == (1, 0)
     assert "GreaterThanOrEqual(pickup_latitude,40.5)" in plan

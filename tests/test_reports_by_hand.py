@@ -43,7 +43,8 @@ def test_a_week_is_compared_only_with_the_one_just_before(rows_of):
 def test_predictions_drift_against_their_models_first_week(rows_of):
     etas = [(1, 5.0), (7, 9.0), (8, 5.0), (14, 9.0), (15, 9.0), (16, -1.0), (22, NAN)]
     served = [(day, "a", july(day), eta) for day, eta in etas] * 2 + [(1, "b", july(9), 3.0)]
-    assert [(row[1].day, row[2].day, *row[3:]) for row in rows_of(drift.prediction_drift, served_etas=served)] == [
+    found = rows_of(drift.prediction_drift, served_etas=served)
+    assert [(row[1].day, row[2].day, *row[3:]) for row in found] == [
         (8, 1, 2, 2, 0, 0.0, "LOW"),
         (15, 1, 2, 2, 1, ONE_SIDED_PSI, "HIGH"),
         (22, 1, 2, 0, 0, None, "UNAVAILABLE"),
@@ -90,10 +91,10 @@ def test_the_leaderboard_clips_negative_etas_and_breaks_ties_by_name(rows_of):
 
 
 def test_segments_begin_at_their_bounds_and_add_up(rows_of):
-    hours_and_etas = [(7, 13.0), (10, 6.0), (19, 10.0)]
+    served = [(0, july(1, 7), 13.0), (1, july(1, 10), 6.0), (2, july(1, 19), 10.0)]
     found = rows_of(
         performance.error_by_segment,
-        served_etas=[(n, "champion", july(1, hour), eta) for n, (hour, eta) in enumerate(hours_and_etas)],
+        served_etas=[(number, "champion", time, eta) for number, time, eta in served],
         trip_outcomes=[(number, july(2), 600) for number in range(3)],
         live_traffic=[(0, *ride(1, 2.0, 1)), (1, *ride(1, 10.0, 1))] * 2,
     )
@@ -106,7 +107,7 @@ def test_segments_begin_at_their_bounds_and_add_up(rows_of):
 
 
 def test_a_trip_between_the_airports_counts_for_both(rows_of):
-    ends = dict(zip(("pickup_latitude", "pickup_longitude", "dropoff_latitude", "dropoff_longitude"), JFK + LGA))
+    ends = dict(zip(COORDINATES, (*reversed(JFK), *reversed(LGA))))
     trips = [trip(str(seconds), trip_duration=seconds, **ends) for seconds in (1000, 2000)]
     figures = 1, 2, pytest.approx(10.63, abs=0.01), 1500.0, 1950.0
     found = rows_of(profiles.airport_trip_profile, raw_trips=[*trips, trip("downtown")])
@@ -116,7 +117,7 @@ def test_a_trip_between_the_airports_counts_for_both(rows_of):
 def test_cells_round_down_and_share_all_trips(rows_of):
     here = {"pickup_latitude": 40.755, "pickup_longitude": -73.981}
     ends = [(100, 40.771), (200, 40.779), (700, 40.781)]
-    trips = [trip(str(n), trip_duration=n, dropoff_latitude=latitude, **here) for n, latitude in ends]
+    trips = [trip(str(n), trip_duration=n, dropoff_latitude=end, **here) for n, end in ends]
     alone = trip("alone", **here | {"pickup_longitude": -73.979})
     assert rows_of(profiles.pickup_cell_profile, raw_trips=[*trips, alone]) == [
         (4075, -7399, 3, 0.75, 2, 200.0, pytest.approx(650)),
@@ -144,4 +145,5 @@ def test_serving_differs_from_training_only_in_normalized_flags(spark, tmp_path)
 
 def test_a_duration_may_differ_from_the_clock_by_a_second(rows_of):
     trips = [trip(str(seconds), trip_duration=seconds) for seconds in (600, 601, 602, 570)]
-    assert rows_of(validation.duration_mismatches, raw_trips=trips) == [(date(2024, 3, 1), 1, 4, 2, 30, 0.5)]
+    found = rows_of(validation.duration_mismatches, raw_trips=trips)
+    assert found == [(date(2024, 3, 1), 1, 4, 2, 30, 0.5)]

@@ -59,7 +59,9 @@ def test_cleaning_keeps_the_valid_trips_and_reports_counts(raw, tmp_path):
 
 
 @pytest.mark.parametrize("broadcast_rows, hot_ids", [(100, 100), (0, 100), (0, 1)])
-def test_diagnosis_names_every_broken_rule_of_the_first_failed_stage(raw, monkeypatch, broadcast_rows, hot_ids):
+def test_diagnosis_names_every_broken_rule_of_the_first_failed_stage(
+    raw, monkeypatch, broadcast_rows, hot_ids
+):
     monkeypatch.setattr(lookups, "MAX_BROADCAST_ROWS", broadcast_rows)
     monkeypatch.setattr(lookups, "HOT_KEYS", hot_ids)
     assert set(keyed(validation.clean(raw), "id")) == {row[0] for row in VALID}

@@ -84,7 +84,7 @@ class Commands:
         return parse_trips(read_deliveries(self.spark, raw_dir))
 
     def ingest(self, raw_dir: str, output: str, mixed: bool = False):
-        """Load a folder of trip CSV files; with --mixed also ZIP archives, and columns by header."""
+        """Load a folder of trip CSV files; with --mixed also archives, and columns by header."""
         load = mixed_ingestion.mixed_ingestion_job if mixed else ingestion.ingestion_job
         load(self.spark, raw_dir, output)
 
@@ -100,12 +100,13 @@ class Commands:
     def build_dataset(
         self, source: str, output: str, csv: bool = False, mixed: bool = False, sample_size: int = 0
     ):
-        """Build a version of the feature dataset from raw trips, or from files with --csv or --mixed."""
+        """Build a version of the dataset from raw trips, or from files with --csv or --mixed."""
         seed = self.config.seed
         if csv or mixed:
             return dataset.csv_dataset_job(self.spark, source, output, sample_size, seed, mixed)
         raw = self._table(source)
-        return dataset.dataset_job(exact_sample(raw, sample_size, seed) if sample_size else raw, output)
+        trips = exact_sample(raw, sample_size, seed) if sample_size else raw
+        return dataset.dataset_job(trips, output)
 
     def tag_dataset(self, root: str, store: str, tag: str):
         """Keep the current dataset in a version store under a tag."""

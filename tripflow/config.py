@@ -55,8 +55,8 @@ class BoostingSettings:
     """Gradient boosting with squared error.
 
     With a ``holdout_share``, that share of the training rows is kept aside, and boosting stops at
-    the first tree that raises the error on it. ``l1`` and ``l2`` penalise leaf values, and each tree
-    sees ``feature_share`` of the features. ``cell_rows`` is as for the forest.
+    the first tree that raises the error on it. ``l1`` and ``l2`` penalize leaf values, and each
+    tree sees ``feature_share`` of the features. ``cell_rows`` is as for the forest.
     """
 
     trees: int

@@ -60,7 +60,7 @@ class BoostedModel:
             maxBins=settings.max_bins,
             minInstancesPerNode=settings.min_leaf_rows,
             subsamplingRate=settings.row_share,
-            # MLlib fits each tree to the gradient of the squared error, which is twice the residual.
+            # MLlib fits each tree to the gradient of the squared error: twice the residual.
             stepSize=settings.learning_rate / 2,
             validationTol=0.0,
             checkpointInterval=20,

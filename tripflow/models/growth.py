@@ -59,9 +59,15 @@ def as_batch(rows: list[dict], *numbers: str) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist(rows, pa.schema(types))
 
 
-def _map_examples(bundles: DataFrame, emit: Callable[[Examples], Iterable], schema: str) -> DataFrame:
+def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())
+
+
+def _map_examples(
+    bundles: DataFrame, emit: Callable[[Examples], Iterable[pa.RecordBatch]], schema: str
+) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in batched((row for batch in batches for row in batch.to_pylist()), BUNDLES_AT_ONCE):
+        for some in batched(rows_of(batches), BUNDLES_AT_ONCE):
             yield from emit(Examples.of(some))
 
     return bundles.mapInArrow(run, schema)
@@ -74,7 +80,8 @@ def bundled(training: TrainingSet, binning: Binning) -> DataFrame:
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in map(pa.concat_batches, batched(batches, BATCHES_PER_BUNDLE)):
             target = np.rint((rows["label"].to_numpy() - mean) * LABEL_SCALE)
-            yield as_batch([Examples(to_codes(rows["vector"], cuts), target, np.array(rows["key"])).bundle()])
+            examples = Examples(to_codes(rows["vector"], cuts), target, rows["key"].to_numpy())
+            yield as_batch([examples.bundle()])
 
     tasks = max(spark.sparkContext.defaultParallelism, training.labels.rows // MAX_PARTITION_ROWS)
     return checkpointed(training.examples().repartition(tasks, "key").mapInArrow(bundle, BUNDLE))
@@ -84,7 +91,7 @@ def minus_trees(bundles: DataFrame, trees: list[Tree]) -> DataFrame:
     """The bundles with what the trees predict taken off their targets."""
 
     def subtract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for examples in (Examples.of([row]) for batch in batches for row in batch.to_pylist()):
+        for examples in (Examples.of([row]) for row in rows_of(batches)):
             residual = examples.target - sum_of_trees(trees, examples.codes)
             yield as_batch([examples._replace(target=residual).bundle()])
 
@@ -106,21 +113,22 @@ def _trunk_splits(bundles: DataFrame, trunks: dict[int, Trunk]) -> list:
 
     def count(examples: Examples) -> Iterator[pa.RecordBatch]:
         for number, trunk in trunks.items():
-            entries, node = trunk.plan.entries(examples.keys, examples.target), trunk.tree.route(examples.codes)
+            entries = trunk.plan.entries(examples.keys, examples.target)
+            node = trunk.tree.route(examples.codes)
             present = np.intersect1d(trunk.open, node)
             for parents, counted in trunk.plan.histograms(examples.codes, entries, node, present):
-                filled = (np.flatnonzero(own) for own in counted)
-                rows = [
-                    {"tree": number, "node": parent, "bins": bins.tobytes(), "totals": own[bins].tobytes()}
-                    for parent, own, bins in zip(parents, counted, filled)
-                ]
+                rows = []
+                for parent, own in zip(parents, counted):
+                    filled = np.flatnonzero(own)
+                    sparse = {"bins": filled.tobytes(), "totals": own[filled].tobytes()}
+                    rows.append({"tree": number, "node": parent, **sparse})
                 yield as_batch(rows, "tree", "node")
 
     def choose(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, node = (part.as_py() for part in key)
         plan = plans[number]
         counted = np.zeros(plan.bins.sum(), complex)
-        for part in (row for batch in batches for row in batch.to_pylist()):
+        for part in rows_of(batches):
             counted[np.frombuffer(part["bins"], np.intp)] += np.frombuffer(part["totals"], complex)
         whole = counted[: plan.bins[plan.bins > 0][0]].sum()
         _, features, cuts, sides = plan.best_splits(counted[None])
@@ -137,8 +145,10 @@ def _trunk_splits(bundles: DataFrame, trunks: dict[int, Trunk]) -> list:
     )
 
 
-def grow_trunks(bundles: DataFrame, plans: dict[int, TreePlan], rows: int, cell_rows: int) -> dict[int, Trunk]:
-    """Split the numbered trees on all ``rows``, level by level, until every node is a cell or a leaf.
+def grow_trunks(
+    bundles: DataFrame, plans: dict[int, TreePlan], rows: int, cell_rows: int
+) -> dict[int, Trunk]:
+    """Split the numbered trees on all ``rows``, level by level, until only cells and leaves remain.
 
     A node that is too large for a cell but cannot be split, as when a third of all trips look
     alike, is a leaf, and its rows go to no task.
@@ -157,7 +167,8 @@ def grow_trunks(bundles: DataFrame, plans: dict[int, TreePlan], rows: int, cell_
 
 def _extend(trunk: Trunk, splits: list, depth: int, cell_rows: int) -> None:
     plan, totals = trunk.plan, [np.frombuffer(split.totals, complex) for split in splits]
-    wholes, sides = np.array([own[0] for own in totals]), np.concatenate([own[1:] for own in totals])
+    wholes = np.array([own[0] for own in totals])
+    sides = np.concatenate([own[1:] for own in totals])
     trunk.tree.nodes["value"][[split.node for split in splits]] = np.rint(plan.values(wholes))
     made = np.array([split[1:4] for split in splits if split.feature is not None], np.intp)
     children, trunk.open = trunk.tree.branch(*made.reshape(-1, 3).T, plan.values(sides)), []

@@ -43,7 +43,7 @@ class Term:
 
 @dataclass(frozen=True)
 class LinearModel:
-    """``level_weights`` holds further indicator terms, as ``feature``, ``category`` and ``weight``."""
+    """``level_weights`` holds more indicator terms, as ``feature``, ``category`` and ``weight``."""
 
     terms: list[Term]
     fill_values: dict = field(default_factory=dict)
@@ -92,7 +92,8 @@ class LinearModel:
         rows = rows.withColumn(name, total_of(parts))
         for feature, weights in self._lookups.items():
             weighted = weights.attach(rows.withColumn("_level", self._level(feature)), "left")
-            rows = weighted.withColumn(name, F.col(name) + F.zeroifnull("_weight")).drop("_level", "_weight")
+            summed = weighted.withColumn(name, F.col(name) + F.zeroifnull("_weight"))
+            rows = summed.drop("_level", "_weight")
         return rows
 
     def save(self, spark: SparkSession, folder: str) -> None:
@@ -109,18 +110,20 @@ class LinearModel:
 
     @classmethod
     def fit(cls, training: TrainingSet, settings: LinearSettings) -> "LinearModel":
-        """Ordinary least squares from one pass of moments. Collinear and constant inputs are harmless.
+        """Least squares from one pass of moments. Collinear and constant inputs are harmless.
 
         A feature with many levels gets no indicator columns: its levels' means are taken off all
         other columns instead, which gives the same fit (the Frisch-Waugh-Lovell theorem).
         """
         known = training.preparation.categorical
         wide = {name: levels for name, levels in known.items() if levels.table is not None}
-        narrow = replace(training.preparation, categorical={n: known[n] for n in known if n not in wide})
+        listed = {name: levels for name, levels in known.items() if levels.table is None}
+        narrow = replace(training.preparation, categorical=listed)
         # A wide feature's indicators add up to a constant, so they stand in for an intercept.
         offset = training.labels.mean if wide else 0.0
         values = F.concat(F.transform("_values", F.zeroifnull), F.array(F.col(TARGET) - offset))
-        rows = narrow.with_vector(training.rows, "_values", standardized=True).withColumn("_values", values)
+        rows = narrow.with_vector(training.rows, "_values", standardized=True)
+        rows = rows.withColumn("_values", values)
 
         inputs = [(name, None, s.center, s.spread) for name, s in narrow.numeric.items()]
         for name, levels in narrow.categorical.items():
@@ -134,6 +137,11 @@ class LinearModel:
         return cls(terms, training.preparation.fill_values, weights)
 
 
+def _difference(value: Column, mean: Column) -> Column:
+    """Rounding noise becomes zero, so that a column that is constant within levels drops out."""
+    return F.when(F.abs(value - mean) > NEGLIGIBLE / 1000, value - mean).otherwise(0.0)
+
+
 def _without_level_means(
     rows: DataFrame, wide: dict[str, Levels], width: int
 ) -> tuple[DataFrame, list[DataFrame]]:
@@ -144,11 +152,11 @@ def _without_level_means(
     taken, largest = [], math.inf if wide else 0
     while largest > NEGLIGIBLE:
         for name, levels in wide.items():
-            rows = rows.select("_values", *wide, levels.filled(name).cast("string").alias("category"))
-            mean = F.array(*(F.avg(F.get("_values", place)) for place in range(width))).alias("mean")
-            means = Lookup(rows.groupBy("category").agg(mean), ["category"])
-            rest = F.zip_with("_values", "mean", lambda a, b: F.when(F.abs(a - b) > 1e-12, a - b).otherwise(0.0))
-            rows = storage.materialize(means.attach(rows).select(rest.alias("_values"), *wide), "centered")
+            rows = rows.withColumn("category", levels.filled(name).cast("string"))
+            mean = F.array(*(F.avg(F.get("_values", place)) for place in range(width)))
+            means = Lookup(rows.groupBy("category").agg(mean.alias("mean")), ["category"])
+            rest = F.zip_with("_values", "mean", _difference).alias("_values")
+            rows = storage.materialize(means.attach(rows).select(rest, *wide), "centered")
             taken.append(means.figures.withColumn("feature", F.lit(name)))
         sizes = means.figures.select(F.array_max(F.transform("mean", F.abs)).alias("size"))
         largest = sizes.agg(F.max("size")).first()[0] if len(wide) > 1 else 0
@@ -179,7 +187,8 @@ def _summed_up(terms: DataFrame) -> LinearModel:
         F.min("term_no").alias("first"),
     )
     found = per_feature.orderBy("first").collect()
-    listed = [Term(row.feature, None, 0.0, 1.0, row.slope) for row in found if row.slope is not None]
+    slopes = (row for row in found if row.slope is not None)
+    listed = [Term(row.feature, None, 0.0, 1.0, row.slope) for row in slopes]
     listed.append(Term(INTERCEPT, None, 0.0, 1.0, sum(row.constant for row in found)))
     levels = terms.where(is_level).groupBy("feature", "category").agg(F.sum(slope).alias("weight"))
     return LinearModel(listed, TERM_TABLE_FILLS, storage.materialize(levels, "level-weights"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.config import BoostingSettings
 from tripflow.models import growth
+from tripflow.models.growth import Examples, as_batch, rows_of
 from tripflow.models.training_set import Binning, TrainingSet
 from tripflow.models.trees import NODE, Tree, TreePlan
 from tripflow.session import ship_with_tasks
@@ -50,7 +51,8 @@ def _job_by_job(bundles: DataFrame, plans: list[TreePlan], rows: int, cell_rows:
             recent = []
         trunks = growth.grow_trunks(residuals, {0: plan}, rows, cell_rows)
         cells = growth.grow_cells(residuals, trunks).collect() if trunks[0].cells else []
-        trees.append(trunks[0].tree.grafted({row.cell: Tree.from_bytes(row.nodes) for row in cells}))
+        subtrees = {row.cell: Tree.from_bytes(row.nodes) for row in cells}
+        trees.append(trunks[0].tree.grafted(subtrees))
         recent = [*recent, trees[-1]]
     return trees
 
@@ -59,11 +61,11 @@ def _in_one_cell(bundles: DataFrame, plans: list[TreePlan]) -> list[Tree]:
     """The same trees if every root is a cell: the one task that each would get grows them all."""
 
     def boost(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, residual, keys = growth.Examples.of(row for b in batches for row in b.to_pylist())
+        codes, residual, keys = Examples.of(rows_of(batches))
         for plan in plans:
             tree = plan.grow(codes, plan.entries(keys, residual))
             residual -= tree.predict(codes)
-            yield growth.as_batch([{"nodes": tree.nodes.tobytes()}])
+            yield as_batch([{"nodes": tree.nodes.tobytes()}])
 
     grown = bundles.coalesce(1).mapInArrow(boost, "nodes binary")
     return [Tree.from_bytes(row.nodes) for row in grown.collect()]
@@ -88,10 +90,13 @@ class PenalizedModel:
     @classmethod
     def fit(cls, training: TrainingSet, settings: BoostingSettings) -> "PenalizedModel":
         binning, rows = training.binning(settings.max_bins), training.labels.rows
-        bundles, plans = growth.bundled(training, binning), tree_plans(settings, binning.bins, training.seed)
+        bundles = growth.bundled(training, binning)
+        plans = tree_plans(settings, binning.bins, training.seed)
         if rows <= settings.cell_rows:
-            return cls(binning, training.labels.mean, _in_one_cell(bundles, plans))
-        return cls(binning, training.labels.mean, _job_by_job(bundles, plans, rows, settings.cell_rows))
+            trees = _in_one_cell(bundles, plans)
+        else:
+            trees = _job_by_job(bundles, plans, rows, settings.cell_rows)
+        return cls(binning, training.labels.mean, trees)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         summed = growth.with_sum_of_trees(rows, self.binning, self.trees)

@@ -21,6 +21,7 @@ from tripflow.sources import storage
 
 # Up to this many levels are listed in the plan. More stay in a table, which is joined.
 LISTED_LEVELS = 64
+_DESCRIPTION = ("fill_value", "count", "listed")
 
 
 @dataclass(frozen=True)
@@ -55,10 +56,12 @@ class Levels:
 
     def with_indicators(self, rows: DataFrame, feature: str, name: str) -> DataFrame:
         """Add an array with a 0 or 1 per level. A level that training never saw gives all zeros."""
+        slotted = rows.withColumn("_level", self.filled(feature))
         if self.table is None:
-            slotted = rows.withColumn("_slot", F.array_position(F.lit(self.listed), self.filled(feature)))
+            slot = F.array_position(F.lit(self.listed), F.col("_level"))
+            slotted = slotted.withColumn("_slot", slot)
         else:
-            slotted = self._lookup.attach(rows.withColumn("_level", self.filled(feature)), "left")
+            slotted = self._lookup.attach(slotted, "left")
         # Every possible answer is a stretch of one constant array: zeros, a one, and zeros again.
         zeros = F.array_repeat(F.lit(0), self.count)
         start = (self.count + 2 - F.zeroifnull("_slot")).cast("int")
@@ -118,17 +121,19 @@ class Preparation:
     def save(self, spark: SparkSession, folder: str) -> None:
         described = {}
         for number, (name, known) in enumerate(self.categorical.items()):
-            described[name] = {"fill_value": known.fill_value, "count": known.count, "listed": known.listed}
+            described[name] = {part: getattr(known, part) for part in _DESCRIPTION}
             if known.table is not None:
                 known.table.write.parquet(f"{folder}/levels/{number}")
         scalings = {name: asdict(known) for name, known in self.numeric.items()}
-        storage.write_json(spark, f"{folder}/preparation.json", {"numeric": scalings, "categorical": described})
+        stored = {"numeric": scalings, "categorical": described}
+        storage.write_json(spark, f"{folder}/preparation.json", stored)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Preparation":
         stored, levels = storage.read_json(spark, f"{folder}/preparation.json"), {}
         for number, (name, known) in enumerate(stored["categorical"].items()):
-            table = spark.read.parquet(f"{folder}/levels/{number}") if known["listed"] is None else None
+            is_listed = known["listed"] is not None
+            table = None if is_listed else spark.read.parquet(f"{folder}/levels/{number}")
             levels[name] = Levels(**known, table=table)
         return cls({name: Scaling(**known) for name, known in stored["numeric"].items()}, levels)
 

@@ -32,7 +32,8 @@ class Binning:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Binning":
-        return cls(Preparation.load(spark, folder), storage.read_json(spark, f"{folder}/edges.json"))
+        edges = storage.read_json(spark, f"{folder}/edges.json")
+        return cls(Preparation.load(spark, folder), edges)
 
     @property
     def bins(self) -> np.ndarray:

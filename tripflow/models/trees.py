@@ -88,7 +88,7 @@ class TreePlan:
 
     ``bins`` is each feature's number of bins, 0 for one that is left out. A row counts 0, 1, 2...
     times with the cumulative chances ``draw_chances``, as decided by its key and the odd number
-    ``shuffler``. Leaf values are penalised by ``l1`` and ``l2``, and multiplied by ``rate``.
+    ``shuffler``. Leaf values are penalized by ``l1`` and ``l2``, and multiplied by ``rate``.
     """
 
     bins: np.ndarray
@@ -105,17 +105,20 @@ class TreePlan:
 
         One addition of these complex numbers updates both of a bin's totals.
         """
-        return self.draw_chances.searchsorted(keys * self.shuffler / 2.0**64, "right") * (1 + 1j * target)
+        copies = self.draw_chances.searchsorted(keys * self.shuffler / 2.0**64, "right")
+        return copies * (1 + 1j * target)
 
     def _shrunk(self, sums: np.ndarray) -> np.ndarray:
-        return sums - np.clip(sums, -self.l1 * LABEL_SCALE, self.l1 * LABEL_SCALE) if self.l1 else sums
+        pull = self.l1 * LABEL_SCALE
+        return sums - np.clip(sums, -pull, pull) if pull else sums
 
     def values(self, totals: np.ndarray) -> np.ndarray:
         return self.rate * self._shrunk(totals.imag) / np.maximum(totals.real + self.l2, 1)
 
     def _explained(self, rows: np.ndarray, sums: np.ndarray) -> np.ndarray:
-        """How much a leaf lowers the penalised squared error; NaN if it has too few rows."""
-        return np.square(self._shrunk(sums)) / np.where(rows < self.min_leaf_rows, np.nan, rows + self.l2)
+        """How much a leaf lowers the penalized squared error; NaN if it has too few rows."""
+        weight = np.where(rows < self.min_leaf_rows, np.nan, rows + self.l2)
+        return np.square(self._shrunk(sums)) / weight
 
     def histograms(self, codes, entries, node, parents) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For a few of the ascending ``parents`` at a time: the histogram of the rows at each."""
@@ -129,7 +132,7 @@ class TreePlan:
             slot[some] = np.arange(len(some)) * width
             base, own_codes, own_entries = slot.take(node), codes, entries
             if 2 * len(rows := np.flatnonzero(base < len(some) * width)) < len(node):
-                base, own_codes, own_entries = (each.take(rows, -1) for each in (base, codes, entries))
+                base, own_codes, own_entries = base[rows], codes.take(rows, 1), entries[rows]
             counted = np.zeros((len(some) + 1) * width, complex)
             for feature in np.flatnonzero(self.bins):
                 np.add.at(counted[first_bin[feature] :], base + own_codes[feature], own_entries)
@@ -158,7 +161,7 @@ class TreePlan:
     def grow(self, codes: np.ndarray, entries: np.ndarray, depth: int = 0) -> Tree:
         """The subtree of a node at ``depth`` whose rows are all at hand."""
         drawn = np.flatnonzero(entries.real)
-        codes, entries, node = codes.take(drawn, 1), entries.take(drawn), np.zeros(len(drawn), np.intp)
+        codes, entries, node = codes.take(drawn, 1), entries[drawn], np.zeros(len(drawn), np.intp)
         tree, parents = Tree.constant(self.values(entries.sum())), np.zeros(1, np.intp)
         for _ in range(depth, self.max_depth):
             node, opened = tree.route(codes, node), []

@@ -34,7 +34,8 @@ def _squared_gap(end: str, place: Row) -> str:
 def _by_scanning(trips: DataFrame, places: list[Row]) -> DataFrame:
     """Try every one of a few landmarks inside each task, without a shuffle."""
     places = sorted(places)
-    choices = F.from_json(F.lit(json.dumps([place.asDict() for place in places])), f"array<{_PLACE}>")
+    listed = json.dumps([place.asDict() for place in places])
+    choices = F.from_json(F.lit(listed), f"array<{_PLACE}>")
     for end in _ENDS:
         axes = {f"_{end}_{number}": axis for number, axis in enumerate(unit_vector(trip_end(end)))}
         gaps = F.expr(f"array({', '.join(_squared_gap(end, place) for place in places)})")

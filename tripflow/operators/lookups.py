@@ -56,8 +56,9 @@ class Lookup:
             return
         self.figures = materialize(figures, "lookup")
         if frequency:
-            hottest = self.figures.orderBy(F.desc(frequency)).select(F.xxhash64(*keys)).take(HOT_KEYS)
-            self.is_spread = F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(f'{key}L' for (key,) in hottest)})")
+            key_hash = f"xxhash64({', '.join(keys)})"
+            hottest = self.figures.orderBy(F.desc(frequency)).selectExpr(key_hash).take(HOT_KEYS)
+            self.is_spread = F.expr(f"{key_hash} IN ({', '.join(f'{n}L' for (n,) in hottest)})")
 
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         if self.is_small:

@@ -42,7 +42,7 @@ class Moments:
 
     @classmethod
     def of(cls, vectors: np.ndarray) -> "Moments":
-        """Values are taken relative to the first row, which makes a constant column exactly zero."""
+        """Values are taken relative to the first row, so a constant column is exactly zero."""
         shifted = vectors - vectors[0]
         deviations = shifted - shifted.mean(axis=0)
         return cls(len(vectors), vectors[0] + shifted.mean(axis=0), deviations.T @ deviations)
@@ -106,7 +106,8 @@ def _batch_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Mom
     for batch in batches:
         groups = batch["group"].to_numpy()
         vectors = batch["vector"].flatten().to_numpy().reshape(len(groups), -1)
-        yield from ((int(group), Moments.of(vectors[groups == group])) for group in np.unique(groups))
+        for group in np.unique(groups).tolist():
+            yield group, Moments.of(vectors[groups == group])
 
 
 def _partition_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -25,8 +25,9 @@ def distinct_predictions(served: DataFrame, model_name: str | None = None) -> Da
 
 
 def stored_etas(served: DataFrame, model_name: str | None = None) -> DataFrame:
-    """The model and ETA of each prediction, deduplicated once for statistics that take several passes."""
-    return materialize(distinct_predictions(served, model_name).select("model_name", "eta_minutes"), "etas")
+    """The model and ETA of each prediction, deduplicated once for statistics of several passes."""
+    etas = distinct_predictions(served, model_name).select("model_name", "eta_minutes")
+    return materialize(etas, "etas")
 
 
 def range_counts(bounds: tuple[float, float]) -> list[Column]:

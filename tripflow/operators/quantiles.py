@@ -111,4 +111,5 @@ def _by_counting(
         between = F.sum(value * F.col("_weight"))
         return F.when(F.min(value) == F.max(value), F.min(value)).otherwise(between)
 
-    return searches.groupBy(*keys).agg(F.array(*map(interpolated, range(len(shares)))).alias("_all"))
+    in_order = F.array(*map(interpolated, range(len(shares))))
+    return searches.groupBy(*keys).agg(in_order.alias("_all"))

@@ -159,7 +159,8 @@ def with_verdicts(raw: DataFrame) -> DataFrame:
     """Every raw row with its ``verdict``: the first stage that it fails, or ``valid``."""
     judged = _flag_repeated_ids(coerce_trips(raw)).withColumn("verdict", row_verdict())
     repeats = F.col("id_repeats") & (F.col("verdict") != "times")
-    return judged.withColumn("verdict", F.when(repeats, "id").otherwise(F.col("verdict"))).drop("id_repeats")
+    verdict = F.when(repeats, "id").otherwise(F.col("verdict"))
+    return judged.withColumn("verdict", verdict).drop("id_repeats")
 
 
 def _broken(rules: dict[str, Column]) -> Column:

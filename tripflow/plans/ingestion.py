@@ -41,7 +41,8 @@ def ingestion_job(spark: SparkSession, raw_dir: str, output: str) -> DataFrame:
     them for ``load_report.json``. The report also counts the files with another header, and those
     that are not CSV files by their name, which ``passed_over`` lists.
     """
-    files, is_csv = deliveries.list_deliveries(spark, raw_dir), deliveries.is_csv_file(F.col("file_name"))
+    files = deliveries.list_deliveries(spark, raw_dir)
+    is_csv = deliveries.is_csv_file(F.col("file_name"))
     listed = files.agg(
         F.count_if(is_csv).alias("files"),
         F.sum(F.when(is_csv, F.col("bytes"))).alias("bytes"),
@@ -52,10 +53,14 @@ def ingestion_job(spark: SparkSession, raw_dir: str, output: str) -> DataFrame:
     if listed.passed_over_files:
         storage.write_table(files.where(~is_csv), f"{output}/passed_over")
 
-    headers, differs = Observation(), F.col("is_header") & (F.col("line_text") != csv_records.HEADER)
-    lines = deliveries.read_all_lines(spark, raw_dir)
-    lines = lines.observe(headers, F.count_if(differs).alias("files_with_other_header"))
-    loaded, counts = store_lines(csv_records.parse_lines(lines.where(deliveries.is_record())), output)
+    headers = Observation()
+    differing = F.count_if(F.col("is_header") & (F.col("line_text") != csv_records.HEADER))
+    records = (
+        deliveries.read_all_lines(spark, raw_dir)
+        .observe(headers, differing.alias("files_with_other_header"))
+        .where(deliveries.is_record())
+    )
+    loaded, counts = store_lines(csv_records.parse_lines(records), output)
     report = listed.asDict() | headers.get | counts
     storage.write_json(spark, f"{output}/load_report.json", report)
     log.info("Loaded %s: %s", raw_dir, report)

@@ -15,24 +15,41 @@ log = logging.getLogger(__name__)
 
 # What can become of a file. The report counts the files of each status.
 STATUSES = ("loaded", "lacks_columns", "superseded", "passed_over")
+_VISIBLE_CSV = r"(?is)\A[^._].*\.csv\z"
 
 
 def _choose_copies(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Every file of the folder and of its archives, with the ``status`` that its name earns it."""
     name, listed = F.col("file_name"), deliveries.list_deliveries(spark, raw_dir)
     members = archives.list_members(listed.where(archives.is_archive(name)), raw_dir)
-    everything = listed.where(~archives.is_archive(name)).unionByName(members, True)
-    depth, own_name = F.zeroifnull(F.array_size("route")), F.substring_index(name, "/", -1)
     files = storage.materialize(
-        everything.withColumns({"archive_depth": depth, "own_name": own_name}), "listing"
+        listed.where(~archives.is_archive(name))
+        .unionByName(members, allowMissingColumns=True)
+        .withColumn("archive_depth", F.zeroifnull(F.array_size("route")))
+        .withColumn("own_name", F.substring_index(name, "/", -1)),
+        "listing",
     )
     rank = F.struct("archive_depth", "file_name", "route")
-    firsts = files.groupBy("own_name").agg(F.min(rank).alias("first"))
+    firsts = Lookup(files.groupBy("own_name").agg(F.min(rank).alias("first")), ["own_name"])
     is_plain = F.col("archive_depth") == 0
-    is_csv = F.when(is_plain, deliveries.is_csv_file(name)).otherwise(name.rlike(r"(?i)/[^/._][^/]*\.csv\z"))
-    status = F.when(~is_csv, "passed_over").when(is_plain | (rank == F.col("first")), "loaded")
-    chosen = Lookup(firsts, ["own_name"]).attach(files).withColumn("status", status.otherwise("superseded"))
-    return chosen.drop("first")
+    status = (
+        F.when(is_plain & deliveries.is_csv_file(name), "loaded")
+        .when(is_plain | ~F.col("own_name").rlike(_VISIBLE_CSV), "passed_over")
+        .when(rank == F.col("first"), "loaded")
+        .otherwise("superseded")
+    )
+    return firsts.attach(files).withColumn("status", status).drop("first")
+
+
+def _with_headers(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add what each chosen file's header says, and set aside those that lack a column."""
+    is_chosen = F.col("status") == "loaded"
+    headers = csv_records.read_headers(lines.where("is_header"))
+    missing = F.coalesce("missing_columns", F.lit(list(TRIP_COLUMNS)))
+    status = F.when(F.size(missing) > 0, "lacks_columns").otherwise("loaded")
+    judged = files.where(is_chosen).join(headers, "file_name", "left")
+    judged = judged.withColumns({"status": status, "missing_columns": missing})
+    return judged.unionByName(files.where(~is_chosen), allowMissingColumns=True)
 
 
 def mixed_ingestion_job(spark: SparkSession, raw_dir: str, output: str) -> DataFrame:
@@ -44,31 +61,24 @@ def mixed_ingestion_job(spark: SparkSession, raw_dir: str, output: str) -> DataF
     ``load_report.json`` are as for ``ingestion_job``. Returns the loaded rows with their file's own
     ``file_name``, its ``archive_depth``, and whether its ``header_differs`` from the declared one.
     """
-    files = _choose_copies(spark, raw_dir)
-    archived = archives.read_member_lines(files.where("status = 'loaded' AND archive_depth > 0"), raw_dir)
+    files, is_loaded = _choose_copies(spark, raw_dir), F.col("status") == "loaded"
+    archived = archives.read_member_lines(files.where(is_loaded & F.isnotnull("route")), raw_dir)
     lines = deliveries.read_all_lines(spark, raw_dir).union(archived)
     lines = storage.write_table(lines, storage.workspace(spark, "lines"), "is_header")
 
-    headers = csv_records.read_headers(lines.where("is_header"))
-    missing = F.coalesce("missing_columns", F.lit(list(TRIP_COLUMNS)))
-    is_chosen = F.col("status") == "loaded"
-    status = F.when(is_chosen & (F.size(missing) > 0), "lacks_columns").otherwise(F.col("status"))
-    judged = files.join(headers, "file_name", "left").withColumns(
-        {"status": status, "missing_columns": F.when(is_chosen, missing)}
-    )
-    files = storage.write_table(judged, f"{output}/files")
+    files = storage.write_table(_with_headers(files, lines), f"{output}/files")
     figures = files.agg(
         *(F.count_if(F.col("status") == each).alias(f"{each}_files") for each in STATUSES),
         F.count_if("header_differs").alias("files_with_other_header"),
-        F.sum(F.when(is_chosen, F.col("bytes"))).alias("bytes"),
+        F.sum(F.when(is_loaded, F.col("bytes"))).alias("bytes"),
     ).first()
     if not figures.loaded_files:
-        raise FileNotFoundError(f"No trip CSV file found in {raw_dir} or its archives; see {output}/files")
+        raise FileNotFoundError(f"No trip CSV file found in {raw_dir}; see {output}/files")
 
     about = ["own_name", "archive_depth", "header_differs"]
-    layouts = Lookup(files.where(is_chosen).select("file_name", *about, "width", "places"), ["file_name"])
-    parsed = csv_records.parse_by_header(layouts.attach(lines.where(deliveries.is_record())), about)
-    loaded, counts = store_lines(parsed, output)
+    layouts = files.where(is_loaded).select("file_name", *about, "width", "places")
+    records = Lookup(layouts, ["file_name"]).attach(lines.where(deliveries.is_record()))
+    loaded, counts = store_lines(csv_records.parse_by_header(records, about), output)
     report = figures.asDict() | counts
     storage.write_json(spark, f"{output}/load_report.json", report)
     log.info("Loaded %s: %s", raw_dir, report)

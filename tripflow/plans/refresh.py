@@ -52,8 +52,7 @@ class GrowingDataset:
     def _store_changes(self, raw: DataFrame, origin: str, version: int) -> dict[str, str]:
         """Write what raw trips change in a version; return the folder of each kind of change."""
         known = self._read(version, "id string", "added", "rejected")
-        raw = materialize(raw.select(*TRIP_COLUMNS), "load") if version else raw.select(*TRIP_COLUMNS)
-        valid = clean(raw)
+        valid = clean(raw.select(*TRIP_COLUMNS))
         change = F.when(F.col("known"), "withdrew").when(F.isnull("is_clean"), "rejected")
         refused = (
             identified_trips(raw)
@@ -74,7 +73,7 @@ class GrowingDataset:
         return {kind: f"{folder}/change={kind}" for kind in written if kind}
 
     def _publish(self, folders: dict[str, str], version: int) -> None:
-        """A record lists the folders of all loads so far, so that one record describes a version."""
+        """A record lists the folders of all loads so far, so it describes its version alone."""
         record = self.versions.record(version) if version else {}
         record |= {part: [*record.get(part, ()), folder] for part, folder in folders.items()}
         self.versions.publish(record, after=version)
@@ -97,7 +96,7 @@ class GrowingDataset:
             chosen, ledger = small_frame(self.spark, files, _FILES), self.versions.new_folder()
             chosen.coalesce(1).write.parquet(ledger)
             trips = parse_trips(lines.join(F.broadcast(chosen), "file_name"))
-            changes = self._store_changes(trips, "delivery", version)
+            changes = self._store_changes(materialize(trips, "load"), "delivery", version)
             self._publish(changes | {"files": ledger}, version)
         return [file.file_name for file in files]
 
@@ -162,7 +161,8 @@ def restore_dataset_version(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def restored(tag: str) -> DataFrame:
         datasets.restore_dataset(spark, store, tag, f"{folder}/{tag}")
-        return datasets.read_dataset(spark, f"{folder}/{tag}").select(F.lit(tag).alias("version_tag"), "*")
+        trips = datasets.read_dataset(spark, f"{folder}/{tag}")
+        return trips.select(F.lit(tag).alias("version_tag"), "*")
 
     return restored("v1").union(restored("v2"))
 

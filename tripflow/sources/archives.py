@@ -9,6 +9,8 @@ from itertools import batched
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tripflow.session import enough_tasks, ship_with_tasks
 from tripflow.sources import storage
@@ -16,71 +18,70 @@ from tripflow.sources.task_files import open_folder
 
 ship_with_tasks(__name__)
 
-LINES_PER_BATCH = 10_000
+ROWS_PER_BATCH = 10_000
 # An archive can contain itself. One nested deeper than this is listed as a file, and passed over.
 MAX_NESTING = 8
 EMPTY_ARCHIVE_BYTES = 22
 
-_MEMBER = pa.schema(
-    {"archive": pa.string(), "route": pa.list_(pa.int32()), "file_name": pa.string(), "bytes": pa.int64()}
-)
-
 
 def is_archive(name: Column) -> Column:
     return F.lower(name).endswith(".zip")
 
 
-def _members(stream, name: str, size: int, route: list[int]) -> Iterator[tuple]:
-    """The files in an archive, or the archive itself if it cannot be opened."""
-    if len(route) >= MAX_NESTING or size < EMPTY_ARCHIVE_BYTES or not zipfile.is_zipfile(stream):
-        yield route, name, size
+def _members(stream, name: str, size: int, route: list[int]) -> Iterator[dict]:
+    """The files in an archive, or the file itself if it is not one that can be opened."""
+    can_be_opened = name.lower().endswith(".zip") and len(route) < MAX_NESTING
+    if not (can_be_opened and size >= EMPTY_ARCHIVE_BYTES and zipfile.is_zipfile(stream)):
+        yield {"route": route, "file_name": name, "bytes": size}
         return
     with zipfile.ZipFile(stream) as archive:
         for number, member in enumerate(archive.infolist()):
-            found = f"{name}/{member.filename}", member.file_size, [*route, number]
-            if member.filename.lower().endswith(".zip"):
+            if not member.is_dir():
+                path = f"{name}/{member.filename}"
                 with archive.open(member) as inner:
-                    yield from _members(inner, *found)
-            elif not member.is_dir():
-                yield found[2], *found[:2]
+                    yield from _members(inner, path, member.file_size, [*route, number])
+
+
+def _listed(location: str, archive: str, size: int) -> Iterator[dict]:
+    with open_folder(location).open_input_file(archive) as stream:
+        yield from ({"archive": archive} | each for each in _members(stream, archive, size, []))
+
+
+def _lines(location: str, file_name: str, archive: str, route: list[int]) -> Iterator[dict]:
+    with ExitStack() as opened:
+        stream = opened.enter_context(open_folder(location).open_input_file(archive))
+        for number in route:
+            around = opened.enter_context(zipfile.ZipFile(stream))
+            stream = opened.enter_context(around.open(around.infolist()[number]))
+        for place, line in enumerate(io.TextIOWrapper(stream, "utf-8-sig", "replace", "\n")):
+            text = line.removesuffix("\n").removesuffix("\r")
+            yield {"file_name": file_name, "line_text": text, "is_header": place == 0}
+
+
+def _for_each_file(files: DataFrame, raw_dir: str, read, schema: str) -> DataFrame:
+    """Spread the files over tasks, and gather the rows of ``read(location, *file)``."""
+    location = storage.qualified(files.sparkSession, raw_dir)
+    types = to_arrow_schema(StructType.fromDDL(schema))
+
+    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in (row.values() for batch in batches for row in batch.to_pylist()):
+            for rows in batched(read(location, *file), ROWS_PER_BATCH):
+                yield pa.RecordBatch.from_pylist(list(rows), types)
+
+    spread = files.repartition(enough_tasks(files.sparkSession), "file_name")
+    return spread.mapInArrow(read_files, schema)
 
 
 def list_members(archives: DataFrame, raw_dir: str) -> DataFrame:
     """For archives (``file_name``, ``bytes``) in a folder, the same of each file that they hold.
 
-    Its name continues the ``archive``'s, and its ``route`` has its number in each archive around it.
+    Its name continues the ``archive``'s, and its ``route`` is its number in each archive around it.
     """
-    spark = archives.sparkSession
-    location = storage.qualified(spark, raw_dir)
-
-    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for name, size in (row.values() for batch in batches for row in batch.to_pylist()):
-            with open_folder(location).open_input_file(name) as stream:
-                found = [dict(zip(_MEMBER.names, (name, *m))) for m in _members(stream, name, size, [])]
-            yield pa.RecordBatch.from_pylist(found, _MEMBER)
-
-    spread = archives.select("file_name", "bytes").repartition(enough_tasks(spark), "file_name")
-    return spread.mapInArrow(members, "archive string, route array<int>, file_name string, bytes bigint")
+    schema = "archive string, route array<int>, file_name string, bytes bigint"
+    return _for_each_file(archives.select("file_name", "bytes"), raw_dir, _listed, schema)
 
 
 def read_member_lines(members: DataFrame, raw_dir: str) -> DataFrame:
-    """``file_name``, ``line_text`` and ``is_header`` for each line of the members, read in pieces."""
-    spark = members.sparkSession
-    location = storage.qualified(spark, raw_dir)
-
-    def lines_of(archive: str, route: list[int], file_name: str) -> Iterator[dict]:
-        with ExitStack() as opened:
-            stream = opened.enter_context(open_folder(location).open_input_file(archive))
-            for number in route:
-                around = opened.enter_context(zipfile.ZipFile(stream))
-                stream = opened.enter_context(around.open(around.infolist()[number]))
-            for place, line in enumerate(io.TextIOWrapper(stream, "utf-8-sig", "replace", "\n")):
-                text = line.removesuffix("\n").removesuffix("\r")
-                yield {"file_name": file_name, "line_text": text, "is_header": place == 0}
-
-    def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        every = (line for batch in batches for row in batch.to_pylist() for line in lines_of(**row))
-        return (pa.RecordBatch.from_pylist(list(some)) for some in batched(every, LINES_PER_BATCH))
-
-    spread = members.select("archive", "route", "file_name").repartition(enough_tasks(spark), "file_name")
-    return spread.mapInArrow(lines, "file_name string, line_text string, is_header boolean")
+    """``file_name``, ``line_text`` and ``is_header`` for each line of the members."""
+    schema = "file_name string, line_text string, is_header boolean"
+    return _for_each_file(members.select("file_name", "archive", "route"), raw_dir, _lines, schema)

@@ -26,7 +26,7 @@ def is_csv_file(name: Column) -> Column:
 
 
 def _mark_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A task reads its splits line by line, so a header is where the first split of a file begins."""
+    """A task reads its splits line by line, so a header is where a file's first split begins."""
     previous = pa.nulls(1, pa.string())
     for batch in batches:
         opened = pa.concat_arrays([previous, batch["opened_file"].cast(pa.string())])

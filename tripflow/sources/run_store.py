@@ -29,6 +29,10 @@ META_FILE = "meta.yaml"
 FILES_PER_BATCH = 1_000
 
 
+def _first_column(batches: Iterator[pa.RecordBatch]) -> Iterator[str]:
+    return (value for batch in batches for value in batch[0].to_pylist())
+
+
 def _listed(store: fs.FileSystem, folder: str, kind: fs.FileType) -> list[str]:
     found = store.get_file_info(fs.FileSelector(folder, allow_not_found=True))
     return [f"{folder}/{entry.base_name}" for entry in found if entry.type == kind]
@@ -55,13 +59,13 @@ def read_run_files(spark: SparkSession, store: str, wanted: Sequence[str]) -> Da
 
     def list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files = open_folder(location)
-        for entry in files.get_file_info([name for batch in batches for name in batch[0].to_pylist()]):
+        for entry in files.get_file_info(list(_first_column(batches))):
             if entry.type == fs.FileType.Directory:
                 runs = _listed(files, entry.path, fs.FileType.Directory)
                 yield pa.record_batch({"run": pa.array(runs, pa.string())})
 
     def read_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, runs = open_folder(location), (run for batch in batches for run in batch[0].to_pylist())
+        files, runs = open_folder(location), _first_column(batches)
         found = (file for run in runs for file in _wanted_files(files, run, wanted))
         return (pa.RecordBatch.from_pylist(list(some)) for some in batched(found, FILES_PER_BATCH))
 

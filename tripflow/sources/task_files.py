@@ -10,6 +10,7 @@ ship_with_tasks(__name__)
 
 
 def open_folder(location: str) -> fs.FileSystem:
-    """The files below a location as ``storage.qualified`` gives it: local, HDFS, S3, GCS or Azure."""
-    files, folder = fs.FileSystem.from_uri(quote(location.replace("s3a://", "s3://", 1), safe=":/@"))
+    """The files below a location from ``storage.qualified``, on a file system that Arrow knows."""
+    uri = quote(location.replace("s3a://", "s3://", 1), safe=":/@")
+    files, folder = fs.FileSystem.from_uri(uri)
     return fs.SubTreeFileSystem(folder, files)

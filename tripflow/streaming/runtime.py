@@ -99,7 +99,8 @@ def log_by_day(
 
     Pass the job's own session: that of a stateful batch has adaptive execution switched off.
     """
-    numbered = arrived.withColumns({"day_number": F.unix_date(day), "batch": F.lit(batch).cast("bigint")})
+    numbers = {"day_number": F.unix_date(day), "batch": F.lit(batch).cast("bigint")}
+    numbered = arrived.withColumns(numbers)
     with storage.cached(numbered):
         storage.replace_partitions(numbered, table, "day_number", "batch")
         touched = [number for (number,) in numbered.select("day_number").distinct().collect()]
@@ -108,4 +109,5 @@ def log_by_day(
     folders = [f"{table}/{name}" for name in storage.list_names(spark, table) if name in wanted]
     schema = numbered.schema.toNullable().toDDL()
     reader = spark.read.schema(schema).option("basePath", table)
-    return (reader.parquet(*folders) if folders else small_frame(spark, [], schema)).drop("day_number")
+    stored = reader.parquet(*folders) if folders else small_frame(spark, [], schema)
+    return stored.drop("day_number")
