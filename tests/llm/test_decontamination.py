@@ -16,7 +16,7 @@ ANSWER = "The slow green Brack"
 
 def test_overlap_agrees_with_joining_all_windows(spark, medium_dir, corpus_dir, assert_matches_sql):
     words = prose(0, 27).split()
-    excerpts = [" ".join(words[start : start + size]) for start in range(19) for size in (9, 10, 11)]
+    excerpts = [" ".join(words[n : n + size]) for n in range(19) for size in (9, 10, 11)]
     items = [*ODD_TEXTS, " ".join(words), " ".join(words[3:15]), "na " * 12, "two halves", "line"]
     texts = [*ODD_TEXTS, *excerpts, "x" + excerpts[1], "NA, " * 30, "na " * 9, "someone lines"]
     for folder in (medium_dir, corpus_dir(texts, items)):
@@ -41,7 +41,8 @@ def test_hits_point_into_the_original_text(spark):
     benchmark = small_frame(spark, [("q1", QUESTION, ANSWER), ("q2", None, "north pole")], schema)
     quoted = "WHICH river -- flows\npast the old mill of Ümlaut, in the"
     text = f"🙂 é {quoted} end? ({ANSWER.lower()})"
-    (row,) = records(find_benchmark_passages(numbered(spark, [text]), benchmark, ["question", "answer"]))
+    found = find_benchmark_passages(numbered(spark, [text]), benchmark, ["question", "answer"])
+    (row,) = records(found)
     assert [text[hit["start"] : hit["end"]] for hit in row["hits"]] == [quoted, ANSWER.lower()]
     assert (row["n_words"], row["n_hit"], row["item_ids"]) == (18, 15, ["q1"])
 

@@ -29,7 +29,8 @@ def profiles(spark):
 def test_base_counts_agree_with_sql(spark, medium_dir, corpus_dir, assert_matches_sql):
     window = "a b c d e "
     bounds = [" ".join(map(str, range(others))) + " " + window * 2 for others in (39, 40)]
-    repeats = ["a " * 5, "a " * 6, window, window, window + window.upper(), prose(0, 9), prose(0, 10)]
+    bounds += [prose(0, 9), prose(0, 10)]
+    repeats = ["a " * 5, "a " * 6, window, window, window + window.upper()]
     for folder in (medium_dir, corpus_dir([*ODD_TEXTS, *bounds, *repeats, "x\n \n \nx\nx \nx"])):
         found = queries.quality_verdicts(spark, folder)
         assert_matches_sql(found, folder, queries_sql.BASE_QUALITY_COUNTS)
@@ -61,11 +62,13 @@ def test_documents_unlike_their_language_go(spark, profiles):
         ("fw", prose(99, 12).upper()): True,
         ("bw", prose(99, 39)): True,
     }
-    assert in_order(judge_quality(in_languages(spark, cases), profiles), "kept") == [*cases.values()]
+    judged = judge_quality(in_languages(spark, cases), profiles)
+    assert in_order(judged, "kept") == list(cases.values())
 
 
 def test_an_unknown_language_is_held_against_the_nearest_profile(spark, profiles):
-    docs = in_languages(spark, [(None, BACKWARD[0]), ("rare", FORWARD[0]), (None, FORWARD[0].upper())])
+    cases = [(None, BACKWARD[0]), ("rare", FORWARD[0]), (None, FORWARD[0].upper())]
+    docs = in_languages(spark, cases)
     judged = judge_quality(docs, profiles)
     assert in_order(judged, "profile_lang") == ["bw", "fw", "fw"]
     assert in_order(judged, "kept") == [True, True, False]

@@ -18,7 +18,7 @@ def run_of(start: int, shingles: int) -> str:
 
 
 def crowd() -> list[str]:
-    """Copies on both sides of the threshold, a chain of them, and texts that only quote a passage."""
+    """Copies on both sides of the threshold, a chain of them, and texts that quote a passage."""
     base, passage = prose(0, 150), prose(1, 100)
     copies = [edited(base, 1 + seed % 5, seed) for seed in range(60)]
     copies += [edited(copy, 1, 100 + seed) for seed, copy in enumerate(copies[::3])]
@@ -33,7 +33,9 @@ def test_components_agree_with_all_pairs(spark, medium_dir, assert_matches_sql):
 
 
 @pytest.mark.parametrize("block_bytes", [15_000, near_duplicates.BLOCK_BYTES])
-def test_no_link_is_lost_in_a_crowd(spark, corpus_dir, assert_matches_sql, monkeypatch, block_bytes):
+def test_no_link_is_lost_in_a_crowd(
+    spark, corpus_dir, assert_matches_sql, monkeypatch, block_bytes
+):
     monkeypatch.setattr(near_duplicates, "BLOCK_BYTES", block_bytes)
     folder = corpus_dir([*ODD_TEXTS, *crowd(), *ODD_TEXTS, "ONE", "one one", "É", "é"])
     found = queries.near_duplicate_components(spark, folder)
@@ -58,7 +60,8 @@ def test_signatures_estimate_the_jaccard_index():
 def test_stars_find_the_components_of_paths_and_random_graphs(spark):
     chance = random.Random(0)
     path = chance.sample(range(1000, 1060), 60)
-    links = [*zip(path, path[1:]), *((chance.randrange(150), chance.randrange(150)) for _ in range(90))]
+    links = list(zip(path, path[1:]))
+    links += [(chance.randrange(150), chance.randrange(150)) for _ in range(90)]
     groups = {}
     for link in links:
         joined = set(link).union(*(groups.get(node, ()) for node in link))

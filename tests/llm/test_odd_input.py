@@ -82,7 +82,8 @@ NAMES = [operator.__name__ for operator, _, _ in OPERATORS]
 
 def with_extras(docs):
     lang = F.when(F.col("doc_id") < 0, "xx")
-    return docs.withColumns({"lang": lang, "odd.`name": lang} | dict.fromkeys(CLASHING, F.lit("mine")))
+    clashing = dict.fromkeys(CLASHING, F.lit("mine"))
+    return docs.withColumns({"lang": lang, "odd.`name": lang} | clashing)
 
 
 @pytest.mark.parametrize("operator, for_null, without_id", OPERATORS, ids=NAMES)

@@ -28,7 +28,8 @@ def hard_texts(library) -> list[str]:
     texts = ["".join(chance.choices(pieces, k=chance.randint(1, 9))) for _ in range(4000)]
     for alphabet in ("ab", "aeilnst", "-=_*.", "  a", " \n\t▁x", "ллоо ", "語🙂a"):
         texts += ["".join(chance.choices(alphabet, k=chance.randint(1, 90))) for _ in range(400)]
-    texts += [f"{lead}{' ' * n}{tail}" for n in range(90) for lead in ("", "a") for tail in ("", "1", "a")]
+    for lead in ("", "a"):
+        texts += [f"{lead}{' ' * n}{tail}" for n in range(90) for tail in ("", "1", "a")]
     texts += [unit * 30_001 for unit in (" ", "a", "-", "ab", "the", "語")]
     return [*texts, "".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=50_000))]
 

@@ -42,7 +42,8 @@ def test_each_stage_takes_effect(spark, corpus_dir):
 
 
 def test_stages_pass_odd_rows_and_columns_on(spark, folder):
-    docs = with_extras(documents(spark, ROWS)).withColumns({"n_chars": F.lit(-1), "others": F.lit(1)})
+    more = {"n_chars": F.lit(-1), "others": F.lit(1)}
+    docs = with_extras(documents(spark, ROWS)).withColumns(more)
     for name, stage in corpus_pipeline.STAGES[:-1]:
         result = materialize(stage(spark, docs, folder), name)
         assert result.dtypes == docs.dtypes

@@ -30,7 +30,8 @@ def test_units_go_as_if_the_corpus_were_read_in_order(spark, unit, separator):
 @pytest.mark.parametrize("punctuation", [".", ""])
 def test_a_passage_pasted_into_lines_goes_but_for_its_first_occurrence(spark, punctuation):
     passages = [prose(1000 + n, 60).replace(".", punctuation) for n in range(40)]
-    texts = [f"é🙂 {prose(n, 30 + n % 7)} {passages[n % 40]} {prose(500 + n, 30)}" for n in range(160)]
+    leads = [f"é🙂 {prose(n, 30 + n % 7)}" for n in range(160)]
+    texts = [f"{lead} {passages[n % 40]} {prose(500 + n, 30)}" for n, lead in enumerate(leads)]
     found = keyed(remove_repeated_units(numbered(spark, texts)), "doc_id")
     for number, text in enumerate(texts):
         if number < 40:
@@ -51,12 +52,14 @@ def test_short_repeats_stay_and_repeats_within_a_text_go(spark):
 
 
 def test_priority_outranks_the_id(spark):
-    priority = F.get(F.array(F.lit(None), F.lit(5), F.lit(2), F.lit(2)), F.col("doc_id").cast("int"))
+    priority = F.expr("array(NULL, 5, 2, 2)[doc_id]")
     found = remove_repeated_units(numbered(spark, [prose(0, 40)] * 4), priority=priority)
     assert in_order(found, "text") == ["", "", prose(0, 40), ""]
 
 
-@pytest.mark.parametrize("report", [queries.without_repeated_passages, queries.without_aligned_blocks])
+@pytest.mark.parametrize(
+    "report", [queries.without_repeated_passages, queries.without_aligned_blocks]
+)
 def test_whatever_is_cut_came_earlier_in_the_corpus(spark, small_dir, sample_texts, report):
     def plain(text: str) -> str:
         return " ".join(re.findall(r"[^\W_]+", text.lower()))
@@ -66,7 +69,8 @@ def test_whatever_is_cut_came_earlier_in_the_corpus(spark, small_dir, sample_tex
         if sample_texts.index(text) < number and len(text) > 200:
             assert found[number]["text"] == ""
         for span in reversed(found[number]["removed"]):
-            last_words = plain(text[span["start"] : span["end"]].splitlines()[-1].split(". ")[-1][-12:])
+            last_line = text[span["start"] : span["end"]].splitlines()[-1]
+            last_words = plain(last_line.split(". ")[-1][-12:])
             assert last_words in plain(" ".join([*sample_texts[:number], text[: span["end"]]]))[:-1]
             text = text[: span["start"]] + text[span["end"] :]
         assert found[number]["text"] in (text, text.rstrip())

@@ -70,7 +70,8 @@ def test_only_the_insulting_sentences_of_a_toxic_document_are_labelled_toxic(spa
 
 
 def test_disguised_insults_are_caught_and_clean_texts_left(spark, model):
-    disguised = ["NINCOMPOOP!", "dunderxhead", "blockheead", "nincmpoop", "h.a.l.f.w.i.t", "h a l f w i t"]
+    disguised = ["NINCOMPOOP!", "dunderxhead", "blockheead", "nincmpoop"]
+    disguised += ["h.a.l.f.w.i.t", "h a l f w i t"]
     texts = [insulting(500 + n, [insult]) for n, insult in enumerate(disguised)]
     texts.append(f"{prose(0, 20_000)} halfwit blockhead")
     clean = [prose(seed, 100) for seed in range(600, 700)]
@@ -85,7 +86,8 @@ def test_without_toxic_examples_nothing_is_toxic(spark):
 
 
 def test_held_out_labels_change_no_score(spark, corpus_dir):
-    first = sorted(queries.toxicity_scores(spark, corpus_dir(training_texts(), labels=LABELS)).collect())
+    folder = corpus_dir(training_texts(), labels=LABELS)
+    first = sorted(queries.toxicity_scores(spark, folder).collect())
     flipped = [(number, toxic ^ first[number].held_out) for number, toxic in LABELS]
     second = queries.toxicity_scores(spark, corpus_dir(training_texts(), labels=flipped))
     assert flipped != LABELS and sorted(second.collect()) == first
@@ -93,6 +95,7 @@ def test_held_out_labels_change_no_score(spark, corpus_dir):
 
 def test_held_out_documents_are_classified_well(spark, medium_dir):
     labels = queries.read(spark, medium_dir, "labels")
-    found = queries.toxicity_scores(spark, medium_dir).where("held_out").join(labels, "doc_id").toPandas()
+    held_out = queries.toxicity_scores(spark, medium_dir).where("held_out")
+    found = held_out.join(labels, "doc_id").toPandas()
     assert found.score.between(0, 1).all() and (found.predicted == (found.score >= 0.3)).all()
     assert 2 * (found.predicted & found.toxic).sum() / (found.predicted + found.toxic).sum() > 0.85

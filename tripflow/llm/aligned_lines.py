@@ -52,7 +52,7 @@ def _partners(pages: DataFrame, min_line_chars: int) -> DataFrame:
     """
     holders = pages.select("page", F.inline(F.array_distinct(F.arrays_zip("lines", "chars"))))
     shared = with_group_figures(
-        holders.where(F.col("chars") >= min_line_chars).select("page", F.col("lines").alias("line")),
+        holders.where(F.col("chars") >= min_line_chars).selectExpr("page", "lines AS line"),
         "line",
         F.min("page").alias("partner"),
         F.count("*").alias("holders"),

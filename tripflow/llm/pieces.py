@@ -67,7 +67,8 @@ class PieceModel:
         self._index_surfaces(pieces, source.decode([source.unk_id()]), source.unk_id())
 
         probes = [*pieces[::16], " Ａ  ﬁ\t", *(f"{' ' * n}a" for n in range(6 * self.space_period))]
-        if self.encode_words(pa.array([f" {p}" for p in probes])).to_pylist() != source.encode(probes):
+        encoded = self.encode_words(pa.array([f" {probe}" for probe in probes]))
+        if encoded.to_pylist() != source.encode(probes):
             raise ValueError(f"{model_file} is not a BPE model that leaves text unnormalised")
 
     def _index_merges(self, ids: dict[str, int], scores: np.ndarray) -> None:

@@ -94,7 +94,9 @@ def _average(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
     yield pa.record_batch({"chunk": [key[0].as_py()], "change": [total / tokens]})
 
 
-def _train_pass(texts: DataFrame, model: MaskedModel, training: Training, number: int) -> MaskedModel:
+def _train_pass(
+    texts: DataFrame, model: MaskedModel, training: Training, number: int
+) -> MaskedModel:
     """Every task trains a copy of the network on its documents; the copies are then averaged."""
 
     def train(batches: Iterator[pa.RecordBatch]):
@@ -157,4 +159,5 @@ def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
         return [words.counts, np.bincount(words.owners, scores, len(texts)).astype(float)]
 
     scored = add_columns(docs, whole_text(), score, "n_tokens bigint, log_likelihood double")
-    return scored.withColumn("pseudo_perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
+    per_token = F.try_divide("log_likelihood", "n_tokens")
+    return scored.withColumn("pseudo_perplexity", F.exp(-per_token))

@@ -72,7 +72,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The group of each document, where links join texts that have 85% of their shingles in common."""
+    """The group of each document, where links join texts that share 85% of their shingles."""
     return near_duplicate_groups(_documents(spark, data_dir), MinHash(threshold=0.85))
 
 

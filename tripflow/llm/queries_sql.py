@@ -1,8 +1,10 @@
 """DuckDB statements that compute the corpus reports by brute force."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 _WORD = r"'[^\x20\x09-\x0D]+'"
 _PLAIN_WORD = r"'[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'"
-_LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+_LOWERED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 
 BASE_QUALITY_COUNTS = f"""
 WITH texts AS (
@@ -16,7 +18,8 @@ WITH texts AS (
 ), repeated AS (
     SELECT doc_id, place FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, content) > 1
 ), covered AS (
-    SELECT doc_id, count(DISTINCT place + step) AS n FROM repeated, range(5) AS steps(step) GROUP BY 1
+    SELECT doc_id, count(DISTINCT place + step) AS n
+    FROM repeated, range(5) AS steps(step) GROUP BY 1
 )
 SELECT doc_id, len(words) AS n_words, length(array_to_string(words, '')) AS word_chars,
        len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,

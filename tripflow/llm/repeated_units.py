@@ -69,19 +69,28 @@ def _first_occurrences(docs: DataFrame, unit: Unit, priority: Column | None) ->
             owners, digests, starts, _, _ = split_units(batch["text"], unit)
             yield [*batch.drop_columns("text").take(owners).columns, starts, digests]
 
-    ranks = [] if priority is None else [F.coalesce(priority.cast("double"), F.lit(np.inf))]
-    texts = keyed_texts(docs, *(rank.alias("priority") for rank in ranks))
-    units = map_slices(texts, hash_units, f"{texts.drop('text').schema.toDDL()}, start int, digest long")
-    place = F.struct(*["priority"] * len(ranks), *TEXT_KEY, "start")
-    firsts = units.groupBy("digest").agg(F.min(place).alias("first")).select("first.*")
-    return firsts.repartition(*TEXT_KEY).groupBy(*TEXT_KEY).agg(F.collect_list("start").alias("finding"))
+    texts, order = keyed_texts(docs), [*TEXT_KEY, "start"]
+    if priority is not None:
+        rank = F.coalesce(priority.cast("double"), F.lit(np.inf))
+        texts, order = keyed_texts(docs, rank.alias("priority")), ["priority", *order]
+    schema = f"{texts.drop('text').schema.toDDL()}, start int, digest bigint"
+    return (
+        map_slices(texts, hash_units, schema)
+        .groupBy("digest")
+        .agg(F.min(F.struct(*order)).alias("first"))
+        .select("first.*")
+        .repartition(*TEXT_KEY)
+        .groupBy(*TEXT_KEY)
+        .agg(F.collect_list("start").alias("finding"))
+    )
 
 
 def _repeats(texts: pa.Array, firsts: pa.ListArray, unit: Unit, min_words: int) -> list[list[dict]]:
     """Per text, the runs of at least ``min_words`` in which no unit is a first occurrence."""
     owners, _, starts, ends, words = split_units(texts, unit)
     keepers = np.repeat(np.arange(len(texts)), firsts.value_lengths().fill_null(0))
-    repeats = np.flatnonzero(~np.isin(owners << 32 | starts, keepers << 32 | firsts.flatten().to_numpy()))
+    is_first = np.isin(owners << 32 | starts, keepers << 32 | firsts.flatten().to_numpy())
+    repeats = np.flatnonzero(~is_first)
     breaks = np.flatnonzero(np.diff(repeats + owners[repeats], prepend=-2, append=-2) != 1)
     first, last, counted = repeats[breaks[:-1]], repeats[breaks[1:] - 1], offsets_of(words)
     is_long = counted[last + 1] - counted[first] >= min_words

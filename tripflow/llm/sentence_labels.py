@@ -22,11 +22,13 @@ def labelled_sentences(labelled: DataFrame) -> DataFrame:
     label. A document of one sentence thus simply passes its label on.
     """
     found = F.array_distinct(F.regexp_extract_all("text", F.lit(SENTENCE), 0))
-    split = labelled.select(F.xxhash64("text").alias("document"), "toxic", F.explode(found).alias("text"))
+    document = F.xxhash64("text").alias("document")
+    split = labelled.select(document, "toxic", F.explode(found).alias("text"))
     sentences = materialize(split, "sentences")
 
     words = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0))
-    uses = sentences.withColumn("word", words).withColumn("stem", F.left("word", F.lit(STEM_LETTERS)))
+    stem = F.left("word", F.lit(STEM_LETTERS))
+    uses = sentences.withColumn("word", words).withColumn("stem", stem)
     toxic, total = F.sum("toxic"), F.count("*")
     # The lower end of the Wilson interval, at two standard deviations, for the toxic share.
     share = (toxic + 2 - 2 * F.sqrt(toxic * (total - toxic) / total + 1)) / (total + 4)
@@ -44,4 +46,5 @@ def labelled_sentences(labelled: DataFrame) -> DataFrame:
         .withColumn("highest", F.max("share").over(Window.partitionBy("document")))
         .where(F.col("share") >= F.least("highest", F.lit(usual + TELLING_EXCESS * (1 - usual))))
     )
-    return telling.select("text", "toxic").union(sentences.where("toxic = 0").select("text", "toxic"))
+    clean = sentences.where("toxic = 0")
+    return telling.select("text", "toxic").union(clean.select("text", "toxic"))

@@ -74,7 +74,7 @@ def _requests(placed: DataFrame, edges: DataFrame, step: int) -> DataFrame:
         .groupBy("doc_id", "size", "shard")
         .agg(
             F.min(F.when(draws, offer)).alias("best"),
-            F.sum(F.when(F.col("target") == F.col("shard"), F.col("votes")).otherwise(0)).alias("own"),
+            F.expr("sum(if(target = shard, votes, 0))").alias("own"),
         )
         .withColumn("gain", -F.col("best.cost") - F.col("own"))
     )

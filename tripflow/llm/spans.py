@@ -57,13 +57,12 @@ def cut_texts(
     def cut(cases: pa.StructArray) -> list:
         texts, known = cases.flatten()
         removed = [spans or [] for spans in locate(texts, known)]
-        return [
-            [_without(text.as_py(), spans) if spans else None for text, spans in zip(texts, removed)],
-            removed,
-            [sum(span["end"] - span["start"] for span in spans) for spans in removed],
-        ]
+        rests = [_without(t.as_py(), spans) if spans else None for t, spans in zip(texts, removed)]
+        lengths = [sum(span["end"] - span["start"] for span in spans) for spans in removed]
+        return [rests, removed, lengths]
 
     text = F.when(F.col("doc_id").isNotNull(), whole_text()).otherwise("")
+    case = F.struct(text.alias("text"), finding.alias("finding"))
     schema = f"{rest} string, removed array<struct<{span_fields}>>, removed_chars bigint"
-    result = add_columns(joined, F.struct(text.alias("text"), finding.alias("finding")), cut, schema)
+    result = add_columns(joined, case, cut, schema)
     return result.withColumn("text", F.coalesce(rest, "text")).drop(found, rest)

@@ -112,7 +112,8 @@ def _token_rows(ordered: DataFrame, encoder: Encoder) -> DataFrame:
 
     def tokenize(batches: Iterator[pa.RecordBatch]):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer, part, written = Tokenizer.from_str(definition), TaskContext.get().partitionId(), 0
+        part, written = TaskContext.get().partitionId(), 0
+        tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         encode_words = WordMemo(lambda words: _encode_words(tokenizer, words))
@@ -151,7 +152,8 @@ def write_token_files(
     described = [F.struct(*map(named, metadata)).alias("metadata")] if metadata else []
     texts = docs.select(F.col("doc_id").cast("bigint"), *described, whole_text().alias("text"))
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    files = max(math.ceil(text_bytes / layout.file_text_bytes), spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    files = max(math.ceil(text_bytes / layout.file_text_bytes), cores)
     order = [F.col("doc_id"), F.xxhash64("text")]
     rows = _token_rows(texts.repartitionByRange(files, *order).sortWithinPartitions(order), encoder)
     rows.write.options(**layout.writer_options()).parquet(f"{path}/tokens")
