@@ -14,7 +14,8 @@ import pyarrow as pa
 
 from tripflow.llm.words import MULTIPLIER, code_points, scramble
 
-WORDS_AT_ONCE = 2048
+WORDS_AT_ONCE = 1024
+GRAM_ROWS_AT_ONCE = 64
 # Marks for the two ends of a word, beyond the last code point.
 WORD_START, WORD_END = 0x110000, 0x110001
 # The lowest bits of a subsequence's hash carry the number of letters that it skips.
@@ -70,9 +71,12 @@ class SubsequenceKernel:
 
     def gram(self, words: pa.Array, landmarks: pa.Array) -> np.ndarray:
         """The kernel between each word and each landmark."""
-        pairs = self.table(words).merge(self.table(landmarks), on="key")
-        cells, shape = pairs.word_x * len(landmarks) + pairs.word_y, (len(words), len(landmarks))
-        return np.bincount(cells, pairs.value_x * pairs.value_y, np.prod(shape)).reshape(shape)
+        theirs, gram = self.table(landmarks), np.zeros((len(words), len(landmarks)))
+        for start in range(0, len(words), GRAM_ROWS_AT_ONCE):
+            pairs = self.table(words[start : start + GRAM_ROWS_AT_ONCE]).merge(theirs, on="key")
+            cells = (start + pairs.word_x.to_numpy()) * len(landmarks) + pairs.word_y.to_numpy()
+            np.add.at(gram.ravel(), cells, (pairs.value_x * pairs.value_y).to_numpy())
+        return gram
 
 
 @dataclass(frozen=True)
@@ -109,9 +113,8 @@ def _squared_hinge_solution(signed: np.ndarray, costs: np.ndarray) -> np.ndarray
 
     weights = np.zeros(signed.shape[1])
     for _ in range(NEWTON_STEPS):
-        short = signed @ weights < 1
-        pull = signed[short].T * costs[short]
-        step = np.linalg.solve(np.diag(penalty) + pull @ signed[short], pull.sum(axis=1)) - weights
+        pull = signed.T * np.where(signed @ weights < 1, costs, 0)
+        step = np.linalg.solve(np.diag(penalty) + pull @ signed, pull.sum(axis=1)) - weights
         while loss(weights + step) > loss(weights) + 1e-9:
             step /= 2
         weights += step
@@ -131,5 +134,6 @@ def fit_machine(
     strengths, directions = np.linalg.eigh(kernel.gram(landmarks, landmarks))
     whitening = directions[:, strengths > 1e-6] / np.sqrt(strengths[strengths > 1e-6])
     mapped = np.column_stack([kernel.gram(words, landmarks) @ whitening, np.ones(len(words))])
-    weights = _squared_hinge_solution(mapped * signs[:, None], costs)
+    mapped *= signs[:, None]
+    weights = _squared_hinge_solution(mapped, costs)
     return KernelMachine.of(kernel, landmarks, whitening @ weights[:-1], weights[-1])

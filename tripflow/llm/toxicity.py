@@ -30,11 +30,16 @@ WORST_WORDS, MARGIN_RANGE = 3, (-0.9, 1.0)
 # Before any calibration, the worst word alone decides.
 UNCALIBRATED = (3.0, 0.0, 0.0, 0.0, 0.0, 0.0)
 CALIBRATION_STEPS = 200
+# A prime number of buckets in which subsequences are counted for the first guess.
+GUESS_BUCKETS = 4_194_301
 
 
 @dataclass(frozen=True)
 class Fitting:
-    """Fitting uses at most ``max_documents`` labelled documents and ``max_sentences`` per label.
+    """The bounds on the training sample, and the settings of the machine.
+
+    At most ``max_documents`` labelled documents and ``max_toxic_sentences`` are drawn, by hash. Of
+    the clean sentences' words, the ``max_clean_words`` most frequent are used.
 
     Each of the ``refits`` picks the toxic sentences' worst words anew, adds the ``hard_words``
     clean words of highest margin, and takes the Nyström ``landmarks`` from among both. The
@@ -43,7 +48,8 @@ class Fitting:
 
     kernel: SubsequenceKernel = SubsequenceKernel()
     max_documents: int = 8000
-    max_sentences: int = 100_000
+    max_toxic_sentences: int = 10_000
+    max_clean_words: int = 150_000
     landmarks: int = 600
     hard_words: int = 600
     disguised_words: int = 40
@@ -74,25 +80,37 @@ def _stretches(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return stretches, np.array(numbers, np.int64)
 
 
-def _instances(sentences: pa.Array) -> tuple[pa.Array, pd.DataFrame]:
-    """The different words of the sentences, and which ``sentence`` has which ``word``."""
-    words = Words.split(sentences)
+def _instances(sentences: DataFrame, fitting: Fitting) -> tuple[pa.Array, pd.DataFrame, np.ndarray]:
+    """The different words, which toxic ``sentence`` has which ``word``, and their clean uses."""
+    labelled = sentences.select(F.col("toxic").cast("int"), whole_text().alias("text")).distinct()
+    shuffled = labelled.where("toxic = 1").orderBy(F.xxhash64("text"))
+    toxic = shuffled.limit(fitting.max_toxic_sentences)
+    plain = F.regexp_replace(F.lower("text"), r"[^\p{L}\s]+", "")
+    found = F.regexp_extract_all(plain, F.lit(rf"\S{{1,{MAX_WORD_LETTERS}}}"), 0)
+    counted = labelled.where("toxic = 0").select(F.explode(F.array_distinct(found)).alias("word"))
+    ranked = counted.groupBy("word").count().orderBy(F.desc("count"), F.xxhash64("word"))
+    clean = ranked.limit(fitting.max_clean_words).toArrow()
+
+    words = Words.split(toxic.toArrow()["text"].combine_chunks())
     stretches, numbers = _stretches(_letters(words.distinct))
-    encoded = stretches.dictionary_encode()
-    forms = pd.DataFrame({"code": numbers, "word": encoded.indices.to_numpy()})
+    encoded = pa.concat_arrays([stretches, clean["word"].combine_chunks()]).dictionary_encode()
+    toxic_forms, clean_forms = np.split(encoded.indices.to_numpy(), [len(stretches)])
+    forms = pd.DataFrame({"code": numbers, "word": toxic_forms})
     uses = pd.DataFrame({"sentence": words.owners, "code": words.codes}).merge(forms, on="code")
-    return encoded.dictionary, uses[["sentence", "word"]].drop_duplicates()
+    clean_uses = np.bincount(clean_forms, clean["count"].to_numpy(), len(encoded.dictionary))
+    return encoded.dictionary, uses[["sentence", "word"]].drop_duplicates(), clean_uses
 
 
 def _first_guess(kernel: SubsequenceKernel, words: pa.Array, toxic_uses, clean_uses) -> np.ndarray:
     """Margins before any fit: how far a word's subsequences are confined to toxic sentences."""
-    suspects = np.flatnonzero(toxic_uses)
-    features = kernel.table(words.take(suspects))
-    toxic = pd.Series(toxic_uses[suspects][features.word]).groupby(features.key).sum()
-    clean = np.zeros(len(toxic) + 1)
+    toxic, clean = np.zeros((2, GUESS_BUCKETS), np.float32)
     for numbers, keys, _ in kernel.features(words):
-        np.add.at(clean, toxic.index.get_indexer(keys), clean_uses[numbers].astype(float))
-    return KernelMachine(kernel, toxic / (toxic + clean[:-1] + 2), 0.0).margins(words)
+        np.add.at(toxic, keys % GUESS_BUCKETS, toxic_uses[numbers].astype(np.float32))
+        np.add.at(clean, keys % GUESS_BUCKETS, clean_uses[numbers].astype(np.float32))
+    shares, margins = toxic / (toxic + clean + 2), np.zeros(len(words))
+    for numbers, keys, values in kernel.features(words):
+        np.add.at(margins, numbers, values * shares[keys % GUESS_BUCKETS])
+    return margins
 
 
 def _refit(words: pa.Array, worst: pd.Series, hard: pd.Series, fitting: Fitting) -> KernelMachine:
@@ -113,21 +131,12 @@ def _refit(words: pa.Array, worst: pd.Series, hard: pd.Series, fitting: Fitting)
 
 
 def fit_on_sentences(sentences: DataFrame, fitting: Fitting = Fitting()) -> KernelMachine:
-    """Fit the machine on ``sentences`` (``text``, ``toxic`` 0 or 1), sampled by hash.
+    """Fit the machine on ``sentences`` (``text``, ``toxic`` 0 or 1).
 
     Unless there are words of both labels, the result finds every word clean.
     """
-    labelled = sentences.select(F.col("toxic").cast("int"), whole_text().alias("text")).distinct()
-    clean, toxic = (
-        labelled.where(F.col("toxic") == label).orderBy(F.xxhash64("text")).limit(fitting.max_sentences)
-        for label in (0, 1)
-    )
-    sample = clean.union(toxic).toArrow().sort_by([("toxic", "ascending"), ("text", "ascending")])
-    words, uses = _instances(sample["text"].combine_chunks())
-    is_toxic = sample["toxic"].to_numpy()[uses.sentence] == 1
-    suspects = uses[is_toxic]
+    words, suspects, clean_uses = _instances(sentences, fitting)
     toxic_uses = np.bincount(suspects.word, minlength=len(words))
-    clean_uses = np.bincount(uses.word[~is_toxic], minlength=len(words))
     machine = KernelMachine.of(fitting.kernel, words[:0], np.zeros(0), -1)
     if not toxic_uses.any() or not clean_uses.any():
         return machine
@@ -153,7 +162,8 @@ def _spelled_out(words: Words, letters: pa.Array) -> tuple[pa.Array, np.ndarray]
     bounds = np.append(firsts, len(singles))
     runs = pa.ListArray.from_arrays(bounds, letters.take(words.codes[singles]).cast(pa.string()))
     is_spelled = np.diff(bounds) >= MIN_SPELLED_LETTERS
-    return pc.binary_join(runs.filter(is_spelled), "").cast(letters.type), owners[firsts[is_spelled]]
+    joined = pc.binary_join(runs.filter(is_spelled), "")
+    return joined.cast(letters.type), owners[firsts[is_spelled]]
 
 
 def _with_evidence(docs: DataFrame, machine: KernelMachine) -> DataFrame:
@@ -201,7 +211,9 @@ def _calibration(labelled: DataFrame, machine: KernelMachine) -> tuple[float, ..
     return tuple(weights.tolist())
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, fitting: Fitting = Fitting()) -> ToxicityModel:
+def train_toxicity(
+    docs: DataFrame, labels: DataFrame, fitting: Fitting = Fitting()
+) -> ToxicityModel:
     """Train on the documents that ``labels`` (``doc_id``, ``toxic`` 0 or 1) covers.
 
     They are sampled by a hash of their id, which also bounds the broadcast. Null labels are
@@ -221,7 +233,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, fitting: Fitting = Fittin
     return ToxicityModel(machine, _calibration(labelled, machine))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """Add ``evidence``, ``score`` (0 to 1) and ``predicted``: 1 if it reaches ``threshold``, or 0.
 
     Only the text counts, and all of it. Case and characters that are no letters are ignored, a word
