@@ -1,4 +1,8 @@
-"""Gradient boosting with squared error, by MLlib."""
+"""Gradient boosting with squared error, by MLlib.
+
+MLlib starts from its first tree at full weight, rather than from the mean label. The learning rate
+applies to every later tree.
+"""
 
 import math
 from dataclasses import dataclass

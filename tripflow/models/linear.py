@@ -154,7 +154,8 @@ def _without_level_means(
         for name, levels in wide.items():
             rows = rows.withColumn("category", levels.filled(name).cast("string"))
             mean = F.array(*(F.avg(F.get("_values", place)) for place in range(width)))
-            means = Lookup(rows.groupBy("category").agg(mean.alias("mean")), ["category"])
+            per_level = rows.groupBy("category").agg(mean.alias("mean"), F.count("*").alias("rows"))
+            means = Lookup(per_level, ["category"], "rows")
             rest = F.zip_with("_values", "mean", _difference).alias("_values")
             rows = storage.materialize(means.attach(rows).select(rest, *wide), "centered")
             taken.append(means.figures.withColumn("feature", F.lit(name)))

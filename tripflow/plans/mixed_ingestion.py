@@ -30,7 +30,8 @@ def _choose_copies(spark: SparkSession, raw_dir: str) -> DataFrame:
         "listing",
     )
     rank = F.struct("archive_depth", "file_name", "route")
-    firsts = Lookup(files.groupBy("own_name").agg(F.min(rank).alias("first")), ["own_name"])
+    named = files.groupBy("own_name").agg(F.min(rank).alias("first"), F.count("*").alias("copies"))
+    ranked = Lookup(named, ["own_name"], "copies").attach(files)
     is_plain = F.col("archive_depth") == 0
     status = (
         F.when(is_plain & deliveries.is_csv_file(name), "loaded")
@@ -38,7 +39,7 @@ def _choose_copies(spark: SparkSession, raw_dir: str) -> DataFrame:
         .when(rank == F.col("first"), "loaded")
         .otherwise("superseded")
     )
-    return firsts.attach(files).withColumn("status", status).drop("first")
+    return ranked.withColumn("status", status).drop("first", "copies")
 
 
 def _with_headers(files: DataFrame, lines: DataFrame) -> DataFrame:
