@@ -6,6 +6,7 @@ columns that they were given, whatever their names. They keep null texts, empty
 without an id, and an empty table stays empty.
 """
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,6 +20,7 @@ from tripflow.llm.minhash import MinHash
 from tripflow.llm.near_duplicates import drop_near_duplicates
 from tripflow.llm.pieces import PieceModel, encode_pieces
 from tripflow.llm.toxicity import score_toxicity
+from tripflow.session import build_session
 from tripflow.sources.storage import materialize
 
 
@@ -96,3 +98,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("folder", help="holds the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new location for the encoded documents")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.folder).write.parquet(arguments.output)
