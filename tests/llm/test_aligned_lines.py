@@ -1,3 +1,4 @@
+import random
 from itertools import combinations, pairwise
 
 import pytest
@@ -54,6 +55,25 @@ def test_aligned_blocks_go_from_the_later_document(spark, before, after):
     assert in_order(found, "text") == list(map(text, after))
 
 
+def test_a_random_corpus_is_cut_as_by_aligning_with_each_lines_first_holder(spark):
+    chance = random.Random(0)
+    stock = [prose(seed, 12) for seed in range(150)]
+    corpus = [stock[n : n + chance.randint(1, 5)] for n in chance.choices(range(150), k=80)]
+    corpus = [lines + chance.choices(stock, k=3) for lines in corpus]
+    holders = {line: [n for n, lines in enumerate(corpus) if line in lines] for line in stock}
+    expected = []
+    for number, lines in enumerate(corpus):
+        left = dict(enumerate(lines))
+        for _, first in sorted((len(holders[line]), holders[line][0]) for line in lines):
+            if first < number and any(holders[line][0] == first for line in left.values()):
+                for place, _ in align(lines, corpus[first]):
+                    left.pop(place, None)
+        expected.append("\n".join(left.values()))
+    found = in_order(remove_aligned_blocks(numbered(spark, map("\n".join, corpus))), "text")
+    assert found == expected
+    assert all(line in found[first[0]] for line, first in holders.items() if first)
+
+
 def test_the_rarest_line_names_the_source_and_common_lines_go_too(spark):
     texts = [f"{text('A')}\n{prose(seed, 12)}" for seed in range(300)]
     copy = texts[7].replace("\n", "  \r\n")
