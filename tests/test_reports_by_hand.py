@@ -91,6 +91,27 @@ def test_the_leaderboard_clips_negative_etas_and_breaks_ties_by_name(rows_of):
     ]
 
 
+def test_a_band_of_etas_begins_at_its_bound(rows_of):
+    found = rows_of(
+        performance.eta_calibration,
+        served_etas=[(number, "a", july(1), eta) for number, eta in enumerate((-1.0, 5.0, 9.0))],
+        trip_outcomes=[(0, july(1), 60), (1, july(1), 300), (2, july(1), 660)],
+    )
+    assert found == [("a", 0, 1, -1.0, 1.0, 1.0), ("a", 5, 2, 7.0, 8.0, 0.5)]
+
+
+def test_a_range_rests_only_on_labels_known_before_its_week(rows_of):
+    # The day served, the day reported and the seconds of rides that were promised ten minutes.
+    rides = list(enumerate([(1, 2, 600), (7, 7, 1800), (7, 8, 9000), (8, 9, 600), (14, 20, 900)]))
+    (found,) = rows_of(
+        performance.eta_range_coverage,
+        served_etas=[(number, "a", july(served), 10.0) for number, (served, _, _) in rides],
+        trip_outcomes=[(number, july(day), seconds) for number, (_, day, seconds) in rides],
+    )
+    assert found[:2] == ("a", date(2024, 7, 8))
+    assert found[2:] == pytest.approx((2, 1.1, 2.9, 2, 0.5))
+
+
 def test_segments_begin_at_their_bounds_and_add_up(rows_of):
     served = [(0, july(1, 7), 13.0), (1, july(1, 10), 6.0), (2, july(1, 19), 10.0)]
     found = rows_of(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.config import DEFAULT
-from tripflow.operators import outcomes
+from tripflow.operators import calibration, outcomes
 from tripflow.plans.inputs import served_and_outcomes
 from tripflow.sources.tables import read_table
 
@@ -46,6 +46,16 @@ def error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.segment_errors(paired, read_table(spark, data_dir, "live_traffic"))
 
 
+def eta_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each model's short and long ETAs come true on average."""
+    return calibration.calibration(outcomes.pairs(*served_and_outcomes(spark, data_dir)))
+
+
+def eta_range_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 90% range around each model's ETAs from the week before, and how often it then held."""
+    return calibration.range_coverage(outcomes.pairs(*served_and_outcomes(spark, data_dir)))
+
+
 def worst_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's ten largest misses per day."""
     return outcomes.largest_misses(outcomes.pairs(*served_and_outcomes(spark, data_dir)))

@@ -27,6 +27,29 @@ SELECT served_at::DATE AS served_date, count(*) AS prediction_count,
     quantile_cont(label_delay_seconds, 0.95) / 3600 AS p95_delay_hours
 FROM ({ALIGNED_PREDICTIONS}) WHERE match_status <> 'no_prediction' GROUP BY ALL"""
 
+ETA_CALIBRATION = f"""
+SELECT model_name,
+    list_max([n FOR n IN [0, 5, 10, 15, 20, 30, 45, 60] IF n <= greatest(eta_minutes, 0)])
+        AS from_minutes,
+    count(*) AS pair_count, avg(eta_minutes) AS mean_eta, avg(trip_duration) / 60 AS mean_actual,
+    avg((minutes_off < 0)::INT) AS late_share
+FROM ({PAIRS}) GROUP BY ALL"""
+
+ETA_RANGE_COVERAGE = f"""
+WITH rides AS (
+    SELECT model_name, date_trunc('week', served_at)::DATE AS week_start, reported_at,
+        trip_duration / 60 / eta_minutes AS ratio
+    FROM ({PAIRS}) WHERE eta_minutes > 0
+), ranges AS (
+    SELECT model_name, rides.week_start + 7 AS week_start, count(*) AS basis_pairs,
+        quantile_cont(ratio, 0.05::DOUBLE) AS low_factor,
+        quantile_cont(ratio, 0.95::DOUBLE) AS high_factor
+    FROM rides WHERE reported_at < rides.week_start + 7 GROUP BY ALL
+)
+SELECT ranges.*, count(*) AS pair_count,
+    avg((ratio BETWEEN low_factor AND high_factor)::INT) AS held_share
+FROM ranges JOIN rides USING (model_name, week_start) GROUP BY ALL"""
+
 PRODUCTION_ERROR = f"""
 SELECT model_name,
     count(*) AS prediction_count,
