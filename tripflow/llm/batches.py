@@ -34,6 +34,8 @@ def slices[T: (pa.Array, pa.RecordBatch)](batches: Iterable[T]) -> Iterator[T]:
             yield from slices([batch[:half], batch[half:]])
         elif len(batch):
             yield batch
+            # Arrow would otherwise hold on to what the slice needed, outside Spark's accounting.
+            pa.default_memory_pool().release_unused()
 
 
 def _as_batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
