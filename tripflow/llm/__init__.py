@@ -2,6 +2,10 @@
 
 Operators take a DataFrame with an integer ``doc_id`` and a ``text``. Those that add columns keep
 all rows and all other columns; an input column named like an added one is replaced by it.
+
+For all of them, an empty table gives an empty result, and a text of any length counts in full.
+Where an operator judges each row on its own, a null id changes nothing and repeated rows get equal
+results. Where it compares documents, the lower ``doc_id`` wins a tie.
 """
 
 from tripflow.session import ship_with_tasks

@@ -99,10 +99,11 @@ def remove_aligned_blocks(
     blocks of at least ``min_block_chars`` are deleted, with any short and blank lines inside them.
     The first document to have a line always keeps it.
 
-    Returns every row with its ``text`` cut and the columns of ``spans.cut_texts``; a full copy
-    ends up empty. Null texts, empty texts and rows without an id stay as they are. Lines repeated
-    only within one text, or among rows with the same id, stay. A very long text is aligned in
-    pages of ``PAGE_LINES`` lines, so a block that spans two pages is judged as two.
+    Returns every row with its ``text`` cut, ``removed`` (the original offsets of each block and the
+    ``source_id`` it was aligned with) and ``removed_chars``; a full copy ends up empty. Null texts,
+    empty texts and rows without an id stay as they are. Lines repeated only within one text, or
+    among rows with the same id, stay. A very long text is aligned in pages of ``PAGE_LINES`` lines,
+    so a block that spans two pages is judged as two.
     """
     pages = materialize(_pages(docs, PAGE_LINES), "line-hashes")
     earlier = pages.select(F.col("page").alias("partner"), "lines").dropDuplicates(["partner"])

@@ -113,8 +113,9 @@ def remove_repeated_units(
 
     Occurrences rank by the number ``priority``, if given (lowest first, null last), then by
     ``doc_id``, a hash of the text and position, so repeats within one text go too. Returns every
-    row with its ``text`` cut and the columns of ``spans.cut_texts``. Null texts, empty texts and
-    rows without an id stay as they are. Rows with the same id and text count as one document.
+    row with its ``text`` cut, the original offsets in ``removed``, and ``removed_chars``. Null
+    texts, empty texts and rows without an id stay as they are. Rows with the same id and text count
+    as one document.
     """
     if unit not in get_args(Unit):
         raise ValueError(f"The unit must be one of {get_args(Unit)}, not {unit!r}")
