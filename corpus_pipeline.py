@@ -3,7 +3,8 @@
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. ``sf_dir``
 holds the tables ``documents``, ``labels`` and ``benchmark``. All stages but the last return the
 columns that they were given, whatever their names. They keep null texts, empty texts and rows
-without an id, and an empty table stays empty.
+without an id, and an empty table stays empty. A text of any length is judged in full. Of two
+copies the lower ``doc_id`` stays. Repeated rows are treated alike, until the third stage keeps one.
 """
 
 import argparse
