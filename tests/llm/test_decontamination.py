@@ -1,12 +1,17 @@
 import random
 
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, in_order, numbered, prose
 from tests.support import records
 from tripflow.llm import queries
 from tripflow.llm.decontamination import BenchmarkMatcher, find_benchmark_passages
 from tripflow.llm.queries_sql import BENCHMARK_OVERLAP
+from tripflow.operators import lookups
 from tripflow.operators.lookups import small_frame
 
 # This question and its answer are made up for the test.
@@ -33,7 +38,32 @@ def test_every_window_is_found_whatever_its_width(width):
         size = min(width, len(item.split()))
         starts = range(len(words) - size + 1)
         expected |= {(n, n + size) for n in starts if " ".join(words[n : n + size]) in item}
-    assert set(BenchmarkMatcher(items, width).scan([w.encode() for w in words])[0]) == expected
+    matcher = BenchmarkMatcher.of(*map(pa.array, zip(*items)), width)
+    ((_, ranges, _),) = matcher.scan(pa.array([" ".join(words)]))
+    assert set(map(tuple, ranges)) == expected
+
+
+@settings(deadline=None, database=None)
+@given(
+    st.lists(st.text("ab", max_size=9), max_size=6),
+    st.lists(st.text("abc", max_size=200), min_size=1, max_size=5),
+    st.integers(1, 6),
+)
+def test_a_scan_agrees_with_trying_every_window_at_every_word(items, texts, width):
+    def spelled(strings):
+        return pa.array(map(" ".join, strings), pa.string())
+
+    ids = [str(number) for number in range(len(items))]
+    windows = [
+        (item_id, item[n : n + width])
+        for item_id, item in zip(ids, items)
+        for n in range(max(len(item) - width, 0) + bool(item))
+    ]
+    found = BenchmarkMatcher.of(spelled(ids), spelled(items), width).scan(spelled(texts))
+    for text, (n_words, ranges, item_ids) in zip(texts, found, strict=True):
+        hits = [(n, *held) for held in windows for n in range(200) if text.startswith(held[1], n)]
+        assert sorted(map(tuple, ranges)) == sorted({(n, n + len(window)) for n, _, window in hits})
+        assert (n_words, item_ids) == (len(text), {item_id for _, item_id, _ in hits})
 
 
 def test_hits_point_into_the_original_text(spark):
@@ -47,8 +77,11 @@ def test_hits_point_into_the_original_text(spark):
     assert (row["n_words"], row["n_hit"], row["item_ids"]) == (18, 15, ["q1"])
 
 
-def test_a_benchmark_in_parts_gives_the_same_result(spark, small_dir):
+@pytest.mark.parametrize("broadcast_rows", [1, lookups.MAX_BROADCAST_ROWS])
+def test_a_benchmark_in_parts_gives_the_same_result(spark, small_dir, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_ROWS", broadcast_rows)
     docs, benchmark = (queries.read(spark, small_dir, name) for name in ("documents", "benchmark"))
+    docs = docs.union(docs).withColumns(dict.fromkeys(("key", "row", "hits"), F.lit("mine")))
     whole = find_benchmark_passages(docs, benchmark)
     in_parts = find_benchmark_passages(docs, benchmark, automaton_text_bytes=3000)
     assert sum(in_order(whole, "n_hit")) > 0

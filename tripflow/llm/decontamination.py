@@ -2,77 +2,80 @@
 
 import math
 import re
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from itertools import pairwise
+from typing import NamedTuple
 
-import ahocorasick
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.llm.automaton import Automaton
 from tripflow.llm.batches import add_columns, whole_text
+from tripflow.llm.groups import with_looked_up
+from tripflow.llm.words import Words, offsets_of, places_in, utf8_bytes
 from tripflow.sources.storage import materialize
 
 # Words consist of ASCII letters and digits and of any character beyond ASCII.
 WORD = re.compile(r"[0-9A-Za-z\x80-\U0010ffff]+")
 NORMAL_BYTES = bytes(n if WORD.match(chr(n)) else ord(" ") for n in range(256)).lower()
-# An automaton needs about 150 bytes of a worker's memory for each byte of benchmark text.
-AUTOMATON_TEXT_BYTES = 2 * 2**20
-FINDINGS = (
-    "n_words bigint, n_hit bigint, item_ids array<string>, "
-    "hits array<struct<first_word: int, end_word: int, start: int, end: int>>"
-)
+# With windows of ten words, a worker needs about 20 bytes for each byte of benchmark text.
+AUTOMATON_TEXT_BYTES = 16 * 2**20
+HITS = "array<struct<first_word: int, end_word: int, start: int, end: int>>"
+FINDINGS = f"n_words bigint, n_hit bigint, item_ids array<string>, hits {HITS}"
 
 
-def _normal_words(text: str) -> list[bytes]:
-    return text.encode().translate(NORMAL_BYTES).split()
+def _normal_words(texts: pa.Array) -> Words:
+    data, offsets = utf8_bytes(texts)
+    buffers = map(pa.py_buffer, (offsets, data.tobytes().translate(NORMAL_BYTES)))
+    return Words.split(pa.LargeStringArray.from_buffers(len(texts), *buffers))
 
 
-def _spaced(words: list[bytes]) -> bytes:
-    return b" " + b" ".join(words) + b" "
+class BenchmarkMatcher(NamedTuple):
+    """Finds every window of consecutive words of the items, and shorter items whole.
 
-
-class BenchmarkMatcher:
-    """Finds every window of ``width`` consecutive words of the items, and shorter items whole.
-
-    Storing all windows would put each word into the automaton ``width`` times. It holds each item
-    once instead, cut into stretches of half that width. Every window contains one of them, so only
-    the few windows around a match have to be looked up.
+    ``windows`` holds the states of the windows in ascending order, once for each item that has
+    them, and ``holders`` the number of that item in ``item_ids``.
     """
 
-    def __init__(self, items: Iterable[tuple[str | None, str]], width: int):
-        windows, stretches = defaultdict(set), defaultdict(set)
-        for item_id, text in items:
-            if not (words := _normal_words(text)):
-                continue
-            size = min(width, len(words))
-            step = (width + 1) // 2 if size == width else size
-            for first in range(len(words) - size + 1):
-                windows[_spaced(words[first : first + size])].add(item_id)
-            for first in range(0, len(words) - step + 1, step):
-                stretches[_spaced(words[first : first + step])].add((step, size))
-        self.windows = {window: tuple(ids - {None}) for window, ids in windows.items()}
-        self.automaton = ahocorasick.Automaton()
-        for stretch, sizes in stretches.items():
-            self.automaton.add_word(stretch.decode("latin-1"), tuple(sizes))
-        self.automaton.make_automaton()
-
-    def scan(self, words: list[bytes]) -> tuple[list[tuple[int, int]], set[str]]:
-        """The ranges of words that are windows, and the items that have those windows."""
-        text, spaces, ranges, found = _spaced(words), None, [], set()
-        for place, sizes in self.automaton.iter(text.decode("latin-1")) if self.windows else ():
-            if spaces is None:
-                spaces = np.flatnonzero(np.frombuffer(text, np.uint8) == ord(" "))
-            end = int(spaces.searchsorted(place))
-            for step, size in sizes:
-                for first in range(max(end - size, 0), min(end - step, len(words) - size) + 1):
-                    if (window := text[spaces[first] : spaces[first + size] + 1]) in self.windows:
-                        ranges.append((first, first + size))
-                        found.add(window)
-        return ranges, {item_id for window in found for item_id in self.windows[window]}
-
-
-def _hits(text: str, ranges: list[tuple[int, int]]) -> list[tuple[int, int, int, int]]:
+    automaton: Automaton
+    vocabulary: pa.Array
+    windows: np.ndarray
+    holders: np.ndarray
+    item_ids: pa.Array
+
+    @classmethod
+    def of(cls, item_ids: pa.Array, texts: pa.Array, width: int) -> "BenchmarkMatcher":
+        words = _normal_words(texts)
+        lengths = np.minimum(words.remaining(), width)
+        starts = np.flatnonzero((lengths == width) | (places_in(words.offsets) == 0))
+        automaton, states = Automaton.build(words.codes + 1, starts, lengths[starts])
+        held = np.unique(states.astype(np.int64) << 32 | words.owners[starts])
+        return cls(automaton, words.distinct, held >> 32, held.astype(np.int32), item_ids)
+
+    def _items_with(self, windows: np.ndarray) -> set[str]:
+        first, end = (self.windows.searchsorted(windows, side) for side in ("left", "right"))
+        entries = np.repeat(first, end - first) + places_in(offsets_of(end - first))
+        return set(self.item_ids.take(np.unique(self.holders[entries])).drop_null().to_pylist())
+
+    def scan(self, texts: pa.Array) -> Iterator[tuple[int, list[list[int]], set[str]]]:
+        """Per text: its number of words, the ranges of them that are windows, and their items."""
+        words = _normal_words(texts)
+        known = pc.index_in(words.distinct, self.vocabulary).fill_null(-1).to_numpy()
+        matches = self.automaton.matches(words.padded(known + 1, gap=1)[0])
+        starts = words.offsets + np.arange(len(words.offsets)) + 1
+        bounds = pairwise(matches[:, 0].searchsorted(starts))
+        for n_words, start, (first, end) in zip(words.counts, starts, bounds):
+            own = matches[first:end]
+            items = self._items_with(np.unique(own[:, 2])) if len(own) else set()
+            yield n_words, (own[:, :2] - start).tolist(), items
+
+
+def _hits(text: str, ranges: list[list[int]]) -> list[tuple[int, int, int, int]]:
     """Ranges of words, merged where they touch, with their offsets in the original text."""
     merged = []
     for first, end in sorted(ranges):
@@ -80,26 +83,51 @@ def _hits(text: str, ranges: list[tuple[int, int]]) -> list[tuple[int, int, int,
             merged[-1][1] = max(merged[-1][1], end)
         else:
             merged.append([first, end])
-    spans = [word.span() for word in WORD.finditer(text)] if merged else []
+    spans = [word.span() for word in WORD.finditer(text)]
     return [(first, end, spans[first][0], spans[end - 1][1]) for first, end in merged]
 
 
-def _scan(docs: DataFrame, matcher: BenchmarkMatcher) -> DataFrame:
-    """Add what the matcher finds to the ``hits`` and ``item_ids`` that the documents have."""
+def _shared_matcher(items: DataFrame, width: int) -> Broadcast:
+    """The matcher as plain tuples of arrays, which a worker loads once and without the package."""
+    fetched = (column.combine_chunks() for column in items.toArrow().columns)
+    automaton, *tables = BenchmarkMatcher.of(*fetched, width)
+    return items.sparkSession.sparkContext.broadcast((tuple(automaton), *tables))
+
+
+def _without_findings(docs: DataFrame) -> DataFrame:
+    nothing = F.lit(None)
+    return docs.withColumns({"hits": nothing.cast(HITS), "item_ids": nothing.cast("array<string>")})
+
+
+def _scan(docs: DataFrame, shared: Broadcast) -> DataFrame:
+    """Add what the matcher finds to any ``hits`` and ``item_ids`` that the documents have."""
+
+    def findings(cases: pa.StructArray) -> Iterator[tuple]:
+        (automaton, *tables), (texts, *earlier) = shared.value, cases.flatten()
+        found = BenchmarkMatcher(Automaton(*automaton), *tables).scan(texts)
+        known = zip(*(column.to_pylist() for column in earlier))
+        for text, (n_words, ranges, items), (hits, item_ids) in zip(texts, found, known):
+            ranges += [[hit["first_word"], hit["end_word"]] for hit in hits or ()]
+            hits = _hits(text.as_py(), ranges) if ranges else []
+            n_hit = sum(end - first for first, end, _, _ in hits)
+            yield n_words, n_hit, sorted(items.union(item_ids or ())), hits
+
+    case = F.struct(whole_text().alias("text"), "hits", "item_ids")
+    return add_columns(docs, case, lambda cases: list(zip(*findings(cases))), FINDINGS)
+
+
+def _text_digest() -> Column:
+    return F.unhex(F.sha2(whole_text(), 256))
 
-    def findings(text: str, hits: list[dict], item_ids: list[str]) -> tuple:
-        words = _normal_words(text)
-        ranges, items = matcher.scan(words)
-        hits = _hits(text, ranges + [(hit["first_word"], hit["end_word"]) for hit in hits])
-        n_hit = sum(end - first for first, end, _, _ in hits)
-        return len(words), n_hit, sorted(items.union(item_ids)), hits
 
-    return add_columns(
-        docs,
-        F.struct(whole_text().alias("text"), "hits", "item_ids"),
-        lambda cases: list(zip(*(findings(**case) for case in cases.to_pylist()))),
-        FINDINGS,
-    )
+def _stored_findings(docs: DataFrame, items: DataFrame, width: int) -> DataFrame:
+    """What the items hit, once for each text that they hit at all, under its digest as ``key``."""
+    shared = _shared_matcher(items, width)
+    hit = _scan(_without_findings(docs.select("text")), shared).where("n_hit > 0")
+    found = hit.select(_text_digest().alias("key"), "hits", "item_ids").distinct()
+    stored = materialize(found, "hits")
+    shared.unpersist()
+    return stored
 
 
 def find_benchmark_passages(
@@ -122,17 +150,22 @@ def find_benchmark_passages(
     A null text has no words, on either side. An item without an id makes hits but is not listed.
     Each row is scanned on its own and in full, with no shuffle. The benchmark is measured before it
     is broadcast: if it exceeds ``automaton_text_bytes``, it is applied in parts of about that size,
-    one scan after another, with the same result.
+    with the same result. Each further part reads the texts once more and stores only its hits,
+    which are joined back before the last scan.
     """
+    if window_words < 1:
+        raise ValueError("A window must have at least one word")
     texts = F.explode(F.array(*map(whole_text, text_columns)))
     items = benchmark.select(F.col("item_id").cast("string"), texts.alias("text")).distinct()
     text_bytes = items.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
-    parts = math.ceil(text_bytes / automaton_text_bytes)
-
-    no_hits = F.array().cast("array<struct<first_word: int, end_word: int>>")
-    docs = docs.withColumns({"hits": no_hits, "item_ids": F.array().cast("array<string>")})
-    for part in range(parts):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
-        matcher = BenchmarkMatcher(own.collect(), window_words)
-        docs = _scan(materialize(docs, "scanned") if part else docs, matcher)
-    return docs
+    count = math.ceil(text_bytes / automaton_text_bytes)
+    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
+    *further, last = (items.where(part == number) for number in range(count))
+
+    if further:
+        found = reduce(DataFrame.union, (_stored_findings(docs, p, window_words) for p in further))
+        together = (F.flatten(F.collect_list(name)).alias(name) for name in ("hits", "item_ids"))
+        docs = with_looked_up(docs, _text_digest(), found.groupBy("key").agg(*together))
+    else:
+        docs = _without_findings(docs)
+    return _scan(docs, _shared_matcher(last, window_words))

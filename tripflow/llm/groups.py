@@ -5,6 +5,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.llm.batches import columns_except
+from tripflow.operators.lookups import Lookup
+
 # One bit of a bigint for each salt.
 SALTS = 64
 
@@ -29,3 +32,14 @@ def with_group_figures(
     salts = F.filter(F.sequence(F.lit(0), F.lit(SALTS - 1)), lambda n: F.getbit("_salts", n) == 1)
     copies = groups.withColumn("_salt", F.explode(salts)).drop("_salts")
     return salted.join(copies, [key, "_salt"]).drop("_salt")
+
+
+def with_looked_up(rows: DataFrame, key: Column, figures: DataFrame) -> DataFrame:
+    """Add the columns of the one row of ``figures`` with an equal ``key``, or nulls.
+
+    The figures are broadcast if they measure small, and joined under a salt otherwise. The rows
+    may have columns of any name; those named like a figure are replaced.
+    """
+    added = figures.drop("key").columns
+    keyed = rows.select(key.alias("key"), F.struct(*columns_except(rows, added)).alias("row"))
+    return Lookup(figures, ["key"]).attach(keyed, "left").select("row.*", *added)
