@@ -3,10 +3,13 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import COMMON, ODD_TEXTS, in_order, prose
+from tests.support import keyed
 from tripflow.llm import queries, queries_sql
 from tripflow.llm.divergence import jensen_shannon_distance, judge_quality, language_profiles
+from tripflow.operators import lookups
 from tripflow.operators.lookups import small_frame
 
 # Two made-up languages: the words of one are those of the other, spelled backwards.
@@ -42,13 +45,15 @@ def test_distances_by_hand():
     np.testing.assert_allclose(found, [0, 1, math.sqrt(1.5 - 0.75 * math.log2(3)), np.nan])
 
 
-def test_a_profile_holds_the_exact_shares_of_its_sound_documents(profiles):
-    assert profiles.keys() == {"fw", "bw"}
+def test_a_profile_holds_the_exact_counts_of_its_sound_documents(profiles):
+    found = keyed(profiles, "lang")
+    assert found.keys() == {"fw", "bw"}
     counts = Counter(word.strip(".") for text in FORWARD for word in text.split())
     common = sorted(counts, key=lambda word: (-counts[word], word))[:40]
-    found = dict(zip(profiles["fw"].common_words.to_pylist(), profiles["fw"].word_shares))
-    assert found == {word: counts[word] / counts.total() for word in common}
-    assert profiles["fw"].word_shares.sum() == pytest.approx(1)
+    listed = dict(zip(found["fw"]["common_words"], found["fw"]["word_counts"], strict=True))
+    assert listed == {word: counts[word] for word in common}
+    assert found["fw"]["n_words"] == counts.total()
+    assert sum(found["fw"]["class_counts"]) == sum(map(len, FORWARD))
 
 
 def test_documents_unlike_their_language_go(spark, profiles):
@@ -72,7 +77,20 @@ def test_an_unknown_language_is_held_against_the_nearest_profile(spark, profiles
     judged = judge_quality(docs, profiles)
     assert in_order(judged, "profile_lang") == ["bw", "fw", "fw"]
     assert in_order(judged, "kept") == [True, True, False]
-    assert in_order(judge_quality(docs, {}), "kept") == [True] * 3
+    assert in_order(judge_quality(docs, profiles.limit(0)), "kept") == [True] * 3
+
+
+@pytest.mark.parametrize("broadcast_rows", [1, lookups.MAX_BROADCAST_ROWS])
+def test_each_of_many_languages_is_judged_by_its_own_profile(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_ROWS", broadcast_rows)
+    cases = [(f"l{n % 600}", prose(n, 60 + n % 7)) for n in range(1200)]
+    docs = in_languages(spark, [*cases, ("l0", None), ("unknown", ""), (None, None)])
+    docs = docs.withColumns(dict.fromkeys(("key", "row", "_salt"), F.lit("mine")))
+    profiles = language_profiles(docs, min_words=50)
+    judged = judge_quality(docs, profiles)
+    assert in_order(judged, "profile_lang") == [lang for lang, _ in cases] + [None] * 3
+    all_shipped = judge_quality(docs, profiles, main_languages=600)
+    assert sorted(judged.collect()) == sorted(all_shipped.collect())
 
 
 def test_verdicts_agree_with_the_quality_labels(spark, medium_dir):

@@ -3,6 +3,7 @@
 import math
 import sys
 import unicodedata
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.llm.batches import add_columns, map_slices, whole_text
+from tripflow.llm.groups import with_looked_up
 from tripflow.llm.words import Words, code_points, offsets_of
 from tripflow.sources.storage import materialize
 
@@ -32,15 +34,7 @@ BASE_COLUMNS = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "
     "n_repeat_words bigint, base_failed boolean"
 )
-
-
-@dataclass(frozen=True)
-class Profile:
-    """A language's shares of the character classes, and of its common words and then all others."""
-
-    class_shares: np.ndarray
-    common_words: pa.Array
-    word_shares: np.ndarray
+VERDICT = "kept boolean, profile_lang string, character_distance double, word_distance double"
 
 
 @dataclass(frozen=True)
@@ -133,36 +127,26 @@ def _counts(docs: DataFrame) -> DataFrame:
     return counts.groupBy("lang", "kind", "word").agg(F.sum("n").alias("n"))
 
 
-def language_profiles(
-    docs: DataFrame, common_words: int = 40, min_words: int = 1000, max_languages: int = 500
-) -> dict[str, Profile]:
+def language_profiles(docs: DataFrame, common_words: int = 40, min_words: int = 1000) -> DataFrame:
     """What is usual in each ``lang``, counted over all its documents that pass the base rules.
 
-    A language needs ``min_words`` for a profile, and the ``max_languages`` largest get one. Ties
-    between words or languages go to the first in code point order.
+    Every language with ``min_words`` gets a row: ``n_words``, ``class_counts``, its most frequent
+    ``common_words`` and their ``word_counts``. Ties between words go to the first in code point
+    order. The table can be kept, to judge later documents by the same standard.
     """
     counts = materialize(_counts(docs), "language-counts")
-    languages = counts.where((F.col("word") == ALL_WORDS) & (F.col("n") >= min_words))
-    largest = languages.orderBy(F.desc("n"), "lang").limit(max_languages)
-    totals = dict(largest.select("lang", "n").collect())
-    counts = counts.where(F.col("lang").isin(list(totals)))
+    is_class, is_word = F.isnull("word"), F.col("word") != ALL_WORDS
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
-    common = counts.where(F.col("word") != ALL_WORDS).withColumn("rank", rank)
-
-    classes = {lang: np.zeros(len(CHARACTER_CLASSES)) for lang in totals}
-    for lang, kind, _, n in counts.where("kind IS NOT NULL").collect():
-        classes[lang][kind] = n
-    words = {lang: {} for lang in totals}
-    for lang, _, word, n, _ in sorted(common.where(F.col("rank") <= common_words).collect()):
-        words[lang][word] = n
-    return {
-        lang: Profile(
-            classes[lang] / classes[lang].sum(),
-            pa.array(list(words[lang]), pa.string()),
-            np.diff([*offsets_of(list(words[lang].values())), total]) / total,
-        )
-        for lang, total in totals.items()
-    }
+    common = counts.where(is_word).withColumn("rank", rank).where(F.col("rank") <= common_words)
+    totals = counts.where(is_class | ~is_word)
+    gathered = totals.union(common.drop("rank")).groupBy("lang").agg(
+        F.sum(F.when(~is_word, F.col("n"))).alias("n_words"),
+        F.sort_array(F.collect_list(F.when(is_class, F.struct("kind", "n")))).alias("kinds"),
+        F.sort_array(F.collect_list(F.when(is_word, F.struct("word", "n")))).alias("words"),
+    )
+    lists = "kinds.n AS class_counts", "words.word AS common_words", "words.n AS word_counts"
+    profiles = gathered.where(F.col("n_words") >= min_words).selectExpr("lang", "n_words", *lists)
+    return materialize(profiles, "profiles")
 
 
 def jensen_shannon_distance(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
@@ -179,50 +163,93 @@ def _allowed(limit: float, bins: int, samples: np.ndarray) -> np.ndarray:
     return np.sqrt(limit**2 + (bins - 1) / (8 * math.log(2) * np.maximum(samples, 1)))
 
 
+def _comparisons(
+    languages: pa.Array, joined: pa.Array, has_words: np.ndarray, main: dict[str, dict]
+) -> list[tuple[dict, np.ndarray]]:
+    """Each profile that a slice needs, and the rows to hold against it."""
+    profiles, rows = dict(main), {}
+    for row, language in zip(np.flatnonzero(has_words), languages.filter(has_words).to_pylist()):
+        if language not in profiles and joined[row].is_valid:
+            profiles[language] = joined[row].as_py()
+        rows.setdefault(language if language in profiles else None, []).append(row)
+    if strangers := rows.pop(None, None):
+        rows |= {language: rows.get(language, []) + strangers for language in main}
+    return [(profile, np.array(rows[name])) for name, profile in profiles.items() if name in rows]
+
+
+def _divergence(
+    words: Words, classes: np.ndarray, comparisons: list[tuple[dict, np.ndarray]], limits: Limits
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per text: if it is too far from its nearest profile, that language, and both distances."""
+    plain = _plain(words.distinct).dictionary_encode()
+    forms = pa.LargeListArray.from_arrays(words.offsets, plain.indices.take(words.codes))
+    common = pa.array([p["common_words"] for p, _ in comparisons], pa.list_(plain.dictionary.type))
+    places = pc.index_in(common.flatten(), plain.dictionary).fill_null(-1).to_numpy()
+    common_forms = np.split(places, common.offsets.to_numpy()[1:])
+
+    chosen, diverges = np.full(len(classes), None), np.zeros(len(classes), bool)
+    distances = np.full((2, len(classes)), np.inf)
+    for (profile, rows), listed in zip(comparisons, common_forms):
+        # The last bin holds all other words. Common words that the slice lacks land in entry -1.
+        bins, own = np.full(len(plain.dictionary) + 1, len(listed), np.int32), forms.take(rows)
+        bins[listed], width = np.arange(len(listed)), len(listed) + 1
+        word_counts = _histograms(bins[own.flatten().to_numpy()], own.offsets.to_numpy(), width)
+        usual_words = np.diff([*offsets_of(profile["word_counts"]), profile["n_words"]])
+        usual_classes = np.array(profile["class_counts"])
+        by_class = jensen_shannon_distance(classes[rows], usual_classes / usual_classes.sum())
+        by_word = jensen_shannon_distance(word_counts, usual_words / usual_words.sum())
+        n_words, n_chars = word_counts.sum(axis=1), classes[rows].sum(axis=1)
+        odd_classes = by_class > _allowed(limits.character_distance, classes.shape[1], n_chars)
+        odd_words = by_word > _allowed(limits.word_distance, width, n_words)
+        too_far = odd_classes & (n_chars >= limits.min_characters)
+        too_far |= odd_words & (n_words >= limits.min_words)
+        nearer = by_class + by_word < distances[:, rows].sum(axis=0)
+        chosen[rows[nearer]], diverges[rows[nearer]] = profile["lang"], too_far[nearer]
+        distances[:, rows[nearer]] = by_class[nearer], by_word[nearer]
+    return diverges, chosen, distances
+
+
+def _with_minor_profiles(
+    docs: DataFrame, profiles: DataFrame, main: list[str], name: str
+) -> DataFrame:
+    """Add, as ``name``, the profile of each document's language unless that is a ``main`` one."""
+    language = F.col("lang").cast("string")
+    is_minor = F.coalesce(~language.isin(main), F.lit(False))
+    minor = profiles.where(is_minor).select(language.alias("key"), F.struct("*").alias(name))
+    without = docs.withColumn(name, F.lit(None).cast(profiles.schema))
+    if minor.isEmpty():
+        return without
+    return without.where(~is_minor).union(with_looked_up(docs.where(is_minor), language, minor))
+
+
 def judge_quality(
-    docs: DataFrame, profiles: dict[str, Profile], limits: Limits = Limits()
+    docs: DataFrame, profiles: DataFrame, limits: Limits = Limits(), main_languages: int = 500
 ) -> DataFrame:
     """Add the ``BASE_COLUMNS``, ``kept``, and the distances behind that verdict.
 
     The base rules fail a text of fewer than ``MIN_WORDS``, null and empty ones included, and one
     with more than ``MAX_REPEAT_PERCENT`` of its words in repeated windows. Any other is kept unless
     its character classes or its common words lie too far from the profile of its ``lang``; each
-    test needs a minimum length. A document whose language is null or has no profile is held against
-    the nearest one, named in ``profile_lang``. Without any profile, or any word, the distances are
-    null and the base rules decide. Each row is judged on its own, over its whole text.
+    test needs a minimum length. Without any profile, or any word, the distances are null and the
+    base rules decide. Each row is judged on its own, over its whole text.
+
+    There may be any number of ``profiles``. Those of the ``main_languages`` largest go to every
+    task, and the others are joined onto their documents. A document whose language is null or has
+    no profile is held against the nearest main language, which ``profile_lang`` then names.
     """
-    table = _class_table()
+    largest = profiles.orderBy(F.desc("n_words"), "lang").take(main_languages)
+    main, table = {row.lang: row.asDict() for row in largest}, _class_table()
 
     def judge(cases: pa.StructArray) -> list:
-        texts, languages = cases.flatten()
+        texts, languages, joined = cases.flatten()
         words, classes = Words.split(texts), _class_counts(texts, table)
-        n_words, n_chars, n_repeats = words.counts, classes.sum(axis=1), _repeat_words(words)
-        plain = _plain(words.distinct)
-        own = np.array(pc.index_in(languages, pa.array(list(profiles), pa.string())).fill_null(-1))
-
-        chosen, diverges = np.full(len(texts), None), np.zeros(len(texts), bool)
-        distances = np.full((2, len(texts)), np.inf)
-        for number, (language, profile) in enumerate(profiles.items()):
-            eligible = (n_words > 0) & ((own == number) | (own < 0))
-            if not eligible.any():
-                continue
-            width = len(profile.word_shares)
-            bins = pc.index_in(plain, profile.common_words).fill_null(width - 1).to_numpy()
-            word_counts = _histograms(bins[words.codes], words.offsets, width)
-            by_class = jensen_shannon_distance(classes, profile.class_shares)
-            by_word = jensen_shannon_distance(word_counts, profile.word_shares)
-            odd_classes = by_class > _allowed(limits.character_distance, classes.shape[1], n_chars)
-            odd_words = by_word > _allowed(limits.word_distance, width, n_words)
-            too_far = odd_classes & (n_chars >= limits.min_characters)
-            too_far |= odd_words & (n_words >= limits.min_words)
-            nearer = eligible & (by_class + by_word < distances.sum(axis=0))
-            chosen[nearer], diverges[nearer] = language, too_far[nearer]
-            distances[:, nearer] = by_class[nearer], by_word[nearer]
-
-        base_failed = _fails_base(n_words, n_repeats)
+        comparisons = _comparisons(languages, joined, words.counts > 0, main)
+        diverges, chosen, distances = _divergence(words, classes, comparisons, limits)
+        n_repeats = _repeat_words(words)
+        base_failed = _fails_base(words.counts, n_repeats)
         return [
-            n_words,
-            n_chars - classes[:, SPACE],
+            words.counts,
+            classes.sum(axis=1) - classes[:, SPACE],
             classes[:, SYMBOL],
             list(map(_duplicate_lines, texts.to_pylist())),
             n_repeats,
@@ -232,5 +259,7 @@ def judge_quality(
             *(pa.array(values, mask=np.isinf(values)) for values in distances),
         ]
 
-    verdict = "kept boolean, profile_lang string, character_distance double, word_distance double"
-    return add_columns(docs, _text_and_language(), judge, f"{BASE_COLUMNS}, {verdict}")
+    own = f"profile_{uuid.uuid4().hex}"
+    docs = _with_minor_profiles(docs, profiles, list(main), own)
+    case = _text_and_language().withField("profile", F.col(own))
+    return add_columns(docs, case, judge, f"{BASE_COLUMNS}, {VERDICT}").drop(own)
