@@ -6,7 +6,9 @@ from datetime import date
 import pytest
 
 from tests.support import NAN, csv_line, july, keyed, trip, write_tables
+from tripflow.models.routes import RouteTable
 from tripflow.plans import drift, monitoring, performance, profiles, refresh, serving, validation
+from tripflow.plans.inputs import history_features
 from tripflow.schemas import COORDINATES
 
 # The index of two values that share a bin against two that are in the outermost bins, one each.
@@ -169,3 +171,41 @@ def test_a_duration_may_differ_from_the_clock_by_a_second(rows_of):
     trips = [trip(str(seconds), trip_duration=seconds) for seconds in (600, 601, 602, 570)]
     found = rows_of(validation.duration_mismatches, raw_trips=trips)
     assert found == [(date(2024, 3, 1), 1, 4, 2, 30, 0.5)]
+
+
+def test_a_challenger_needs_thirty_rides_and_a_lead_beyond_chance(rows_of):
+    etas = {
+        "champion": [12.0] * 30,
+        "ahead": [11.0] * 30,
+        "behind": [7.0] * 30,
+        "erratic": [10.0] * 16 + [14.0] * 14,
+        "new": [10.0] * 29 + [NAN],
+    }
+    served = [(n, name, july(1), eta) for name, own in etas.items() for n, eta in enumerate(own)]
+    reports = [(n, july(2), 600) for n in range(30)]
+    tables = {"served_etas": served * 2, "trip_outcomes": reports}
+    margin = 1.96 * math.sqrt((120**2 - 8**2) / 29)
+    assert rows_of(performance.challenger_confidence, **tables) == [
+        ("ahead", 30, 1, 60, 60, 60, "better"),
+        ("behind", 30, 0, -60, -60, -60, "worse"),
+        pytest.approx(("erratic", 30, 16 / 30, 8, 8 - margin, 8 + margin, "undecided")),
+        ("new", 29, 1, 120, None, None, "undecided"),
+    ]
+
+
+def test_the_route_baseline_falls_back_step_by_step(spark, tmp_path, as_if_large):
+    elsewhere = {"pickup_longitude": -73.88, "dropoff_longitude": -73.86}
+    trips = [
+        *(trip(f"train {seconds}", trip_duration=seconds) for seconds in (399, 899)),
+        *(on("03-06", f"train noon {n}", trip_duration=599, **elsewhere) for n in range(2)),
+        trip("route_and_period"),
+        on("03-06", "route"),
+        trip("distance_and_period", pickup_longitude=-73.93, dropoff_longitude=-73.91),
+        trip("overall", dropoff_latitude=40.8),
+    ]
+    rows = history_features(spark, write_tables(tmp_path, raw_trips=trips))
+    is_train = rows.id.startswith("train")
+    found = RouteTable.fit(rows.where(is_train), min_trips=2).predict(rows.where(~is_train))
+    for name, row in keyed(found, "id").items():
+        assert (row["basis"], row["predicted_log"]) == (name, pytest.approx(math.log(600)))
+    assert found.count() == 4

@@ -19,6 +19,8 @@ from tripflow.sources.storage import materialize
 
 # The miles from which a trip counts as long, medium and short.
 DISTANCE_BANDS = {"long": 10, "medium": 2, "short": 0}
+# Standard errors on either side of a 95% interval, and the rides that it needs to be trusted.
+INTERVAL_WIDTH, MIN_COMPARED_RIDES = 1.96, 30
 
 
 def is_usable_report() -> Column:
@@ -150,6 +152,34 @@ def gate(served: DataFrame, outcomes: DataFrame, champion: str) -> DataFrame:
     return judged.withColumn("promote", F.col("model_name").eqNullSafe(best and best.model_name))
 
 
+def gains_over(served: DataFrame, outcomes: DataFrame, champion: str) -> DataFrame:
+    """Per model that shares rides with the champion: the seconds of absolute error that it saves.
+
+    The gain is taken ride by ride, which cancels what makes a ride hard for both. Its ``verdict``
+    is ``better`` or ``worse`` only if the 95% interval excludes 0. With fewer than
+    ``MIN_COMPARED_RIDES`` there is no interval, and the verdict is ``undecided``.
+    """
+    miss = F.abs(error_seconds())
+    standard = pairs(served, outcomes, champion).withColumn("to_beat", miss)
+    others = served.where((F.col("model_name") != champion) & is_finite(F.col("eta_minutes")))
+    gain, rides = F.col("to_beat") - miss, F.count("*")
+    margin = F.when(rides >= MIN_COMPARED_RIDES, INTERVAL_WIDTH * F.stddev(gain) / F.sqrt(rides))
+    verdict = F.when(F.col("low_sec") > 0, "better").when(F.col("high_sec") < 0, "worse")
+    return (
+        distinct_predictions(others)
+        .join(standard.select("ride_id", "trip_duration", "to_beat"), "ride_id")
+        .groupBy("model_name")
+        .agg(
+            rides.alias("shared_rides"),
+            F.avg((gain > 0).cast("int")).alias("closer_share"),
+            F.avg(gain).alias("gain_sec"),
+            finite_or_null(F.avg(gain) - margin).alias("low_sec"),
+            finite_or_null(F.avg(gain) + margin).alias("high_sec"),
+        )
+        .withColumn("verdict", verdict.otherwise("undecided"))
+    )
+
+
 def rolling_errors(paired: DataFrame, days: int = 7) -> DataFrame:
     """Per model and calendar day: that day's error, and the pooled error of the trailing days."""
     error = error_minutes()

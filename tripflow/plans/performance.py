@@ -35,6 +35,11 @@ def promotion_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.gate(*served_and_outcomes(spark, data_dir), CHAMPION)
 
 
+def challenger_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each shadow model's lead over the champion, or its lag, is more than chance."""
+    return outcomes.gains_over(*served_and_outcomes(spark, data_dir), CHAMPION)
+
+
 def rolling_production_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's error per day and over the trailing week, to see it decay."""
     return outcomes.rolling_errors(outcomes.pairs(*served_and_outcomes(spark, data_dir)))

@@ -89,6 +89,22 @@ WITH pairs AS ({PAIRS}), shared AS (
 )
 SELECT *, passed AND rank() OVER (ORDER BY rmse_ratio, model_name) = 1 AS promote FROM compared"""
 
+CHALLENGER_CONFIDENCE = f"""
+WITH pairs AS ({PAIRS}), gains AS (
+    SELECT a.model_name, abs(b.seconds_off) - abs(a.seconds_off) AS gain
+    FROM pairs a JOIN pairs b USING (ride_id)
+    WHERE b.model_name = 'champion' AND a.model_name <> 'champion'
+), figures AS (
+    SELECT model_name, count(*) AS shared_rides, avg((gain > 0)::INT) AS closer_share,
+        avg(gain) AS gain_sec, if(count(*) >= 30, sqrt(var_samp(gain) / count(*)), NULL) AS spread
+    FROM gains GROUP BY model_name
+)
+SELECT * EXCLUDE (spread), gain_sec - 1.96 * spread AS low_sec,
+    gain_sec + 1.96 * spread AS high_sec,
+    CASE WHEN low_sec > 0 THEN 'better' WHEN high_sec < 0 THEN 'worse' ELSE 'undecided' END
+        AS verdict
+FROM figures"""
+
 ROLLING_PRODUCTION_ERROR = f"""
 WITH pairs AS (SELECT *, served_at::DATE AS pair_date FROM ({PAIRS})), days AS (
     SELECT model_name,
