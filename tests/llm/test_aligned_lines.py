@@ -46,34 +46,59 @@ def test_repeated_items_are_aligned_between_the_unique_ones():
         (["ABC", "ABC", "XABY", "ZBC"], ["ABC", "", "XY", "Z"]),
         (["Aa bB", "XAa bBc", "a b", "Ya b"], ["Aa bB", "Xc", "a b", "Ya b"]),
         (["AB", "CD", "ABXCD", "YY"], ["AB", "CD", "X", "YY"]),
-        (["ABCD", "DABC"], ["ABCD", "D"]),
+        (["ABCD", "DABC", "DABC"], ["ABCD", "", ""]),
+        (["XAY", "BACAD", "EAAF"], ["XAY", "BCD", "EF"]),
     ],
-    ids=["copies", "short lines", "two sources", "moved line"],
+    ids=["copies", "short lines", "two sources", "moved line", "repeated line"],
 )
 def test_aligned_blocks_go_from_the_later_document(spark, before, after):
     found = remove_aligned_blocks(numbered(spark, map(text, before)))
     assert in_order(found, "text") == list(map(text, after))
 
 
-def test_a_random_corpus_is_cut_as_by_aligning_with_each_lines_first_holder(spark):
+def without_earlier_blocks(corpus: list[list[str]]) -> list[str]:
+    """Brute force: hold every range of each document's lines against every earlier document."""
+    texts, earlier = [], set()
+    for number, lines in enumerate(corpus):
+        bounds = combinations(range(len(lines) + 1), 2)
+        blocks = {range(i, j): tuple(lines[i:j]) for i, j in bounds}
+        blocks = {places: block for places, block in blocks.items() if len("".join(block)) >= 40}
+        gone = {place for places, block in blocks.items() if block in earlier for place in places}
+        diffs = (block for other in corpus[:number] for block in common_blocks(lines, other))
+        assert all(gone.issuperset(block) for block in diffs if block in blocks)
+        rest = "\n".join(line for place, line in enumerate(lines) if place not in gone)
+        texts.append(rest.rstrip() if len(lines) - 1 in gone else rest)
+        earlier.update(blocks.values())
+    return texts
+
+
+def test_a_random_corpus_is_cut_as_by_comparing_with_all_earlier_documents(spark):
     chance = random.Random(0)
     stock = [prose(seed, 12) for seed in range(150)]
     corpus = [stock[n : n + chance.randint(1, 5)] for n in chance.choices(range(150), k=80)]
     corpus = [lines + chance.choices(stock, k=3) for lines in corpus]
     holders = {line: [n for n, lines in enumerate(corpus) if line in lines] for line in stock}
-    expected = []
-    for number, lines in enumerate(corpus):
-        left = dict(enumerate(lines))
-        for _, first in sorted((len(holders[line]), holders[line][0]) for line in lines):
-            if first < number and any(holders[line][0] == first for line in left.values()):
-                for place, _ in align(lines, corpus[first]):
-                    left.pop(place, None)
-        expected.append("\n".join(left.values()))
     found = in_order(remove_aligned_blocks(numbered(spark, map("\n".join, corpus))), "text")
-    assert found == expected
+    assert found == without_earlier_blocks(corpus)
     assert all(line in found[first[0]] for line, first in holders.items() if first)
 
 
+def test_blocks_of_tiny_and_blank_lines_are_found_across_pages(spark, monkeypatch):
+    monkeypatch.setattr(aligned_lines, "PAGE_LINES", 7)
+    chance, stock = random.Random(1), ["a" * 9, "b" * 8, "c" * 7, "", text("A")]
+    corpus = [[*chance.choices(stock, [9, 9, 2, 2, 1], k=25), "end"] for _ in range(60)]
+    found = remove_aligned_blocks(numbered(spark, map("\n".join, corpus)))
+    assert in_order(found, "text") == without_earlier_blocks(corpus)
+
+
+def test_a_footer_goes_although_each_of_its_lines_first_stood_elsewhere(spark):
+    lines = ["Terms of the site", "Back to the top", "Print this page"]
+    footer = "\n".join(lines)
+    texts = [*lines, *(f"{text(letter)}\n{footer}" for letter in "ABC")]
+    found = remove_aligned_blocks(numbered(spark, texts))
+    assert in_order(found, "text")[4:] == [text("B"), text("C")]
+
+
 def test_the_rarest_line_names_the_source_and_common_lines_go_too(spark):
     texts = [f"{text('A')}\n{prose(seed, 12)}" for seed in range(300)]
     copy = texts[7].replace("\n", "  \r\n")

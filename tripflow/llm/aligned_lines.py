@@ -1,5 +1,6 @@
 """Delete the blocks of lines that a document has in common with an earlier one."""
 
+from collections import deque
 from collections.abc import Iterator
 from itertools import accumulate, groupby
 
@@ -13,7 +14,7 @@ from tripflow.llm.batches import add_columns, map_slices
 from tripflow.llm.groups import with_group_figures
 from tripflow.llm.patience import common_blocks
 from tripflow.llm.spans import TEXT_KEY, TEXT_KEY_SCHEMA, cut_texts, keyed_texts
-from tripflow.llm.words import hash_strings, offsets_of, places_in
+from tripflow.llm.words import MULTIPLIER, hash_strings, offsets_of, places_in
 from tripflow.sources.storage import materialize
 
 # Texts are aligned page by page, which bounds both a page's partners and the size of each.
@@ -21,23 +22,29 @@ PAGE_LINES = 1024
 SPAN_FIELDS = "start: int, end: int, source_id: bigint"
 
 
+def _lines(texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """Where each text's lines begin, and per line its hash, full length and trimmed length."""
+    split = pc.split_pattern(texts, "\n")
+    lines, offsets = split.flatten(), split.offsets.to_numpy()
+    trimmed = pc.utf8_trim_whitespace(lines)
+    widths = pc.utf8_length(lines).to_numpy() + 1
+    widths[offsets[1:] - 1] -= 1
+    return offsets, hash_strings(trimmed), widths, pc.utf8_length(trimmed).to_numpy()
+
+
 def _pages(docs: DataFrame, page_lines: int) -> DataFrame:
     """Per page and line: its hash, its length with any line end, and its length once trimmed."""
 
     def hash_lines(batches: Iterator[pa.RecordBatch]):
         for batch in batches:
-            split = pc.split_pattern(batch["text"], "\n")
-            lines, offsets = split.flatten(), split.offsets.to_numpy()
-            trimmed = pc.utf8_trim_whitespace(lines)
-            widths = pc.utf8_length(lines).to_numpy() + 1
-            widths[offsets[1:] - 1] -= 1
+            offsets, hashes, widths, chars = _lines(batch["text"])
             firsts = np.flatnonzero(places_in(offsets) % page_lines == 0)
             owners, starts = np.searchsorted(offsets, firsts, "right") - 1, offsets_of(widths)
-            per_line = (hash_strings(trimmed).view(np.int64), widths, pc.utf8_length(trimmed))
+            per_line = (hashes.view(np.int64), widths, chars)
             yield [
                 *batch.select(TEXT_KEY).take(owners).columns,
                 starts[firsts] - starts[offsets[owners]],
-                *(pa.ListArray.from_arrays(np.append(firsts, len(lines)), v) for v in per_line),
+                *(pa.ListArray.from_arrays(np.append(firsts, len(chars)), v) for v in per_line),
             ]
 
     per_line = "lines array<bigint>, widths array<int>, chars array<int>"
@@ -87,6 +94,82 @@ def _blocks(case: dict, min_block_chars: int) -> list[tuple[int, int, int]]:
     return spans
 
 
+def _shortest_runs(offsets: np.ndarray, chars: np.ndarray, min_chars: int) -> np.ndarray:
+    """The bounds of the shortest run of ``min_chars`` from each line on, and up to each line.
+
+    Any block of ``min_chars`` is the union of the runs inside it: a line whose own run would leave
+    the block lies in the run that ends with the block.
+    """
+    before, lines = offsets_of(chars), np.arange(len(chars))
+    owners = np.searchsorted(offsets, lines, "right") - 1
+    stops = np.maximum(np.searchsorted(before, before[:-1] + min_chars), lines + 1)
+    firsts = np.minimum(np.searchsorted(before, before[1:] - min_chars, "right") - 1, lines)
+    ahead = stops <= offsets[owners + 1]
+    behind = (firsts >= offsets[owners]) & (stops[firsts] != lines + 1)
+    return np.hstack([[lines[ahead], stops[ahead]], [firsts[behind], lines[behind] + 1]])
+
+
+def _run_hashes(hashes: np.ndarray, firsts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """A polynomial hash of each range of lines, at the same cost for a range of any length."""
+    powers, inverses = (
+        np.cumprod(np.full(len(hashes), pow(int(MULTIPLIER), sign, 2**64), np.uint64))
+        for sign in (1, -1)
+    )
+    sums = np.insert(np.cumsum(hashes * powers), 0, 0)
+    return ((sums[stops] - sums[firsts]) * inverses[firsts]).view(np.int64)
+
+
+def _runs(docs: DataFrame, min_block_chars: int) -> DataFrame:
+    """The hash and span of each shortest run of lines that is long enough to be deleted."""
+
+    def hash_runs(batches: Iterator[pa.RecordBatch]):
+        for batch in batches:
+            offsets, hashes, widths, chars = _lines(batch["text"])
+            firsts, stops = _shortest_runs(offsets, chars, min_block_chars)
+            owners, starts = np.searchsorted(offsets, firsts, "right") - 1, offsets_of(widths)
+            yield [
+                *batch.select(TEXT_KEY).take(owners).columns,
+                _run_hashes(hashes, firsts, stops),
+                *(starts[bound] - starts[offsets[owners]] for bound in (firsts, stops)),
+            ]
+
+    per_run = "run bigint, start int, end int"
+    return map_slices(keyed_texts(docs), hash_runs, f"{TEXT_KEY_SCHEMA}, {per_run}")
+
+
+def _copied_runs(runs: DataFrame) -> DataFrame:
+    """The runs that an earlier document has, with the first such document as ``source_id``."""
+    shared = with_group_figures(
+        runs,
+        "run",
+        F.min("doc_id").alias("source_id"),
+        F.max("doc_id").alias("last_id"),
+        then=lambda groups: groups.where("source_id < last_id").drop("last_id"),
+    )
+    return shared.where("doc_id > source_id")
+
+
+def _completed(blocks: list[dict], runs: list[dict]) -> list[dict]:
+    """The aligned blocks of a text and what its copied runs cover besides, as disjoint spans."""
+    spans, waiting = [], deque(blocks)
+
+    def add(start: int, end: int, source_id: int) -> None:
+        start = max(start, spans[-1]["end"]) if spans else start
+        if start < end:
+            if spans and (spans[-1]["end"], spans[-1]["source_id"]) == (start, source_id):
+                start = spans.pop()["start"]
+            spans.append({"start": start, "end": end, "source_id": source_id})
+
+    for run in runs:
+        while waiting and waiting[0]["start"] < run["end"]:
+            add(run["start"], waiting[0]["start"], run["source_id"])
+            add(**waiting.popleft())
+        add(**run)
+    for block in waiting:
+        add(**block)
+    return spans
+
+
 def remove_aligned_blocks(
     docs: DataFrame, min_line_chars: int = 10, min_block_chars: int = 40
 ) -> DataFrame:
@@ -97,13 +180,16 @@ def remove_aligned_blocks(
     document is aligned by patience diff with the partner of its rarest line first, as that is the
     one it most likely copies; partners of more common lines follow for what is still left. Aligned
     blocks of at least ``min_block_chars`` are deleted, with any short and blank lines inside them.
+
+    An exact pass then deletes what the diffs leave: every run of consecutive lines that reaches
+    ``min_block_chars`` and stands in any earlier document, also if it was moved or is repeated.
     The first document to have a line always keeps it.
 
     Returns every row with its ``text`` cut, ``removed`` (the original offsets of each block and the
-    ``source_id`` it was aligned with) and ``removed_chars``; a full copy ends up empty. Null texts,
-    empty texts and rows without an id stay as they are. Lines repeated only within one text, or
-    among rows with the same id, stay. A very long text is aligned in pages of ``PAGE_LINES`` lines,
-    so a block that spans two pages is judged as two.
+    ``source_id`` it was found in) and ``removed_chars``; a full copy of ``min_block_chars`` or more
+    ends up empty. Null texts, empty texts and rows without an id stay as they are. Lines repeated
+    only within one text, or among rows with the same id, stay. A very long text is aligned in pages
+    of ``PAGE_LINES`` lines, but the exact pass sees it whole.
     """
     pages = materialize(_pages(docs, PAGE_LINES), "line-hashes")
     earlier = pages.select(F.col("page").alias("partner"), "lines").dropDuplicates(["partner"])
@@ -121,6 +207,18 @@ def remove_aligned_blocks(
         lambda batch: [[_blocks(case, min_block_chars) for case in batch.to_pylist()]],
         f"spans array<struct<{SPAN_FIELDS}>>",
     )
-    spans = F.sort_array(F.flatten(F.collect_set("spans"))).alias("finding")
-    findings = aligned.groupBy("page.doc_id", "page.text_hash").agg(spans)
-    return cut_texts(docs, findings, lambda texts, found: found.to_pylist(), SPAN_FIELDS)
+    copied = _copied_runs(materialize(_runs(docs, min_block_chars), "line-runs"))
+    found = aligned.select("page.doc_id", "page.text_hash", "spans").unionByName(
+        copied.select(*TEXT_KEY, F.struct("start", "end", "source_id").alias("run")),
+        allowMissingColumns=True,
+    )
+    finding = F.struct(
+        F.sort_array(F.flatten(F.collect_set("spans"))).alias("blocks"),
+        F.sort_array(F.collect_set("run")).alias("runs"),
+    )
+    return cut_texts(
+        docs,
+        found.groupBy(*TEXT_KEY).agg(finding.alias("finding")),
+        lambda texts, findings: [own and _completed(**own) for own in findings.to_pylist()],
+        SPAN_FIELDS,
+    )
