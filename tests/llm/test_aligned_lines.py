@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpus import in_order, numbered, prose
+from tests.llm.corpus import documents, in_order, numbered, prose
 from tripflow.llm import aligned_lines
 from tripflow.llm.aligned_lines import remove_aligned_blocks
 from tripflow.llm.patience import align, common_blocks
@@ -99,6 +99,15 @@ def test_a_footer_goes_although_each_of_its_lines_first_stood_elsewhere(spark):
     assert in_order(found, "text")[4:] == [text("B"), text("C")]
 
 
+def test_a_lone_short_line_goes_once_enough_documents_have_it(spark):
+    common, by_chance = "Share this page with a friend.", "Thank you very much."
+    texts = [f"{common}\n{text('A}')}", f"{text('B')}\n{common}", f"{text('}C')}\n{common}"]
+    twice = f"{by_chance}\n{text('D')}\n{by_chance}"
+    rows = [*enumerate(texts), (3, by_chance), (4, twice), (4, twice)]
+    found = in_order(remove_aligned_blocks(documents(spark, rows)), "text")
+    assert found == [texts[0], text("B"), text("}C"), by_chance, twice, twice]
+
+
 def test_the_rarest_line_names_the_source_and_common_lines_go_too(spark):
     texts = [f"{text('A')}\n{prose(seed, 12)}" for seed in range(300)]
     copy = texts[7].replace("\n", "  \r\n")

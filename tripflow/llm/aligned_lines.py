@@ -119,34 +119,48 @@ def _run_hashes(hashes: np.ndarray, firsts: np.ndarray, stops: np.ndarray) -> np
     return ((sums[stops] - sums[firsts]) * inverses[firsts]).view(np.int64)
 
 
-def _runs(docs: DataFrame, min_block_chars: int) -> DataFrame:
-    """The hash and span of each shortest run of lines that is long enough to be deleted."""
+def _runs(docs: DataFrame, min_line_chars: int, min_block_chars: int) -> DataFrame:
+    """The shortest runs of ``min_block_chars``, and each shorter line of ``min_line_chars``."""
 
     def hash_runs(batches: Iterator[pa.RecordBatch]):
         for batch in batches:
             offsets, hashes, widths, chars = _lines(batch["text"])
-            firsts, stops = _shortest_runs(offsets, chars, min_block_chars)
+            short = np.flatnonzero((chars >= min_line_chars) & (chars < min_block_chars))
+            bounds = [_shortest_runs(offsets, chars, min_block_chars), [short, short + 1]]
+            (firsts, stops), before = np.hstack(bounds), offsets_of(chars)
             owners, starts = np.searchsorted(offsets, firsts, "right") - 1, offsets_of(widths)
             yield [
                 *batch.select(TEXT_KEY).take(owners).columns,
                 _run_hashes(hashes, firsts, stops),
+                before[stops] - before[firsts],
                 *(starts[bound] - starts[offsets[owners]] for bound in (firsts, stops)),
             ]
 
-    per_run = "run bigint, start int, end int"
+    per_run = "run bigint, chars int, start int, end int"
     return map_slices(keyed_texts(docs), hash_runs, f"{TEXT_KEY_SCHEMA}, {per_run}")
 
 
-def _copied_runs(runs: DataFrame) -> DataFrame:
-    """The runs that an earlier document has, with the first such document as ``source_id``."""
+def _copied_runs(runs: DataFrame, min_block_chars: int) -> DataFrame:
+    """The runs that an earlier document has, with the first such document as ``source_id``.
+
+    Two texts may share a short line by chance, so its copies must add up to ``min_block_chars``.
+    """
+    is_long, source = F.col("chars") >= min_block_chars, F.min("doc_id").alias("source_id")
     shared = with_group_figures(
-        runs,
+        runs.where(is_long).drop("chars"),
         "run",
-        F.min("doc_id").alias("source_id"),
+        source,
         F.max("doc_id").alias("last_id"),
         then=lambda groups: groups.where("source_id < last_id").drop("last_id"),
     )
-    return shared.where("doc_id > source_id")
+    common = with_group_figures(
+        runs.where(~is_long),
+        "run",
+        source,
+        ((F.count_distinct("doc_id") - 1) * F.min("chars")).alias("copied"),
+        then=lambda groups: groups.where(F.col("copied") >= min_block_chars).drop("copied"),
+    )
+    return shared.unionByName(common.drop("chars")).where("doc_id > source_id")
 
 
 def _completed(blocks: list[dict], runs: list[dict]) -> list[dict]:
@@ -183,7 +197,9 @@ def remove_aligned_blocks(
 
     An exact pass then deletes what the diffs leave: every run of consecutive lines that reaches
     ``min_block_chars`` and stands in any earlier document, also if it was moved or is repeated.
-    The first document to have a line always keeps it.
+    A shorter line of at least ``min_line_chars`` goes on its own once so many documents have it
+    that its copies, one per later document, add up to ``min_block_chars``. The first document to
+    have a line always keeps it.
 
     Returns every row with its ``text`` cut, ``removed`` (the original offsets of each block and the
     ``source_id`` it was found in) and ``removed_chars``; a full copy of ``min_block_chars`` or more
@@ -207,7 +223,8 @@ def remove_aligned_blocks(
         lambda batch: [[_blocks(case, min_block_chars) for case in batch.to_pylist()]],
         f"spans array<struct<{SPAN_FIELDS}>>",
     )
-    copied = _copied_runs(materialize(_runs(docs, min_block_chars), "line-runs"))
+    runs = materialize(_runs(docs, min_line_chars, min_block_chars), "line-runs")
+    copied = _copied_runs(runs, min_block_chars)
     found = aligned.select("page.doc_id", "page.text_hash", "spans").unionByName(
         copied.select(*TEXT_KEY, F.struct("start", "end", "source_id").alias("run")),
         allowMissingColumns=True,
