@@ -221,6 +221,20 @@ def test_trees_are_the_same_for_any_size_of_cell(training, split_trips, monkeypa
         assert predictions(model, split_trips) == expected
 
 
+@pytest.mark.parametrize("settings", [PENALIZED_BOOSTING, FOREST], ids=["boosting", "forest"])
+def test_roots_are_split_from_aggregated_histograms_on_few_rows(training, monkeypatch, settings):
+    nodes, trunk_splits = [], growth._trunk_splits
+
+    def recorded(bundles, trunks):
+        splits = trunk_splits(bundles, trunks)
+        nodes.extend(split.node for split in splits)
+        return splits
+
+    monkeypatch.setattr(growth, "_trunk_splits", recorded)
+    fit_model(training, replace(settings, trees=2))
+    assert training.labels.rows < settings.cell_rows and nodes == [0, 0]
+
+
 @pytest.mark.parametrize("settings", TREE_MODELS, ids=repr)
 def test_trees_do_not_depend_on_partitioning(training, split_trips, settings):
     expected = predictions(fit_model(training, settings), split_trips)

@@ -4,6 +4,7 @@ A node with more than ``cell_rows`` rows belongs to its tree's *trunk*: tasks co
 and an aggregate by node chooses its split. A smaller node is a *cell*: its rows are shuffled to one
 task, which grows the whole subtree. See Panda et al., "PLANET: Massively Parallel Learning of Tree
 Ensembles with MapReduce" (2009). Both choose the same splits, so ``cell_rows`` changes no result.
+A root always belongs to the trunk, so no cell holds all rows of a tree.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -145,18 +146,13 @@ def _trunk_splits(bundles: DataFrame, trunks: dict[int, Trunk]) -> list:
     )
 
 
-def grow_trunks(
-    bundles: DataFrame, plans: dict[int, TreePlan], rows: int, cell_rows: int
-) -> dict[int, Trunk]:
-    """Split the numbered trees on all ``rows``, level by level, until only cells and leaves remain.
+def grow_trunks(bundles: DataFrame, plans: dict[int, TreePlan], cell_rows: int) -> dict[int, Trunk]:
+    """Split the numbered trees from the root, level by level, until only cells and leaves remain.
 
     A node that is too large for a cell but cannot be split, as when a third of all trips look
     alike, is a leaf, and its rows go to no task.
     """
-    trunks = {
-        number: Trunk(plan, Tree.constant(0), *(([0], {}) if rows > cell_rows else ([], {0: 0})))
-        for number, plan in plans.items()
-    }
+    trunks = {number: Trunk(plan, Tree.constant(0), [0], {}) for number, plan in plans.items()}
     depth = 0
     while growing := {number: trunk for number, trunk in trunks.items() if trunk.open}:
         splits, depth = sorted(_trunk_splits(bundles, growing)), depth + 1

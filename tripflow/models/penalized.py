@@ -4,16 +4,13 @@ Trees are grown strictly one after another, each on the residuals of all earlier
 """
 
 import io
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.config import BoostingSettings
 from tripflow.models import growth
-from tripflow.models.growth import Examples, as_batch, rows_of
 from tripflow.models.training_set import Binning, TrainingSet
 from tripflow.models.trees import NODE, Tree, TreePlan
 from tripflow.session import ship_with_tasks
@@ -42,14 +39,14 @@ def tree_plans(settings: BoostingSettings, bins: np.ndarray, seed: int) -> list[
     ]
 
 
-def _job_by_job(bundles: DataFrame, plans: list[TreePlan], rows: int, cell_rows: int) -> list[Tree]:
+def _job_by_job(bundles: DataFrame, plans: list[TreePlan], cell_rows: int) -> list[Tree]:
     trees, recent = [], []
     for plan in plans:
         residuals = growth.minus_trees(bundles, recent)
         if len(recent) == TREES_PER_CHECKPOINT:
             residuals = bundles = storage.checkpointed(residuals)
             recent = []
-        trunks = growth.grow_trunks(residuals, {0: plan}, rows, cell_rows)
+        trunks = growth.grow_trunks(residuals, {0: plan}, cell_rows)
         cells = growth.grow_cells(residuals, trunks).collect() if trunks[0].cells else []
         subtrees = {row.cell: Tree.from_bytes(row.nodes) for row in cells}
         trees.append(trunks[0].tree.grafted(subtrees))
@@ -57,20 +54,6 @@ def _job_by_job(bundles: DataFrame, plans: list[TreePlan], rows: int, cell_rows:
     return trees
 
 
-def _in_one_cell(bundles: DataFrame, plans: list[TreePlan]) -> list[Tree]:
-    """The same trees if every root is a cell: the one task that each would get grows them all."""
-
-    def boost(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, residual, keys = Examples.of(rows_of(batches))
-        for plan in plans:
-            tree = plan.grow(codes, plan.entries(keys, residual))
-            residual -= tree.predict(codes)
-            yield as_batch([{"nodes": tree.nodes.tobytes()}])
-
-    grown = bundles.coalesce(1).mapInArrow(boost, "nodes binary")
-    return [Tree.from_bytes(row.nodes) for row in grown.collect()]
-
-
 @dataclass(frozen=True)
 class PenalizedModel:
     """The ``mean`` label plus the ``trees``, whose number and depth bound its size."""
@@ -89,13 +72,10 @@ class PenalizedModel:
 
     @classmethod
     def fit(cls, training: TrainingSet, settings: BoostingSettings) -> "PenalizedModel":
-        binning, rows = training.binning(settings.max_bins), training.labels.rows
+        binning = training.binning(settings.max_bins)
         bundles = growth.bundled(training, binning)
         plans = tree_plans(settings, binning.bins, training.seed)
-        if rows <= settings.cell_rows:
-            trees = _in_one_cell(bundles, plans)
-        else:
-            trees = _job_by_job(bundles, plans, rows, settings.cell_rows)
+        trees = _job_by_job(bundles, plans, settings.cell_rows)
         return cls(binning, training.labels.mean, trees)
 
     def predict(self, rows: DataFrame) -> DataFrame:
