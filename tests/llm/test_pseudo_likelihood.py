@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpus import in_order, numbered
+from tests.llm.corpus import documents, in_order, numbered
 from tripflow.llm import queries
 from tripflow.llm.pseudo_likelihood import Training, score_pseudo_likelihood, train_masked_model
 from tripflow.llm.window_network import Shape, WindowNetwork
@@ -75,6 +75,23 @@ def test_a_score_is_the_sum_over_each_word_masked_in_turn(spark, model):
     assert in_order(scored, "log_likelihood") == pytest.approx(expected, abs=1e-4)
 
 
+def test_words_of_one_token_divide_its_probability_by_their_counts(spark):
+    # The words and the gibberish are made up for the test.
+    counts = {f"common{n}": 9 for n in range(32)} | {f"rare{n}": 1 + n % 5 for n in range(200)}
+    corpus = numbered(spark, [f"{word} " * count for word, count in counts.items()])
+    model = train_masked_model(corpus, Training(SHAPE, passes=1))
+    words, seen = [*counts, "xqzzv"], np.array([*counts.values(), 0])
+    tokens, places = model.tokenize(Words.split(pa.array(words)))
+    ((contexts, own),) = model.windows(tokens, places, len(words))
+    shares = np.maximum(seen, 0.5) / (np.bincount(own, seen)[own] + 0.5)
+    shares[:32] = 1
+    expected = model.network.log_probabilities(contexts, own) + np.log(shares)
+    scored = score_pseudo_likelihood(documents(spark, [*enumerate(words)] * 2), model)
+    found = np.array(in_order(scored, "word_log_likelihood"))
+    assert found == pytest.approx(expected.repeat(2), abs=1e-4)
+    assert found[-1] < found[:-2:2][own[:-1] == own[-1]].min()
+
+
 def test_the_report_scores_every_word_of_the_corpus(spark, small_dir, sample_texts):
     scored = queries.pseudo_likelihood_scores(spark, small_dir)
     assert in_order(scored, "n_tokens") == [len(text.split()) for text in sample_texts]

@@ -1,5 +1,6 @@
 """Score documents by how well each of their words is predicted from both sides."""
 
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -12,12 +13,14 @@ from pyspark.sql import functions as F
 
 from tripflow.llm.batches import add_columns, map_slices, whole_text
 from tripflow.llm.window_network import Shape, WindowNetwork
-from tripflow.llm.words import Words, hash_strings
+from tripflow.llm.words import Words, hash_strings, offsets_of
 from tripflow.sources.storage import materialize
 
 TOKENS_AT_ONCE = 16_384
 # Tasks report their changes in chunks of this many parameters, which are averaged in parallel.
 PARAMETER_CHUNK = 1024
+# A word that training never met counts as this many occurrences within its token.
+UNSEEN_COUNT = 0.5
 
 
 @dataclass(frozen=True)
@@ -37,10 +40,17 @@ class MaskedModel:
     """Frequent words are tokens of their own; all others are hashed onto the remaining tokens.
 
     With a single token for unknown words, gibberish would be the most predictable text of all.
+    Hashed words divide their token's probability by their ``word_counts``, a table of all words
+    that stays in the cluster. ``unseen_log_shares`` is what each token leaves for an unseen word.
     """
 
     frequent_words: pd.Index
     network: WindowNetwork
+    unseen_log_shares: np.ndarray
+    word_counts: DataFrame | None
+
+    def for_tasks(self) -> "MaskedModel":
+        return replace(self, word_counts=None)
 
     def tokenize(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """All tokens, with edge tokens around each text, and the places of the real ones."""
@@ -81,7 +91,10 @@ def _untrained_model(texts: DataFrame, training: Training) -> MaskedModel:
         token_counts[rank] = n
         token_counts[-1 - word % hashed] -= n
     network = WindowNetwork.untrained(shape, token_counts, training.seed)
-    return MaskedModel(pd.Index([word for word, _ in frequent], dtype=np.int64), network)
+    shares = np.log(UNSEEN_COUNT / (token_counts + UNSEEN_COUNT))
+    shares[:-hashed] = 0
+    frequent_words = pd.Index([word for word, _ in frequent], dtype=np.int64)
+    return MaskedModel(frequent_words, network, shares, counts)
 
 
 def _average(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,24 +153,67 @@ def train_masked_model(docs: DataFrame, training: Training = Training()) -> Mask
     texts = docs.select(whole_text().alias("text"))
     model = _untrained_model(texts, training)
     for number in range(training.passes):
-        model = _train_pass(texts, model, training, number)
+        trained = _train_pass(texts, model.for_tasks(), training, number)
+        model = replace(model, network=trained.network)
     return model
 
 
+def _gains_over_unseen(texts: DataFrame, model: MaskedModel) -> DataFrame:
+    """Per ``key``, the mean log of how much likelier its hashed words are than unseen ones.
+
+    Unlike a sum, the mean is the same however often a row is repeated.
+    """
+    frequent_words = model.frequent_words
+
+    def hashed_words(batches: Iterator[pa.RecordBatch]):
+        for batch in batches:
+            words = Words.split(batch["text"])
+            hashes = hash_strings(words.distinct).view(np.int64)
+            is_hashed = (frequent_words.get_indexer(hashes) < 0)[words.codes]
+            bounds = offsets_of(is_hashed)[words.offsets]
+            yield [batch["key"], pa.ListArray.from_arrays(bounds, hashes[words.codes[is_hashed]])]
+
+    return (
+        map_slices(texts, hashed_words, "key bigint, words array<bigint>")
+        .select("key", F.explode("words").alias("word"))
+        .join(model.word_counts, "word", "left")
+        .groupBy("key")
+        .agg(F.avg(F.coalesce(F.log(F.col("n") / UNSEEN_COUNT), F.lit(0.0))).alias("gain"))
+    )
+
+
 def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
     """Add ``n_tokens``, ``log_likelihood`` and ``pseudo_perplexity``, lower for more usual text.
 
     Every token of every text is masked in turn, and the log-probabilities that the model gives it
-    are summed. A null or wordless text has 0 tokens, a sum of 0 and a null perplexity. Each row is
-    scored on its own.
+    are summed. ``word_log_likelihood`` and ``word_perplexity`` do so over all words: a hashed
+    word gets only its share of its token, so these two tell rare words from unseen ones. A null or
+    wordless text has 0 tokens, sums of 0 and null perplexities. Each row is scored on its own.
     """
+    shipped = model.for_tasks()
 
     def score(texts: pa.Array) -> list:
         words = Words.split(texts)
-        windows = model.windows(*model.tokenize(words), TOKENS_AT_ONCE)
-        scores = np.concatenate([[], *(model.network.log_probabilities(*w) for w in windows)])
-        return [words.counts, np.bincount(words.owners, scores, len(texts)).astype(float)]
-
-    scored = add_columns(docs, whole_text(), score, "n_tokens bigint, log_likelihood double")
-    per_token = F.try_divide("log_likelihood", "n_tokens")
-    return scored.withColumn("pseudo_perplexity", F.exp(-per_token))
+        tokens, places = shipped.tokenize(words)
+        windows, own = shipped.windows(tokens, places, TOKENS_AT_ONCE), tokens[places]
+        scores = np.concatenate([[], *(shipped.network.log_probabilities(*w) for w in windows)])
+        sums = (
+            np.bincount(words.owners, each, len(texts)).astype(float)
+            for each in (scores, scores + shipped.unseen_log_shares[own])
+        )
+        return [words.counts, *sums, words.totals(own >= len(shipped.frequent_words))]
+
+    roles = ("key", "if_unseen", "hashed", "gain")
+    key, if_unseen, hashed, gain = (f"{role}_{uuid.uuid4().hex}" for role in roles)
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", whole_text()))
+    texts = keyed.select(F.col(key).alias("key"), whole_text().alias("text"))
+    schema = f"n_tokens bigint, log_likelihood double, {if_unseen} double, {hashed} bigint"
+    gained = F.coalesce(F.col(hashed) * F.col(gain), F.lit(0.0))
+    return (
+        add_columns(keyed, whole_text(), score, schema)
+        .join(_gains_over_unseen(texts, model).toDF(key, gain), key, "left")
+        .withColumn("pseudo_perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
+        .withColumn("word_log_likelihood", F.col(if_unseen) + gained)
+        .withColumn("word_perplexity", F.exp(-F.try_divide("word_log_likelihood", "n_tokens")))
+        .drop(key, if_unseen, hashed, gain)
+    )
