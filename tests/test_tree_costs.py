@@ -6,8 +6,8 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from tripflow.config import DEFAULT
-from tripflow.models import growth, penalized, trees
+from tripflow.config import DEFAULT, ForestSettings
+from tripflow.models import forest, growth, penalized, trees
 from tripflow.models.packages import fit_model
 from tripflow.models.training_set import TrainingSet
 from tripflow.plans.inputs import side
@@ -71,3 +71,35 @@ def test_many_rows_reach_the_same_leaves_as_few():
     tree = plan.grow(codes, entries)
     in_parts = [tree.route(part.copy()) for part in np.hsplit(codes, 4)]
     np.testing.assert_array_equal(tree.route(codes), np.concatenate(in_parts))
+
+
+@pytest.mark.parametrize(
+    "changes",
+    [{}, {"max_depth": 8, "l1": 1e-3, "l2": 1e-3}, {"bins": np.array([0, 2, 255, 1, 7, 0])}],
+)
+def test_small_nodes_get_the_same_splits_without_histograms(monkeypatch, changes):
+    plan, codes, entries = random_examples(9000)
+    plan, counted, best_splits = replace(plan, **changes), [], trees.TreePlan.best_splits
+
+    def recorded(self, histograms):
+        counted.append(len(histograms))
+        return best_splits(self, histograms)
+
+    monkeypatch.setattr(trees.TreePlan, "best_splits", recorded)
+    tree = plan.grow(codes, entries)
+    assert sum(counted) < len(tree.leaves()) / 2
+    monkeypatch.setattr(trees, "FEW_ROWS", 0)
+    expected = plan.grow(codes, entries)
+    assert len(tree.nodes) == len(expected.nodes)
+    np.testing.assert_array_equal(tree.predict(codes), expected.predict(codes))
+
+
+def test_a_stored_forest_answers_any_number_of_blocks_like_a_shipped_one(training, monkeypatch):
+    model = fit_model(training, ForestSettings(trees=3, cell_rows=400))
+    twice = training.rows.union(training.rows)
+    expected = sorted(model.predict(twice).select("id", "predicted_log").collect())
+    monkeypatch.setattr(forest, "MAX_SHIPPED_BYTES", 0)
+    monkeypatch.setattr(forest, "BLOCK_ROWS", 500)
+    for rows, count in ((twice, len(expected)), *((twice.sort("id").limit(n), n) for n in (0, 1))):
+        found = replace(model).predict(rows).select("id", "predicted_log").collect()
+        assert sorted(found) == expected[:count]
