@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, csv_line, keyed, stop, table, trip
@@ -67,6 +68,20 @@ def test_restored_tags_hold_what_they_were_published_with(spark, small_dir):
     assert_matches_sql(restore_dataset_version(spark, small_dir), small_dir, TAGGED_VERSIONS)
 
 
+def test_tagging_and_restoring_shuffle_no_trips(spark, split_trips, tmp_path, monkeypatch):
+    plans, parquet = [], DataFrameWriter.parquet
+
+    def recorded(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        parquet(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    tagged = datasets.tag_dataset(split_trips, str(tmp_path / "store"), "v1")
+    copy = datasets.restore_dataset(spark, str(tmp_path / "store"), "v1", str(tmp_path / "copy"))
+    assert fingerprints(copy) == fingerprints(tagged)
+    assert ["Exchange" in plan for plan in plans] == [False, False]
+
+
 def test_only_a_whole_and_sound_version_is_restored(spark, split_trips, tmp_path, monkeypatch):
     store, root = str(tmp_path / "store"), str(tmp_path / "restored")
     tagged = datasets.tag_dataset(split_trips, store, "release/1")
