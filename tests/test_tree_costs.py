@@ -10,6 +10,7 @@ from tripflow.config import DEFAULT, ForestSettings
 from tripflow.models import forest, growth, penalized, trees
 from tripflow.models.packages import fit_model
 from tripflow.models.training_set import TrainingSet
+from tripflow.plans import experiments
 from tripflow.plans.inputs import side
 
 DEEP = replace(DEFAULT.models["regularized_boosting"], trees=4, max_depth=4, cell_rows=200)
@@ -103,3 +104,8 @@ def test_a_stored_forest_answers_any_number_of_blocks_like_a_shipped_one(trainin
     for rows, count in ((twice, len(expected)), *((twice.sort("id").limit(n), n) for n in (0, 1))):
         found = replace(model).predict(rows).select("id", "predicted_log").collect()
         assert sorted(found) == expected[:count]
+
+
+@pytest.mark.parametrize("settings", experiments.TUNING_GRID[::2], ids=["shallow", "deep"])
+def test_a_level_of_a_tuned_tree_takes_at_most_one_stage(training, settings):
+    assert 0 < stages_per_tree(training, settings) <= settings.max_depth
