@@ -109,3 +109,25 @@ def test_a_stored_forest_answers_any_number_of_blocks_like_a_shipped_one(trainin
 @pytest.mark.parametrize("settings", experiments.TUNING_GRID[::2], ids=["shallow", "deep"])
 def test_a_level_of_a_tuned_tree_takes_at_most_one_stage(training, settings):
     assert 0 < stages_per_tree(training, settings) <= settings.max_depth
+
+
+@pytest.mark.parametrize("nodes", [1, 5])
+def test_features_with_few_bins_are_counted_together_and_exactly(nodes):
+    random, bins = np.random.default_rng(2), np.array([2, 255, 7, 0, 16, 2, 1, 16, 3, 2])
+    codes = random.integers(np.maximum(bins, 1)[:, None], size=(10, 9000)).astype(np.uint8)
+    plan, _, entries = random_examples(9000)
+    node = random.integers(nodes + 1, size=9000)
+    ((_, counted),) = replace(plan, bins=bins).histograms(codes, entries, node, np.arange(nodes))
+    in_bin = [row == code for row, size in zip(codes, bins) for code in range(size)]
+    expected = [[entries[rows & (node == n)].sum() for rows in in_bin] for n in range(nodes)]
+    np.testing.assert_array_equal(counted, expected)
+    assert len(trees._byte_groups(bins)) == 4
+
+
+@pytest.mark.parametrize("chances", [[0.0], [1e-9], [1 - 0.8], [0.5], forest.POISSON_CHANCES])
+def test_whole_number_draws_agree_with_the_chances_at_their_edges(chances):
+    plan = replace(random_examples(1)[0], draw_chances=np.array(chances))
+    near = (int(chance * 2.0**64) + step for chance in chances for step in range(-2100, 2100))
+    keys = np.array([key for key in near if 0 <= key < 2**64], np.uint64)
+    expected = plan.draw_chances.searchsorted(keys / 2.0**64, "right")
+    np.testing.assert_array_equal(plan.copies(keys), expected)

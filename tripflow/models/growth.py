@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.models.training_set import Binning, TrainingSet
-from tripflow.models.trees import LABEL_SCALE, Tree, TreePlan, sum_of_trees, to_codes
+from tripflow.models.trees import LABEL_SCALE, Tree, TreePlan, pick, sum_of_trees, to_codes
 from tripflow.session import enough_tasks, ship_with_tasks
 from tripflow.sources.storage import shared_folder
 
@@ -57,7 +57,7 @@ class Examples(NamedTuple):
         return cls(codes, *(np.concatenate([part[n] for part in parts]) for n in (1, 2)))
 
     def bundle(self, rows: np.ndarray | None = None) -> dict[str, bytes]:
-        chosen = self if rows is None else (values.take(rows, -1) for values in self)
+        chosen = self if rows is None else (pick(values, rows) for values in self)
         return {name: values.tobytes() for name, values in zip(self._fields, chosen)}
 
 
@@ -186,14 +186,13 @@ def _summed_histograms(bundles: RDD, plan: TreePlan, tree: Tree, nodes: list[int
     def count(partition: Iterator[tuple]) -> Iterator[tuple]:
         summed, wanted = np.zeros(shape, complex), np.zeros(len(tree.nodes), bool)
         wanted[nodes] = True
+        slot = wanted.cumsum() - 1
         for codes, target, keys in partition:
             node = tree.route(codes)
-            if len(rows := np.flatnonzero(wanted.take(node))) < len(node):
-                codes, target, keys, node = (a.take(rows, -1) for a in (codes, target, keys, node))
-            entries = plan.entries(keys, target)
-            for some, counted in plan.histograms(codes, entries, node, np.array(nodes)):
-                first = nodes.index(some[0])
-                summed[first : first + len(some)] += counted
+            if not wanted.all():
+                rows = np.flatnonzero(pick(wanted, node) & (plan.copies(keys) > 0))
+                codes, target, keys, node = (pick(a, rows) for a in (codes, target, keys, node))
+            plan.count(codes, plan.entries(keys, target), pick(slot, node), summed)
         yield _packed(summed.ravel())
 
     def add(*parts: tuple) -> tuple:
