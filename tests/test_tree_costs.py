@@ -5,6 +5,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import RDD, cloudpickle
 
 from tripflow.config import DEFAULT, ForestSettings
 from tripflow.models import forest, growth, penalized, trees
@@ -131,3 +132,18 @@ def test_whole_number_draws_agree_with_the_chances_at_their_edges(chances):
     keys = np.array([key for key in near if 0 <= key < 2**64], np.uint64)
     expected = plan.draw_chances.searchsorted(keys / 2.0**64, "right")
     np.testing.assert_array_equal(plan.copies(keys), expected)
+
+
+@pytest.mark.parametrize("cell_rows", [200, 10_000], ids=["levels", "cells"])
+def test_the_jobs_of_a_boosted_tree_do_not_carry_the_learner(training, monkeypatch, cell_rows):
+    sizes, collect, binning = [], RDD.collect, training.binning(DEEP.max_bins)
+
+    def measured(self):
+        sizes.append(len(cloudpickle.dumps(self.func)))
+        return collect(self)
+
+    plans = penalized.tree_plans(DEEP, binning.bins, training.seed)
+    with growth.bundled(training, binning) as bundles:
+        monkeypatch.setattr(RDD, "collect", measured)
+        list(penalized.boosted_trees(bundles, training.labels.rows, plans, cell_rows))
+    assert 0 < max(sizes) < 10_000
