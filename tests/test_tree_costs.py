@@ -1,5 +1,7 @@
 """How much work the tree models take, and that each way of saving some changes no result."""
 
+import pickle
+import re
 import uuid
 from dataclasses import replace
 
@@ -11,7 +13,7 @@ from tripflow.config import DEFAULT, ForestSettings
 from tripflow.models import forest, growth, penalized, trees
 from tripflow.models.packages import fit_model
 from tripflow.models.training_set import TrainingSet
-from tripflow.plans import experiments
+from tripflow.plans import experiments, inputs
 from tripflow.plans.inputs import side
 
 DEEP = replace(DEFAULT.models["regularized_boosting"], trees=4, max_depth=4, cell_rows=200)
@@ -147,3 +149,43 @@ def test_the_jobs_of_a_boosted_tree_do_not_carry_the_learner(training, monkeypat
         monkeypatch.setattr(RDD, "collect", measured)
         list(penalized.boosted_trees(bundles, training.labels.rows, plans, cell_rows))
     assert 0 < max(sizes) < 10_000
+
+
+@pytest.mark.parametrize("rows", [1, 2, 999])
+@pytest.mark.parametrize("bins", [[2], [16], [255], [255, 1, 16, 2, 17, 3]])
+@pytest.mark.parametrize("largest", [2**31 - 1, 2**31])
+def test_compact_rows_lose_nothing(rows, bins, largest):
+    random = np.random.default_rng(3)
+    codes = random.integers(np.c_[bins], size=(len(bins), rows)).astype(np.uint8)
+    target = np.rint(np.linspace(largest, -largest, rows))
+    for keys in (random.integers(2**64, size=rows, dtype=np.uint64), np.zeros(rows, np.uint64)):
+        examples = growth.Examples(codes, target, keys)
+        for found, expected in zip(growth.Examples.expand(examples.compact()), examples):
+            np.testing.assert_array_equal(found, expected, strict=True)
+
+
+def test_a_cached_row_takes_at_most_thirty_bytes(training):
+    with growth.bundled(training, training.binning(255)) as bundles:
+        assert len(pickle.dumps(bundles.collect())) <= 30 * training.labels.rows
+
+
+@pytest.mark.parametrize("rows", [2_000_000, 49_000_000, 66_000_000, 10**10])
+def test_passes_over_many_rows_leave_no_core_idle(rows):
+    partitions = growth.partition_count(rows, cores=12)
+    assert partitions % 12 == 0 and rows / partitions <= growth.MAX_PARTITION_ROWS
+
+
+def longest_method(rows, capsys) -> int:
+    """Bytes of the longest generated method. The JVM compiles none of over 8,000."""
+    rows.sparkSession.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        rows.select("*").explain("codegen")
+    finally:
+        rows.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
+    return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)))
+
+
+def test_the_history_is_prepared_by_compiled_code(spark, small_dir, monkeypatch, capsys):
+    monkeypatch.setattr(inputs, "materialize", lambda rows, label: rows)
+    monkeypatch.setattr(inputs, "exact_split", lambda rows: rows)
+    assert longest_method(inputs.split_history(spark, small_dir), capsys) <= 8000

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tripflow.config import BoostingSettings
 from tripflow.functions.hashing import uniform_draw
 from tripflow.models import growth
+from tripflow.models.growth import Examples
 from tripflow.models.penalized import PenalizedModel, boosted_trees, tree_plans
 from tripflow.models.training_set import Labels, TrainingSet
 from tripflow.models.trees import Tree
@@ -40,7 +41,7 @@ def _staged_errors(bundles: RDD, trees: list[Tree], scale: float) -> list[float]
     """The root mean squared error with the first 1, 2, 3... trees; NaN without rows."""
 
     def totals(bundle: tuple) -> np.ndarray:
-        codes, residual, _ = bundle
+        codes, residual, _ = Examples.expand(bundle)
         found = [len(residual)]
         for tree in trees:
             residual = residual - tree.predict(codes)
@@ -82,13 +83,13 @@ class BoostedModel(PenalizedModel):
         training, held_out = _set_aside(training, settings.holdout_share)
         labels = training.labels
         with (
-            growth.bundled(training, binning, scale) as bundles,
+            growth.bundled(training, binning, scale, sampled=settings.row_share < 1) as bundles,
             closing(boosted_trees(bundles, labels.rows, plans, settings.cell_rows)) as grown,
         ):
             if held_out is None:
                 return cls(binning, labels.mean, list(grown), scale)
             centered = replace(held_out, labels=held_out.labels._replace(mean=labels.mean))
-            with growth.bundled(centered, binning, scale) as unseen:
+            with growth.bundled(centered, binning, scale, sampled=False) as unseen:
                 return cls(binning, labels.mean, _while_gaining(grown, unseen, scale), scale)
 
     def staged_errors(self, rows: DataFrame) -> list[float]:

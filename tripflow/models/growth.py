@@ -31,8 +31,8 @@ from tripflow.sources.storage import shared_folder
 
 ship_with_tasks(__name__)
 
-BATCHES_PER_BUNDLE = 10
-BUNDLES_AT_ONCE = 6
+BUNDLE_ROWS = 50_000
+BUNDLES_AT_ONCE = 12
 # A partition is worth a task from the first number of rows on, and stays near the second at most.
 MIN_PARTITION_ROWS = 150_000
 MAX_PARTITION_ROWS = 4_000_000
@@ -61,6 +61,27 @@ class Examples(NamedTuple):
         chosen = self if rows is None else (pick(values, rows) for values in self)
         return {name: values.tobytes() for name, values in zip(self._fields, chosen)}
 
+    def compact(self) -> tuple:
+        """The form in which rows are cached. A pass spends half its time just receiving them.
+
+        A feature takes a bit, half a byte or a byte, as its highest bin among these rows requires.
+        """
+        codes, target, keys = self
+        width, half = np.digitize(codes.max(axis=1), (2, 16)), len(keys) // 2
+        halves = codes[width == 1, half:]
+        halves[:, :half] |= codes[width == 1, :half] << 4
+        target = target.astype(np.int32) if np.abs(target).max() < 2**31 else target
+        keys = keys if keys.any() else keys[:1]
+        return width, np.packbits(codes[width == 0], 1), halves, codes[width == 2], target, keys
+
+    @classmethod
+    def expand(cls, compact: tuple) -> "Examples":
+        width, bits, halves, whole, target, keys = compact
+        codes, half = np.empty((len(width), len(target)), np.uint8), len(target) // 2
+        codes[width == 0], codes[width == 2] = np.unpackbits(bits, 1, len(target)), whole
+        codes[width == 1, :half], codes[width == 1, half:] = halves[:, :half] >> 4, halves & 15
+        return cls(codes, target.astype(float), np.broadcast_to(keys, len(target)))
+
 
 def rows_by_node(node: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     order = np.argsort(node.astype(np.min_scalar_type(node.max(initial=0))), kind="stable")
@@ -85,7 +106,7 @@ def _map_examples(
         for some in batched(rows_of(batches), BUNDLES_AT_ONCE):
             yield from emit(Examples.of(some))
 
-    table = bundles.map(lambda bundle: Examples(*bundle).bundle()).toDF(BUNDLE)
+    table = bundles.map(lambda bundle: Examples.expand(bundle).bundle()).toDF(BUNDLE)
     return table.mapInArrow(run, schema)
 
 
@@ -97,30 +118,62 @@ def kept(bundles: RDD, checkpoint: bool) -> RDD:
     return bundles
 
 
-def as_bundles(examples: DataFrame, binning: Binning, mean: float, scale: float) -> RDD:
-    """Tuples of the ``Examples`` arrays. A target is the label less ``mean``, times ``scale``."""
+def as_bundles(
+    examples: DataFrame,
+    binning: Binning,
+    mean: float,
+    scale: float,
+    partitions: int | None = None,
+    sampled: bool = True,
+) -> RDD:
+    """Compact ``Examples``. A target is the label less ``mean``, times ``scale``.
+
+    Rows are dealt to ``partitions`` by their keys once they are binned, and thus much smaller. They
+    keep their keys only if they will be ``sampled``.
+    """
     cuts = binning.cuts
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
+        for rows in filter(len, batches):
             target = np.rint((rows["label"].to_numpy() - mean) * scale)
             binned = Examples(to_codes(rows["vector"], cuts), target, rows["key"].to_numpy())
-            yield as_batch([binned.bundle()])
+            dealt = rows_by_node(binned.keys % (partitions or 1))
+            binned = binned if sampled else binned._replace(keys=np.zeros_like(binned.keys))
+            yield as_batch([{"part": part, **binned.bundle(own)} for part, own in dealt], "part")
+
+    def join(parts: Iterator) -> Iterator[tuple]:
+        some, rows = [], 0
+        for part in parts:
+            some.append(part)
+            if (rows := rows + len(part["keys"]) // 8) >= BUNDLE_ROWS:
+                yield Examples.of(some).compact()
+                some, rows = [], 0
+        if some:
+            yield Examples.of(some).compact()
+
+    parts = examples.mapInArrow(bundle, f"part int, {BUNDLE}")
+    spread = parts.repartitionById(partitions, "part") if partitions else parts
+    return spread.rdd.mapPartitions(join)
 
-    def join(rows: Iterator) -> Iterator[tuple]:
-        return (tuple(Examples.of(some)) for some in batched(rows, BATCHES_PER_BUNDLE))
 
-    return examples.mapInArrow(bundle, BUNDLE).rdd.mapPartitions(join)
+def partition_count(rows: int, cores: int) -> int:
+    """More tasks than cores come in full waves, since every pass waits for its last task."""
+    waves = math.ceil(rows / (cores * MAX_PARTITION_ROWS))
+    if waves > 1:
+        return waves * cores
+    return max(2, min(cores, math.ceil(rows / MIN_PARTITION_ROWS)), rows // MAX_PARTITION_ROWS)
 
 
 @contextmanager
-def bundled(training: TrainingSet, binning: Binning, scale: float = LABEL_SCALE) -> Iterator[RDD]:
+def bundled(
+    training: TrainingSet, binning: Binning, scale: float = LABEL_SCALE, sampled: bool = True
+) -> Iterator[RDD]:
     """The training rows as bundles in even partitions, checkpointed, and cached while in use."""
-    spark, rows = training.rows.sparkSession, training.labels.rows
-    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(rows / MIN_PARTITION_ROWS))
-    spread = training.examples().repartition(max(2, worthwhile, rows // MAX_PARTITION_ROWS), "key")
+    spark, labels = training.rows.sparkSession, training.labels
+    partitions = partition_count(labels.rows, spark.sparkContext.defaultParallelism)
     shared_folder(spark)
-    bundles = kept(as_bundles(spread, binning, training.labels.mean, scale), checkpoint=True)
+    binned = as_bundles(training.examples(), binning, labels.mean, scale, partitions, sampled)
+    bundles = kept(binned, checkpoint=True)
     try:
         bundles.count()
         yield bundles
@@ -133,7 +186,8 @@ def _less(finished: list[np.ndarray], codes: np.ndarray, target: np.ndarray) ->
 
 
 def _subtract(finished: list[np.ndarray], partition: Iterator[tuple]) -> Iterator[tuple]:
-    return ((codes, _less(finished, codes, target), keys) for codes, target, keys in partition)
+    for codes, target, keys in map(Examples.expand, partition):
+        yield Examples(codes, _less(finished, codes, target), keys).compact()
 
 
 @dataclass(frozen=True)
@@ -210,7 +264,7 @@ def _count(settings: tuple, top: np.ndarray, nodes: list[int], finished, partiti
     plan, tree, wanted = TreePlan(*settings), Tree(top), np.zeros(len(top), bool)
     wanted[nodes] = True
     summed, slot = np.zeros((len(nodes), plan.bins.sum()), complex), wanted.cumsum() - 1
-    for codes, target, keys in partition:
+    for codes, target, keys in map(Examples.expand, partition):
         node = tree.route(codes)
         if not wanted.all():
             rows = np.flatnonzero(pick(wanted, node) & (plan.copies(keys) > 0))
@@ -381,8 +435,8 @@ def grow_cells(bundles: RDD, trunks: dict[int, Trunk]) -> DataFrame:
 
 def _deal(settings: tuple, top: np.ndarray, cells: dict, finished, partition) -> Iterator[tuple]:
     trunk = Trunk(TreePlan(*settings), Tree(top), [], cells)
-    for bundle in _subtract(finished, partition):
-        yield from _dealt(trunk, Examples(*bundle))
+    for codes, target, keys in map(Examples.expand, partition):
+        yield from _dealt(trunk, Examples(codes, _less(finished, codes, target), keys))
 
 
 def _finish(settings: tuple, top: np.ndarray, cells: dict, partition) -> Iterator[tuple]:

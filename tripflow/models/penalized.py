@@ -4,6 +4,7 @@ Trees are grown strictly one after another, each on the residuals of all earlier
 """
 
 import io
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,9 +21,11 @@ from tripflow.sources import storage
 
 ship_with_tasks(__name__)
 
-# Finished trees travel with the tasks until applying them in every pass of the next tree would cost
-# a task this many steps of a row down a level. They are then taken off the cached targets.
-MAX_REPEATED_STEPS = 10_000_000
+# Finished trees travel with the tasks until applying them again and again costs more than caching
+# new targets. That takes as long as so many steps of each row down a level, and starting a task for
+# it as long as so many more rows.
+MAX_REPEATED_STEPS = 300
+TASK_START_ROWS = 200_000
 TREES_PER_CHECKPOINT = 32
 
 
@@ -51,8 +54,8 @@ def boosted_trees(bundles: RDD, rows: int, plans: list[TreePlan], cell_rows: int
     try:
         for number, plan in enumerate(plans):
             recent, is_due = len(residuals.finished), number % TREES_PER_CHECKPOINT == 0
-            steps = recent * task_rows * plan.max_depth**2
-            if recent and (is_due or steps > MAX_REPEATED_STEPS):
+            steps = math.comb(recent + 1, 2) * task_rows * plan.max_depth**2
+            if recent and (is_due or steps > MAX_REPEATED_STEPS * (task_rows + TASK_START_ROWS)):
                 residuals = residuals.settled(checkpoint=is_due)
                 cached.append(residuals.bundles)
             tree = growth.grow_tree(residuals, plan, cell_rows)

@@ -63,3 +63,12 @@ def add_features(
     if include_target and "trip_duration" in trips.columns:
         features[TARGET] = F.log1p("trip_duration")
     return trips.withColumns(features)
+
+
+def add_all_features(trips: DataFrame) -> DataFrame:
+    """As ``add_features``, for trips that are being cleaned and are then stored with all columns.
+
+    Both steps would be generated as one method, too long for the JVM to compile, and run at half
+    the speed. Passing each trip through a generator keeps them apart.
+    """
+    return add_features(trips.select(F.inline(F.array(F.struct("*")))))

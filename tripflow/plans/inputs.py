@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.operators.csv_records import parse_trips, record_lines
-from tripflow.operators.features import add_features
+from tripflow.operators.features import add_all_features, add_features
 from tripflow.operators.requests import check_requests
 from tripflow.operators.sampling import exact_split
 from tripflow.operators.validation import clean
@@ -19,8 +19,9 @@ def history_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_history(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The same trips with their ``split``, stored for repeated reading; all columns or some."""
-    trips = history_features(spark, data_dir)
-    return exact_split(materialize(trips.select(*columns) if columns else trips, "features"))
+    trips = clean(read_table(spark, data_dir, "raw_trips"))
+    chosen = add_features(trips).select(*columns) if columns else add_all_features(trips)
+    return exact_split(materialize(chosen, "features"))
 
 
 def side(trips: DataFrame, name: str) -> DataFrame:
