@@ -10,7 +10,7 @@ import pytest
 from pyspark import RDD, cloudpickle
 
 from tripflow.config import DEFAULT, ForestSettings
-from tripflow.models import forest, growth, penalized, trees
+from tripflow.models import boosting, forest, growth, penalized, trees
 from tripflow.models.packages import fit_model
 from tripflow.models.training_set import TrainingSet
 from tripflow.plans import experiments, inputs
@@ -189,3 +189,23 @@ def test_the_history_is_prepared_by_compiled_code(spark, small_dir, monkeypatch,
     monkeypatch.setattr(inputs, "materialize", lambda rows, label: rows)
     monkeypatch.setattr(inputs, "exact_split", lambda rows: rows)
     assert longest_method(inputs.split_history(spark, small_dir), capsys) <= 8000
+
+
+def test_held_out_rows_judge_each_tree_once_and_stop_at_the_first_useless(training, monkeypatch):
+    judged, staged_errors = [], boosting._staged_errors
+
+    def recorded(bundles, some, scale):
+        judged.extend(some)
+        return staged_errors(bundles, some, scale)
+
+    cached = training.rows.sparkSession.sparkContext._jsc.getPersistentRDDs
+    before, settings = set(cached()), replace(DEFAULT.models["hist_gradient_boosting"], max_depth=2)
+    with monkeypatch.context() as patch:
+        patch.setattr(boosting, "_staged_errors", recorded)
+        patch.setattr(boosting, "TREES_PER_JUDGEMENT", 2)
+        model = fit_model(training, replace(settings, learning_rate=0.5))
+    assert len(judged) == len(set(map(id, judged))) > 2
+    _, held_out = boosting._set_aside(training, settings.holdout_share)
+    gains = np.diff(replace(model, trees=judged).staged_errors(held_out.rows)) < 0
+    assert model.tree_count == gains.tolist().index(False) + 1
+    assert set(cached()) <= before

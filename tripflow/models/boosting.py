@@ -4,7 +4,7 @@ It starts from its first tree at full weight. The learning rate applies to every
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass, replace
 from itertools import batched
@@ -18,7 +18,12 @@ from tripflow.config import BoostingSettings
 from tripflow.functions.hashing import uniform_draw
 from tripflow.models import growth
 from tripflow.models.growth import Examples
-from tripflow.models.penalized import PenalizedModel, boosted_trees, tree_plans
+from tripflow.models.penalized import (
+    TREES_PER_CHECKPOINT,
+    PenalizedModel,
+    boosted_trees,
+    tree_plans,
+)
 from tripflow.models.training_set import Labels, TrainingSet
 from tripflow.models.trees import Tree
 from tripflow.schemas import TARGET
@@ -37,7 +42,7 @@ def _scale(labels: Labels) -> float:
     return 2.0 ** (LABEL_BITS - math.ceil(math.log2(max(labels.high - labels.low, 1))))
 
 
-def _staged_errors(bundles: RDD, trees: list[Tree], scale: float) -> list[float]:
+def _staged_errors(bundles: RDD, trees: Sequence[Tree], scale: float) -> list[float]:
     """The root mean squared error with the first 1, 2, 3... trees; NaN without rows."""
 
     def totals(bundle: tuple) -> np.ndarray:
@@ -55,13 +60,22 @@ def _staged_errors(bundles: RDD, trees: list[Tree], scale: float) -> list[float]
 
 def _while_gaining(grown: Iterator[Tree], held_out: RDD, scale: float) -> list[Tree]:
     """The first tree, and those after it until one does not lower the held-out error."""
-    trees = []
-    for some in batched(grown, TREES_PER_JUDGEMENT):
-        trees += some
-        useless = np.flatnonzero(np.diff(_staged_errors(held_out, trees, scale)) >= 0)
-        if len(useless):
-            return trees[: useless[0] + 1]
-    return trees
+    trees, errors, residuals, cached = [], [], growth.Residuals(held_out), []
+    try:
+        for some in batched(grown, TREES_PER_JUDGEMENT):
+            trees += some
+            errors += _staged_errors(residuals.bundles, some, scale)
+            if len(useless := np.flatnonzero(np.diff(errors) >= 0)):
+                return trees[: useless[0] + 1]
+            if len(cached) > 1:
+                cached.pop(0).unpersist()
+            is_due = len(trees) % TREES_PER_CHECKPOINT < len(some)
+            residuals = residuals.minus(*some).settled(checkpoint=is_due)
+            cached.append(residuals.bundles)
+        return trees
+    finally:
+        for generation in cached:
+            generation.unpersist()
 
 
 def _set_aside(training: TrainingSet, share: float) -> tuple[TrainingSet, TrainingSet | None]:
