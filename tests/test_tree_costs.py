@@ -13,7 +13,7 @@ from tripflow.config import DEFAULT, ForestSettings
 from tripflow.models import boosting, forest, growth, penalized, trees
 from tripflow.models.packages import fit_model
 from tripflow.models.training_set import TrainingSet
-from tripflow.plans import experiments, inputs
+from tripflow.plans import dataset, experiments, inputs
 from tripflow.plans.inputs import side
 
 DEEP = replace(DEFAULT.models["regularized_boosting"], trees=4, max_depth=4, cell_rows=200)
@@ -209,3 +209,20 @@ def test_held_out_rows_judge_each_tree_once_and_stop_at_the_first_useless(traini
     gains = np.diff(replace(model, trees=judged).staged_errors(held_out.rows)) < 0
     assert model.tree_count == gains.tolist().index(False) + 1
     assert set(cached()) <= before
+
+
+def rows_given_to(module, name: str, monkeypatch) -> list:
+    given, write = [], getattr(module, name)
+
+    def recorded(rows, *arguments):
+        given.append(rows)
+        return write(rows, *arguments)
+
+    monkeypatch.setattr(module, name, recorded)
+    return given
+
+
+def test_the_dataset_is_built_by_compiled_code(spark, small_dir, monkeypatch, capsys):
+    published = rows_given_to(dataset.datasets, "publish_dataset", monkeypatch)
+    dataset.stored_history(spark, small_dir)
+    assert longest_method(published[0], capsys) <= 8000
