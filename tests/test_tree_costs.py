@@ -11,10 +11,11 @@ from pyspark import RDD, cloudpickle
 
 from tripflow.config import DEFAULT, ForestSettings
 from tripflow.models import boosting, forest, growth, penalized, trees
-from tripflow.models.packages import fit_model
+from tripflow.models.packages import Registry, fit_model
 from tripflow.models.training_set import TrainingSet
-from tripflow.plans import dataset, experiments, inputs
+from tripflow.plans import dataset, experiments, inputs, lifecycle
 from tripflow.plans.inputs import side
+from tripflow.plans.serving import served_model
 
 DEEP = replace(DEFAULT.models["regularized_boosting"], trees=4, max_depth=4, cell_rows=200)
 
@@ -226,3 +227,12 @@ def test_the_dataset_is_built_by_compiled_code(spark, small_dir, monkeypatch, ca
     published = rows_given_to(dataset.datasets, "publish_dataset", monkeypatch)
     dataset.stored_history(spark, small_dir)
     assert longest_method(published[0], capsys) <= 8000
+
+
+def test_fresh_trips_are_prepared_by_compiled_code(spark, small_dir, tmp_path, monkeypatch, capsys):
+    registry = Registry(spark, str(tmp_path / "registry"))
+    registry.start_with(served_model(spark, small_dir))
+    (fresh,) = inputs.tables(spark, small_dir, "raw_trips")
+    stored = rows_given_to(lifecycle.storage, "rewrite_table", monkeypatch)
+    lifecycle.retraining_job(False, fresh, registry, str(tmp_path))
+    assert longest_method(stored[0], capsys) <= 8000
