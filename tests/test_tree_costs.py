@@ -1,5 +1,6 @@
 """How much work the tree models take, and that each way of saving some changes no result."""
 
+import gc
 import pickle
 import re
 import uuid
@@ -16,6 +17,7 @@ from tripflow.models.training_set import TrainingSet
 from tripflow.plans import dataset, experiments, inputs, lifecycle
 from tripflow.plans.inputs import side
 from tripflow.plans.serving import served_model
+from tripflow.session import sent_once
 
 DEEP = replace(DEFAULT.models["regularized_boosting"], trees=4, max_depth=4, cell_rows=200)
 
@@ -236,3 +238,17 @@ def test_fresh_trips_are_prepared_by_compiled_code(spark, small_dir, tmp_path, m
     stored = rows_given_to(lifecycle.storage, "rewrite_table", monkeypatch)
     lifecycle.retraining_job(False, fresh, registry, str(tmp_path))
     assert longest_method(stored[0], capsys) <= 8000
+
+
+def test_workers_do_not_scan_their_modules_for_garbage_after_every_pass(spark):
+    scanned = sent_once(spark.sparkContext, lambda _: len(gc.get_objects()))
+    assert max(spark.sparkContext.parallelize(range(4), 4).map(scanned).collect()) < 16_000
+
+
+@pytest.mark.parametrize("levels", [0, 1, 8, 9, 30])
+def test_many_rows_follow_a_path_of_any_length(levels):
+    tree, last = trees.Tree.constant(0), 0
+    for level in range(levels):
+        _, last = tree.branch([last], 0, level, np.array([level, level + 1]))
+    codes = (np.arange(trees.MANY_ROWS + 3) % 40).astype(np.uint8)[None]
+    np.testing.assert_array_equal(tree.predict(codes), np.minimum(codes[0], levels))
