@@ -3,6 +3,7 @@
 import gc
 import pickle
 import re
+import tracemalloc
 import uuid
 from dataclasses import replace
 
@@ -252,3 +253,17 @@ def test_many_rows_follow_a_path_of_any_length(levels):
         _, last = tree.branch([last], 0, level, np.array([level, level + 1]))
     codes = (np.arange(trees.MANY_ROWS + 3) % 40).astype(np.uint8)[None]
     np.testing.assert_array_equal(tree.predict(codes), np.minimum(codes[0], levels))
+
+
+def test_small_nodes_are_finished_in_little_memory():
+    plan, codes, entries = random_examples(trees.SORTED_ROWS_AT_ONCE)
+    codes, entries = codes[:, entries.real > 0], entries[entries.real > 0]
+    node, depth = np.arange(len(entries)) // 100, np.zeros(len(entries), int)
+    tree = trees.Tree(trees._leaves(0, np.zeros(node.max() + 1)))
+    tracemalloc.start()
+    try:
+        plan._grow_small(tree, codes, entries, node, depth)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(tree.nodes) > 1000 and peak < 80 * codes.size
