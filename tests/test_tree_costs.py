@@ -267,3 +267,18 @@ def test_small_nodes_are_finished_in_little_memory():
     finally:
         tracemalloc.stop()
     assert len(tree.nodes) > 1000 and peak < 80 * codes.size
+
+
+def test_a_cell_counts_only_the_smaller_of_two_siblings(monkeypatch):
+    plan, codes, entries = random_examples(40_000)
+    plan, counted, count = replace(plan, max_depth=5), [], trees.TreePlan.count
+
+    def recorded(self, codes, *others):
+        counted.append(codes.shape[1])
+        count(self, codes, *others)
+
+    monkeypatch.setattr(trees.TreePlan, "count", recorded)
+    tree = plan.grow(codes, entries)
+    assert len(counted) == 5 and max(counted[1:]) <= counted[0] / 2
+    monkeypatch.setattr(trees, "HISTOGRAM_CELLS", 1)
+    np.testing.assert_array_equal(tree.nodes, plan.grow(codes, entries).nodes)
