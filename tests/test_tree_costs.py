@@ -3,9 +3,12 @@
 import gc
 import pickle
 import re
+import resource
+import subprocess
+import sys
 import tracemalloc
 import uuid
-from dataclasses import replace
+from dataclasses import astuple, replace
 
 import numpy as np
 import pytest
@@ -282,3 +285,21 @@ def test_a_cell_counts_only_the_smaller_of_two_siblings(monkeypatch):
     assert len(counted) == 5 and max(counted[1:]) <= counted[0] / 2
     monkeypatch.setattr(trees, "HISTOGRAM_CELLS", 1)
     np.testing.assert_array_equal(tree.nodes, plan.grow(codes, entries).nodes)
+
+
+def test_a_pass_over_more_bundles_takes_no_more_new_pages():
+    plan, codes, entries = random_examples(growth.BUNDLE_ROWS)
+    keys = np.arange(len(entries), dtype=np.uint64)
+    bundle = growth.Examples(np.tile(codes, (4, 1)), entries.imag, keys).compact()
+    root = astuple(replace(plan, bins=np.tile(plan.bins, 4))), trees.Tree.constant(0).nodes, [0], []
+
+    def new_pages(bundles: int) -> int:
+        before = resource.getrusage(resource.RUSAGE_SELF).ru_minflt
+        growth._count(*root, map(pickle.loads, [pickle.dumps(bundle)] * bundles))
+        return resource.getrusage(resource.RUSAGE_SELF).ru_minflt - before
+
+    # Like a worker, and unlike this process, a new one has not yet freed any large block.
+    worker = sys.executable, "-c", "import pickle, sys; print(*pickle.load(sys.stdin.buffer)())"
+    passes = cloudpickle.dumps(lambda: [new_pages(bundles) for bundles in (3, 20, 20, 20)])
+    first, *later = map(int, subprocess.check_output(worker, input=passes).split())
+    assert sum(later) < first

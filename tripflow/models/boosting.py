@@ -47,11 +47,12 @@ def _staged_errors(bundles: RDD, trees: Sequence[Tree], scale: float) -> list[fl
 
     def totals(bundle: tuple) -> np.ndarray:
         codes, residual, _ = Examples.expand(bundle)
-        found = [len(residual)]
+        found, squares = [len(residual)], np.empty_like(residual)
         for tree in trees:
-            residual = residual - tree.predict(codes)
+            residual -= tree.predict(codes)
+            np.divide(np.square(residual, out=squares), scale, out=squares)
             # Whole numbers add up to the same in any order.
-            found.append(np.rint(np.square(residual) / scale).sum())
+            found.append(np.rint(squares, out=squares).sum())
         return np.array(found)
 
     rows, *squares = bundles.map(totals).fold(np.zeros(len(trees) + 1), np.add)

@@ -40,6 +40,8 @@ MAX_PARTITION_ROWS = 4_000_000
 # summed on the cluster first if the tasks have more than the second number between them.
 MAX_NARROW_NODES = 512
 MAX_FETCHED_HISTOGRAMS = 2048
+# Just under the largest block that glibc will serve from memory that it keeps.
+REUSED_BLOCK_BYTES = 30 * 2**20
 # A row of this schema is a bundle of up to some hundred thousand examples, as flat arrays.
 BUNDLE = "codes binary, target binary, keys binary"
 SUBTREE = "tree int, cell int, nodes binary"
@@ -83,6 +85,14 @@ class Examples(NamedTuple):
         return cls(codes, target.astype(float), np.broadcast_to(keys, len(target)))
 
 
+def reuse_freed_memory() -> None:
+    """Have the arrays of one bundle take the memory of the last, instead of new pages.
+
+    glibc gives freed memory back to the system beyond twice the largest block freed so far.
+    """
+    np.empty(REUSED_BLOCK_BYTES, np.uint8)
+
+
 def rows_by_node(node: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     order = np.argsort(node.astype(np.min_scalar_type(node.max(initial=0))), kind="stable")
     for start, end in pairwise(np.flatnonzero(np.diff(node[order], prepend=-1, append=-1))):
@@ -261,6 +271,7 @@ def _sum_of_packed(parts: Iterable[tuple], size: int) -> np.ndarray:
 
 
 def _count(settings: tuple, top: np.ndarray, nodes: list[int], finished, partition) -> list[tuple]:
+    reuse_freed_memory()
     plan, tree, wanted = TreePlan(*settings), Tree(top), np.zeros(len(top), bool)
     wanted[nodes] = True
     summed, slot = np.zeros((len(nodes), plan.bins.sum()), complex), wanted.cumsum() - 1
@@ -406,6 +417,7 @@ def _dealt(trunk: Trunk, examples: Examples) -> Iterator[tuple[int, dict]]:
 
 
 def _subtree(trunk: Trunk, cell: int, dealt: Iterable[dict]) -> bytes:
+    reuse_freed_memory()
     plan, (codes, target, keys) = trunk.plan, Examples.of(dealt)
     return plan.grow(codes, plan.entries(keys, target), trunk.cells[cell]).nodes.tobytes()
 
