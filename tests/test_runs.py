@@ -1,11 +1,13 @@
 import csv
+from unittest.mock import Mock
 
 import pytest
+from pyarrow import fs
 
 from tests.support import assert_matches_sql, keyed, table, write_tables
 from tripflow.operators import runs as run_operators
 from tripflow.plans import runs, runs_sql
-from tripflow.sources.run_store import TrackedRun, read_run_files
+from tripflow.sources.run_store import TrackedRun, _wanted_files, read_run_files
 
 
 def run(path: str, rmse: str | None, status: int = 3, **params: str) -> dict[str, str]:
@@ -81,6 +83,28 @@ def test_artifacts_are_never_listed(spark, tmp_path):
     assert found.inputFiles() == []
 
 
+def test_only_files_that_cannot_be_opened_are_looked_up(tmp_path):
+    (tmp_path / "a/metrics/r2").mkdir(parents=True)
+    for name in ("meta.yaml", "tags"):
+        (tmp_path / "a" / name).write_text("text")
+    store = Mock(wraps=fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem()))
+    found = _wanted_files(store, "a", ["meta.yaml", "metrics/r2", "metrics/rmsle", "tags/name"])
+    assert list(found) == [{"file_path": "a/meta.yaml", "file_text": "text"}]
+    assert "meta.yaml" not in str(store.get_file_info.call_args_list)
+    store.open_input_file.side_effect = PermissionError
+    with pytest.raises(PermissionError):
+        list(_wanted_files(store, "a", ["meta.yaml"]))
+
+
+def test_neighbouring_runs_are_read_by_one_task_and_a_large_experiment_by_many(spark, tmp_path):
+    for number in range(320):
+        (tmp_path / f"1/{number:03}").mkdir(parents=True)
+        (tmp_path / f"1/{number:03}/meta.yaml").write_text(str(number // 64))
+    files = read_run_files(spark, str(tmp_path), ["meta.yaml"])
+    found = files.selectExpr("file_text", "spark_partition_id()").collect()
+    assert (len(found), len(set(found))) == (320, 5) and len({task for _, task in found}) > 1
+
+
 def test_the_export_fails_without_runs(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="not found"):
         runs.export_job(spark, str(tmp_path / "absent"), str(tmp_path))

@@ -7,7 +7,7 @@ and the fitted model under ``artifacts``.
 import time
 import uuid
 from collections.abc import Iterator, Sequence
-from itertools import batched
+from itertools import batched, chain
 
 import pyarrow as pa
 from pyarrow import fs
@@ -27,9 +27,11 @@ NAME_TAG = "mlflow.runName"
 COMMIT_TAG = "mlflow.source.git.commit"
 META_FILE = "meta.yaml"
 FILES_PER_BATCH = 1_000
+# Runs of one experiment lie near each other on a disk, so a task reads up to so many in a row.
+RUNS_IN_A_ROW = 64
 
 
-def _first_column(batches: Iterator[pa.RecordBatch]) -> Iterator[str]:
+def _first_column(batches: Iterator[pa.RecordBatch]) -> Iterator:
     return (value for batch in batches for value in batch[0].to_pylist())
 
 
@@ -39,12 +41,17 @@ def _listed(store: fs.FileSystem, folder: str, kind: fs.FileType) -> list[str]:
 
 
 def _wanted_files(store: fs.FileSystem, run: str, wanted: Sequence[str]) -> Iterator[dict]:
-    for entry in store.get_file_info([f"{run}/{name.rstrip('/')}" for name in wanted]):
-        is_wanted_folder = entry.type == fs.FileType.Directory and f"{entry.base_name}/" in wanted
-        inside = _listed(store, entry.path, fs.FileType.File) if is_wanted_folder else []
-        for path in [entry.path] if entry.is_file else inside:
-            with store.open_input_file(path) as stream:
-                yield {"file_path": path, "file_text": stream.read().decode(errors="replace")}
+    """A file is looked up only if it cannot be opened, since a lookup is a request of its own."""
+    for name in wanted:
+        entry = f"{run}/{name.rstrip('/')}"
+        is_folder = name.endswith("/") and store.get_file_info(entry).type == fs.FileType.Directory
+        for path in _listed(store, entry, fs.FileType.File) if is_folder else [entry]:
+            try:
+                with store.open_input_file(path) as stream:
+                    yield {"file_path": path, "file_text": stream.read().decode(errors="replace")}
+            except OSError:
+                if store.get_file_info(path).is_file:
+                    raise
 
 
 def read_run_files(spark: SparkSession, store: str, wanted: Sequence[str]) -> DataFrame:
@@ -61,19 +68,20 @@ def read_run_files(spark: SparkSession, store: str, wanted: Sequence[str]) -> Da
         files = open_folder(location)
         for entry in files.get_file_info(list(_first_column(batches))):
             if entry.type == fs.FileType.Directory:
-                runs = _listed(files, entry.path, fs.FileType.Directory)
-                yield pa.record_batch({"run": pa.array(runs, pa.string())})
+                runs = sorted(_listed(files, entry.path, fs.FileType.Directory))
+                rows = list(batched(runs, RUNS_IN_A_ROW))
+                yield pa.record_batch({"runs": pa.array(rows, pa.list_(pa.string()))})
 
     def read_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, runs = open_folder(location), _first_column(batches)
+        files, runs = open_folder(location), chain.from_iterable(_first_column(batches))
         found = (file for run in runs for file in _wanted_files(files, run, wanted))
         return (pa.RecordBatch.from_pylist(list(some)) for some in batched(found, FILES_PER_BATCH))
 
     names = ([name] for name in storage.list_names(spark, store) if not name.startswith("."))
     return (
         small_frame(spark, names, "experiment string")
-        .mapInArrow(list_runs, "run string")
-        .repartition(enough_tasks(spark), "run")
+        .mapInArrow(list_runs, "runs array<string>")
+        .repartition(enough_tasks(spark), "runs")
         .mapInArrow(read_runs, TABLES["run_files"])
     )
 
